@@ -1,0 +1,61 @@
+"""Size checks behind the choice between a direct plan and one that holds at any scale."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from porchlight.sources.scratch import materialize, materialize_measured
+
+SMALL_INPUT_SETTING = "spark.porchlight.smallInputBytes"
+BROADCAST_SETTING = "spark.porchlight.maxBroadcastBytes"
+
+_DEFAULT_BYTES = {SMALL_INPUT_SETTING: 32 * 2**20, BROADCAST_SETTING: 128 * 2**20}
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether everything that `df` reads would fit comfortably in one task.
+
+    The sizes come from the file listings that Spark already holds, so no job runs. A source of
+    unknown size counts as huge.
+    """
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return total < _limit(df, SMALL_INPUT_SETTING)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Store a result that is about to be read several times, unless it is cheap to compute again."""
+    return df if is_small(df) else materialize(df)
+
+
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread a small input ahead of costly per-row work. A large one has enough splits already."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
+
+
+def as_lookup(df: DataFrame, row_bytes: Column | None = None) -> DataFrame:
+    """Store and measure the lookup side of a join, and mark it for broadcast only if it is small.
+
+    Beyond the limit it is marked for a sort-merge join. Both sides then come straight from a shuffle,
+    which is what adaptive execution needs in order to split hot keys. `row_bytes` estimates a row's
+    uncompressed size; the default is the length of its JSON form.
+    """
+    return as_measured_lookup(df, row_bytes)[0]
+
+
+def as_measured_lookup(
+    df: DataFrame, row_bytes: Column | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `as_lookup`, and also evaluate whole-table aggregates during the same pass."""
+    if row_bytes is None:
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    stored, measured = materialize_measured(df, _bytes=F.sum(row_bytes), **aggregates)
+    fits = (measured.pop("_bytes") or 0) < _limit(df, BROADCAST_SETTING)
+    return stored.hint("broadcast" if fits else "merge"), measured
+
+
+def _limit(df: DataFrame, setting: str) -> int:
+    return int(df.sparkSession.conf.get(setting, str(_DEFAULT_BYTES[setting])))
