@@ -75,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--extracts", required=True, help="folder of monthly CSV extracts")
     report.add_argument("--rates", required=True, help="CSV file of weekly mortgage rates")
     report.add_argument("--districts", required=True, help="GeoJSON file, or a folder of them")
-    report.add_argument("--start", type=date.fromisoformat, default=FIRST_EXTRACT_MONTH, help="a day of the first month")
+    report.add_argument(
+        "--start", type=date.fromisoformat, default=FIRST_EXTRACT_MONTH, help="a day of the first month"
+    )
     report.add_argument("--sold-prefix", default=STANDARD_LAYOUT.sold_prefix, help="start of the sold files' names")
     report.add_argument("--listings-prefix", default=STANDARD_LAYOUT.listings_prefix, help="the same for listings")
     report.add_argument("--camel-case", action="store_true", help="headers read ClosePrice, not close_price")

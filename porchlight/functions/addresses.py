@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import named
+from porchlight.functions.columns import text_array
 
 # The standard postal abbreviations of street types and directions.
 _STREET_TYPES = {
@@ -26,7 +26,9 @@ _STREET_TYPES = {
 _DIRECTIONS = {"NORTH": "N", "EAST": "E", "SOUTH": "S", "WEST": "W"}
 
 _UNIT_MARKER = r"\s*(?:\b(?:APARTMENT|APT|SPACE|SPC|STE|SUITE|UNIT)\b\s*#?|#)\s*"
-_PARTS = r"^(\d\S*) ([^#]+?)(?: #(.*))?$"
+# A lone last letter is a unit's if it follows `#`, a digit, or the type that ends a street's name.
+_BEFORE_LETTER = rf" #|(?<=\d)[ -]?|(?<=[A-Z] (?:{'|'.join(_STREET_TYPES.values())})) "
+_PARTS = rf"^(\d\S*) ([^#]+?)(?: #(?![A-Z]$)([^#]+?))?(?:(?:{_BEFORE_LETTER})([A-Z]))?$"
 
 # In a shorter street name one letter more or less makes another street, not a typing error.
 _MIN_LENGTH_FOR_TYPOS = 8
@@ -35,17 +37,18 @@ _MIN_LENGTH_FOR_TYPOS = 8
 def standard_address(address: Column) -> Column:
     """Upper case without punctuation, with standard abbreviations and the unit written as `#12`."""
     abbreviations = _STREET_TYPES | _DIRECTIONS
-    short_form = F.map_from_arrays(F.lit(list(abbreviations)), F.lit(list(abbreviations.values())))
+    short_form = F.map_from_arrays(text_array(abbreviations), text_array(abbreviations.values()))
     plain = F.regexp_replace(F.regexp_replace(F.upper(address), "[.,]", " "), _UNIT_MARKER, " #")
-    words = F.transform(F.split(F.trim(plain), r"\s+"), lambda word: F.coalesce(F.try_element_at(short_form, word), word))
+    words = F.transform(
+        F.split(F.trim(plain), r"\s+"), lambda word: F.coalesce(F.try_element_at(short_form, word), word)
+    )
     return F.array_join(words, " ")
 
 
-def address_parts(standard: Column) -> Column:
-    """A struct of `number`, `street` and `unit`; null for an address without a house number."""
-    number, street, unit = (F.regexp_extract(standard, _PARTS, group) for group in (1, 2, 3))
-    parts = F.struct(*named(number=number, street=street, unit=F.translate(unit, " -", "")))
-    return F.when(standard.rlike(_PARTS), parts)
+def address_parts(standard: Column) -> dict[str, Column]:
+    """The `number`, `street`, `unit` and unit `letter`, each '' if absent. Placeholders have no number."""
+    names = ("number", "street", "unit", "letter")
+    return {name: F.regexp_extract(standard, _PARTS, group) for group, name in enumerate(names, start=1)}
 
 
 def spelling_variants(street: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, Window
@@ -25,6 +25,29 @@ def named(**columns: Column) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"CAST(array({', '.join(map(_string_literal, texts))}) AS array<string>)")
+
+
+def each_column(names: Iterable[str], template: str = "{}", label: str = "column_name") -> Column:
+    """Generator: one row per column, with its name in `label` and a SQL expression of it in `value`.
+
+    `template` is that expression with `{}` for the column, such as `{} IS NULL`. However wide the table,
+    this takes one call to the JVM to build.
+    """
+    entries = [
+        f"({_string_literal(name)} AS {label}, {template.replace('{}', quoted(name))} AS value)" for name in names
+    ]
+    nothing = f"slice(array(('' AS {label}, {template.replace('{}', 'NULL')} AS value)), 1, 0)"
+    return F.inline(F.expr(f"array({', '.join(entries)})" if entries else nothing))
+
+
+def each_entry(values: Mapping[str, Column], label: str, value: str = "value") -> Column:
+    """Generator: one row per entry, with its key in the column `label` and its expression in `value`."""
+    return F.inline(F.array(*(F.struct(F.lit(key).alias(label), item.alias(value)) for key, item in values.items())))
+
+
 def holds(condition: Column) -> Column:
     """A two-valued test: a comparison with a missing value is false, not null."""
     return F.coalesce(condition, F.lit(False))
@@ -42,3 +65,8 @@ def rank_by(*order: Column | str, within: Sequence[str] = ()) -> Column:
     that many rows per group ahead of the shuffle, so a huge group never reaches one task.
     """
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+
+
+def _string_literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

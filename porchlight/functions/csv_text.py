@@ -52,9 +52,10 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(_WHOLE_RECORD)
 
 
-def null_if_missing(field: Column) -> Column:
-    """Null for the markers of a missing value, otherwise the field unchanged."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+def null_if_missing_sql(field: str) -> str:
+    """SQL that turns the markers of a missing value into null. As text it is cheap to repeat per column."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return f"if({field} IN ({markers}), NULL, {field})"
 
 
 def number_repeats(names: Column) -> Column:
@@ -68,5 +69,6 @@ def number_repeats(names: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -23,14 +23,6 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def sample_skewness(value: Column | str) -> Column:
-    """Aggregate: bias-corrected skewness. It is null below three values and 0 for a constant."""
-    count = F.count(value).cast("double")
-    correction = F.try_divide(F.sqrt(count * (count - 1)), count - 2)
-    skewness = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.skewness(value) * correction)
-    return F.when(count >= 3, skewness)
-
-
 def correlation(left: Column, right: Column) -> Column:
     """Aggregate: Pearson correlation of complete pairs; null below three or if a side is constant."""
     x, y = F.when(right.isNotNull(), left), F.when(left.isNotNull(), right)

@@ -1,4 +1,8 @@
-"""Strict reading of number and date text. Whatever does not fit becomes null; nothing raises."""
+"""Strict reading of number and date text. Whatever does not fit becomes null; nothing raises.
+
+Unwanted results are removed with `nullif`, which evaluates its argument once. A `when` would parse the
+text again for every mention of it.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own casts also take '12d', 'NaN', '2025-06' and zone offsets, so a pattern vets the text first.
-_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NUMBER_CHARACTERS = r"^[ 0-9.eE+-]*+\z"
 _SLASH_DATE = r"^ *(\d\d?)/(\d\d?)/(\d{4})((?: \d\d?:\d\d?(?::\d\d?)?)?) *\z"
 _DASH_DATE = r"^ *\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?)? *\z"
 
@@ -19,13 +23,14 @@ _TOO_LATE = "TIMESTAMP_NTZ '2262-04-12 00:00:00'"
 
 
 def finite(number: Column) -> Column:
-    """A double with NaN and the infinities turned into null, and -0 into 0."""
-    return F.when(F.abs(number) < math.inf, number + 0.0)
+    """A number as a double, with NaN and the infinities turned into null, and -0 into 0."""
+    infinity = F.lit(math.inf)
+    return F.nullif(F.nullif(F.nanvl(number.try_cast("double"), infinity), infinity), -infinity) + 0.0
 
 
 def parse_number(text: Column) -> Column:
     """Decimal text with an optional sign and exponent, as a double."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMBER_CHARACTERS), text))
 
 
 def parse_key(text: Column) -> Column:
@@ -33,31 +38,13 @@ def parse_key(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{1,18}\z"), text.try_cast("bigint"))
 
 
-def parse_slash_date(text: Column) -> Column:
-    """`M/D/YYYY` with an optional `H:M` or `H:M:S`, as a timestamp without zone."""
-    return _timestamp(_slash_as_iso(text))
-
-
-def parse_dash_date(text: Column) -> Column:
-    """`YYYY-M-D` with an optional `H:M:S.ffffff`, as a timestamp without zone."""
-    return _timestamp(_dash_as_iso(text))
-
-
 def parse_date(text: Column) -> Column:
-    """A date in either form. Each value is judged alone, so the forms may mix in one column."""
-    return _timestamp(F.coalesce(_dash_as_iso(text), _slash_as_iso(text)))
-
-
-def _slash_as_iso(text: Column) -> Column:
-    return F.when(text.rlike(_SLASH_DATE), F.regexp_replace(text, _SLASH_DATE, "$3-$1-$2$4"))
-
-
-def _dash_as_iso(text: Column) -> Column:
-    return F.when(text.rlike(_DASH_DATE), text)
-
+    """`M/D/YYYY [H:M[:S]]` or `YYYY-M-D [H:M:S[.ffffff]]`, as a timestamp without zone.
 
-def _timestamp(iso_text: Column) -> Column:
-    # Clamping and then nulling the limits parses the text once, where `when(between)` would do it thrice.
+    Each value is judged alone, so the two forms may mix in one column.
+    """
+    slash_as_dash = F.regexp_replace(text, _SLASH_DATE, "$3-$1-$2$4")
+    dashed = F.when(text.rlike(_DASH_DATE), text).when(text.rlike(_SLASH_DATE), slash_as_dash)
     too_early, too_late = F.expr(_TOO_EARLY), F.expr(_TOO_LATE)
-    clamped = F.least(F.greatest(iso_text.try_cast("timestamp_ntz"), too_early), too_late)
+    clamped = F.least(F.greatest(dashed.try_cast("timestamp_ntz"), too_early), too_late)
     return F.nullif(F.nullif(clamped, too_early), too_late)

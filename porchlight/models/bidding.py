@@ -34,9 +34,8 @@ _SCORE_PLACES = 6
 
 def bidding_examples(sold: DataFrame, weekly: DataFrame) -> DataFrame:
     """Dated sales with both prices, their outcome, and the inputs known when the offer was accepted."""
-    sales = select_typed(
-        sold, "listing_key", COUNTY, *TIMELINE_COLUMNS, "close_price", "list_price", "original_list_price", "days_on_market"
-    )
+    asking = ("list_price", "original_list_price", "days_on_market")
+    sales = select_typed(sold, "listing_key", COUNTY, "close_price", *TIMELINE_COLUMNS, *asking)
     sales = keep_positive(sales, "close_price", "list_price").dropna(subset="close_date")
     return attach_contract_rate(sales, weekly).select(
         "listing_key",

@@ -14,6 +14,9 @@ from porchlight.operators.cleaning import with_types
 
 AREA_INPUTS = ("extract_month", "living_area", *LAYOUT_COLUMNS, *PLACE_COLUMNS)
 
+# Sizes vary far more within a place than between places, so a place needs many homes to stand out.
+_PRIOR_ROWS = 20.0
+
 
 def impute_living_area(df: DataFrame, train_before: date) -> DataFrame:
     """Add `known_area`, `imputed`, `estimated_area` and `filled_area`, learning from the earlier extracts.
@@ -24,5 +27,6 @@ def impute_living_area(df: DataFrame, train_before: date) -> DataFrame:
     homes = homes.withColumn("imputed", F.col("known_area").isNull())
     training = homes.where(~F.col("imputed") & (F.col("extract_month") < train_before))
     features = layout_features()
-    estimated = PlaceModel.fit(training, features, "known_area").estimate(homes, features, "estimated_area")
+    model = PlaceModel.fit(training, features, "known_area", _PRIOR_ROWS)
+    estimated = model.estimate(homes, features, "estimated_area")
     return estimated.withColumn("filled_area", F.coalesce("known_area", "estimated_area"))

@@ -14,22 +14,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import named
+from porchlight.functions.columns import column, named
 from porchlight.functions.numeric import clamp
 from porchlight.functions.text import postal_area, tidy
 from porchlight.models.least_squares import fit_within_groups, weighted_sum
 from porchlight.operators.frames import constant_table
-from porchlight.operators.sizing import as_lookup
 from porchlight.schema import COUNTY
+from porchlight.sizing import as_measured_lookup
 from porchlight.sources.files import Location
 from porchlight.sources.scratch import materialize_measured
 from porchlight.sources.tables import read_table, write_table
 
-# From coarse to fine. `market` is the one place that every row has.
-_PLACE_KINDS = ("market", "county", "town", "area")
-
-# A place's level is pulled toward that of the place around it as if by this many extra rows.
-_PRIOR_ROWS = 1.0
+# The one place that every row has, and then the kinds of places from coarse to fine.
+_MARKET = "market"
+_PLACE_KINDS = (_MARKET, "county", "town", "area")
 
 # Targets more interquartile ranges than this beyond the quartiles are slips of a digit or of the unit.
 _FENCE = 3.0
@@ -47,8 +45,11 @@ class PlaceModel:
     levels: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, features: Mapping[str, Column], target: str) -> PlaceModel:
-        """Fit on rows whose target is positive. Without any, the model estimates null."""
+    def fit(cls, training: DataFrame, features: Mapping[str, Column], target: str, prior_rows: float) -> PlaceModel:
+        """Fit on rows whose target is positive. Without any, the model estimates null.
+
+        A place's level is pulled toward that of the place around it as if by `prior_rows` extra rows.
+        """
         rows, overall = materialize_measured(
             training.select(*named(**_places(), **features, ln_target=F.ln(target))),
             quartiles=F.percentile_approx("ln_target", [0.25, 0.75]),
@@ -62,21 +63,24 @@ class PlaceModel:
         slopes = fit_within_groups(ordinary, ["town"], list(features), "ln_target").slopes
 
         residual = F.percentile_approx(F.col("ln_target") - weighted_sum(slopes), [0.25, 0.5, 0.75], 1000)
-        cells = rows.groupBy(*_PLACE_KINDS).agg(
+        cells = ordinary.groupBy(*_PLACE_KINDS).agg(
             *named(rows=F.count("*"), centre=(residual[0] + residual[1] + residual[2]) / 3)
         )
-        return cls(slopes, typical, _shrunken_levels(cells))
+        return cls(slopes, typical, _shrunken_levels(cells, prior_rows))
 
     def estimate(self, df: DataFrame, features: Mapping[str, Column], name: str) -> DataFrame:
         """Add the model's estimate of the target to every row."""
-        levels = as_lookup(self.levels)
-        scored = df
+        market = F.max(F.when(F.col("kind") == _MARKET, F.col("level")))
+        levels, measured = as_measured_lookup(self.levels, market=market)
+        scored, level = df, F.lit(measured["market"]).cast("double")
         for kind, place in _places().items():
-            known = levels.where(F.col("kind") == kind).select("place", F.col("level").alias(f"_{kind}"))
-            scored = scored.withColumn("_place", place).join(known.withColumnRenamed("place", "_place"), "_place", "left")
-        level = F.coalesce(*(f"_{kind}" for kind in reversed(_PLACE_KINDS)))
-        effects = (F.coalesce(features[term], F.lit(self.typical[term])) * slope for term, slope in self.slopes.items())
-        return scored.select(*df.columns, F.exp(clamp(sum(effects, level), -_MAX_LOG, _MAX_LOG)).alias(name))
+            if kind != _MARKET:
+                known = levels.where(F.col("kind") == kind).drop("kind").toDF(f"_{kind}", f"_{kind}_level")
+                scored = scored.join(known, place == F.col(f"_{kind}"), "left")
+                level = F.coalesce(f"_{kind}_level", level)
+        for term, slope in self.slopes.items():
+            level += F.coalesce(features[term], F.lit(self.typical[term])) * slope
+        return scored.select(*map(column, df.columns), F.exp(clamp(level, -_MAX_LOG, _MAX_LOG)).alias(name))
 
     def save(self, folder: Location) -> None:
         """Store the model as one table of `kind`, `place` and `level`, replacing an earlier one."""
@@ -103,14 +107,14 @@ def _places() -> dict[str, Column]:
     return dict(zip(_PLACE_KINDS, places))
 
 
-def _shrunken_levels(cells: DataFrame) -> DataFrame:
+def _shrunken_levels(cells: DataFrame, prior_rows: float) -> DataFrame:
     """Levels of all places, from the typical residual of each combination of county, town and area."""
     rows, wider = F.col("rows"), F.col("centre")
     for kind in _PLACE_KINDS:
         place = Window.partitionBy(kind)
         total = F.sum(rows).over(place)
         prior = F.sum(rows * wider).over(place) / total
-        level = (F.sum(rows * F.col("centre")).over(place) + _PRIOR_ROWS * prior) / (total + _PRIOR_ROWS)
+        level = (F.sum(rows * F.col("centre")).over(place) + prior_rows * prior) / (total + prior_rows)
         cells = cells.withColumn(f"{kind}_level", F.when(F.col(kind).isNull(), wider).otherwise(level))
         wider = F.col(f"{kind}_level")
     entries = [

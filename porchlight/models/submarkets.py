@@ -1,17 +1,18 @@
 """Submarkets by location and price level: k-means with a fixed, meaningful start.
 
 The first groups are the eight combinations of north or south, east or west, and dear or cheap. Lloyd's
-steps can only improve on them, and no random seed is involved.
+steps can only improve on them, and no random seed is involved. Most steps are taken on a coarse
+histogram of the positions, whose size is fixed, so the sales themselves are read only a few times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import named
+from porchlight.functions.numeric import clamp
 from porchlight.operators.cleaning import keep_located, keep_positive, select_typed
 from porchlight.operators.features import with_price_per_sqft
 from porchlight.operators.frames import with_columns_once
@@ -21,6 +22,12 @@ from porchlight.sources.scratch import materialize_measured
 
 _AXES = ("north", "east", "dear")
 
+# The histogram has 8 bins per standard deviation, out to 3 each way: at most 49^3 cells.
+_BINS_PER_DEVIATION = 8
+_OUTERMOST_BIN = 24
+
+Centres = dict[int, list[float]]
+
 
 def cluster_submarkets(sold: DataFrame, tolerance: float = 0.01, bounds: Bounds = CALIFORNIA) -> DataFrame:
     """Each located, priced sale with its `submarket`, 0 to 7.
@@ -33,15 +40,14 @@ def cluster_submarkets(sold: DataFrame, tolerance: float = 0.01, bounds: Bounds
     shown = ("listing_key", *COORDINATE_COLUMNS, "price_per_sqft")
     points = _standardised(sales.select(*shown))
 
-    assignment = sum((F.col(axis) > 0).cast("int") * 2**bit for bit, axis in enumerate(_AXES))
-    centres, _ = _centres(points, assignment, assignment)
-    while centres:
+    assignment = _nearest(_centres_from_histogram(points))
+    centres, _ = _step(points, assignment, assignment)
+    while True:
         nearest = _nearest(centres)
-        centres, moved_share = _centres(points, nearest, assignment)
+        centres, moved_share = _step(points, nearest, assignment)
         if moved_share <= tolerance:
-            break
+            return points.select(*shown, assignment.alias("submarket"))
         assignment = nearest
-    return points.select(*shown, assignment.alias("submarket"))
 
 
 def _standardised(sales: DataFrame) -> DataFrame:
@@ -55,7 +61,25 @@ def _standardised(sales: DataFrame) -> DataFrame:
     )
 
 
-def _centres(points: DataFrame, assignment: Column, previous: Column) -> tuple[dict[int, list[float]], float]:
+def _centres_from_histogram(points: DataFrame) -> Centres:
+    """Run Lloyd's steps to the end on the cells of a histogram, each weighing as much as its points."""
+    bins = [clamp(F.ceil(F.col(axis) * _BINS_PER_DEVIATION), -_OUTERMOST_BIN, _OUTERMOST_BIN) for axis in _AXES]
+    cells = points.groupBy(*bins).agg(*named(size=F.count("*"), mean=F.array(*map(F.avg, _AXES)))).collect()
+    if not cells:
+        return {}
+    sizes, means = np.array([cell["size"] for cell in cells]), np.array([cell["mean"] for cell in cells])
+    groups, error = (means > 0) @ 2 ** np.arange(len(_AXES)), np.inf
+    while True:
+        numbers = np.unique(groups)
+        centres = np.array([np.average(means[groups == n], axis=0, weights=sizes[groups == n]) for n in numbers])
+        distances = np.square(means[:, np.newaxis] - centres).sum(axis=2)
+        previous_error, error = error, sizes @ distances.min(axis=1)
+        if not error < previous_error:
+            return dict(zip(numbers.tolist(), centres.tolist()))
+        groups = numbers[distances.argmin(axis=1)]
+
+
+def _step(points: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
     """The mean position of each of the at most eight groups, and the share of points that changed group."""
     groups = (
         with_columns_once(points, {"group": assignment, "previous": previous})
@@ -73,10 +97,11 @@ def _centres(points: DataFrame, assignment: Column, previous: Column) -> tuple[d
     return {group.group: group.centre for group in groups}, moved_share
 
 
-def _nearest(centres: dict[int, Sequence[float]]) -> Column:
-    def squared_distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({axis} - {value:.17e}, 2)" for axis, value in zip(_AXES, centre))
-
+def _nearest(centres: Centres) -> Column:
+    """The number of the nearest centre; the lowest on a tie."""
+    if not centres:
+        return F.lit(0)
     numbers = sorted(centres)
-    distances = F.array(*(F.expr(squared_distance(centres[number])) for number in numbers))
+    squares = (" + ".join(f"pow({axis} - {at:.17e}, 2)" for axis, at in zip(_AXES, centres[n])) for n in numbers)
+    distances = F.expr(f"array({', '.join(squares)})")
     return F.element_at(F.lit(numbers), F.array_position(distances, F.array_min(distances)).cast("int"))

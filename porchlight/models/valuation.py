@@ -13,14 +13,19 @@ from porchlight.models.place_model import PlaceModel
 from porchlight.operators.cleaning import keep_positive, select_typed
 from porchlight.operators.quantiles import median, summarize
 from porchlight.operators.segments import with_total
-from porchlight.operators.sizing import as_measured_lookup
 from porchlight.schema import COUNTY
 from porchlight.scope import Period
+from porchlight.sizing import as_measured_lookup
+
+# Location matters so much for prices that a single sale already says a lot about its place.
+_PRIOR_ROWS = 1.0
 
 
 def priced_sales(sold: DataFrame) -> DataFrame:
     """The sales that can be learned from or scored: those with a closing date and a positive price."""
-    sales = select_typed(sold, "listing_key", "close_date", "close_price", "living_area", *LAYOUT_COLUMNS, *PLACE_COLUMNS)
+    sales = select_typed(
+        sold, "listing_key", "close_date", "close_price", "living_area", *LAYOUT_COLUMNS, *PLACE_COLUMNS
+    )
     return keep_positive(sales, "close_price").dropna(subset="close_date")
 
 
@@ -31,7 +36,7 @@ def split_by_closing(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFra
 
 
 def fit_price_model(training: DataFrame, period: Period) -> PlaceModel:
-    return PlaceModel.fit(training, _features(period), "close_price")
+    return PlaceModel.fit(training, _features(period), "close_price", _PRIOR_ROWS)
 
 
 def estimate_prices(sales: DataFrame, model: PlaceModel, period: Period) -> DataFrame:

@@ -7,6 +7,7 @@ null, because a missing value is a different problem from an impossible one.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -182,12 +183,18 @@ def _retype(df: DataFrame, dates: Iterable[str] = (), numbers: Iterable[str] = (
     parsed, cast = {}, {}
     for name in dates:
         if stored[name] == "string":
-            parsed[name] = parse_date(column(name))
+            parsed[name] = _converted(name, parse_date)
         elif stored[name] != "timestamp_ntz":
             cast[name] = column(name).cast("timestamp_ntz")
     for name in numbers:
         if stored[name] == "string":
-            parsed[name] = parse_number(column(name))
+            parsed[name] = _converted(name, parse_number)
         else:
-            cast[name] = finite(column(name).cast("double"))
+            cast[name] = _converted(name, finite)
     return with_columns_once(df.withColumns(cast) if cast else df, parsed)
+
+
+@cache
+def _converted(name: str, convert: Callable[[Column], Column]) -> Column:
+    """Every operator asks for the same few conversions, and building one takes many calls to the JVM."""
+    return convert(column(name))

@@ -22,9 +22,9 @@ from porchlight.functions.columns import named, rank_by
 from porchlight.functions.geometry import Grid, great_circle_m, reach_in_degrees
 from porchlight.functions.numeric import array_median
 from porchlight.operators.cleaning import keep_located, keep_positive, select_typed
-from porchlight.operators.sizing import as_lookup, as_measured_lookup
 from porchlight.schema import COORDINATE_COLUMNS
 from porchlight.scope import CALIFORNIA, Bounds
+from porchlight.sizing import as_measured_lookup, sized_for_join
 from porchlight.sources.scratch import materialize
 
 _SITE = list(COORDINATE_COLUMNS)
@@ -111,7 +111,7 @@ def _match_on_site(sales: DataFrame, candidates: DataFrame, search: Search) -> D
     )
     just_before = Window.partitionBy(*_SITE, search.era()).orderBy(F.desc("close_date"))
     recent = F.flatten(F.collect_list("closed").over(just_before.rowsBetween(1, search.count + 1)))
-    history = as_lookup(instants.select(*_SITE, "close_date", recent.alias("recent")))
+    history = sized_for_join(instants.select(*_SITE, "close_date", recent.alias("recent")))
     others = F.filter("recent", lambda other: other["listing_key"] != F.col("listing_key"))
     unit_prices = F.coalesce(F.slice(others["unit_price"], 1, search.count), F.array().cast("array<double>"))
     return sales.join(history, [*_SITE, "close_date"], "left").select(*_SALE, unit_prices.alias("unit_prices"))
@@ -146,8 +146,8 @@ def _match_in_radius(sales: DataFrame, candidates: DataFrame, search: Search) ->
     )
     # Where only a cell's earliest sales are still searching, this spares them all its later ones.
     horizons = probes.groupBy(*_CELL).agg(F.max("close_date").alias("horizon"))
-    in_demand = _with_cell(candidates, search).join(horizons, _CELL).where(closed < F.col("horizon"))
-    others = as_lookup(in_demand.select(*_CELL, F.struct(*candidates.columns).alias("other")))
+    in_demand = _with_cell(candidates, search).join(sized_for_join(horizons), _CELL).where(closed < F.col("horizon"))
+    others = sized_for_join(in_demand.select(*_CELL, F.struct(*candidates.columns).alias("other")))
 
     distance = great_circle_m(latitude, longitude, F.col("other.latitude"), F.col("other.longitude"))
     pairs = (

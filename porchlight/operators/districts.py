@@ -1,9 +1,8 @@
 """Matching records with the school districts that contain them.
 
-A ray going east from a point meets only edges at the point's own latitude. Each polygon is therefore
-cut into thin horizontal slices, and each grid cell lists the slices that reach into it. A record joins
-exactly one cell and tests a few dozen edges, however detailed the boundaries are. Rows are neither
-multiplied nor regrouped, so the match needs no key and works on streams too.
+Each grid cell lists the polygons that reach into it, cut down to the few edges that decide containment
+there. A record joins exactly one cell and tests those edges, however detailed the boundaries are. Rows
+are neither multiplied nor regrouped, so the match needs no key and works on streams too.
 """
 
 from __future__ import annotations
@@ -14,21 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import named
-from porchlight.functions.geometry import Grid, edge_distance_m, encloses, reach_in_degrees
+from porchlight.functions.geometry import Grid, edge_distance_m, encloses, northward, reach_in_degrees, straightened
 from porchlight.operators.boundaries import DISTRICT_COLUMNS, edges
 from porchlight.operators.cleaning import keep_category, keep_located, select_typed, with_types
 from porchlight.operators.frames import constant_table, union_by_name, with_columns_once
 from porchlight.operators.segments import with_total
-from porchlight.operators.sizing import as_lookup
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY, UNIFIED
 from porchlight.scope import CALIFORNIA, Bounds
+from porchlight.sizing import as_lookup
 
-# Cell size in degrees: low, so that a slice has few edges, and wide, so that it is listed in few cells.
-_SLICE_HEIGHT = 1 / 64
-_CELL_WIDTH = 1 / 2
+# About 1.5 kilometres: most cells then lie wholly inside a district, and the others hold few edges.
+_CELL_DEGREES = 1 / 64
 
 _BYTES_PER_EDGE = 48
-_BYTES_PER_SLICE = 96
+_BYTES_PER_PIECE = 128
 
 # Districts whose distances differ by no more than this are equally near, as along a shared border.
 _TIE_DISTANCE_M = 0.1
@@ -36,37 +34,18 @@ _TIE_DISTANCE_M = 0.1
 _CELL = ("_cell_row", "_cell_column")
 
 
-def with_containing_districts(
-    df: DataFrame, districts: DataFrame, types: Iterable[str] = (UNIFIED,), bounds: Bounds = CALIFORNIA
-) -> DataFrame:
-    """Add `districts`: the array of features of those types that contain the row, lowest position first.
-
-    Borders and holes are outside. `bounds` only says where the grid is fine; points and districts beyond
-    it are matched just as exactly.
-    """
-    grid = Grid(bounds, _SLICE_HEIGHT, _CELL_WIDTH)
-    cells = _slices_by_cell(districts.where(F.col("district_type").isin(*types)), grid)
-    latitude, longitude = map(F.col, COORDINATE_COLUMNS)
-    # Rows without coordinates get a null key, which matches no cell.
-    row = F.when(latitude.isNotNull() & longitude.isNotNull(), grid.row(latitude))
-    in_cell = (row == F.col(_CELL[0])) & (grid.column(longitude) == F.col(_CELL[1]))
-    hits = F.filter("_slices", lambda piece: encloses(piece["edges"], longitude, latitude))
-    joined = with_types(df, COORDINATE_COLUMNS).join(cells, in_cell, "left")
-    return with_columns_once(joined, {"districts": F.array_distinct(hits["district"])}).drop(*_CELL, "_slices")
-
-
 def points_within(df: DataFrame, districts: DataFrame, district_type: str = UNIFIED) -> DataFrame:
     """One row per located record and district that contains it; one with a null district if none does."""
     located = with_types(df, COORDINATE_COLUMNS).dropna(subset=list(COORDINATE_COLUMNS))
-    matched = with_containing_districts(located, districts, [district_type])
-    return _unpack(matched.withColumn("district", F.explode_outer("districts")))
+    matched = _with_containing_districts(located, districts, [district_type])
+    return _unpack(matched.withColumn("district", F.explode_outer(F.array_distinct("districts"))))
 
 
 def assign_district(
     df: DataFrame, districts: DataFrame, district_type: str = UNIFIED, bounds: Bounds = CALIFORNIA
 ) -> DataFrame:
     """Add `feature_pos` and `district_name` of the first containing district. The row count stays."""
-    matched = with_containing_districts(df, districts, [district_type], bounds)
+    matched = _with_containing_districts(df, districts, [district_type], bounds)
     return _unpack(matched.withColumn("district", F.get("districts", 0)))
 
 
@@ -78,7 +57,7 @@ def label_districts(df: DataFrame, districts: DataFrame, labels: Mapping[str, st
         return F.get(of_type, 0)["district_name"]
 
     names = {label: first_name(district_type) for label, district_type in labels.items()}
-    return with_containing_districts(df, districts, labels.values()).withColumns(names).drop("districts")
+    return _with_containing_districts(df, districts, labels.values()).withColumns(names).drop("districts")
 
 
 def district_coverage(assigned: DataFrame) -> DataFrame:
@@ -144,21 +123,49 @@ def nearest_district(
     return nearest.withColumn("distance_m", F.when(in_reach, F.round("least").cast("bigint"))).drop("least")
 
 
-def _slices_by_cell(districts: DataFrame, grid: Grid) -> DataFrame:
-    """Per cell: `_slices`, each a district and the edges of one of its polygons in the cell's row."""
-    slices = (
+def _with_containing_districts(
+    df: DataFrame, districts: DataFrame, types: Iterable[str], bounds: Bounds = CALIFORNIA
+) -> DataFrame:
+    """Add `districts`: the array of features of those types that contain the row, lowest position first.
+
+    Borders and holes are outside. `bounds` only says where the grid is fine; points and districts beyond
+    it are matched just as exactly.
+    """
+    grid = Grid(bounds, _CELL_DEGREES, _CELL_DEGREES)
+    cells = _pieces_by_cell(districts.where(F.col("district_type").isin(*types)), grid)
+    latitude, longitude = map(F.col, COORDINATE_COLUMNS)
+    # Rows without coordinates get a null key, which matches no cell.
+    row = F.when(latitude.isNotNull() & longitude.isNotNull(), grid.row(latitude))
+    in_cell = (row == F.col(_CELL[0])) & (grid.column(longitude) == F.col(_CELL[1]))
+    hits = F.filter("_pieces", lambda piece: encloses(piece["edges"], longitude, latitude))
+    joined = with_types(df, COORDINATE_COLUMNS).join(cells, in_cell, "left")
+    return joined.withColumn("districts", hits["district"]).drop(*_CELL, "_pieces")
+
+
+def _pieces_by_cell(districts: DataFrame, grid: Grid) -> DataFrame:
+    """Per cell: `_pieces`, each a district and the edges that stand for one of its polygons in that cell.
+
+    A ray going east from a point meets only edges of its own grid row. Those west of its cell are out of
+    its way, and those east of it matter only for how often they are crossed, so they are straightened.
+    """
+    spanned = named(first_column=grid.column(F.col("west")), last_column=grid.column(F.col("east")))
+    rows = (
         edges(districts)
         .withColumn(_CELL[0], grid.each_row(F.col("south"), F.col("north")))
         .groupBy(*DISTRICT_COLUMNS, "polygon_no", _CELL[0])
-        .agg(*named(west=F.min("west"), east=F.max("east"), edges=F.collect_list("edge")))
+        .agg(F.collect_list(F.struct(*spanned, "edge")).alias("in_row"))
     )
-    piece = F.struct(F.struct(*DISTRICT_COLUMNS).alias("district"), "edges")
-    cells = (
-        slices.withColumn(_CELL[1], grid.each_column(F.col("west"), F.col("east")))
-        .groupBy(*_CELL)
-        .agg(F.sort_array(F.collect_list(piece)).alias("_slices"))
+    here = F.col(_CELL[1])
+    columns = F.sequence(F.array_min("in_row.first_column"), F.array_max("in_row.last_column"))
+    local = F.filter("in_row", lambda entry: here.between(entry["first_column"], entry["last_column"]))
+    further_east = F.filter("in_row", lambda entry: entry["first_column"] > here)
+    pieces = with_columns_once(
+        rows.withColumn(_CELL[1], F.explode(columns)), {"local": local["edge"], "beyond": further_east["edge"]}
     )
-    size = _BYTES_PER_SLICE * F.size("_slices") + _BYTES_PER_EDGE * F.size(F.flatten("_slices.edges"))
+    deciding = F.transform(F.concat("local", straightened(F.col("beyond"))), northward)
+    piece = F.struct(*named(district=F.struct(*DISTRICT_COLUMNS), edges=deciding))
+    cells = pieces.groupBy(*_CELL).agg(F.sort_array(F.collect_list(piece)).alias("_pieces"))
+    size = _BYTES_PER_PIECE * F.size("_pieces") + _BYTES_PER_EDGE * F.size(F.flatten("_pieces.edges"))
     return as_lookup(cells, row_bytes=size)
 
 

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.errors import SchemaError
-from porchlight.functions.columns import named, quoted
-from porchlight.functions.csv_text import BYTE_ORDER_MARK, null_if_missing, number_repeats, split_fields
+from porchlight.functions.columns import named, quoted, text_array
+from porchlight.functions.csv_text import BYTE_ORDER_MARK, null_if_missing_sql, number_repeats, split_fields
 from porchlight.functions.dates import each_month
 from porchlight.functions.parsing import parse_date, parse_key, parse_number
 from porchlight.functions.text import snake_case
 from porchlight.operators.cleaning import REPEAT_SUFFIX
 from porchlight.operators.frames import with_columns_once
-from porchlight.operators.sizing import as_lookup
 from porchlight.schema import (
     DATASETS,
     DATE_COLUMNS,
@@ -32,6 +31,7 @@ from porchlight.schema import (
     SOLD,
 )
 from porchlight.scope import Period
+from porchlight.sizing import as_lookup
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
 
 # More distinct header names than this means that some files have no header at all.
@@ -73,10 +73,12 @@ class Extracts:
         A field is null if it is marked as missing, if the record ends early or if the file lacks the
         column. `surplus_fields` is negative for a record that is shorter than its header.
         """
-        places = F.transform(F.lit(list(names)).cast("array<string>"), _place_of)
-        picked = F.transform("places", _field_at).alias("values")
-        fields = [f"values[{index}] AS {quoted(name)}" for index, name in enumerate(_storable(names))]
-        return self._split(places=places).select(*RECORD_COLUMNS, picked).selectExpr(*RECORD_COLUMNS, *fields)
+        places = F.transform(text_array(names), _place_of)
+        fields = [
+            null_if_missing_sql(f"get(fields, places[{index}])") + f" AS {quoted(name)}"
+            for index, name in enumerate(_storable(names))
+        ]
+        return self._split(places=places).selectExpr(*RECORD_COLUMNS, *fields)
 
     def table(self) -> DataFrame:
         """The records that are no longer than their header, under every column name that any file has."""
@@ -116,7 +118,7 @@ class Extracts:
             return F.struct(*named(dropped_column=copy, dropped=_place_of(copy), kept=_place_of(original)))
 
         copies = F.array_distinct(F.filter("columns", lambda name: name.endswith(REPEAT_SUFFIX)))
-        differs = ~_field_at(F.col("dropped")).eqNullSafe(_field_at(F.col("kept")))
+        differs = ~_field_at("dropped").eqNullSafe(_field_at("kept"))
         compared = (
             self._split(comparisons=F.transform(copies, comparison))
             .where(F.col("surplus_fields") <= 0)
@@ -149,7 +151,7 @@ def file_headers(records: DataFrame, layout: ExtractLayout = STANDARD_LAYOUT) ->
     """Per file: its first non-empty record's number, its `names`, and those names made distinct."""
     text = F.ltrim("record_text", F.lit(BYTE_ORDER_MARK))
     first = F.min(F.when(text != "", F.struct("record_no", text.alias("text"))))
-    names = F.coalesce(split_fields(F.col("header.text")), F.array().cast("array<string>"))
+    names = F.coalesce(split_fields(F.col("header.text")), text_array(()))
     if layout.camel_case:
         names = F.transform(names, snake_case)
     return (
@@ -167,7 +169,7 @@ def header_check(records: DataFrame, layout: ExtractLayout = STANDARD_LAYOUT) ->
         return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
     names = F.col("names")
-    sold, listings = (F.lit(list(DECLARED_COLUMNS[dataset])) for dataset in (SOLD, LISTINGS))
+    sold, listings = (text_array(DECLARED_COLUMNS[dataset]) for dataset in (SOLD, LISTINGS))
     declared = F.when(layout.dataset() == SOLD, sold).otherwise(listings)
     repeated = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
     return file_headers(records, layout).select(
@@ -177,7 +179,7 @@ def header_check(records: DataFrame, layout: ExtractLayout = STANDARD_LAYOUT) ->
             absent_columns=listed(F.array_except(declared, names)),
             unknown_columns=listed(F.array_except(names, declared)),
             repeated_columns=listed(repeated),
-            has_required=F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)) == 0,
+            has_required=F.size(F.array_except(text_array(REQUIRED_COLUMNS), names)) == 0,
         ),
     )
 
@@ -221,12 +223,15 @@ def with_rejection(rows: DataFrame) -> DataFrame:
         fault(F.col("surplus_fields") < 0, "too_few_fields"),
         fault(F.col("surplus_fields") > 0, "too_many_fields"),
     ]
+    unreadable = {}
     for reason, parse, names in (
         ("bad_number", parse_number, NUMBER_TEXT_COLUMNS),
         ("bad_date", parse_date, DATE_COLUMNS),
     ):
-        faults += [fault(F.col(name).isNotNull() & parse(F.col(name)).isNull(), reason, name) for name in names]
-    return with_columns_once(rows, {"rejection": F.coalesce(*faults)})
+        for name in names:
+            unreadable[f"_bad_{name}"] = parse(F.col(name)).isNull() & F.col(name).isNotNull()
+            faults.append(fault(F.col(f"_bad_{name}"), reason, name))
+    return with_columns_once(rows, unreadable).withColumn("rejection", F.coalesce(*faults)).drop(*unreadable)
 
 
 def _place_of(name: Column) -> Column:
@@ -234,8 +239,8 @@ def _place_of(name: Column) -> Column:
     return (F.array_position("columns", name) - 1).cast("int")
 
 
-def _field_at(place: Column) -> Column:
-    return null_if_missing(F.get("fields", place))
+def _field_at(place: str) -> Column:
+    return F.expr(null_if_missing_sql(f"get(fields, {place})"))
 
 
 def _storable(names: Sequence[str]) -> list[str]:

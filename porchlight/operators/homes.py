@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions import prices
 from porchlight.functions.addresses import address_parts, spelling_variants, standard_address
-from porchlight.functions.columns import named
+from porchlight.functions.columns import each_entry, named
 from porchlight.functions.text import home_key, postal_area
 from porchlight.operators.cleaning import keep_positive, select_typed
 from porchlight.operators.components import group_by_shared_tags
-from porchlight.operators.frames import with_columns_once
+from porchlight.operators.frames import union_by_name, with_columns_once
 from porchlight.operators.keyed import greatest_per_key, successive_rows
-from porchlight.operators.sizing import on_all_cores
 from porchlight.schema import COORDINATE_COLUMNS
 from porchlight.scope import CALIFORNIA, Bounds
+from porchlight.sizing import on_all_cores, sized_for_join
 from porchlight.sources.scratch import materialize
 
 ADDRESS_COLUMNS = ("listing_key", "unparsed_address", "postal_code")
@@ -24,6 +24,8 @@ MATCH_COLUMNS = (*ADDRESS_COLUMNS, *COORDINATE_COLUMNS, "living_area", "bedrooms
 # Coordinates that agree to this many decimals, about a hundred metres, mark the same site.
 _SITE_DECIMALS = 3
 
+_DOOR = ("number", "unit", "letter")
+
 
 def identity_groups(records: DataFrame) -> DataFrame:
     """Group the listing keys that share an address and postal area, directly or through other keys."""
@@ -36,7 +38,8 @@ def match_addresses(records: DataFrame, bounds: Bounds = CALIFORNIA) -> DataFram
 
     Two records match if, in one postal area, their standardised addresses are equal. They also match if
     house number and unit are equal, the street names are one typing error apart, and either the site or
-    the home's facts agree. Each rule is a tag that matching records share, so no pairs are compared.
+    the home's facts agree. A missing unit letter is forgiven if the facts agree and only one letter fits.
+    Each rule is a tag that matching records share, so no pairs are compared.
 
     The result has one row per key: `home_id` (the least key of the home), `listing_count`, the key's
     `standard_address` and its number of different `spellings`.
@@ -57,10 +60,12 @@ def match_addresses(records: DataFrame, bounds: Bounds = CALIFORNIA) -> DataFram
         .distinct()
     )
     sightings = on_all_cores(sightings).withColumn("address", standard_address(F.col("unparsed_address")))
-    sightings = materialize(sightings.withColumn("parts", address_parts(F.col("address"))))
+    sightings = materialize(sightings.withColumns(address_parts(F.col("address"))))
 
-    groups = group_by_shared_tags(_address_tags(sightings), "listing_key", "tag")
-    usable_address = F.when(F.col("parts").isNotNull(), F.col("address"))
+    has_address = F.col("number") != ""
+    tags = _address_tags(_with_omitted_letters(sightings.where(has_address)))
+    groups = group_by_shared_tags(union_by_name([tags, sightings.select("listing_key")]), "listing_key", "tag")
+    usable_address = F.when(has_address, F.col("address"))
     labels = sightings.groupBy("listing_key").agg(
         # A dropped letter is the commonest slip, so the longest spelling is the best guess.
         F.max(F.struct(F.length(usable_address), usable_address.alias("text")))["text"].alias("standard_address"),
@@ -96,17 +101,25 @@ def _with_home(df: DataFrame) -> DataFrame:
     return with_columns_once(df, {"home": home_key(F.col("unparsed_address"), F.col("postal_code"))})
 
 
-def _address_tags(sightings: DataFrame) -> DataFrame:
-    """The (`listing_key`, `tag`) rows of both rules; a key that can match nothing gets a null tag."""
-
-    def tag(street: Column, evidence: Column) -> Column:
-        return F.concat_ws("|", evidence, "parts.number", street, "parts.unit")
+def _address_tags(addressed: DataFrame) -> DataFrame:
+    """The `tag`s of each listing key: its address within its area, its site and its facts."""
+    contexts = {kind: F.col(kind).cast("string") for kind in ("area", "site", "facts")}
+    spellings = addressed.select("listing_key", *_DOOR, "street", each_entry(contexts, "kind", "context")).dropna()
 
-    def near_tags(evidence: Column) -> Column:
-        return F.transform("variants", lambda street: tag(street, evidence))
-
-    exact = F.when(F.col("area").isNotNull(), tag(F.col("parts.street"), F.col("area")))
-    near = F.flatten(F.transform(F.array_compact(F.array("site", "facts")), near_tags))
-    tags = F.when(F.col("parts").isNotNull(), F.array_append(near, exact))
-    varied = with_columns_once(sightings, {"variants": spelling_variants(F.col("parts.street"))})
-    return varied.select("listing_key", F.explode_outer(tags).alias("tag"))
+    # Only a door that is known under several street names can have a mistyped one.
+    door = ["kind", "context", *_DOOR]
+    streets = spellings.where(F.col("kind") != "area").groupBy(*door, "street").agg(
+        F.min("listing_key").alias("listing_key")
+    )
+    rivals = streets.withColumn("streets", F.count("*").over(Window.partitionBy(*door))).where(F.col("streets") > 1)
+    variants = rivals.withColumn("street", F.explode(spelling_variants(F.col("street")))).drop("streets")
+    return spellings.unionByName(variants).select("listing_key", F.concat_ws("|", *door, "street").alias("tag"))
+
+
+def _with_omitted_letters(addressed: DataFrame) -> DataFrame:
+    """Also list a record without a unit letter under the only letter that its address and facts occur with."""
+    home = ["facts", "number", "street", "unit"]
+    lettered = F.col("letter") != ""
+    letters = addressed.where(lettered).groupBy(*home).agg(*named(letter=F.min("letter"), last=F.max("letter")))
+    unambiguous = letters.where(F.col("letter") == F.col("last")).drop("last")
+    return addressed.unionByName(addressed.where(~lettered).drop("letter").join(sized_for_join(unambiguous), home))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.columns import named
 from porchlight.operators.frames import union_by_name
-from porchlight.operators.sizing import is_small
+from porchlight.sizing import is_small
 from porchlight.sources.scratch import materialize
 
 # The number of pieces into which a hot key is split.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions import prices
-from porchlight.functions.columns import holds, named, rank_by
+from porchlight.functions.columns import each_entry, holds, named, rank_by
 from porchlight.functions.dates import month_start, year_month
 from porchlight.operators.cleaning import keep_positive, select_typed
 from porchlight.operators.frames import union_by_name
@@ -79,12 +79,12 @@ def active_inventory(listings: DataFrame, sold: DataFrame, period: Period) -> Da
     """
     lives = _lives(listings, sold)
     ended = F.least("agreed", "closed", "removed")
-    moments = F.create_map(
-        *(F.lit("start"), F.col("listed")),
-        *(F.lit("closing"), F.col("closed")),
-        *(F.lit("end"), F.when(ended.isNotNull(), F.greatest(ended, "listed"))),
-    )
-    events = lives.select(COUNTY, F.explode(moments).alias("event", "moment")).dropna()
+    moments = {
+        "start": F.col("listed"),
+        "closing": F.col("closed"),
+        "end": F.when(ended.isNotNull(), F.greatest(ended, "listed")),
+    }
+    events = lives.select(COUNTY, each_entry(moments, "event", "moment")).dropna()
 
     # Earlier events only shape the opening stock. Later ones only keep their county in the result.
     month, event = month_start(F.col("moment")), F.col("event")
@@ -137,7 +137,9 @@ def time_to_contract_curve(listings: DataFrame, observed_until: date) -> DataFra
     county = Window.partitionBy(COUNTY)
     stay_rate = 1 - F.col("contracts") / F.col("at_risk")
     return (
-        days.select(COUNTY, "day_no", F.sum("exits").over(county.orderBy(F.desc("day_no"))).alias("at_risk"), "contracts")
+        days.select(
+            COUNTY, "day_no", F.sum("exits").over(county.orderBy(F.desc("day_no"))).alias("at_risk"), "contracts"
+        )
         .where(F.col("contracts") > 0)
         .withColumn("waiting_share", F.product(stay_rate).over(county.orderBy("day_no")))
     )

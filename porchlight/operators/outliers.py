@@ -21,9 +21,9 @@ from porchlight.operators.cleaning import (
 )
 from porchlight.operators.frames import union_by_name
 from porchlight.operators.quantiles import Quantile, median, summarize
-from porchlight.operators.sizing import as_lookup, as_measured_lookup, computed_once
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY, RESIDENTIAL
 from porchlight.scope import CALIFORNIA, Bounds
+from porchlight.sizing import as_measured_lookup, computed_once, sized_for_join
 from porchlight.sources.scratch import materialize
 
 
@@ -46,7 +46,7 @@ def with_reject_reason(sold: DataFrame, tail_fraction: float = 0.99, bounds: Bou
     fit_prices = computed_once(judged.where(fit).select("_county", "close_price"))
     limits = summarize(fit_prices, ["_county"], _limit=Quantile("close_price", tail_fraction))
     in_tail = F.when(F.col("close_price") > F.col("_limit"), "price_tail")
-    limited = judged.join(as_lookup(limits), "_county", "left")
+    limited = judged.join(sized_for_join(limits), "_county", "left")
     return limited.withColumn("reject_reason", F.coalesce("reject_reason", in_tail)).drop("_county", "_limit")
 
 
@@ -110,7 +110,7 @@ def repair_coordinates(df: DataFrame, bounds: Bounds = CALIFORNIA) -> DataFrame:
     )
     repaired = {"repair": F.coalesce(best["repair"], F.lit("none"))} | {name: best[name] for name in COORDINATE_COLUMNS}
     broken = rows.where(~holds(bounds.contains(latitude, longitude)))
-    return broken.join(as_lookup(centres), "_area", "left").withColumns(repaired).select(*df.columns, "repair")
+    return broken.join(sized_for_join(centres), "_area", "left").withColumns(repaired).select(*df.columns, "repair")
 
 
 def _null_safe_county() -> Column:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from porchlight.functions.columns import column, holds, named, rank_by
+from porchlight.functions.columns import column, each_column, holds, named, quoted, rank_by, text_array
 from porchlight.functions.numeric import percent
 from porchlight.functions.parsing import parse_date, parse_number
-from porchlight.operators.frames import constant_table
-from porchlight.operators.sizing import on_all_cores
+from porchlight.operators.frames import constant_table, require_columns
 from porchlight.schema import OVERLAP_GROUPS
+from porchlight.sizing import on_all_cores
 
 SPARSE_THRESHOLD_PCT = 90
 
@@ -26,68 +26,81 @@ _KINDS_OF_TYPES = (
 
 
 def per_column(
-    df: DataFrame,
-    names: Iterable[str],
-    measures: Callable[[str], Mapping[str, Column]],
-    label: str = "column_name",
-    by: Sequence[str] = (),
+    df: DataFrame, names: Iterable[str], label: str = "column_name", by: Sequence[str] = (), **measures: str
 ) -> DataFrame:
-    """Aggregate many columns in one pass and return one row for each, named in `label`."""
-    rows = [F.struct(F.lit(name).alias(label), *named(**measures(name))) for name in names]
-    return df.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
+    """Aggregate many columns in one pass: one row for each, named in `label`, with the `row_count`.
+
+    A measure is a SQL aggregate with `{}` for the column, such as `count_if({} < 0)`.
+    """
+    names = list(names)
+    fields = ", ".join(f"{sql} AS {measure}" for measure, sql in measures.items())
+    # Without any column, a null one still gives the result its types.
+    results = ", ".join(f"struct({fields.replace('{}', source)})" for source in list(map(quoted, names)) or ["NULL"])
+    wide = df.groupBy(*by).agg(*named(row_count=F.count("*"), results=F.expr(f"array({results})")))
+    long = wide.select(*by, "row_count", F.posexplode("results")).where(F.col("pos") < len(names))
+    return long.select(*by, text_array(names)[F.col("pos")].alias(label), "row_count", "col.*")
 
 
 def structure_profile(df: DataFrame) -> DataFrame:
     """Per column: its position and stored type, the type that its values suggest, and how full it is."""
-    values = on_all_cores(_without_nan(df)).select(
-        F.posexplode(F.array(*(column(name).cast("string") for name in df.columns))).alias("place", "text")
-    )
-    text = F.col("text")
-    kind = (
-        F.when(text.isin("True", "False"), "boolean")
-        .when(parse_number(text).isNotNull(), "number")
-        .when(parse_date(text).isNotNull(), "date")
-        .when(text.isNotNull(), "text")
+    # A typed column needs no inference, so only the presence of its values is passed on.
+    as_text = _without_nan(df).selectExpr(
+        *(
+            quoted(name) if stored == "string" else f"nvl2({quoted(name)}, 'typed', NULL) AS {quoted(name)}"
+            for name, stored in df.dtypes
+        )
     )
+    text = F.col("value")
+    # Comparisons send each value to one parser at most, and text that starts with a letter to none.
+    digits_first = text < "A"
+    date_shaped = text.contains("/") | (F.substring(F.ltrim(text), 5, 1) == "-") & ~F.lower(text).contains("e")
     found = (
-        values.groupBy("place", kind.alias("kind"))
-        .count()
-        .groupBy("place")
+        on_all_cores(as_text)
+        .select(each_column(df.columns))
+        .groupBy("column_name")
         .agg(
             *named(
-                rows=F.sum("count"),
-                non_null=F.sum(F.when(F.col("kind").isNotNull(), F.col("count"))),
-                common_kind=F.when(F.min("kind") == F.max("kind"), F.min("kind")).otherwise("text"),
+                rows=F.count("*"),
+                non_null=F.count(text),
+                booleans=F.count_if(text.isin("True", "False")),
+                numbers=F.count(parse_number(F.when(digits_first & ~date_shaped, text))),
+                dates=F.count(parse_date(F.when(digits_first & date_shaped, text))),
             )
         )
     )
-    missing = F.col("rows") - F.col("non_null")
-    inferred = F.when(F.col("non_null") == 0, "empty").otherwise(F.coalesce("typed_kind", "common_kind"))
+    present = F.col("non_null")
+    missing = F.col("rows") - present
+    inferred = (
+        F.when(present == 0, "empty")
+        .when(F.col("booleans") == present, "boolean")
+        .when(F.col("numbers") == present, "number")
+        .when(F.col("dates") == present, "date")
+        .otherwise(F.coalesce("typed_kind", F.lit("text")))
+    )
     return (
         _declared_columns(df)
-        .join(found, "place", "left")
+        .join(F.broadcast(found), "column_name", "left")
         .fillna(0, ["rows", "non_null"])
         .select(
             "column_name",
-            (F.col("place") + 1).alias("column_no"),
+            "column_no",
             "stored_type",
             inferred.alias("inferred_type"),
             "non_null",
             *named(missing_count=missing, missing_pct=percent(missing, "rows")),
         )
-        .orderBy("column_no")
     )
 
 
 def missing_report(df: DataFrame, threshold_pct: int = SPARSE_THRESHOLD_PCT) -> DataFrame:
     """Columns ranked by their share of missing values, with a flag for those above the threshold."""
+    share = percent("missing_count", "row_count")
     return _missing_counts(df).select(
-        "column_name", "missing_count", percent("missing_count", "row_count").alias("missing_pct")
-    ).withColumns(
-        {
-            f"flag_{threshold_pct}": holds(F.col("missing_pct") > threshold_pct),
-            "missing_rank": rank_by(F.desc("missing_pct"), "column_name"),
-        }
+        "column_name",
+        "missing_count",
+        share.alias("missing_pct"),
+        holds(share > threshold_pct).alias(f"flag_{threshold_pct}"),
+        rank_by(share.desc(), "column_name").alias("missing_rank"),
     )
 
 
@@ -112,6 +125,7 @@ def missing_drift(df: DataFrame, threshold_pct: int = SPARSE_THRESHOLD_PCT) -> D
 
 def value_distribution(df: DataFrame, name: str, keep_null: bool = True) -> DataFrame:
     """Count and share of each value of a category column, most frequent first."""
+    require_columns(df, [name])
     rows = df if keep_null else df.where(column(name).isNotNull())
     counts = rows.groupBy(column(name).alias("category")).agg(F.count("*").alias("row_count"))
     return counts.select(
@@ -139,44 +153,47 @@ def redundant_columns(df: DataFrame, groups: Mapping[str, Sequence[str]] = OVERL
     members = {label: set(names) & set(df.columns) for label, names in groups.items()}
     group_of = {name: label for label, names in members.items() if len(names) > 1 for name in names}
 
-    def verdict(name: str) -> dict[str, Column]:
-        # Comparing the extremes finds constants without counting distinct values.
-        lowest, highest = F.min(column(name)), F.max(column(name))
-        return {
-            "is_empty": lowest.isNull(),
-            "is_constant": lowest.eqNullSafe(highest),
-            "overlap_group": F.lit(group_of.get(name)).cast("string"),
-        }
+    labels = [(name, group_of.get(name)) for name in df.columns]
+    columns = constant_table(df.sparkSession, labels, "column_name string, overlap_group string")
+
+    # Comparing the extremes of the hashes finds constants without counting distinct values.
+    extremes = value_hashes(_without_nan(df)).groupBy("column_name").agg(
+        *named(low=F.min("value"), high=F.max("value"))
+    )
+    is_constant = F.col("low").eqNullSafe(F.col("high"))
+    return columns.join(F.broadcast(extremes), "column_name", "left").select(
+        "column_name",
+        *named(is_empty=F.col("low").isNull(), is_constant=is_constant),
+        "overlap_group",
+        (is_constant | F.col("overlap_group").isNotNull()).alias("needs_review"),
+    )
 
-    verdicts = per_column(_without_nan(df), df.columns, verdict)
-    return verdicts.withColumn("needs_review", F.col("is_constant") | F.col("overlap_group").isNotNull())
+
+def value_hashes(df: DataFrame) -> DataFrame:
+    """Every non-null value of a table as `column_name` and a 64-bit hash `value`, whatever its type."""
+    return df.select(each_column(df.columns, "if({} IS NULL, NULL, xxhash64({}))")).dropna()
 
 
 def _missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     names = [name for name in df.columns if name not in by]
-    present = F.map_from_arrays(F.lit(names), F.array(*(F.count(column(name)) for name in names)))
-    return (
-        _without_nan(df)
-        .groupBy(*by)
-        .agg(*named(row_count=F.count("*"), present=present))
-        .select(*by, "row_count", F.explode("present").alias("column_name", "present"))
-        .select(*by, "column_name", "row_count", (F.col("row_count") - F.col("present")).alias("missing_count"))
-    )
+    return per_column(_without_nan(df), names, by=by, missing_count="count(*) - count({})")
 
 
 def _without_nan(df: DataFrame) -> DataFrame:
     floats = [name for name, stored in df.dtypes if stored in ("double", "float")]
-    return df.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in floats})
+    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
 
 
 def _declared_columns(df: DataFrame) -> DataFrame:
     rows = [
         (
-            place,
             field.name,
+            place,
             field.dataType.simpleString(),
             next((kind for types, kind in _KINDS_OF_TYPES if isinstance(field.dataType, types)), None),
         )
-        for place, field in enumerate(df.schema)
+        for place, field in enumerate(df.schema, start=1)
     ]
-    return constant_table(df.sparkSession, rows, "place int, column_name string, stored_type string, typed_kind string")
+    return constant_table(
+        df.sparkSession, rows, "column_name string, column_no int, stored_type string, typed_kind string"
+    )

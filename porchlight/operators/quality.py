@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.errors import RowCountError
-from porchlight.functions.columns import any_of, column, holds, named
+from porchlight.functions.columns import any_of, column, each_column, holds, named, quoted
 from porchlight.functions.numeric import percent
-from porchlight.functions.parsing import parse_dash_date, parse_number, parse_slash_date
+from porchlight.functions.parsing import parse_date, parse_number
 from porchlight.operators.cleaning import COORDINATE_FLAGS, normalize_dates, select_typed, with_types
-from porchlight.operators.frames import constant_table, select_present, stack, union_by_name, with_columns_once
+from porchlight.operators.frames import constant_table, present_columns, select_present, stack, union_by_name
 from porchlight.operators.profiling import per_column
 from porchlight.schema import DATE_COLUMNS, LISTINGS, NUMBER_TEXT_COLUMNS, SOLD
 
@@ -32,15 +32,15 @@ _COORDINATE_FAULTS = {
 def date_quality(df: DataFrame, as_of: date, names: Iterable[str] = DATE_COLUMNS) -> DataFrame:
     """Per date column: values that are unusable, later than the start of `as_of`, or before 2000."""
     dates = select_present(df, names)
-
-    def counts(name: str) -> dict[str, Column]:
-        return {
-            "unparsed_rows": F.count_if(column(name).isNull()),
-            "future_rows": F.count_if(column(name) > as_of),
-            "before_2000_rows": F.count_if(column(name) < _EARLIEST_PLAUSIBLE_DATE),
-        }
-
-    return per_column(normalize_dates(dates, dates.columns), dates.columns, counts, label="date_column")
+    counts = per_column(
+        normalize_dates(dates, dates.columns),
+        dates.columns,
+        label="date_column",
+        unparsed_rows="count_if({} IS NULL)",
+        future_rows=f"count_if({{}} > DATE '{as_of}')",
+        before_2000_rows=f"count_if({{}} < DATE '{_EARLIEST_PLAUSIBLE_DATE}')",
+    )
+    return counts.drop("row_count")
 
 
 def inverted_dates(df: DataFrame, earlier: str = "listing_contract_date", later: str = "close_date") -> DataFrame:
@@ -53,18 +53,14 @@ def inverted_dates(df: DataFrame, earlier: str = "listing_contract_date", later:
 
 def date_parse_audit(df: DataFrame, names: Iterable[str] = DATE_COLUMNS) -> DataFrame:
     """Per raw date column: values read in the slash form, retried in the dash form, and lost."""
-    dates = select_present(df, names)
-
-    def outcome(name: str) -> Column:
-        text = column(name).cast("string")
-        return (
-            F.when(text.isNull(), "null")
-            .when(parse_slash_date(text).isNotNull(), "slash")
-            .when(parse_dash_date(text).isNotNull(), "dash")
-            .when(F.trim(text) == "", "blank")
-            .otherwise("lost")
-        )
-
+    names = present_columns(df, names)
+    text = F.col("value")
+    outcome = (
+        F.when(parse_date(text).isNotNull(), F.when(text.contains("/"), "slash").otherwise("dash"))
+        .when(text.isNull(), "null")
+        .when(F.trim(text) == "", "blank")
+        .otherwise("lost")
+    )
     counted_outcomes = {
         "null_before": ["null"],
         "first_form": ["slash"],
@@ -73,50 +69,31 @@ def date_parse_audit(df: DataFrame, names: Iterable[str] = DATE_COLUMNS) -> Data
         "still_null": ["lost"],
         "nulls_introduced": ["blank", "lost"],
     }
-    return per_column(
-        with_columns_once(dates, {name: outcome(name) for name in dates.columns}),
-        dates.columns,
-        lambda name: {label: F.count_if(column(name).isin(kinds)) for label, kinds in counted_outcomes.items()},
-        label="date_column",
-    )
+    counts = {label: _rows_where(F.col("outcome").isin(kinds)) for label, kinds in counted_outcomes.items()}
+    audit = _tally_texts(df, names, outcome=outcome).groupBy("column_name").agg(*named(**counts))
+    return audit.withColumnRenamed("column_name", "date_column")
 
 
 def number_parse_audit(df: DataFrame, names: Iterable[str] = NUMBER_TEXT_COLUMNS) -> DataFrame:
     """Per raw numeric column: values that are null, readable and unreadable, and the commonest offender."""
-    names = select_present(df, names).columns
-    texts = F.map_from_arrays(F.lit(names), F.array(*(column(name).cast("string") for name in names)))
-    text, offender, rows = F.col("text"), F.col("offender"), F.col("count")
-    tallies = (
-        df.select(F.explode(texts).alias("column_name", "text"))
-        .groupBy("column_name", *named(is_null=text.isNull(), offender=F.when(parse_number(text).isNull(), text)))
-        .count()
-    )
-    every_column = constant_table(df.sparkSession, zip(names), "column_name string")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
-
-    return (
-        union_by_name([tallies, every_column])
-        .groupBy("column_name")
-        .agg(
-            *named(
-                null_before=rows_where(F.col("is_null")),
-                readable=rows_where(~F.col("is_null") & offender.isNull()),
-                unreadable=rows_where(offender.isNotNull()),
-                commonest_unreadable=F.min(F.when(offender.isNotNull(), F.struct(-rows, offender)))["offender"],
-            )
+    text, offender = F.col("value"), F.col("offender")
+    unreadable = F.when(parse_number(text).isNull(), text)
+    tallies = _tally_texts(df, present_columns(df, names), is_null=text.isNull(), offender=unreadable)
+    commonest = F.min(F.when(offender.isNotNull(), F.struct(-F.col("count"), offender)))["offender"]
+    return tallies.groupBy("column_name").agg(
+        *named(
+            null_before=_rows_where(F.col("is_null")),
+            readable=_rows_where(~F.col("is_null") & offender.isNull()),
+            unreadable=_rows_where(offender.isNotNull()),
+            commonest_unreadable=commonest,
         )
     )
 
 
 def flag_summary(df: DataFrame, flags: Iterable[str]) -> DataFrame:
     """Count and share of the rows that each flag marks."""
-
-    def counts(flag: str) -> dict[str, Column]:
-        return {"flagged_rows": F.count_if(flag), "flagged_pct": percent(F.count_if(flag), F.count("*"))}
-
-    return per_column(df, flags, counts, label="flag_name")
+    counts = per_column(df, flags, label="flag_name", flagged_rows="count_if({})")
+    return counts.select("flag_name", "flagged_rows", percent("flagged_rows", "row_count").alias("flagged_pct"))
 
 
 def coordinate_quality(flagged: DataFrame) -> DataFrame:
@@ -126,12 +103,7 @@ def coordinate_quality(flagged: DataFrame) -> DataFrame:
         "Valid coordinates": ~any_of(COORDINATE_FLAGS),
         **{metric: F.col(flag) for metric, flag in _COORDINATE_FAULTS.items()},
     }
-
-    def counts(metric: str) -> dict[str, Column]:
-        rows = F.count_if(conditions[metric])
-        return {"row_count": rows, "share_pct": percent(rows, F.count("*"))}
-
-    return per_column(flagged, conditions, counts, label="metric")
+    return flag_summary(flagged.select(*named(**conditions)), conditions).toDF("metric", "row_count", "share_pct")
 
 
 def reconcile_counts(steps: Mapping[str, DataFrame]) -> DataFrame:
@@ -155,27 +127,20 @@ def require_same_count(step: str, rows_in: int, rows_out: int) -> None:
 
 def duplicate_records(df: DataFrame) -> DataFrame:
     """Per listing key with several rows: how many of them really differ, and over which months."""
-    # A digest stands in for the row's content, so wide rows are never shuffled. Adding 0 folds -0 into 0.
-    content = [
-        (column(name) + 0.0 if stored == "double" else column(name)).cast("string")
-        for name, stored in df.dtypes
-        if name != "extract_month"
-    ]
-    digest = F.unhex(F.sha2(F.to_json(F.array(*content)), 256))
-    keyed = df.where(F.col("listing_key").isNotNull())
-    rows = keyed.select("listing_key", "close_price", "extract_month", digest.alias("digest"))
-    contents = (
-        with_types(rows, ["close_price"])
-        .groupBy("listing_key", "close_price", "digest")
-        .agg(*named(rows=F.count("*"), months=F.collect_set("extract_month")))
+    rows = df.where(F.col("listing_key").isNotNull()).select(
+        "listing_key", "close_price", "extract_month", *_content_digest(df.drop("extract_month"))
+    )
+    deliveries = with_types(rows, ["close_price"]).groupBy(*rows.columns).count()
+    contents = deliveries.groupBy(*(name for name in rows.columns if name != "extract_month")).agg(
+        *named(rows=F.sum("count"), months=F.count("*"), first=F.min("extract_month"), last=F.max("extract_month"))
     )
     summary = named(
         row_count=F.sum("rows"),
-        distinct_rows=F.sum(F.size("months")),
+        distinct_rows=F.sum("months"),
         distinct_contents=F.count("*"),
         distinct_close_prices=F.count_distinct("close_price"),
-        first_month=F.min(F.array_min("months")),
-        last_month=F.max(F.array_max("months")),
+        first_month=F.min("first"),
+        last_month=F.max("last"),
     )
     return contents.groupBy("listing_key").agg(*summary).where(F.col("row_count") > 1)
 
@@ -208,3 +173,20 @@ def reconcile_feeds(listings: DataFrame, sold: DataFrame) -> DataFrame:
     )
     keys = rows.where(F.col("listing_key").isNotNull()).groupBy("listing_key").agg(*per_key)
     return keys.withColumn("outcome", outcome).drop("closed")
+
+
+def _content_digest(df: DataFrame) -> list[Column]:
+    """Two differently seeded 64-bit hashes that stand in for a row, so that wide rows are never shuffled."""
+    # The hash skips nulls, so each value is preceded by whether it is one.
+    values = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in df.columns)
+    return [F.expr(f"xxhash64({seed}, {values})").alias(f"digest_{seed}") for seed in (1, 2)]
+
+
+def _tally_texts(df: DataFrame, names: Sequence[str], **traits: Column) -> DataFrame:
+    """`count` the values of each column by traits of their text, `value`. Every column gets a row."""
+    tallies = df.select(each_column(names, "string({})")).groupBy("column_name", *named(**traits)).count()
+    return union_by_name([tallies, constant_table(df.sparkSession, zip(names), "column_name string")])
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import column, named
-from porchlight.operators.sizing import as_lookup, is_small
+from porchlight.sizing import as_lookup, is_small
 from porchlight.sources.scratch import materialize
 
 _COARSE_BUCKETS_PER_DOUBLING = 2**8
@@ -82,10 +82,10 @@ def _summarize_by_narrowing(
     frequency: Column,
 ) -> DataFrame:
     # Structs with null fields compare equal, so one struct key makes every join below null-safe.
-    group = F.struct(*map(column, by), F.lit(True).alias("_whole")).alias("group")
+    group = F.struct(*map(column, by), F.lit(True).alias("_whole"))
     names = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
     values = df.select(
-        group,
+        group.alias("group"),
         frequency.alias("rows"),
         F.posexplode(F.array(*(column(name).cast("double") for name in names))).alias("measure", "value"),
     ).where(F.col("value").isNotNull())
@@ -93,8 +93,10 @@ def _summarize_by_narrowing(
     wanted = [(name, names.index(quantile.column), quantile.fraction) for name, quantile in quantiles.items()]
     neighbours = _values_at_ranks(values, wanted)
     exact = neighbours.groupBy("group").agg(*(_interpolated(name).alias(name) for name in quantiles))
-    groups = df.groupBy(group).agg(F.count("*").alias("_rows"), *named(**ordinary))
-    return groups.join(exact, "group", "left").select("group.*", *ordinary, *quantiles)
+    groups = df.groupBy(*map(column, by)).agg(F.count("*").alias("_rows"), *named(**ordinary))
+    halves = groups.unionByName(exact.select("group.*", *quantiles), allowMissingColumns=True)
+    merged = {name: F.first(name, ignorenulls=True) for name in (*ordinary, *quantiles)}
+    return halves.groupBy(*map(column, by)).agg(*named(**merged))
 
 
 def _values_at_ranks(values: DataFrame, wanted: Sequence[tuple[str, int, float]]) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions import prices
-from porchlight.functions.columns import column, named
+from porchlight.functions.columns import each_entry, named
 from porchlight.functions.dates import year_month
 from porchlight.operators.cleaning import select_typed
-from porchlight.operators.profiling import per_column
+from porchlight.operators.frames import constant_table, union_by_name
+from porchlight.operators.profiling import value_hashes
 from porchlight.operators.trends import county_sales, in_trailing_windows
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY
 from porchlight.scope import Period
@@ -32,10 +33,9 @@ _RATIO_DIVISORS = {
 
 def ratio_percentiles(sold: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
     """Estimated percentiles of the price ratios per county, over sales where both inputs are positive."""
-    ratios = F.array(*(prices.positive_ratio("close_price", divisor) for divisor in _RATIO_DIVISORS.values()))
-    values = select_typed(sold, COUNTY, "close_price", *_RATIO_DIVISORS.values()).select(
-        COUNTY, F.explode(F.map_from_arrays(F.lit(list(_RATIO_DIVISORS)), ratios)).alias("feature", "value")
-    )
+    ratios = {name: prices.positive_ratio("close_price", divisor) for name, divisor in _RATIO_DIVISORS.items()}
+    sales = select_typed(sold, COUNTY, "close_price", *_RATIO_DIVISORS.values())
+    values = sales.select(COUNTY, each_entry(ratios, "feature"))
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
     return (
         values.dropna(subset="value")
@@ -48,14 +48,12 @@ def ratio_percentiles(sold: DataFrame, percents: Sequence[int] = (25, 50, 75, 95
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column: the number of non-null values and an estimate of how many are distinct."""
-
-    def counts(name: str) -> dict[str, Column]:
-        # Hashing lets the sketch take every type, and also the empty string, which it would ignore.
-        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_LOG_REGISTERS))
-        return {"non_null": F.count(column(name)), "distinct_estimate": F.least(estimate, F.count(column(name)))}
-
-    return per_column(df, df.columns, counts)
+    every_column = constant_table(df.sparkSession, zip(df.columns), "column_name string")
+    # Hashing lets the sketch take every type, and also the empty string, which it would ignore.
+    hashes = union_by_name([value_hashes(df), every_column])
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _DISTINCT_LOG_REGISTERS))
+    non_null = F.count("value")
+    return hashes.groupBy("column_name").agg(*named(non_null=non_null, distinct_estimate=F.least(estimate, non_null)))
 
 
 def monthly_sketches(sold: DataFrame, period: Period) -> DataFrame:

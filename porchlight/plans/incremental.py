@@ -12,9 +12,9 @@ from porchlight.operators.features import with_sale_month
 from porchlight.operators.frames import extract_months
 from porchlight.operators.lifecycle import current_state
 from porchlight.operators.quantiles import median, summarize
-from porchlight.operators.sizing import as_measured_lookup
 from porchlight.schema import COUNTY
 from porchlight.session import run_together
+from porchlight.sizing import as_measured_lookup
 from porchlight.sources.files import Location
 from porchlight.sources.snapshots import NumberedTables
 from porchlight.sources.tables import read_table, replace_partitions

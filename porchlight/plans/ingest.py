@@ -38,7 +38,9 @@ def ingest(folder: str, period: Period, out: Output, layout: ExtractLayout = STA
             raise MissingInputError(f"no {dataset} extract for {months} in {folder}")
 
     actions = {dataset: partial(_combine, extracts.only(dataset), totals[dataset], out) for dataset in DATASETS}
-    accounts = partial(out.write_all, {"set_aside": extracts.overlong_records()}, {"manifest": load_manifest(files, period)})
+    accounts = partial(
+        out.write_all, {"set_aside": extracts.overlong_records()}, {"manifest": load_manifest(files, period)}
+    )
     stored = run_together(out.spark, actions | {"accounts": accounts})
     return {dataset: stored[dataset] for dataset in DATASETS}
 

@@ -85,7 +85,9 @@ class StagedRun:
         agrees, for instance because a maintenance window has closed, `RunStoppedError` is raised.
         """
         spark = self.folder.spark
-        sources = run_together(spark, {name: partial(fingerprint, spark, path) for name, path in asdict(self.inputs).items()})
+        sources = run_together(
+            spark, {name: partial(fingerprint, spark, path) for name, path in asdict(self.inputs).items()}
+        )
         attempt = self._begin_attempt()
         # Per dataset: the path of the next stage's input, and what identifies its content.
         current = {SOLD: (self.inputs.sold, sources[SOLD]), LISTINGS: (self.inputs.listings, sources[LISTINGS])}

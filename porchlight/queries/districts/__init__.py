@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.operators import boundaries, districts, sampling
 from porchlight.operators.segments import SUMMARY_INPUTS, segment_summary
-from porchlight.operators.sizing import computed_once
 from porchlight.plans.features import with_features_and_district
 from porchlight.queries.inputs import RECORD_ID, DataFolder
 from porchlight.schema import COORDINATE_COLUMNS, UNIFIED
+from porchlight.sizing import computed_once
 
 _DISTRICT = ("feature_pos", "district_name")
 

@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.operators import charts, distributions, profiling
+from porchlight.operators import charts, profiling
 from porchlight.operators.cleaning import normalize_dates
 from porchlight.operators.frames import stack, union_by_name
 from porchlight.plans import profile
 from porchlight.queries.inputs import DataFolder
-from porchlight.schema import DATASETS, LISTINGS, SOLD
+from porchlight.schema import LISTINGS, SOLD
 
 _CATEGORY_COLUMNS = {
     SOLD: ("property_type",),
@@ -65,13 +65,12 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distribution statistics of the key numeric fields."""
-    tables = DataFolder(spark, data_dir).datasets()
-    return stack({name: distributions.numeric_summary(tables[name], profile.SUMMARY_FIELDS[name]) for name in tables})
+    return charts.FieldCounts.of(DataFolder(spark, data_dir).datasets(), charts.SUMMARY_FIELDS).summary()
 
 
 def trimmed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixty bins per key field, without the extreme upper tail."""
-    return charts.key_field_histograms(charts.key_field_counts(DataFolder(spark, data_dir).datasets()))
+    return charts.FieldCounts.of(DataFolder(spark, data_dir).datasets(), charts.KEY_FIELDS).histograms()
 
 
 def price_ratio_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def price_ratio_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the key fields."""
-    return charts.key_field_boxes(charts.key_field_counts(DataFolder(spark, data_dir).datasets()), DATASETS)
+    return charts.FieldCounts.of(DataFolder(spark, data_dir).datasets(), charts.KEY_FIELDS).box_plots()
 
 
 def year_built_counts(spark: SparkSession, data_dir: str) -> DataFrame:

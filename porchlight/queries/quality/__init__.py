@@ -44,7 +44,9 @@ def residential_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scorecard: how many rows each value, timeline, coordinate and feature flag marks."""
-    flagged = {name: check_consistency(clean_values(table)) for name, table in DataFolder(spark, data_dir).datasets().items()}
+    flagged = {
+        name: check_consistency(clean_values(table)) for name, table in DataFolder(spark, data_dir).datasets().items()
+    }
     return stack(
         {
             SOLD: quality.flag_summary(with_features(flagged[SOLD]), (*CLEANING_FLAGS, *FEATURE_FLAGS)),

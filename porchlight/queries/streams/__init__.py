@@ -19,7 +19,7 @@ from porchlight.sources.records import write_record_files
 from porchlight.sources.scratch import scratch_folder
 from porchlight.streaming.extracts import ExtractLoader
 from porchlight.streaming.listings import ListingSaleMatcher, PriceCutAlerts
-from porchlight.streaming.replay import Replay, backfill
+from porchlight.streaming.replay import Replay, backfill, state_partitions
 from porchlight.streaming.sales import CountyMonthTotals, DistinctSales, TableAppender, enrich_sales
 
 
@@ -50,8 +50,8 @@ def stream_enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_county_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales totals per county and closing month, revised for late sales."""
     data = DataFolder(spark, data_dir)
-    job = CountyMonthTotals(data.new_output("county-totals").folder)
-    sales = Replay(data.sold().select(*job.COLUMNS))
+    sales = Replay(data.sold().select(*CountyMonthTotals.COLUMNS))
+    job = CountyMonthTotals(data.new_output("county-totals").folder, state_partitions=state_partitions(sales))
     backfill(lambda: job.start(sales.stream()), sales)
     return job.table()
 
@@ -59,8 +59,8 @@ def stream_county_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported sale once, however often the extracts repeat it."""
     data = DataFolder(spark, data_dir)
-    job = DistinctSales(data.new_output("distinct-sales").folder)
-    sales = Replay(data.sold().select("extract_month", *job.COLUMNS))
+    sales = Replay(data.sold().select("extract_month", *DistinctSales.COLUMNS))
+    job = DistinctSales(data.new_output("distinct-sales").folder, state_partitions=state_partitions(sales))
     backfill(lambda: job.start(sales.stream()), sales)
     return job.table()
 
@@ -68,9 +68,10 @@ def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_sale_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """What homes fetched against the price asked in each month that they were active."""
     data = DataFolder(spark, data_dir)
-    job = ListingSaleMatcher(data.new_output("listing-sale-match").folder)
-    listings = Replay(data.listings().select(*job.LISTING_COLUMNS))
-    sales = Replay(data.sold().select(*job.SALE_COLUMNS))
+    listings = Replay(data.listings().select(*ListingSaleMatcher.LISTING_COLUMNS))
+    sales = Replay(data.sold().select(*ListingSaleMatcher.SALE_COLUMNS))
+    folder = data.new_output("listing-sale-match").folder
+    job = ListingSaleMatcher(folder, state_partitions=state_partitions(listings, sales))
     backfill(lambda: job.start(listings.stream(), sales.stream()), listings, sales)
     return job.table()
 

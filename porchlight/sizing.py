@@ -31,9 +31,14 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
-def on_all_cores(df: DataFrame) -> DataFrame:
+def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     """Spread a small input ahead of costly per-row work. A large one has enough splits already."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by) if is_small(df) else df
+
+
+def sized_for_join(df: DataFrame) -> DataFrame:
+    """`as_lookup` for a table that is used once. One from a small input is left to Spark's own size check."""
+    return df if is_small(df) else as_lookup(df)
 
 
 def as_lookup(df: DataFrame, row_bytes: Column | None = None) -> DataFrame:

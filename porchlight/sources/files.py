@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder. Only names and small bookkeeping notes pass through here, never table data."""
@@ -23,61 +31,54 @@ class Location:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._path)
 
     def depth(self) -> int:
         """The number of folder levels from the root of the file system down to here."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).depth()
+        return self._file_system.makeQualified(self._path).depth()
 
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
-        return [self / name for name in names]
+        return [
+            self / name
+            for name in sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        ]
 
-    def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+    def glob(self, pattern: str) -> list[Location]:
+        """The entries below this folder that match a pattern such as `*/part-*`."""
+        matches = self._file_system.globStatus((Location(self.spark, literally(self.path)) / pattern)._path) or ()
+        return [Location(self.spark, entry.getPath().toString()) for entry in matches]
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the Spark application ends."""
-        file_system, path = self._resolve()
-        if file_system.exists(path):
+        if self.exists():
             raise FileExistsError(self.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
 
     def move_to(self, target: Location) -> None:
         """Rename within one file system. An existing target is an error and is never replaced."""
-        file_system, source = self._resolve()
-        _, destination = target._resolve()
-        if file_system.exists(destination):
+        if self._file_system.exists(target._path):
             raise FileExistsError(target.path)
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(source, destination):
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_note(self, text: str) -> None:
         """Create a small text file that must not exist yet."""
-        file_system, path = self._resolve()
-        stream = file_system.create(path, False)
-        try:
+        with closing(self._file_system.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_note(self) -> str:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
+        with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from porchlight.errors import MissingInputError
 from porchlight.functions.columns import named, rank_by
 from porchlight.functions.geometry import WGS84
+from porchlight.sources.files import Location, literally
 from porchlight.sources.records import write_record_files
 from porchlight.sources.scratch import materialize
 from porchlight.sources.tables import first_existing
@@ -38,7 +39,7 @@ def read_layers(spark: SparkSession, path: str) -> DataFrame:
     A layer that names no coordinate system is in longitude and latitude, as the standard says.
     """
     options = {"multiLine": True, "mode": "FAILFAST", "recursiveFileLookup": True, "pathGlobFilter": "*json"}
-    layers = spark.read.schema(_COLLECTION_SCHEMA).options(**options).json(first_existing(spark, path))
+    layers = spark.read.schema(_COLLECTION_SCHEMA).options(**options).json(literally(first_existing(spark, path)))
     if not layers.inputFiles():
         raise MissingInputError(f"no GeoJSON file found at {path}")
     features = layers.select(
@@ -73,6 +74,9 @@ def write_layers(districts: DataFrame, folder: str) -> None:
     after = F.when(F.col("is_last"), "]}").otherwise("")
     records = numbered.select("file_path", "record_no", F.concat(before, _feature(), after).alias("record_text"))
     write_record_files(records, folder)
+    target = Location(districts.sparkSession, folder)
+    if not target.children():
+        (target / "empty.geojson").write_note('{"type":"FeatureCollection","features":[]}')
 
 
 def _short_crs(name: Column) -> Column:

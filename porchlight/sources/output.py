@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.session import run_together
 from porchlight.sources.files import Location
-from porchlight.sources.tables import CSV, PARQUET, read_table, write_table
+from porchlight.sources.tables import CSV, PARQUET, read_written, write_table
 
 # A result, or a function that builds it. Functions let results that take jobs to plan overlap too.
 Deliverable = DataFrame | Callable[[], DataFrame]
@@ -56,4 +56,4 @@ class Output:
     def _write(self, target: Location, deliverable: Deliverable, table_format: str) -> DataFrame:
         df = deliverable if isinstance(deliverable, DataFrame) else deliverable()
         write_table(df, target.path, table_format)
-        return read_table(self.spark, target.path, table_format, df.schema)
+        return read_written(self.spark, target.path, table_format, df.schema)

@@ -9,6 +9,8 @@ name order are its consecutive pieces.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
 from urllib.parse import unquote
 
@@ -20,7 +22,8 @@ from porchlight.errors import SchemaError
 from porchlight.functions.columns import named
 from porchlight.functions.csv_text import ends_inside_quotes
 from porchlight.session import run_together
-from porchlight.sources.files import Location
+from porchlight.sizing import is_small, on_all_cores
+from porchlight.sources.files import Location, literally
 from porchlight.sources.scratch import scratch_folder
 from porchlight.sources.tables import first_existing
 
@@ -37,7 +40,7 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
     A block is one split of a file. A filter on `file_path` skips whole files without opening them.
     """
     reader = spark.readStream if streaming else spark.read
-    lines = reader.options(**_LINE_OPTIONS).text(first_existing(spark, folder))
+    lines = reader.options(**_LINE_OPTIONS).text(literally(first_existing(spark, folder)))
     full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below_folder = F.regexp_replace(full_path, rf"^[^/]*(//[^/]*)?(/[^/]+){{{Location(spark, folder).depth()}}}/", "")
     return lines.select(
@@ -55,16 +58,21 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     the blocks' one-row summaries then shows which case is true, so a file of any size is read in
     parallel.
     """
-    numbered = _number_records(lines.withColumn("line_no", F.monotonically_increasing_id()))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    single_line = numbered.where("is_whole").select("file_path", "record_no", "line")
-    multi_line = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("file_path", "record_no")
-        .agg(F.array_join(pieces, "\n").alias("line"))
+    line = F.col("line")
+    lines = lines.withColumns(
+        {
+            "line_no": F.monotonically_increasing_id(),
+            "open_if_closed": ends_inside_quotes(line),
+            "open_if_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
+        }
     )
-    without_return = F.rtrim("line", F.lit("\r")).alias("record_text")
-    return single_line.union(multi_line).select("file_path", "record_no", without_return)
+    if is_small(lines):
+        records = _join_lines(_number_by_file(lines))
+    else:
+        numbered = _number_by_block(lines)
+        single_line = numbered.where("is_whole").select("file_path", "record_no", "line")
+        records = single_line.union(_join_lines(numbered.where(~F.col("is_whole"))))
+    return records.select("file_path", "record_no", F.rtrim(line, F.lit("\r")).alias("record_text"))
 
 
 def write_record_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
@@ -75,41 +83,54 @@ def write_record_files(records: DataFrame, folder: str, records_per_part: int =
     """
     spark = records.sparkSession
     staging = scratch_folder(spark, "files")
-    parts = records.withColumn("part", F.floor(F.col("record_no") / records_per_part))
+    part = F.format_string("%s/part-%012d", "file_path", F.floor(F.col("record_no") / records_per_part))
     (
-        parts.repartition("file_path", "part")
-        .sortWithinPartitions("file_path", "part", "record_no")
-        .select("file_path", "part", "record_text")
-        .write.partitionBy("file_path", "part")
+        records.withColumn("part", part)
+        .repartition(spark.sparkContext.defaultParallelism, "part")
+        .sortWithinPartitions("part", "record_no")
+        .select("part", "record_text")
+        .write.partitionBy("part")
         .options(maxRecordsPerFile=0, lineSep="\n", compression="none")
         .mode("append")
         .text(staging.path)
     )
-    written = [entry for entry in staging.children() if entry.name.startswith("file_path=")]
-    run_together(spark, {entry.name: partial(_publish, entry, Location(spark, folder)) for entry in written})
-
-
-def _publish(written: Location, folder: Location) -> None:
-    file_path = unquote(written.name.removeprefix("file_path="))
-    if ".." in file_path.split("/"):
-        raise SchemaError(f"file path leads out of the folder: {file_path}")
-    parts = {int(part.name.removeprefix("part=")): part.children()[-1] for part in written.children()}
+    files: dict[str, dict[str, Location]] = defaultdict(dict)
+    for written in staging.glob("part=*/part-*"):
+        file_path, _, part_name = unquote(written.path.split("/")[-2].removeprefix("part=")).rpartition("/")
+        if ".." in file_path.split("/"):
+            raise SchemaError(f"file path leads out of the folder: {file_path}")
+        files[file_path][part_name] = written
+    target, assembly = Location(spark, folder), staging / "assembly"
+    moves = {path: partial(_publish, parts, assembly / path, target / path) for path, parts in files.items()}
+    run_together(spark, moves)
+
+
+def _publish(parts: Mapping[str, Location], assembly: Location, target: Location) -> None:
+    """Move a lone part into place as a plain file, and several as one folder."""
     if len(parts) == 1:
-        parts.popitem()[1].move_to(folder / file_path)
+        next(iter(parts.values())).move_to(target)
         return
-    for number, part in parts.items():
-        part.move_to(written / "whole" / f"part-{number:012d}")
-    (written / "whole").move_to(folder / file_path)
+    for name, part in parts.items():
+        part.move_to(assembly / name)
+    assembly.move_to(target)
+
+
+def _join_lines(numbered: DataFrame) -> DataFrame:
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
+    return numbered.groupBy("file_path", "record_no").agg(F.array_join(pieces, "\n").alias("line"))
+
+
+def _number_by_file(lines: DataFrame) -> DataFrame:
+    """Add `record_no`, going through each file from its start, where no quote is open."""
+    order = Window.partitionBy("file_path").orderBy("block", "line_no")
+    records_ended = F.count_if(~F.col("open_if_closed")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return _chain_quote_states(on_all_cores(lines, "file_path"), order).withColumn("record_no", records_ended)
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
+def _number_by_block(lines: DataFrame) -> DataFrame:
     """Add `record_no`, and `is_whole` for lines that are a record by themselves."""
     line_order = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    line_effects = {
-        "open_if_closed": ends_inside_quotes(F.col("line")),
-        "open_if_open": ~F.col("line").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "line")),
-    }
-    lines = _chain_quote_states(lines.withColumns(line_effects), line_order).withColumns(
+    lines = _chain_quote_states(lines, line_order).withColumns(
         {
             "ends_if_closed": F.count_if(~F.col("open_if_closed")).over(_so_far(line_order)),
             "ends_if_open": F.count_if(~F.col("open_if_open")).over(_so_far(line_order)),

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from porchlight.sources.files import Location
+from porchlight.sources.files import Location, literally
 from porchlight.sources.tables import write_table
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -49,7 +49,7 @@ class NumberedTables:
 
     def read(self, number: int) -> DataFrame:
         """One finished table."""
-        return self.folder.spark.read.parquet(self._entry(number).path)
+        return self.folder.spark.read.parquet(literally(self._entry(number).path))
 
     def read_latest(self) -> DataFrame | None:
         """The last finished table, if there is one."""
@@ -60,7 +60,7 @@ class NumberedTables:
         return self._read([number for number in self.numbers() if before is None or number < before])
 
     def _read(self, numbers: list[int]) -> DataFrame | None:
-        paths = [self._entry(number).path for number in numbers]
+        paths = [literally(self._entry(number).path) for number in numbers]
         return self.folder.spark.read.parquet(*paths, mergeSchema=len(paths) > 1) if paths else None
 
     def _entry(self, number: int) -> Location:

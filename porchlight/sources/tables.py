@@ -11,8 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from porchlight.errors import MissingInputError
 from porchlight.functions.columns import column, quoted
-from porchlight.functions.csv_text import null_if_missing
-from porchlight.sources.files import Location
+from porchlight.functions.csv_text import null_if_missing_sql
+from porchlight.sources.files import Location, literally
 
 PARQUET = "parquet"
 CSV = "csv"
@@ -47,7 +47,7 @@ def read_table(
     Unless a format is given, a path that ends in `.csv` is CSV and any other is Parquet. CSV columns
     are text unless `schema` says otherwise, and the markers of a missing value become null.
     """
-    path = first_existing(spark, candidates)
+    path = literally(first_existing(spark, candidates))
     if (table_format or _format_by_name(path)) == CSV:
         return _read_csv(spark, path, schema)
     if schema is None:
@@ -55,6 +55,12 @@ def read_table(
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
+def read_written(spark: SparkSession, path: str, table_format: str, schema: StructType) -> DataFrame:
+    """Read what `write_table` stored from a table of this schema, without having to inspect it."""
+    options = {**_CSV_DIALECT, "multiLine": True} if table_format == CSV else {}
+    return spark.read.load(literally(path), table_format, schema, **options)
+
+
 def write_table(df: DataFrame, path: str, table_format: str = PARQUET, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of an earlier one, optionally with a folder per value of some columns."""
     options = _CSV_DIALECT if table_format == CSV else {}
@@ -70,7 +76,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file at or below `path` is added, removed or rewritten. No file is opened."""
-    files = spark.read.load(first_existing(spark, path), format="binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(literally(first_existing(spark, path)), format="binaryFile", recursiveFileLookup=True)
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
@@ -90,7 +96,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> Data
     header = spark.read.options(escape='"', multiLine=True, recursiveFileLookup=True).csv(path).first()
     as_text = StructType([StructField(name, StringType()) for name in _distinct_names(header or ())])
     raw = reader.schema(as_text).csv(path)
-    table = raw.withColumns({name: null_if_missing(column(name)) for name in as_text.names})
+    table = raw.withColumns({name: F.expr(null_if_missing_sql(quoted(name))) for name in as_text.names})
     if schema is None:
         return table
     return table.select(*(column(field.name).try_cast(field.dataType).alias(field.name) for field in schema))

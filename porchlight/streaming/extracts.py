@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.operators.cleaning import residential
 from porchlight.operators.extracts import Extracts
+from porchlight.operators.frames import constant_table
 from porchlight.schema import DATASETS
 from porchlight.scope import FIRST_EXTRACT_MONTH
 from porchlight.session import run_together
@@ -35,9 +36,12 @@ class ExtractLoader(StreamJob):
         lines = read_lines(self.folder.spark, watched_folder, streaming=True)
         return self._start(lines.where(self.layout.month() >= self.first_month).writeStream.foreachBatch(self._load))
 
-    def table(self, dataset: str) -> DataFrame | None:
+    def table(self, dataset: str) -> DataFrame:
         """The rows loaded so far, with every column that any file had."""
-        return self._batches(dataset).read_all()
+        loaded = self._batches(dataset).read_all()
+        return constant_table(
+            self.folder.spark, [], "file_path string, extract_month date"
+        ) if loaded is None else loaded
 
     def _load(self, lines: DataFrame, batch: int) -> None:
         extracts = Extracts.of(materialize(assemble_records(lines)), self.layout)

@@ -7,16 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from porchlight.session import default_settings
+from porchlight.session import temporary_settings
 from porchlight.sources.files import Location
 from porchlight.sources.snapshots import NumberedTables
 
 # State that grows with the listings belongs on the executors' disks and not on their heaps.
-LARGE_STATE = {
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition for both sides of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No job emits anything when state expires, so that can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -25,16 +29,21 @@ class StreamJob:
     """A job started again with the same folder continues where it stopped.
 
     By default a started job works off what has arrived and ends. With `poll_interval`, such as
-    `"10 minutes"`, it keeps running.
+    `"10 minutes"`, it keeps running. `state_partitions` takes effect on the first start only; the default
+    is the session's number of shuffle partitions.
     """
 
     folder: Location
     poll_interval: str | None = None
+    state_partitions: int | None = None
 
     def _start(self, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
+        settings = dict(_LARGE_STATE) if large_state else {}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query takes its own copy of the session's settings when it starts.
-        with default_settings(self.folder.spark, LARGE_STATE if large_state else {}):
+        with temporary_settings(self.folder.spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", (self.folder / "progress").path).start()
 
     def _start_appending(self, rows: DataFrame, large_state: bool = False) -> StreamingQuery:

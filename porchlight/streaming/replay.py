@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.operators.frames import extract_months
+from porchlight.sizing import is_small
 from porchlight.sources.scratch import scratch_folder
 
+_FEW_STATE_PARTITIONS = 4
+
 
 def monthly_loads(history: DataFrame, count: int) -> list[DataFrame]:
     """Cut a table into `count` consecutive loads of whole extract months. Some are empty if months are few."""
@@ -35,6 +38,11 @@ class Replay:
         rows.write.mode("append").parquet(self._inbox)
 
 
+def state_partitions(*replays: Replay) -> int | None:
+    """Few for a small history, since each one costs files in every batch; otherwise the session's default."""
+    return _FEW_STATE_PARTITIONS if all(is_small(replay.history) for replay in replays) else None
+
+
 def backfill(start: Callable[[], StreamingQuery], *replays: Replay, waves: int = 2) -> None:
     """Deliver the histories in waves of whole months, starting the job anew to work off each wave."""
     for wave in zip(*(monthly_loads(replay.history, waves) for replay in replays)):
