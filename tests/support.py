@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -15,6 +15,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.schema import DECLARED_COLUMNS, HOME_FACT_COLUMNS, LISTINGS, SOLD
+from porchlight.scope import Period
+from porchlight.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
+from porchlight.sources.output import Output
+
+LARGE_INPUT_PLANS = {SMALL_INPUT_SETTING: "0", BROADCAST_SETTING: "0"}
+
+PERIOD = Period(as_of=date(2026, 7, 31))
 
 
 def _record_schema(dataset: str) -> pa.Schema:
@@ -41,7 +48,9 @@ SCHEMAS = {
 
 def record(key: int | None = 1, month: str = "2025-01", **fields: object) -> dict[str, object]:
     """A residential sale or listing. Numbers and dates given for text columns are written as text."""
-    stored = {name: value if value is None or name in HOME_FACT_COLUMNS else str(value) for name, value in fields.items()}
+    stored = {
+        name: value if value is None or name in HOME_FACT_COLUMNS else str(value) for name, value in fields.items()
+    }
     first_day = date.fromisoformat(f"{month}-01")
     return {"listing_key": key, "extract_month": first_day, "property_type": "Residential", **stored}
 
@@ -116,22 +125,6 @@ class Tables:
         return self.table("extract_records", file_records(files))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the five tables."""
     with duckdb.connect() as connection:
@@ -146,6 +139,18 @@ def rows_of(df: DataFrame, *names: str) -> list[tuple]:
     return sorted(map(tuple, (df.select(*names) if names else df).collect()), key=_sort_key)
 
 
+def saved_report(out: Output, name: str) -> list[dict[str, str]]:
+    """A stored report, read without Spark."""
+    folder = Path(out.folder.path) / "reports" / name
+    assert folder.is_dir(), f"no report {name}"
+    return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Doubles may differ by the rounding error of a different order of sums."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
