@@ -5,12 +5,18 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.errors import PorchlightError
+from porchlight.operators.frames import stack
+from porchlight.plans.clean import check_consistency, clean_values
+from porchlight.plans.enrich import enrich_with_rates
+from porchlight.plans.features import engineer_features
+from porchlight.plans.ingest import ingest
 from porchlight.plans.market_report import LandedFiles, run_market_report
 from porchlight.plans.profile import profile_listings, profile_sold
 from porchlight.plans.resumable import InputTables, StagedRun, reconciliation
@@ -20,11 +26,15 @@ from porchlight.scope import FIRST_EXTRACT_MONTH, Period
 from porchlight.session import build_session
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
 from porchlight.sources.files import Location
+from porchlight.sources.layers import read_layers
 from porchlight.sources.output import Output
+from porchlight.sources.rate_file import read_rate_series
 from porchlight.sources.tables import CSV, PARQUET, read_table
 
 _ROWS_SHOWN = 30
 
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print its result. A problem with the input is one line and exit status 1."""
@@ -41,66 +51,116 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    layout = ExtractLayout(arguments.sold_prefix, arguments.listings_prefix, arguments.camel_case)
-    files = LandedFiles(arguments.extracts, arguments.rates, arguments.districts, layout)
+def _report(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run every stage, from landed files to the market report."""
+    files = LandedFiles(arguments.extracts, arguments.rates, arguments.districts, _layout(arguments))
     return run_market_report(files, Period(arguments.as_of, arguments.start), _output(spark, arguments))
 
 
-def _profile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Combine the monthly extracts into residential tables."""
+    period = Period(arguments.as_of, arguments.start)
+    return _row_counts(ingest(arguments.extracts, period, _output(spark, arguments), _layout(arguments)))
+
+
+def _rates(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Attach monthly mortgage rates."""
+    weekly = read_rate_series(spark, arguments.rates)
+    return _row_counts(enrich_with_rates(_tables(spark, arguments), weekly, _output(spark, arguments)))
+
+
+def _values(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Type dates and measures, and flag impossible values."""
+    return _row_counts(clean_values(_tables(spark, arguments), _output(spark, arguments)))
+
+
+def _consistency(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Flag impossible timelines and suspect coordinates."""
+    return _row_counts(check_consistency(_tables(spark, arguments), _output(spark, arguments)))
+
+
+def _features(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Give sales their ratios, durations and school district."""
+    sold, districts = read_table(spark, arguments.sold), read_layers(spark, arguments.districts)
+    return _row_counts({SOLD: engineer_features(sold, districts, _output(spark, arguments))})
+
+
+def _profile(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Write the exploratory profile of a table."""
     profile = profile_sold if arguments.dataset == SOLD else profile_listings
     return profile(read_table(spark, arguments.input), arguments.as_of, _output(spark, arguments))
 
 
-def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _prepare(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run the stages on four stored tables, continuing an earlier attempt in the same output folder."""
     inputs = InputTables(arguments.sold, arguments.listings, arguments.rates, arguments.districts)
     return reconciliation(spark, StagedRun(inputs, Location(spark, arguments.output)).attempt())
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run a ready-made query on a data folder."""
     result = all_queries()[arguments.name](spark, arguments.data)
     return _output(spark, arguments).write_table(arguments.name, result) if arguments.output else result
 
 
-def _output(spark: SparkSession, arguments: argparse.Namespace) -> Output:
+def _layout(arguments: Namespace) -> ExtractLayout:
+    return ExtractLayout(arguments.sold_prefix, arguments.listings_prefix, arguments.camel_case)
+
+
+def _tables(spark: SparkSession, arguments: Namespace) -> dict[str, DataFrame]:
+    paths = {dataset: getattr(arguments, dataset) for dataset in DATASETS}
+    return {dataset: read_table(spark, path) for dataset, path in paths.items() if path}
+
+
+def _output(spark: SparkSession, arguments: Namespace) -> Output:
     return Output.at(spark, arguments.output, arguments.format)
 
 
+def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    return stack({dataset: table.groupBy().count() for dataset, table in tables.items()}) if tables else None
+
+
+def _options() -> dict[str, dict[str, object]]:
+    return {
+        "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "dataset": {"choices": DATASETS},
+        "--data": {"help": "folder of the five Parquet tables"},
+        "--input": {"nargs": "+", "help": "locations of the table; the first that exists is read"},
+        "--extracts": {"help": "folder of monthly CSV extracts"},
+        "--sold": {"help": "the sold table, as Parquet or CSV"},
+        "--listings": {"help": "the listings table, as Parquet or CSV"},
+        "--rates": {"help": "the weekly mortgage rates"},
+        "--districts": {"help": "the school districts"},
+        "--output": {"help": "folder for tables and reports"},
+        "--format": {"choices": (PARQUET, CSV), "default": PARQUET, "help": "format of the tables written"},
+        "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+        "--start": {"type": date.fromisoformat, "default": FIRST_EXTRACT_MONTH, "help": "a day of the first month"},
+        "--sold-prefix": {"default": STANDARD_LAYOUT.sold_prefix, "help": "start of the sold files' names"},
+        "--listings-prefix": {"default": STANDARD_LAYOUT.listings_prefix, "help": "start of the listing files' names"},
+        "--camel-case": {"action": "store_true", "help": "headers read ClosePrice, not close_price"},
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="porchlight", description="Housing market analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    report = commands.add_parser("report", help="run every stage, from landed files to the market report")
-    report.set_defaults(command=_report)
-    report.add_argument("--extracts", required=True, help="folder of monthly CSV extracts")
-    report.add_argument("--rates", required=True, help="CSV file of weekly mortgage rates")
-    report.add_argument("--districts", required=True, help="GeoJSON file, or a folder of them")
-    report.add_argument(
-        "--start", type=date.fromisoformat, default=FIRST_EXTRACT_MONTH, help="a day of the first month"
-    )
-    report.add_argument("--sold-prefix", default=STANDARD_LAYOUT.sold_prefix, help="start of the sold files' names")
-    report.add_argument("--listings-prefix", default=STANDARD_LAYOUT.listings_prefix, help="the same for listings")
-    report.add_argument("--camel-case", action="store_true", help="headers read ClosePrice, not close_price")
-
-    profile = commands.add_parser("profile", help="write the profile of a combined table")
-    profile.set_defaults(command=_profile)
-    profile.add_argument("dataset", choices=DATASETS)
-    profile.add_argument("--input", required=True, nargs="+", help="locations to try; the first that exists is read")
-
-    prepare = commands.add_parser("prepare", help="run the stages on Parquet tables, resuming an earlier attempt")
-    prepare.set_defaults(command=_prepare)
-    for table in ("sold", "listings", "rates", "districts"):
-        prepare.add_argument(f"--{table}", required=True, help=f"the {table} table")
-    prepare.add_argument("--output", required=True, help="working folder; give the same one to resume")
-
-    query = commands.add_parser("query", help="run a ready-made query on a data folder")
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder of the five Parquet tables")
-
-    for command in (report, profile):
-        command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-    for command in (report, profile, query):
-        command.add_argument("--output", required=command is not query, help="folder for tables and reports")
-        command.add_argument("--format", choices=(PARQUET, CSV), default=PARQUET, help="format of the tables")
+    commands, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options()
+
+    def add(name: str, command: Command, required: str, optional: str = "") -> None:
+        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command)
+        for option in required.split():
+            own.add_argument(option, **options[option], **({"required": True} if option.startswith("--") else {}))
+        for option in optional.split():
+            own.add_argument(option, **options[option])
+
+    feed = "--as-of --start --sold-prefix --listings-prefix --camel-case --format"
+    add("report", _report, "--extracts --rates --districts --output", feed)
+    add("ingest", _ingest, "--extracts --output", feed)
+    add("profile", _profile, "dataset --input --output", "--as-of --format")
+    add("rates", _rates, "--rates --output", "--sold --listings --format")
+    add("values", _values, "--sold --listings --output", "--format")
+    add("consistency", _consistency, "--sold --listings --output", "--format")
+    add("features", _features, "--sold --districts --output", "--format")
+    add("prepare", _prepare, "--sold --listings --rates --districts --output")
+    add("query", _query, "name --data", "--output --format")
     return parser

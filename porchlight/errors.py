@@ -18,7 +18,7 @@ class RowCountError(PorchlightError):
 
 
 class ConfigurationError(PorchlightError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting or parameter of the job is absent or makes no sense."""
 
 
 class RunStoppedError(PorchlightError):

@@ -46,9 +46,9 @@ def standard_address(address: Column) -> Column:
 
 
 def address_parts(standard: Column) -> dict[str, Column]:
-    """The `number`, `street`, `unit` and unit `letter`, each '' if absent. Placeholders have no number."""
-    names = ("number", "street", "unit", "letter")
-    return {name: F.regexp_extract(standard, _PARTS, group) for group, name in enumerate(names, start=1)}
+    """The `number`, `street`, `unit` and unit `letter`, the last two possibly ''; no street without a number."""
+    parts = F.split(F.regexp_replace(standard, _PARTS, "$1,$2,$3,$4"), ",")
+    return {name: F.get(parts, place) for place, name in enumerate(("number", "street", "unit", "letter"))}
 
 
 def spelling_variants(street: Column) -> Column:

@@ -6,6 +6,8 @@ one. Drifting extracts need both, so their records are split with string functio
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,10 +54,9 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(_WHOLE_RECORD)
 
 
-def null_if_missing_sql(field: str) -> str:
-    """SQL that turns the markers of a missing value into null. As text it is cheap to repeat per column."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"if({field} IN ({markers}), NULL, {field})"
+def null_if_missing(field: Column) -> Column:
+    """Null for the markers of a missing value, otherwise the field unchanged."""
+    return F.when(~field.isin(_missing_markers()), field)
 
 
 def number_repeats(names: Column) -> Column:
@@ -68,7 +69,14 @@ def number_repeats(names: Column) -> Column:
     return F.transform(names, numbered)
 
 
+@cache
+def _missing_markers() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    between_ends = F.substr(field, F.lit(2), F.length(field) - 2)
+    plainly_quoted = field.endswith('"') & ~between_ends.contains('"')
+    return F.when(~field.startswith('"'), field).when(plainly_quoted, between_ends).otherwise(unescaped)

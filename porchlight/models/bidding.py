@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +22,10 @@ from porchlight.sources.scratch import materialize_measured
 LABEL = "sold_above_list"
 
 # Hashing keeps the model's size fixed, and takes counties that training never saw.
-_COUNTY_SLOTS = 1024
+_COUNTY_SLOTS = 256
 # A light penalty that mainly holds back the effects of counties with few sales.
 _PENALTY = 0.002
-_CONVERGED = 1e-4
+_CONVERGED = 1e-2
 
 # Probabilities that agree to this many places count as tied in the area under the curve.
 _SCORE_PLACES = 6
@@ -56,7 +55,8 @@ def fit_bidding_model(training: DataFrame, path: str) -> PipelineModel | None:
     stages = [
         FeatureHasher(inputCols=[COUNTY], outputCol="county_slots", numFeatures=_COUNTY_SLOTS),
         VectorAssembler(inputCols=[*_inputs(), "county_slots"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=_PENALTY, standardization=False, tol=_CONVERGED),
+        # Newton's method converges in a handful of passes over the data, where a gradient method needs dozens.
+        GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_CONVERGED, predictionCol="probability"),
     ]
     Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
     # The saved form has no training summary, which holds the session and cannot be sent to executors.
@@ -68,7 +68,7 @@ def score_bidding(examples: DataFrame, model: PipelineModel | None) -> DataFrame
     if model is None:
         scored = examples.withColumn("probability", F.lit(None).cast("double"))
     else:
-        scored = model.transform(examples).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        scored = model.transform(examples)
     return scored.select("listing_key", "close_date", LABEL, "probability")
 
 

@@ -20,6 +20,9 @@ from porchlight.sources.scratch import materialize_measured
 # Directions in which the standardised features vary less than this count as not varying at all.
 _RANK_TOLERANCE = 1e-12
 
+# The relative spread that merging partial aggregates can leave in a constant.
+_ROUNDING_ERROR = 1e-13
+
 
 @dataclass(frozen=True)
 class GroupedFit:
@@ -44,16 +47,19 @@ def fit_within_groups(df: DataFrame, by: Sequence[str], features: Sequence[str],
         F.array(*(F.covar_pop(left, right) * F.count("*") for left, right in pairs)).alias("products"),
     )
     pooled = F.array(*(F.coalesce(F.sum(F.col("products")[index]), F.lit(0.0)) for index in range(len(pairs))))
-    moments, totals = materialize_measured(moments, products=pooled, rows=F.sum("row_count"))
+    magnitudes = F.array(*(F.coalesce(F.max(F.abs(name)), F.lit(0.0)) for name in features))
+    moments, totals = materialize_measured(moments, products=pooled, magnitudes=magnitudes, rows=F.sum("row_count"))
+    row_count = totals["rows"] or 0
 
     scatter = np.zeros((len(variables), len(variables)))
     scatter[np.triu_indices_from(scatter)] = totals["products"]
     scatter += np.triu(scatter, 1).T
-    solution, is_unique = _solve(scatter[:-1, :-1], scatter[:-1, -1])
+    noise = _ROUNDING_ERROR * np.array(totals["magnitudes"]) * np.sqrt(row_count)
+    solution, is_unique = _solve(scatter[:-1, :-1], scatter[:-1, -1], noise)
 
     slopes = dict(zip(features, solution.tolist()))
     groups = moments.select(*by, "row_count", (F.col(target) - weighted_sum(slopes)).alias("intercept"))
-    return GroupedFit(slopes, groups, totals["rows"] or 0, is_unique)
+    return GroupedFit(slopes, groups, row_count, is_unique)
 
 
 def weighted_sum(weights: Mapping[str, float]) -> Column:
@@ -61,11 +67,12 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
     return sum((F.col(name) * weight for name, weight in weights.items()), F.lit(0.0))
 
 
-def _solve(scatter: np.ndarray, with_target: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Solve the normal equations on the scale of correlations, where the rank can be judged."""
+def _solve(scatter: np.ndarray, with_target: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Solve the normal equations on the scale of correlations, where the rank can be judged.
+
+    A feature whose spread is no more than its `noise` is constant within groups, and is scaled to nothing.
+    """
     spread = np.sqrt(np.diag(scatter))
-    spread[spread == 0] = 1.0
-    scaled, _, rank, _ = np.linalg.lstsq(
-        scatter / np.outer(spread, spread), with_target / spread, rcond=_RANK_TOLERANCE
-    )
-    return scaled / spread, bool(rank == len(spread))
+    scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > noise)
+    scaled, _, rank, _ = np.linalg.lstsq(scatter * np.outer(scale, scale), with_target * scale, rcond=_RANK_TOLERANCE)
+    return scaled * scale, bool(rank == len(scale))

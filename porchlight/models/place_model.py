@@ -8,8 +8,9 @@ iterates nor collects anything that grows with the data.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +19,14 @@ from porchlight.functions.columns import column, named
 from porchlight.functions.numeric import clamp
 from porchlight.functions.text import postal_area, tidy
 from porchlight.models.least_squares import fit_within_groups, weighted_sum
-from porchlight.operators.frames import constant_table
 from porchlight.schema import COUNTY
-from porchlight.sizing import as_measured_lookup
+from porchlight.sizing import sized_for_join
 from porchlight.sources.files import Location
 from porchlight.sources.scratch import materialize_measured
-from porchlight.sources.tables import read_table, write_table
+from porchlight.sources.tables import PARQUET, read_table, write_table
 
-# The one place that every row has, and then the kinds of places from coarse to fine.
-_MARKET = "market"
-_PLACE_KINDS = (_MARKET, "county", "town", "area")
+# From coarse to fine.
+_PLACE_KINDS = ("county", "town", "area")
 
 # Targets more interquartile ranges than this beyond the quartiles are slips of a digit or of the unit.
 _FENCE = 3.0
@@ -35,13 +34,27 @@ _FENCE = 3.0
 # Estimates stay within e to the plus and minus this, so they are always finite and positive.
 _MAX_LOG = 700.0
 
+# The underscore hides the file from readers of the table that it lies in.
+_COEFFICIENTS_FILE = "_coefficients.json"
+
 
 @dataclass(frozen=True)
-class PlaceModel:
-    """`slopes` and the `typical` value that stands in for a missing one, per feature; and `levels` by place."""
+class Coefficients:
+    """Per feature its slope and the `typical` value that stands in for a missing one.
+
+    `market_level` is the level of a row none of whose places is known; none if there was nothing to learn.
+    """
 
     slopes: dict[str, float]
     typical: dict[str, float]
+    market_level: float | None
+
+
+@dataclass(frozen=True)
+class PlaceModel:
+    """The coefficients, and a table with the `level` of each `place` of each `kind`."""
+
+    coefficients: Coefficients
     levels: DataFrame
 
     @classmethod
@@ -56,60 +69,50 @@ class PlaceModel:
             means=F.array(*map(F.avg, features)),
         )
         typical = {name: mean or 0.0 for name, mean in zip(features, overall["means"])}
-        rows = rows.fillna(typical)
-
         q1, q3 = overall["quartiles"] or (0.0, 0.0)
-        ordinary = rows.where(F.col("ln_target").between(q1 - _FENCE * (q3 - q1), q3 + _FENCE * (q3 - q1)))
+        margin = _FENCE * (q3 - q1)
+        ordinary = rows.where(F.col("ln_target").between(q1 - margin, q3 + margin)).fillna(typical)
         slopes = fit_within_groups(ordinary, ["town"], list(features), "ln_target").slopes
 
-        residual = F.percentile_approx(F.col("ln_target") - weighted_sum(slopes), [0.25, 0.5, 0.75], 1000)
-        cells = ordinary.groupBy(*_PLACE_KINDS).agg(
-            *named(rows=F.count("*"), centre=(residual[0] + residual[1] + residual[2]) / 3)
+        quartiles = F.percentile_approx(F.col("ln_target") - weighted_sum(slopes), [0.25, 0.5, 0.75], 1000)
+        centre = (quartiles[0] + quartiles[1] + quartiles[2]) / 3
+        cells, market = materialize_measured(
+            ordinary.groupBy(*_PLACE_KINDS).agg(*named(rows=F.count("*"), centre=centre)),
+            level=F.sum(F.col("rows") * F.col("centre")) / F.sum("rows"),
         )
-        return cls(slopes, typical, _shrunken_levels(cells, prior_rows))
+        return cls(Coefficients(slopes, typical, market["level"]), _levels(cells, market["level"], prior_rows))
 
     def estimate(self, df: DataFrame, features: Mapping[str, Column], name: str) -> DataFrame:
         """Add the model's estimate of the target to every row."""
-        market = F.max(F.when(F.col("kind") == _MARKET, F.col("level")))
-        levels, measured = as_measured_lookup(self.levels, market=market)
-        scored, level = df, F.lit(measured["market"]).cast("double")
+        levels = sized_for_join(self.levels)
+        scored, level = df, F.lit(self.coefficients.market_level).cast("double")
         for kind, place in _places().items():
-            if kind != _MARKET:
-                known = levels.where(F.col("kind") == kind).drop("kind").toDF(f"_{kind}", f"_{kind}_level")
-                scored = scored.join(known, place == F.col(f"_{kind}"), "left")
-                level = F.coalesce(f"_{kind}_level", level)
-        for term, slope in self.slopes.items():
-            level += F.coalesce(features[term], F.lit(self.typical[term])) * slope
+            known = levels.where(F.col("kind") == kind).drop("kind").toDF(f"_{kind}", f"_{kind}_level")
+            scored = scored.join(known, place == F.col(f"_{kind}"), "left")
+            level = F.coalesce(f"_{kind}_level", level)
+        for term, slope in self.coefficients.slopes.items():
+            level += F.coalesce(features[term], F.lit(self.coefficients.typical[term])) * slope
         return scored.select(*map(column, df.columns), F.exp(clamp(level, -_MAX_LOG, _MAX_LOG)).alias(name))
 
     def save(self, folder: Location) -> None:
-        """Store the model as one table of `kind`, `place` and `level`, replacing an earlier one."""
-        coefficients = [
-            (kind, term, value)
-            for kind, values in (("slope", self.slopes), ("typical", self.typical))
-            for term, value in values.items()
-        ]
-        stated = constant_table(folder.spark, coefficients, "kind string, place string, level double")
-        write_table(self.levels.union(stated), folder.path)
+        """Store the model in place of an earlier one. The coefficients come last, so half a model never loads."""
+        write_table(self.levels, folder.path)
+        (folder / _COEFFICIENTS_FILE).write_note(json.dumps(asdict(self.coefficients)))
 
     @classmethod
     def load(cls, folder: Location) -> PlaceModel:
-        table = read_table(folder.spark, folder.path)
-        is_place = F.col("kind").isin(*_PLACE_KINDS)
-        coefficients: dict[str, dict[str, float]] = {"slope": {}, "typical": {}}
-        for kind, term, value in sorted(table.where(~is_place).collect()):
-            coefficients[kind][term] = value
-        return cls(coefficients["slope"], coefficients["typical"], table.where(is_place))
+        levels = read_table(folder.spark, folder.path, PARQUET)
+        return cls(Coefficients(**json.loads((folder / _COEFFICIENTS_FILE).read_note())), levels)
 
 
 def _places() -> dict[str, Column]:
-    places = (F.lit(""), tidy(F.col(COUNTY)), tidy(F.col("city")), postal_area(F.col("postal_code")))
-    return dict(zip(_PLACE_KINDS, places))
+    return dict(zip(_PLACE_KINDS, (tidy(F.col(COUNTY)), tidy(F.col("city")), postal_area(F.col("postal_code")))))
 
 
-def _shrunken_levels(cells: DataFrame, prior_rows: float) -> DataFrame:
+def _levels(cells: DataFrame, market_level: float | None, prior_rows: float) -> DataFrame:
     """Levels of all places, from the typical residual of each combination of county, town and area."""
-    rows, wider = F.col("rows"), F.col("centre")
+    rows, wider = F.col("rows"), F.lit(market_level).cast("double")
+    entries = []
     for kind in _PLACE_KINDS:
         place = Window.partitionBy(kind)
         total = F.sum(rows).over(place)
@@ -117,8 +120,6 @@ def _shrunken_levels(cells: DataFrame, prior_rows: float) -> DataFrame:
         level = (F.sum(rows * F.col("centre")).over(place) + prior_rows * prior) / (total + prior_rows)
         cells = cells.withColumn(f"{kind}_level", F.when(F.col(kind).isNull(), wider).otherwise(level))
         wider = F.col(f"{kind}_level")
-    entries = [
-        F.struct(*named(kind=F.lit(kind), place=F.col(kind), level=F.col(f"{kind}_level"))) for kind in _PLACE_KINDS
-    ]
+        entries.append(F.struct(*named(kind=F.lit(kind), place=F.col(kind), level=wider)))
     levels = cells.select(F.inline(F.array(*entries))).dropna()
     return levels.groupBy("kind", "place").agg(F.max("level").alias("level"))

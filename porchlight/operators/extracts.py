@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from porchlight.errors import SchemaError
 from porchlight.functions.columns import named, quoted, text_array
-from porchlight.functions.csv_text import BYTE_ORDER_MARK, null_if_missing_sql, number_repeats, split_fields
+from porchlight.functions.csv_text import BYTE_ORDER_MARK, null_if_missing, number_repeats, split_fields
 from porchlight.functions.dates import each_month
-from porchlight.functions.parsing import parse_date, parse_key, parse_number
+from porchlight.functions.parsing import parse_key
 from porchlight.functions.text import snake_case
-from porchlight.operators.cleaning import REPEAT_SUFFIX
+from porchlight.operators.cleaning import REPEAT_SUFFIX, with_types
 from porchlight.operators.frames import with_columns_once
 from porchlight.schema import (
     DATASETS,
@@ -31,7 +31,7 @@ from porchlight.schema import (
     SOLD,
 )
 from porchlight.scope import Period
-from porchlight.sizing import as_lookup
+from porchlight.sizing import as_lookup, on_all_cores
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
 
 # More distinct header names than this means that some files have no header at all.
@@ -51,7 +51,7 @@ class Extracts:
 
     @classmethod
     def of(cls, records: DataFrame, layout: ExtractLayout = STANDARD_LAYOUT) -> Extracts:
-        return cls(records, as_lookup(file_headers(records, layout)), layout)
+        return cls(on_all_cores(records), as_lookup(file_headers(records, layout)), layout)
 
     def only(self, dataset: str) -> Extracts:
         """The files of one dataset."""
@@ -74,11 +74,9 @@ class Extracts:
         column. `surplus_fields` is negative for a record that is shorter than its header.
         """
         places = F.transform(text_array(names), _place_of)
-        fields = [
-            null_if_missing_sql(f"get(fields, places[{index}])") + f" AS {quoted(name)}"
-            for index, name in enumerate(_storable(names))
-        ]
-        return self._split(places=places).selectExpr(*RECORD_COLUMNS, *fields)
+        picked = self._split(places=places).select(*RECORD_COLUMNS, F.transform("places", _field_at).alias("picked"))
+        fields = (f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(_storable(names)))
+        return picked.selectExpr(*RECORD_COLUMNS, *fields)
 
     def table(self) -> DataFrame:
         """The records that are no longer than their header, under every column name that any file has."""
@@ -118,7 +116,7 @@ class Extracts:
             return F.struct(*named(dropped_column=copy, dropped=_place_of(copy), kept=_place_of(original)))
 
         copies = F.array_distinct(F.filter("columns", lambda name: name.endswith(REPEAT_SUFFIX)))
-        differs = ~_field_at("dropped").eqNullSafe(_field_at("kept"))
+        differs = ~_field_at(F.col("dropped")).eqNullSafe(_field_at(F.col("kept")))
         compared = (
             self._split(comparisons=F.transform(copies, comparison))
             .where(F.col("surplus_fields") <= 0)
@@ -208,14 +206,14 @@ def with_numeric_keys(rows: DataFrame) -> DataFrame:
 
 
 def with_rejection(rows: DataFrame) -> DataFrame:
-    """Add `rejection`: null for a record that fits the schema, else the first thing wrong with it.
+    """Type the audited numbers and dates, and add `rejection`: the first thing wrong with the record, if any.
 
     It is a struct of `reason`, `column_name` and `raw_value`. `rows` comes from `Extracts.rows` and
-    must include the number and date columns.
+    must include those columns.
     """
 
     def fault(failed: Column, reason: str, name: str | None = None) -> Column:
-        value = F.col(name) if name else F.lit(None).cast("string")
+        value = F.col(f"_raw_{name}") if name else F.lit(None).cast("string")
         fields = named(reason=F.lit(reason), column_name=F.lit(name).cast("string"), raw_value=value)
         return F.when(failed, F.struct(*fields))
 
@@ -223,15 +221,11 @@ def with_rejection(rows: DataFrame) -> DataFrame:
         fault(F.col("surplus_fields") < 0, "too_few_fields"),
         fault(F.col("surplus_fields") > 0, "too_many_fields"),
     ]
-    unreadable = {}
-    for reason, parse, names in (
-        ("bad_number", parse_number, NUMBER_TEXT_COLUMNS),
-        ("bad_date", parse_date, DATE_COLUMNS),
-    ):
-        for name in names:
-            unreadable[f"_bad_{name}"] = parse(F.col(name)).isNull() & F.col(name).isNotNull()
-            faults.append(fault(F.col(f"_bad_{name}"), reason, name))
-    return with_columns_once(rows, unreadable).withColumn("rejection", F.coalesce(*faults)).drop(*unreadable)
+    reasons = dict.fromkeys(NUMBER_TEXT_COLUMNS, "bad_number") | dict.fromkeys(DATE_COLUMNS, "bad_date")
+    for name, reason in reasons.items():
+        faults.append(fault(F.expr(f"{name} IS NULL AND _raw_{name} IS NOT NULL"), reason, name))
+    raw = {f"_raw_{name}": F.col(name) for name in reasons}
+    return with_types(rows.withColumns(raw), reasons).withColumn("rejection", F.coalesce(*faults)).drop(*raw)
 
 
 def _place_of(name: Column) -> Column:
@@ -239,8 +233,8 @@ def _place_of(name: Column) -> Column:
     return (F.array_position("columns", name) - 1).cast("int")
 
 
-def _field_at(place: str) -> Column:
-    return F.expr(null_if_missing_sql(f"get(fields, {place})"))
+def _field_at(place: Column) -> Column:
+    return null_if_missing(F.get("fields", place))
 
 
 def _storable(names: Sequence[str]) -> list[str]:

@@ -62,7 +62,7 @@ def match_addresses(records: DataFrame, bounds: Bounds = CALIFORNIA) -> DataFram
     sightings = on_all_cores(sightings).withColumn("address", standard_address(F.col("unparsed_address")))
     sightings = materialize(sightings.withColumns(address_parts(F.col("address"))))
 
-    has_address = F.col("number") != ""
+    has_address = F.col("street").isNotNull()
     tags = _address_tags(_with_omitted_letters(sightings.where(has_address)))
     groups = group_by_shared_tags(union_by_name([tags, sightings.select("listing_key")]), "listing_key", "tag")
     usable_address = F.when(has_address, F.col("address"))
@@ -102,18 +102,25 @@ def _with_home(df: DataFrame) -> DataFrame:
 
 
 def _address_tags(addressed: DataFrame) -> DataFrame:
-    """The `tag`s of each listing key: its address within its area, its site and its facts."""
-    contexts = {kind: F.col(kind).cast("string") for kind in ("area", "site", "facts")}
-    spellings = addressed.select("listing_key", *_DOOR, "street", each_entry(contexts, "kind", "context")).dropna()
-
-    # Only a door that is known under several street names can have a mistyped one.
-    door = ["kind", "context", *_DOOR]
-    streets = spellings.where(F.col("kind") != "area").groupBy(*door, "street").agg(
-        F.min("listing_key").alias("listing_key")
+    """The `tag`s that tie listing keys together."""
+    place = F.coalesce("area", F.col("site").cast("string"))
+    exact = addressed.where(place.isNotNull()).withColumn("tag", F.concat_ws("|", place, *_DOOR, "street"))
+
+    # Keys with the same exact tag are tied already, so one of them stands for all. And only a door that
+    # the same evidence shows under several exact tags can have a mistyped one.
+    door = ["kind", "evidence", *_DOOR]
+    evidence = each_entry({kind: F.col(kind) for kind in ("site", "facts")}, "kind", "evidence")
+    rivals = (
+        exact.select("*", evidence)
+        .dropna(subset="evidence")
+        .groupBy(*door, "area", "street")
+        .agg(F.min("listing_key").alias("listing_key"))
+        .withColumn("spellings", F.count("*").over(Window.partitionBy(*door)))
+        .where(F.col("spellings") > 1)
     )
-    rivals = streets.withColumn("streets", F.count("*").over(Window.partitionBy(*door))).where(F.col("streets") > 1)
-    variants = rivals.withColumn("street", F.explode(spelling_variants(F.col("street")))).drop("streets")
-    return spellings.unionByName(variants).select("listing_key", F.concat_ws("|", *door, "street").alias("tag"))
+    variants = rivals.withColumn("street", F.explode(spelling_variants(F.col("street"))))
+    near = variants.select("listing_key", F.concat_ws("|", *door, "street"))
+    return exact.select("listing_key", "tag").union(near)
 
 
 def _with_omitted_letters(addressed: DataFrame) -> DataFrame:

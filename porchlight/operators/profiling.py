@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from porchlight.functions.columns import column, each_column, holds, named, quoted, rank_by, text_array
+from porchlight.functions.columns import column, holds, named, quoted, rank_by, text_array
 from porchlight.functions.numeric import percent
 from porchlight.functions.parsing import parse_date, parse_number
+from porchlight.operators.cleaning import coerce_numbers, normalize_dates
 from porchlight.operators.frames import constant_table, require_columns
 from porchlight.schema import OVERLAP_GROUPS
 from porchlight.sizing import on_all_cores
@@ -44,20 +45,16 @@ def per_column(
 def structure_profile(df: DataFrame) -> DataFrame:
     """Per column: its position and stored type, the type that its values suggest, and how full it is."""
     # A typed column needs no inference, so only the presence of its values is passed on.
-    as_text = _without_nan(df).selectExpr(
-        *(
-            quoted(name) if stored == "string" else f"nvl2({quoted(name)}, 'typed', NULL) AS {quoted(name)}"
-            for name, stored in df.dtypes
-        )
+    texts = (
+        quoted(name) if stored == "string" else f"nvl2({quoted(name)}, 'typed', NULL)" for name, stored in df.dtypes
     )
     text = F.col("value")
     # Comparisons send each value to one parser at most, and text that starts with a letter to none.
     digits_first = text < "A"
-    date_shaped = text.contains("/") | (F.substring(F.ltrim(text), 5, 1) == "-") & ~F.lower(text).contains("e")
+    date_shaped = text.contains("/") | (F.substring(F.ltrim(text), 5, 1) == "-") & (F.locate("-", F.ltrim(text), 6) > 0)
     found = (
-        on_all_cores(as_text)
-        .select(each_column(df.columns))
-        .groupBy("column_name")
+        _cells(on_all_cores(_without_nan(df)), texts)
+        .groupBy("column_no")
         .agg(
             *named(
                 rows=F.count("*"),
@@ -79,7 +76,7 @@ def structure_profile(df: DataFrame) -> DataFrame:
     )
     return (
         _declared_columns(df)
-        .join(F.broadcast(found), "column_name", "left")
+        .join(F.broadcast(found), "column_no", "left")
         .fillna(0, ["rows", "non_null"])
         .select(
             "column_name",
@@ -92,6 +89,16 @@ def structure_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(df: DataFrame) -> DataFrame:
+    """Type each text column all of whose values are booleans, all numbers or all dates. This scans the table."""
+    profile = structure_profile(df).where(F.col("stored_type") == "string").collect()
+    booleans, numbers, dates = (
+        [row.column_name for row in profile if row.inferred_type == kind] for kind in ("boolean", "number", "date")
+    )
+    typed = normalize_dates(coerce_numbers(df, numbers), dates)
+    return typed.withColumns({name: column(name).cast("boolean") for name in booleans})
+
+
 def missing_report(df: DataFrame, threshold_pct: int = SPARSE_THRESHOLD_PCT) -> DataFrame:
     """Columns ranked by their share of missing values, with a flag for those above the threshold."""
     share = percent("missing_count", "row_count")
@@ -153,25 +160,28 @@ def redundant_columns(df: DataFrame, groups: Mapping[str, Sequence[str]] = OVERL
     members = {label: set(names) & set(df.columns) for label, names in groups.items()}
     group_of = {name: label for label, names in members.items() if len(names) > 1 for name in names}
 
-    labels = [(name, group_of.get(name)) for name in df.columns]
-    columns = constant_table(df.sparkSession, labels, "column_name string, overlap_group string")
+    group = F.try_element_at(F.map_from_arrays(text_array(group_of), text_array(group_of.values())), "column_name")
 
     # Comparing the extremes of the hashes finds constants without counting distinct values.
-    extremes = value_hashes(_without_nan(df)).groupBy("column_name").agg(
-        *named(low=F.min("value"), high=F.max("value"))
-    )
     is_constant = F.col("low").eqNullSafe(F.col("high"))
-    return columns.join(F.broadcast(extremes), "column_name", "left").select(
+    return aggregate_hashes(_without_nan(df), low=F.min("value"), high=F.max("value")).select(
         "column_name",
-        *named(is_empty=F.col("low").isNull(), is_constant=is_constant),
-        "overlap_group",
-        (is_constant | F.col("overlap_group").isNotNull()).alias("needs_review"),
+        F.col("low").isNull().alias("is_empty"),
+        *named(is_constant=is_constant, overlap_group=group, needs_review=is_constant | group.isNotNull()),
     )
 
 
-def value_hashes(df: DataFrame) -> DataFrame:
-    """Every non-null value of a table as `column_name` and a 64-bit hash `value`, whatever its type."""
-    return df.select(each_column(df.columns, "if({} IS NULL, NULL, xxhash64({}))")).dropna()
+def aggregate_hashes(df: DataFrame, **aggregates: Column) -> DataFrame:
+    """Per column: aggregates of `value`, a 64-bit hash of its non-null values; null for an empty column."""
+    hashes = _cells(df, (f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, df.columns)))
+    found = hashes.where(F.col("value").isNotNull()).groupBy("column_no").agg(*named(**aggregates))
+    return _declared_columns(df).join(F.broadcast(found), "column_no", "left").select("column_name", *aggregates)
+
+
+def _cells(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """One row per row and SQL expression: its `column_no` from 1, and its `value`."""
+    cells = df.selectExpr(f"posexplode(array({', '.join(expressions)})) AS (place, value)")
+    return cells.select((F.col("place") + 1).alias("column_no"), "value")
 
 
 def _missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -92,7 +92,7 @@ def number_parse_audit(df: DataFrame, names: Iterable[str] = NUMBER_TEXT_COLUMNS
 
 def flag_summary(df: DataFrame, flags: Iterable[str]) -> DataFrame:
     """Count and share of the rows that each flag marks."""
-    counts = per_column(df, flags, label="flag_name", flagged_rows="count_if({})")
+    counts = per_column(df, flags, label="flag_name", flagged_rows="count_if(boolean({}))")
     return counts.select("flag_name", "flagged_rows", percent("flagged_rows", "row_count").alias("flagged_pct"))
 
 

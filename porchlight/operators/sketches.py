@@ -11,8 +11,7 @@ from porchlight.functions import prices
 from porchlight.functions.columns import each_entry, named
 from porchlight.functions.dates import year_month
 from porchlight.operators.cleaning import select_typed
-from porchlight.operators.frames import constant_table, union_by_name
-from porchlight.operators.profiling import value_hashes
+from porchlight.operators.profiling import aggregate_hashes
 from porchlight.operators.trends import county_sales, in_trailing_windows
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY
 from porchlight.scope import Period
@@ -48,12 +47,10 @@ def ratio_percentiles(sold: DataFrame, percents: Sequence[int] = (25, 50, 75, 95
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column: the number of non-null values and an estimate of how many are distinct."""
-    every_column = constant_table(df.sparkSession, zip(df.columns), "column_name string")
     # Hashing lets the sketch take every type, and also the empty string, which it would ignore.
-    hashes = union_by_name([value_hashes(df), every_column])
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _DISTINCT_LOG_REGISTERS))
-    non_null = F.count("value")
-    return hashes.groupBy("column_name").agg(*named(non_null=non_null, distinct_estimate=F.least(estimate, non_null)))
+    counts = {"non_null": F.count("*"), "distinct_estimate": F.least(estimate, F.count("*"))}
+    return aggregate_hashes(df, **counts).fillna(0)
 
 
 def monthly_sketches(sold: DataFrame, period: Period) -> DataFrame:

@@ -17,7 +17,7 @@ from porchlight.session import run_together
 from porchlight.sizing import as_measured_lookup
 from porchlight.sources.files import Location
 from porchlight.sources.snapshots import NumberedTables
-from porchlight.sources.tables import read_table, replace_partitions
+from porchlight.sources.tables import PARQUET, read_table, replace_partitions
 
 _GROUP = [COUNTY, "yr_mo"]
 
@@ -48,7 +48,8 @@ class SalesStore:
         if summary is None or not (self.folder / "sales").exists():
             summary = _summarize(facts.withColumn("is_new", F.lit(True)))
         else:
-            summary = _refresh(summary, read_table(self.folder.spark, self.sales_path, schema=facts.schema), facts)
+            stored = read_table(self.folder.spark, self.sales_path, PARQUET, facts.schema)
+            summary = _refresh(summary, stored, facts)
         self._summaries().write_next(summary)
         replace_partitions(arrived, self.sales_path, ["extract_month"])
 

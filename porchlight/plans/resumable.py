@@ -28,12 +28,14 @@ from porchlight.plans.features import with_features_and_district
 from porchlight.schema import DATASETS, LISTINGS, SOLD
 from porchlight.scope import CALIFORNIA, Bounds
 from porchlight.session import run_together
+from porchlight.sizing import on_all_cores
 from porchlight.sources.files import Location
-from porchlight.sources.tables import fingerprint, read_table, write_table
+from porchlight.sources.tables import PARQUET, fingerprint, read_table, read_written, write_table
 
 logger = logging.getLogger(__name__)
 
 _RECEIPT = "receipt.json"
+_TABLE = "table.parquet"
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class StagedRun:
 
     def table_path(self, receipt: Receipt) -> str:
         """Where the output that a receipt stands for is stored."""
-        return (self._attempt_folder(receipt.stage, receipt.dataset, receipt.attempt) / "table").path
+        return (self._attempt_folder(receipt.stage, receipt.dataset, receipt.attempt) / _TABLE).path
 
     def _stages(self, sources: dict[str, str]) -> list[Stage]:
         spark, bounds = self.folder.spark, self.bounds
@@ -149,7 +151,7 @@ class StagedRun:
                 return receipt
 
         folder = self._attempt_folder(stage.name, dataset, attempt)
-        counts = _store(stage, dataset, read_table(folder.spark, source), folder / "table")
+        counts = _store(stage, dataset, read_table(folder.spark, source), folder / _TABLE)
         if should_stop(stage.name):
             raise RunStoppedError(f"attempt {attempt} stopped during {stage.name}")
         receipt = Receipt(dataset, stage.name, attempt, *counts, made_from)
@@ -177,9 +179,9 @@ def reconciliation(spark: SparkSession, receipts: Iterable[Receipt]) -> DataFram
 
 def _store(stage: Stage, dataset: str, table: DataFrame, target: Location) -> tuple[int, int, int]:
     """Write a stage's output, and count its input, the rows stored and the rows marked."""
-    result = stage.transform(dataset, table)
+    result = stage.transform(dataset, on_all_cores(table))
     write_table(result, target.path)
-    stored, rows_in = read_table(target.spark, target.path, schema=result.schema), table.count()
+    stored, rows_in = read_written(target.spark, target.path, PARQUET, result.schema), table.count()
     if stage.marks is None:
         rows_out = stored.count()
         return rows_in, rows_out, rows_in - rows_out

@@ -13,7 +13,7 @@ from porchlight.operators.rates import series_extent
 from porchlight.plans.ingest import ingest, load_without_repeats, quarantine_records
 from porchlight.plans.market_report import LandedFiles, run_market_report
 from porchlight.queries.inputs import RECORD_ID, DataFolder
-from porchlight.schema import COUNTY
+from porchlight.schema import COUNTY, LISTINGS
 from porchlight.session import run_together
 from porchlight.sources.extracts import read_extracts
 from porchlight.sources.layers import read_layers, write_layers
@@ -58,7 +58,8 @@ def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load listings without their repeated columns, and show how often a dropped copy disagreed."""
     data = DataFolder(spark, data_dir)
-    return load_without_repeats(Extracts.of(read_extracts(spark, _extract_files(data))), data.new_output("listings"))
+    records = read_extracts(spark, _extract_files(data), datasets=[LISTINGS])
+    return load_without_repeats(Extracts.of(records), data.new_output("listings"))
 
 
 def quarantine_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:

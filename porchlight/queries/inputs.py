@@ -44,6 +44,10 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path_of(name))
 
+    def table_or_export(self, name: str) -> DataFrame:
+        """The Parquet table, or failing that the text columns of `<table>.csv`."""
+        return read_table(self.spark, [self.path_of(name), f"{self.path}/{name}.csv"])
+
     def sold(self) -> DataFrame:
         return self.table(SOLD)
 

@@ -7,6 +7,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column
 
+from porchlight.errors import ConfigurationError
+
 # Construction years before this are taken for typing errors.
 EARLIEST_YEAR_BUILT = 1900
 
@@ -48,7 +50,7 @@ class Period:
 
     def __post_init__(self) -> None:
         if self.last_month < self.first_month:
-            raise ValueError(f"no month from {self.start:%Y-%m} on is complete on {self.as_of}")
+            raise ConfigurationError(f"no month from {self.start:%Y-%m} on is complete on {self.as_of}")
 
     @property
     def first_month(self) -> date:

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.functions.columns import column
 from porchlight.sources.scratch import materialize, materialize_measured
 
 SMALL_INPUT_SETTING = "spark.porchlight.smallInputBytes"
@@ -14,6 +15,13 @@ BROADCAST_SETTING = "spark.porchlight.maxBroadcastBytes"
 
 _DEFAULT_BYTES = {SMALL_INPUT_SETTING: 32 * 2**20, BROADCAST_SETTING: 128 * 2**20}
 
+# Spark's default lower limit for a file split, and the compressed input that keeps a core busy for a moment.
+_BYTES_PER_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 100_000
+
+# Hashing a few columns spreads rows evenly enough, without the sort that a round-robin shuffle needs.
+_SPREAD_COLUMNS = 3
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether everything that `df` reads would fit comfortably in one task.
@@ -21,9 +29,7 @@ def is_small(df: DataFrame) -> bool:
     The sizes come from the file listings that Spark already holds, so no job runs. A source of
     unknown size counts as huge.
     """
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-    return total < _limit(df, SMALL_INPUT_SETTING)
+    return _source_bytes(df) < _limit(df, SMALL_INPUT_SETTING)
 
 
 def computed_once(df: DataFrame) -> DataFrame:
@@ -32,8 +38,12 @@ def computed_once(df: DataFrame) -> DataFrame:
 
 
 def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
-    """Spread a small input ahead of costly per-row work. A large one has enough splits already."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by) if is_small(df) else df
+    """Ahead of costly per-row work, spread an input that is worth it but too small for Spark to split."""
+    size, cores = _source_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    if size >= _limit(df, SMALL_INPUT_SETTING):
+        return df
+    splits, wanted = max(len(df.inputFiles()), size // _BYTES_PER_SPLIT, 1), min(cores, size // _BYTES_WORTH_A_TASK)
+    return df.repartition(wanted, *map(column, by or df.columns[:_SPREAD_COLUMNS])) if wanted > 2 * splits else df
 
 
 def sized_for_join(df: DataFrame) -> DataFrame:
@@ -62,5 +72,10 @@ def as_measured_lookup(
     return stored.hint("broadcast" if fits else "merge"), measured
 
 
+def _source_bytes(df: DataFrame) -> int:
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
 def _limit(df: DataFrame, setting: str) -> int:
     return int(df.sparkSession.conf.get(setting, str(_DEFAULT_BYTES[setting])))

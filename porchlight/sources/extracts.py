@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.schema import LISTINGS, SOLD
+from porchlight.schema import DATASETS, LISTINGS, SOLD
 from porchlight.scope import Period
 from porchlight.sources.records import assemble_records, read_lines
 from porchlight.sources.scratch import materialize
@@ -40,13 +41,18 @@ STANDARD_LAYOUT = ExtractLayout()
 
 
 def read_extracts(
-    spark: SparkSession, folder: str, period: Period | None = None, layout: ExtractLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    folder: str,
+    period: Period | None = None,
+    layout: ExtractLayout = STANDARD_LAYOUT,
+    datasets: Sequence[str] = DATASETS,
 ) -> DataFrame:
-    """The record table of the period's extracts, or of all months. Other files are not opened.
+    """The record table of the datasets' extracts for a period, or for all months. Other files are not opened.
 
     The records are stored once, since every user of them reads the headers first and the rows after.
     """
-    wanted = period.contains(layout.month()) if period else layout.month().isNotNull()
+    in_period = period.contains(layout.month()) if period else layout.month().isNotNull()
+    wanted = in_period & layout.dataset().isin(*datasets)
     return materialize(assemble_records(read_lines(spark, folder).where(wanted)))
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,12 +52,13 @@ class Location:
         matches = self._file_system.globStatus((Location(self.spark, literally(self.path)) / pattern)._path) or ()
         return [Location(self.spark, entry.getPath().toString()) for entry in matches]
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the Spark application ends."""
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Create a new folder that lasts until the Spark application ends, or the returned function is called."""
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+        return partial(self._file_system.delete, self._path, True)
 
     def move_to(self, target: Location) -> None:
         """Rename within one file system. An existing target is an error and is never replaced."""

@@ -22,7 +22,7 @@ from porchlight.errors import SchemaError
 from porchlight.functions.columns import named
 from porchlight.functions.csv_text import ends_inside_quotes
 from porchlight.session import run_together
-from porchlight.sizing import is_small, on_all_cores
+from porchlight.sizing import is_small
 from porchlight.sources.files import Location, literally
 from porchlight.sources.scratch import scratch_folder
 from porchlight.sources.tables import first_existing
@@ -124,7 +124,8 @@ def _number_by_file(lines: DataFrame) -> DataFrame:
     """Add `record_no`, going through each file from its start, where no quote is open."""
     order = Window.partitionBy("file_path").orderBy("block", "line_no")
     records_ended = F.count_if(~F.col("open_if_closed")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return _chain_quote_states(on_all_cores(lines, "file_path"), order).withColumn("record_no", records_ended)
+    by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return _chain_quote_states(by_file, order).withColumn("record_no", records_ended)
 
 
 def _number_by_block(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -15,6 +18,8 @@ from porchlight.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def lasting_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused place in the shared folder, for results that later runs may want."""
@@ -24,10 +29,20 @@ def lasting_folder(spark: SparkSession, purpose: str) -> Location:
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder in the shared folder, which is removed when the Spark application ends."""
     folder = lasting_folder(spark, purpose)
-    folder.make_temporary_folder()
+    remove = folder.make_temporary_folder()
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block at its end, for jobs that never end."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, as a Parquet table, and return that table without the lineage."""
     path = scratch_folder(df.sparkSession, "table").path

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from porchlight.sources.files import Location, literally
-from porchlight.sources.tables import write_table
+from porchlight.sources.tables import PARQUET, read_written, write_table
 
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -34,23 +34,20 @@ class NumberedTables:
         """Whether the table of that number was written to the end."""
         return (self._entry(number) / _SUCCESS_MARKER).exists()
 
-    def write(self, number: int, df: DataFrame) -> None:
-        """Store a table under a number. If that number is finished already, as on a replay, do nothing."""
-        if self.has(number):
-            return
-        write_table(df, self._entry(number).path)
-        # Some clusters turn Spark's own marker off.
+    def write(self, number: int, df: DataFrame) -> DataFrame:
+        """Store a table under a number and return it as stored. A finished one, as on a replay, is kept."""
+        entry = self._entry(number)
         if not self.has(number):
-            (self._entry(number) / _SUCCESS_MARKER).write_note("")
+            write_table(df, entry.path)
+            # Some clusters turn Spark's own marker off.
+            if not self.has(number):
+                (entry / _SUCCESS_MARKER).write_note("")
+        return read_written(self.folder.spark, entry.path, PARQUET, df.schema)
 
     def write_next(self, df: DataFrame) -> None:
         """Store a table after the last finished one."""
         self.write(max(self.numbers(), default=-1) + 1, df)
 
-    def read(self, number: int) -> DataFrame:
-        """One finished table."""
-        return self.folder.spark.read.parquet(literally(self._entry(number).path))
-
     def read_latest(self) -> DataFrame | None:
         """The last finished table, if there is one."""
         return self._read(self.numbers()[-1:])

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from porchlight.errors import MissingInputError
 from porchlight.functions.columns import column, quoted
-from porchlight.functions.csv_text import null_if_missing_sql
+from porchlight.functions.csv_text import null_if_missing
 from porchlight.sources.files import Location, literally
 
 PARQUET = "parquet"
@@ -44,11 +44,11 @@ def read_table(
 ) -> DataFrame:
     """Read the first candidate location that exists.
 
-    Unless a format is given, a path that ends in `.csv` is CSV and any other is Parquet. CSV columns
-    are text unless `schema` says otherwise, and the markers of a missing value become null.
+    Unless a format is given, `.csv` files and folders of them are CSV and anything else is Parquet. CSV
+    columns are text unless `schema` says otherwise, and the markers of a missing value become null.
     """
     path = literally(first_existing(spark, candidates))
-    if (table_format or _format_by_name(path)) == CSV:
+    if (table_format or _format_by_name(spark, path)) == CSV:
         return _read_csv(spark, path, schema)
     if schema is None:
         return spark.read.parquet(path)
@@ -76,7 +76,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file at or below `path` is added, removed or rewritten. No file is opened."""
-    files = spark.read.load(literally(first_existing(spark, path)), format="binaryFile", recursiveFileLookup=True)
+    files = _files(spark, literally(first_existing(spark, path)))
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
@@ -85,8 +85,16 @@ def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *map(column, partition_by)) if partition_by else df
 
 
-def _format_by_name(path: str) -> str:
-    return CSV if path.rstrip("/").endswith(".csv") else PARQUET
+def _format_by_name(spark: SparkSession, path: str) -> str:
+    if path.endswith(".parquet"):
+        return PARQUET
+    some_file = _files(spark, path).select("path").first()
+    return CSV if some_file and some_file.path.endswith(".csv") else PARQUET
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files at or below a path. They are opened only if their `content` is selected."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
@@ -96,7 +104,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> Data
     header = spark.read.options(escape='"', multiLine=True, recursiveFileLookup=True).csv(path).first()
     as_text = StructType([StructField(name, StringType()) for name in _distinct_names(header or ())])
     raw = reader.schema(as_text).csv(path)
-    table = raw.withColumns({name: F.expr(null_if_missing_sql(quoted(name))) for name in as_text.names})
+    table = raw.withColumns({name: null_if_missing(column(name)) for name in as_text.names})
     if schema is None:
         return table
     return table.select(*(column(field.name).try_cast(field.dataType).alias(field.name) for field in schema))

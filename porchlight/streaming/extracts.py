@@ -17,7 +17,7 @@ from porchlight.scope import FIRST_EXTRACT_MONTH
 from porchlight.session import run_together
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
 from porchlight.sources.records import assemble_records, read_lines
-from porchlight.sources.scratch import materialize
+from porchlight.sources.scratch import materialize, scratch_scope
 from porchlight.streaming.job import StreamJob
 
 
@@ -43,6 +43,7 @@ class ExtractLoader(StreamJob):
             self.folder.spark, [], "file_path string, extract_month date"
         ) if loaded is None else loaded
 
+    @scratch_scope()
     def _load(self, lines: DataFrame, batch: int) -> None:
         extracts = Extracts.of(materialize(assemble_records(lines)), self.layout)
 

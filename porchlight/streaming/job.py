@@ -17,10 +17,6 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One store per partition for both sides of a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No job emits anything when state expires, so that can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -46,14 +42,6 @@ class StreamJob:
         with temporary_settings(self.folder.spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", (self.folder / "progress").path).start()
 
-    def _start_appending(self, rows: DataFrame, large_state: bool = False) -> StreamingQuery:
-        """Append through Spark's file sink, whose log hides the files of unfinished batches."""
-        writer = rows.writeStream.format("parquet").option("path", (self.folder / "table").path)
-        return self._start(writer, large_state)
-
-    def _appended(self) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / "table").path)
-
     def _batches(self, name: str) -> NumberedTables:
         """Tables numbered by batch, so that a replayed batch is not stored twice."""
         return NumberedTables(self.folder / name)

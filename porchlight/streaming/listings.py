@@ -1,4 +1,9 @@
-"""Jobs over the stream of listing snapshots, which arrive in order of extract month."""
+"""Jobs over the stream of listing snapshots.
+
+Their memory is a stored log with one table per batch, and not Spark's keyed state. All rows of a key
+in a state store belong to one task, whereas the join of a batch with a log has its hot keys split like
+that of any other batch query.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.prices import sale_to_list_ratio
 from porchlight.operators.cleaning import keep_category, residential, select_typed
+from porchlight.operators.frames import stack
 from porchlight.operators.keyed import greatest_per_key
 from porchlight.operators.lifecycle import monthly_asking_prices, price_cuts
+from porchlight.schema import LISTINGS, SOLD
 from porchlight.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class ListingSaleMatcher(StreamJob):
-    """Pairs each snapshot of an active listing with the sales of that listing in the months after.
+    """Pairs each snapshot of an active listing with the sales of that listing in the `max_days` after.
 
-    The slower of the two streams sets the watermark, so either may run ahead; rows are forgotten once
-    nothing that could match them can still come.
+    A pair is made by the batch that brings the later of its two rows, so either stream may run ahead
+    by any distance. A batch reads only those months of the log that its own months can match.
     """
 
     LISTING_COLUMNS = ("listing_key", "extract_month", "list_price", "mls_status")
@@ -29,31 +36,50 @@ class ListingSaleMatcher(StreamJob):
     max_days: int = 184
 
     def start(self, listings: DataFrame, sales: DataFrame) -> StreamingQuery:
-        active = _timed(select_typed(keep_category(listings, "mls_status", "Active"), *self.LISTING_COLUMNS), "listed")
-        sold = _timed(select_typed(sales, *self.SALE_COLUMNS), "sold").withColumnRenamed("listing_key", "sold_key")
-        # The bound on the instants lets Spark expire state. It has a day to spare for clock changes.
-        latest = F.col("listed_at") + F.expr(f"INTERVAL {self.max_days + 1} DAYS")
-        in_time = (F.col("sold_at") >= F.col("listed_at")) & (F.col("sold_at") <= latest)
-        pairs = active.join(sold, (F.col("listing_key") == F.col("sold_key")) & in_time)
-        matches = pairs.where(F.datediff("sold_month", "listed_month") <= self.max_days).select(
-            "listing_key",
-            "listed_month",
-            "sold_month",
-            "list_price",
-            "close_price",
-            sale_to_list_ratio().alias("sale_to_list"),
-        )
-        return self._start_appending(matches, large_state=True)
+        active = select_typed(keep_category(listings, "mls_status", "Active"), *self.LISTING_COLUMNS)
+        arrivals = stack({LISTINGS: active.drop("mls_status"), SOLD: select_typed(sales, *self.SALE_COLUMNS)})
+        return self._start(arrivals.dropna(subset="listing_key").writeStream.foreachBatch(self._match))
 
-    def table(self) -> DataFrame:
-        return self._appended()
+    def table(self) -> DataFrame | None:
+        """All pairs so far; nothing before the first batch."""
+        return self._batches("pairs").read_all()
+
+    def _match(self, arrivals: DataFrame, batch: int) -> None:
+        log = self._batches("log")
+        new = log.write(batch, arrivals)
+        earlier = log.read_all(before=batch)
+        if earlier is None:
+            pairs = self._pairs(new, new)
+        else:
+            old = self._within_reach(earlier, new)
+            pairs = self._pairs(new, new.unionByName(old)).union(self._pairs(old, new))
+        self._batches("pairs").write(batch, pairs)
+
+    def _within_reach(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        first, last = (F.lit(month) for month in new.agg(F.min("extract_month"), F.max("extract_month")).first())
+        reach = (F.date_sub(first, self.max_days), F.date_add(last, self.max_days))
+        return earlier.where(F.col("extract_month").between(*reach))
+
+    def _pairs(self, with_listings: DataFrame, with_sales: DataFrame) -> DataFrame:
+        """Join the listing rows of one part of the log with the sale rows of another."""
+        listed = keep_category(with_listings, "dataset", LISTINGS).select(
+            "listing_key", F.col("extract_month").alias("listed_month"), "list_price"
+        )
+        sold = keep_category(with_sales, "dataset", SOLD).select(
+            "listing_key", F.col("extract_month").alias("sold_month"), "close_price"
+        )
+        return (
+            listed.join(sold, "listing_key")
+            .where(F.datediff("sold_month", "listed_month").between(0, self.max_days))
+            .select("listing_key", "listed_month", "sold_month", "list_price", "close_price")
+            .withColumn("sale_to_list", sale_to_list_ratio())
+        )
 
 
 class PriceCutAlerts(StreamJob):
-    """Raises an alert when a residential listing's asking price falls from the last one seen.
+    """Raises an alert when a residential listing's asking price falls from the last one seen, however old.
 
-    A batch must hold whole months. Each batch adds its prices to a stored log, which is the job's
-    memory: it never expires, can be queried, and keeps the work per listing out of Python.
+    Batches must come in order of extract month and hold whole months.
     """
 
     COLUMNS = ("listing_key", "extract_month", "property_type", "list_price")
@@ -62,21 +88,14 @@ class PriceCutAlerts(StreamJob):
         return self._start(residential(listings).select(*self.COLUMNS).writeStream.foreachBatch(self._check))
 
     def table(self) -> DataFrame | None:
+        """All alerts so far; nothing before the first batch."""
         return self._batches("alerts").read_all()
 
     def _check(self, listings: DataFrame, batch: int) -> None:
-        log = self._batches("prices")
-        log.write(batch, monthly_asking_prices(listings))
-        prices, earlier = log.read(batch), log.read_all(before=batch)
+        log = self._batches("log")
+        prices, earlier = log.write(batch, monthly_asking_prices(listings)), log.read_all(before=batch)
         if earlier is not None:
             # A listing's last known price opens its series, and an opening price never raises an alert.
             relevant = earlier.join(prices, "listing_key", "left_semi")
             prices = prices.unionByName(greatest_per_key(relevant, ["listing_key"], ["extract_month", "price"]))
         self._batches("alerts").write(batch, price_cuts(prices))
-
-
-def _timed(rows: DataFrame, event: str) -> DataFrame:
-    """Rename the extract month for one side of the join, and make it that side's event time."""
-    timed = rows.withColumn(f"{event}_at", F.col("extract_month").cast("timestamp"))
-    # The delay lets one month's rows arrive over several batches.
-    return timed.withColumnRenamed("extract_month", f"{event}_month").withWatermark(f"{event}_at", "1 day")

@@ -21,6 +21,7 @@ from porchlight.operators.districts import assign_district
 from porchlight.operators.features import with_price_per_sqft
 from porchlight.operators.rates import attach_monthly_rate
 from porchlight.schema import COUNTY
+from porchlight.sources.tables import PARQUET, read_table
 from porchlight.streaming.job import StreamJob
 
 
@@ -35,13 +36,16 @@ def enrich_sales(sales: DataFrame, weekly: DataFrame, districts: DataFrame) -> D
 
 
 class TableAppender(StreamJob):
-    """Appends the rows of a stream, such as that of `enrich_sales`, to a table exactly once."""
+    """Appends the rows of a stream, such as that of `enrich_sales`, to a table exactly once.
+
+    The log of Spark's file sink hides the files of unfinished batches from readers.
+    """
 
     def start(self, rows: DataFrame) -> StreamingQuery:
-        return self._start_appending(rows)
+        return self._start(rows.writeStream.format(PARQUET).option("path", (self.folder / "table").path))
 
     def table(self) -> DataFrame:
-        return self._appended()
+        return read_table(self.folder.spark, (self.folder / "table").path, PARQUET)
 
 
 class CountyMonthTotals(StreamJob):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from porchlight.errors import MissingInputError, RowCountError, SchemaError
 from porchlight.operators import cleaning, features, market, quality, rates
 from porchlight.operators.frames import select_present, union_by_name
-from porchlight.operators.profiling import missing_report, most_missing, value_distribution
+from porchlight.operators.profiling import missing_report, most_missing, value_distribution, with_inferred_types
 from porchlight.session import temporary_settings
 from tests.support import plan_of, record, rows_of
 
@@ -172,6 +172,13 @@ def test_sparse_means_more_than_ninety_percent_after_rounding(spark):
     assert rows_of(most_missing(report, 2)) == [("near", 90_004, 90.0, False, 2), ("over", 90_010, 90.01, True, 1)]
 
 
+def test_a_column_is_typed_only_if_all_its_values_fit(spark):
+    table = spark.sql("VALUES ('True', '1', '1/5/2024', '1'), (NULL, ' 2.5', '2024-01-06', 'two')")
+    assert [
+        stored for _, stored in with_inferred_types(table).dtypes
+    ] == ["boolean", "double", "timestamp_ntz", "string"]
+
+
 def test_shares_can_leave_out_the_null_category(tables):
     listings = tables.listings(*(record(mls_status=status) for status in ("Active", "Active", "Closed", None)))
     found = rows_of(value_distribution(listings, "mls_status", keep_null=False), "category", "share_pct")

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from porchlight.errors import ConfigurationError
 from porchlight.functions import addresses, csv_text, dates, numeric, parsing, prices, text
 from porchlight.functions.columns import each_column
 from porchlight.operators.frames import constant_table
@@ -84,7 +85,7 @@ def test_a_period_ends_with_the_last_complete_month():
     period = Period(as_of=date(2025, 2, 1), start=date(2024, 11, 15))
     assert period.months == [date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1)]
     assert period.last_day == date(2025, 1, 31)
-    with pytest.raises(ValueError, match="no month"):
+    with pytest.raises(ConfigurationError, match="no month"):
         Period(as_of=date(2024, 11, 30), start=date(2024, 11, 1))
 
 

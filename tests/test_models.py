@@ -61,7 +61,10 @@ def test_hedonic_coefficients_are_the_least_squares_solution(tables):
 
     flat = tables.rates(*((f"2025-{month}-1", "6.1") for month in monthly_rate))
     twin_rooms = sold.withColumn("bedrooms_total", F.col("bathrooms_total_integer"))
-    for undetermined in (hedonic_coefficients(sold, flat, 2026), hedonic_coefficients(twin_rooms, weekly, 2026)):
+    for undetermined in (
+        hedonic_coefficients(sold.repartition(7), flat, 2026),
+        hedonic_coefficients(twin_rooms, weekly, 2026),
+    ):
         assert rows_of(undetermined, "coefficient") == [(None,)] * 8
 
 

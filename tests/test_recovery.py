@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +14,7 @@ from porchlight.plans import incremental
 from porchlight.plans.incremental import ListingStore, SalesStore
 from porchlight.plans.resumable import InputTables, StagedRun
 from porchlight.scope import CALIFORNIA
-from porchlight.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from porchlight.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tests.support import district, record, rows_of, square, weekly_rates
 
 
@@ -113,10 +114,14 @@ def test_stale_replayed_and_unfinished_loads_leave_the_current_state_alone(spark
     assert spark.read.parquet(store.set_aside_path).count() == 1
 
 
-def test_intermediate_tables_live_in_the_checkpoint_folder(spark):
-    stored = materialize(spark.range(3))
-    assert stored.count() == 3
-    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
+def test_scratch_tables_are_files_that_end_with_their_scope(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+        assert urlparse(spark.conf.get(CHECKPOINT_SETTING, "")).path in str(inside)
+    assert not inside.parent.exists()
+    assert outside.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -57,6 +57,11 @@ def test_drifting_extracts_are_aligned_by_name_and_accounted_for(tmp_path, out):
     ]
 
 
+def test_header_only_files_give_empty_tables(tmp_path, out):
+    files = dict.fromkeys(("Sold202401.csv", "Listing202401.csv"), "city\n")
+    assert all(table.isEmpty() for table in ingest.ingest(write_files(tmp_path / "in", files), PERIOD, out).values())
+
+
 def test_ingest_needs_a_file_of_each_dataset(tmp_path, out):
     with pytest.raises(MissingInputError, match="no listings extract"):
         ingest.ingest(write_files(tmp_path / "in", {"Sold202401.csv": "city\n"}), PERIOD, out)
@@ -127,8 +132,13 @@ def test_a_profile_leaves_out_what_the_table_cannot_support(tables, out, caplog)
     assert not {"county_prices", "year_built"} & report_names(out)
 
 
-def test_the_command_line_turns_published_files_into_the_report(spark, tmp_path, out, capsys):
-    # A made-up feed with its own file prefixes and camel-case headers.
+FEED_OPTIONS = "--as-of 2024-03-01 --sold-prefix FeedSold --listings-prefix FeedListing --camel-case"
+ALDER_SUMMARY = ["Alder", "1", "2", "2", "600000.0", "500.0", "20.0", "1.125"]
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """The landed files of a made-up feed with its own file prefixes and camel-case headers."""
     header = (
         "PropertyType,CountyOrParish,ClosePrice,ListPrice,OriginalListPrice,LivingArea,DaysOnMarket,"
         "ListingContractDate,PurchaseContractDate,CloseDate,Latitude,Longitude,YearBuilt,MlsStatus\n"
@@ -144,12 +154,31 @@ def test_the_command_line_turns_published_files_into_the_report(spark, tmp_path,
         "extracts/FeedListing202402.csv": header + rows,
         "rates.csv": "week,rate\n2024-01-04,6.5\n",
         "districts.geojson": json.dumps(layer),
-        "out/reports/market_report/part-stale.csv": "county_or_parish\nStale\n",
     }
-    folder = write_files(tmp_path, files)
+    return write_files(tmp_path, files)
+
+
+def test_the_stages_can_be_run_one_by_one(folder, out):
+    def after(stage):
+        return f"--sold {folder}/out/{stage}/sold --listings {folder}/out/{stage}/listings"
+
+    stages = {
+        "ingest": f"--extracts {folder}/extracts {FEED_OPTIONS}",
+        "rates": f"{after('ingest')} --rates {folder}/rates.csv",
+        "values": f"{after('rates')} --format csv",
+        "consistency": f"{after('values')} --format csv",
+        "features": f"--sold {folder}/out/consistency/sold --districts {folder}/districts.geojson",
+    }
+    for stage, options in stages.items():
+        assert main(f"{stage} {options} --output {folder}/out/{stage}".split()) == 0
+    assert [list(row.values()) for row in saved_report(out / "features", "busiest_counties")] == [ALDER_SUMMARY]
+
+
+def test_the_command_line_turns_published_files_into_the_report(spark, folder, out, capsys):
+    write_files(Path(folder), {"out/reports/market_report/part-stale.csv": "county_or_parish\nStale\n"})
     command = (
         f"report --extracts {folder}/extracts --rates {folder}/rates.csv --output {folder}/out --format csv "
-        "--as-of 2024-03-01 --sold-prefix FeedSold --listings-prefix FeedListing --camel-case --districts"
+        f"{FEED_OPTIONS} --districts"
     ).split()
 
     assert main([*command, f"{folder}/absent.geojson"]) == 1
@@ -157,7 +186,7 @@ def test_the_command_line_turns_published_files_into_the_report(spark, tmp_path,
 
     assert main([*command, f"{folder}/districts.geojson"]) == 0
     (report,) = saved_report(out, "market_report")
-    assert list(report.values()) == ["Alder", "1", "2", "2", "600000.0", "500.0", "20.0", "1.125", "1", "1", "1"]
+    assert list(report.values()) == [*ALDER_SUMMARY, "1", "1", "1"]
     assert {row["row_count"] for row in saved_report(out, "row_counts")} == {"2"}
     assert rows_of(read_table(spark, f"{folder}/out/features/sold", CSV), "district_name") == [(None,), ("Tarn",)]
     assert {

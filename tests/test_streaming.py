@@ -73,7 +73,7 @@ def test_either_stream_may_run_ahead_of_the_other(tables, out):
         return record(key, month, mls_status="Active", list_price=100)
 
     listings, sales = Replay(tables.listings()), Replay(tables.sold())
-    job = ListingSaleMatcher(out.folder, state_partitions=2)
+    job = ListingSaleMatcher(out.folder)
     all_sales = [(1, "2024-02"), (1, "2024-09"), (2, "2024-10"), (4, "2025-06"), (5, "2026-06")]
     steps = [
         (listings, tables.listings(active(1, "2024-03"), active(2, "2024-03"), active(3, "2025-06"))),
@@ -83,6 +83,7 @@ def test_either_stream_may_run_ahead_of_the_other(tables, out):
     for source, delivery in steps:
         source.deliver(delivery)
         job.start(listings.stream(), sales.stream()).awaitTermination()
+        forget_last_commit(job)
     assert rows_of(job.table(), "listing_key", "sold_month") == [(1, date(2024, 9, 1)), (4, date(2025, 6, 1))]
 
 
