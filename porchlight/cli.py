@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.errors import PorchlightError
+from porchlight.errors import ConfigurationError, PorchlightError
 from porchlight.operators.frames import stack
 from porchlight.plans.clean import check_consistency, clean_values
 from porchlight.plans.enrich import enrich_with_rates
@@ -113,7 +113,13 @@ def _tables(spark: SparkSession, arguments: Namespace) -> dict[str, DataFrame]:
 
 
 def _output(spark: SparkSession, arguments: Namespace) -> Output:
-    return Output.at(spark, arguments.output, arguments.format)
+    """The output folder. It must not hold an input table, which a stage would replace while reading it."""
+    out = Output.at(spark, arguments.output, arguments.format)
+    given = vars(arguments)
+    for path in filter(None, [*map(given.get, DATASETS), *given.get("input", ())]):
+        if any((out.folder / dataset).holds(Location(spark, path)) for dataset in DATASETS):
+            raise ConfigurationError(f"writing to {arguments.output} would replace the input {path}")
+    return out
 
 
 def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame | None:

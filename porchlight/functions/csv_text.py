@@ -40,15 +40,23 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The quantifiers are possessive so that very long fields neither backtrack nor exhaust the stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_COMMA_AND_FIELD = f"(?s),({_FIELD}|.*)"
 _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(record: Column) -> Column:
     """All fields of a record, without their quoting."""
-    still_quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f"(?s),({_FIELD}|.*)"))
+    still_quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
     return F.when(record.contains('"'), F.transform(still_quoted, _unquote)).otherwise(F.split(record, ","))
 
 
+def count_fields(record: Column) -> Column:
+    """The size of `split_fields`, without making the fields."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    with_quotes = F.regexp_count(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
+    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts a record stops in the middle of a quoted field."""
     return text.contains('"') & ~text.rlike(_WHOLE_RECORD)

@@ -17,7 +17,7 @@ from porchlight.models.home_facts import plausible
 from porchlight.operators.cleaning import keep_positive, select_typed
 from porchlight.operators.rates import attach_contract_rate
 from porchlight.schema import COUNTY, TIMELINE_COLUMNS
-from porchlight.sources.scratch import materialize_measured
+from porchlight.sizing import materialize_measured
 
 LABEL = "sold_above_list"
 
@@ -45,8 +45,8 @@ def bidding_examples(sold: DataFrame, weekly: DataFrame) -> DataFrame:
     )
 
 
-def fit_bidding_model(training: DataFrame, path: str) -> PipelineModel | None:
-    """Fit a logistic regression on `bidding_examples`, save it and return it as saved; none without examples."""
+def fit_bidding_model(training: DataFrame) -> PipelineModel | None:
+    """A logistic regression on `bidding_examples`, or nothing if there are none."""
     examples, measured = materialize_measured(
         training.withColumn("label", F.col(LABEL).cast("double")), rows=F.count("*")
     )
@@ -58,9 +58,7 @@ def fit_bidding_model(training: DataFrame, path: str) -> PipelineModel | None:
         # Newton's method converges in a handful of passes over the data, where a gradient method needs dozens.
         GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_CONVERGED, predictionCol="probability"),
     ]
-    Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
-    # The saved form has no training summary, which holds the session and cannot be sent to executors.
-    return PipelineModel.load(path)
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score_bidding(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.sources.scratch import materialize_measured
+from porchlight.sizing import materialize_measured
 
 # Directions in which the standardised features vary less than this count as not varying at all.
 _RANK_TOLERANCE = 1e-12

@@ -20,9 +20,8 @@ from porchlight.functions.numeric import clamp
 from porchlight.functions.text import postal_area, tidy
 from porchlight.models.least_squares import fit_within_groups, weighted_sum
 from porchlight.schema import COUNTY
-from porchlight.sizing import sized_for_join
+from porchlight.sizing import materialize_measured, sized_for_join
 from porchlight.sources.files import Location
-from porchlight.sources.scratch import materialize_measured
 from porchlight.sources.tables import PARQUET, read_table, write_table
 
 # From coarse to fine.

@@ -18,7 +18,7 @@ from porchlight.operators.features import with_price_per_sqft
 from porchlight.operators.frames import with_columns_once
 from porchlight.schema import COORDINATE_COLUMNS
 from porchlight.scope import CALIFORNIA, Bounds
-from porchlight.sources.scratch import materialize_measured
+from porchlight.sizing import materialize_measured
 
 _AXES = ("north", "east", "dear")
 

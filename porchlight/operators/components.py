@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.columns import named
 from porchlight.operators.keyed import with_key_aggregate
-from porchlight.sources.scratch import materialize, materialize_measured
+from porchlight.sizing import materialize_measured
+from porchlight.sources.scratch import materialize
 
 
 def group_by_shared_tags(tagged: DataFrame, member: str, tag: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from porchlight.errors import SchemaError
 from porchlight.functions.columns import named, quoted, text_array
-from porchlight.functions.csv_text import BYTE_ORDER_MARK, null_if_missing, number_repeats, split_fields
+from porchlight.functions.csv_text import BYTE_ORDER_MARK, count_fields, null_if_missing, number_repeats, split_fields
 from porchlight.functions.dates import each_month
 from porchlight.functions.parsing import parse_key
 from porchlight.functions.text import snake_case
@@ -86,7 +86,8 @@ class Extracts:
 
     def overlong_records(self) -> DataFrame:
         """The raw records that `table` leaves out: with surplus fields, none can be trusted to line up."""
-        return self._split().where(F.col("surplus_fields") > 0).select(*self.records.columns)
+        overlong = count_fields(F.col("record_text")) > F.size("columns")
+        return self._after(self.headers).where(overlong).select(*self.records.columns)
 
     def record_count(self) -> int:
         """The number of non-empty records after the headers, counted without splitting any."""

@@ -51,7 +51,7 @@ def structure_profile(df: DataFrame) -> DataFrame:
     text = F.col("value")
     # Comparisons send each value to one parser at most, and text that starts with a letter to none.
     digits_first = text < "A"
-    date_shaped = text.contains("/") | (F.substring(F.ltrim(text), 5, 1) == "-") & (F.locate("-", F.ltrim(text), 6) > 0)
+    date_shaped = text.contains("/") | _has_year_then_dashes(F.ltrim(text))
     found = (
         _cells(on_all_cores(_without_nan(df)), texts)
         .groupBy("column_no")
@@ -159,7 +159,6 @@ def redundant_columns(df: DataFrame, groups: Mapping[str, Sequence[str]] = OVERL
     """Mark columns that are empty, constant or alike in meaning to another. Nothing is dropped."""
     members = {label: set(names) & set(df.columns) for label, names in groups.items()}
     group_of = {name: label for label, names in members.items() if len(names) > 1 for name in names}
-
     group = F.try_element_at(F.map_from_arrays(text_array(group_of), text_array(group_of.values())), "column_name")
 
     # Comparing the extremes of the hashes finds constants without counting distinct values.
@@ -184,6 +183,11 @@ def _cells(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
     return cells.select((F.col("place") + 1).alias("column_no"), "value")
 
 
+def _has_year_then_dashes(text: Column) -> Column:
+    """True of every dash date and of no number, in which a dash that far in is the last one."""
+    return (F.substring(text, 5, 1) == "-") & (F.locate("-", text, 6) > 0)
+
+
 def _missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     names = [name for name in df.columns if name not in by]
     return per_column(_without_nan(df), names, by=by, missing_count="count(*) - count({})")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from porchlight.errors import MissingInputError
@@ -68,11 +68,11 @@ def quarantine_records(extracts: Extracts, out: Output) -> DataFrame:
     return stored["rejected"]
 
 
-def _combine(extracts: Extracts, expected: Row, out: Output) -> DataFrame:
-    combined = Observation()
-    rows = extracts.table().observe(combined, F.count("*").alias("rows"))
-    stored = out.write_table(expected.dataset, residential(rows))
-    require_same_count(f"combining {expected.dataset} files", expected.rows_read, combined.get["rows"])
-    require_same_count(f"storing {expected.dataset}", expected.residential_rows, stored.count())
-    logger.info("%s: %d rows read, %d set aside, %d residential", *expected)
+def _combine(extracts: Extracts, in_files: Row, out: Output) -> DataFrame:
+    """Store one dataset, and check it against the sums over its files."""
+    dataset = in_files.dataset
+    stored = out.write_table(dataset, residential(extracts.table()))
+    require_same_count(f"combining {dataset}", in_files.rows_read + in_files.rows_set_aside, extracts.record_count())
+    require_same_count(f"storing {dataset}", in_files.residential_rows, stored.count())
+    logger.info("%s: %d rows read, %d set aside, %d residential", *in_files)
     return stored

@@ -27,7 +27,9 @@ def train_valuation(sold: DataFrame, cutoff: date, period: Period, out: Output)
 def train_bidding(sold: DataFrame, weekly: DataFrame, cutoff: date, out: Output) -> DataFrame:
     """Save a bidding model for `PipelineModel.load`, and return its scores for the sales from the cutoff on."""
     training, recent = valuation.split_by_closing(bidding.bidding_examples(sold, weekly), cutoff)
-    model = bidding.fit_bidding_model(training, (out.folder / MODEL_FOLDER).path)
+    model = bidding.fit_bidding_model(training)
+    if model is not None:
+        model.write().overwrite().save((out.folder / MODEL_FOLDER).path)
     scored = out.write_table("probabilities", bidding.score_bidding(recent, model))
     out.write_report("accuracy", bidding.area_under_curve(scored))
     return scored

@@ -19,7 +19,7 @@ from porchlight.sources.records import write_record_files
 from porchlight.sources.scratch import scratch_folder
 from porchlight.streaming.extracts import ExtractLoader
 from porchlight.streaming.listings import ListingSaleMatcher, PriceCutAlerts
-from porchlight.streaming.replay import Replay, backfill, state_partitions
+from porchlight.streaming.replay import Replay, backfill
 from porchlight.streaming.sales import CountyMonthTotals, DistinctSales, TableAppender, enrich_sales
 
 
@@ -51,7 +51,7 @@ def stream_county_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales totals per county and closing month, revised for late sales."""
     data = DataFolder(spark, data_dir)
     sales = Replay(data.sold().select(*CountyMonthTotals.COLUMNS))
-    job = CountyMonthTotals(data.new_output("county-totals").folder, state_partitions=state_partitions(sales))
+    job = CountyMonthTotals(data.new_output("county-totals").folder, state_partitions=sales.state_partitions)
     backfill(lambda: job.start(sales.stream()), sales)
     return job.table()
 
@@ -60,7 +60,7 @@ def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported sale once, however often the extracts repeat it."""
     data = DataFolder(spark, data_dir)
     sales = Replay(data.sold().select("extract_month", *DistinctSales.COLUMNS))
-    job = DistinctSales(data.new_output("distinct-sales").folder, state_partitions=state_partitions(sales))
+    job = DistinctSales(data.new_output("distinct-sales").folder, state_partitions=sales.state_partitions)
     backfill(lambda: job.start(sales.stream()), sales)
     return job.table()
 
@@ -70,8 +70,7 @@ def stream_listing_sale_match(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     listings = Replay(data.listings().select(*ListingSaleMatcher.LISTING_COLUMNS))
     sales = Replay(data.sold().select(*ListingSaleMatcher.SALE_COLUMNS))
-    folder = data.new_output("listing-sale-match").folder
-    job = ListingSaleMatcher(folder, state_partitions=state_partitions(listings, sales))
+    job = ListingSaleMatcher(data.new_output("listing-sale-match").folder)
     backfill(lambda: job.start(listings.stream(), sales.stream()), listings, sales)
     return job.table()
 

@@ -48,7 +48,7 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
+    """Change session settings for the length of a block. Other threads see the change too."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

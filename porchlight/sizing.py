@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import column
-from porchlight.sources.scratch import materialize, materialize_measured
+from porchlight.functions.columns import column, named
+from porchlight.sources.scratch import materialize
 
 SMALL_INPUT_SETTING = "spark.porchlight.smallInputBytes"
 BROADCAST_SETTING = "spark.porchlight.maxBroadcastBytes"
@@ -37,13 +37,23 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a result, and return it with the values of some aggregates over all its rows."""
+    stored = materialize(df)
+    in_one_stage = stored.coalesce(1) if _source_bytes(stored) < _BYTES_PER_SPLIT else stored
+    return stored, in_one_stage.agg(*named(**aggregates)).collect()[0].asDict()
+
+
 def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     """Ahead of costly per-row work, spread an input that is worth it but too small for Spark to split."""
-    size, cores = _source_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    size = _source_bytes(df)
     if size >= _limit(df, SMALL_INPUT_SETTING):
         return df
-    splits, wanted = max(len(df.inputFiles()), size // _BYTES_PER_SPLIT, 1), min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(wanted, *map(column, by or df.columns[:_SPREAD_COLUMNS])) if wanted > 2 * splits else df
+    splits = max(len(df.inputFiles()), size // _BYTES_PER_SPLIT, 1)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if tasks <= 2 * splits:
+        return df
+    return df.repartition(tasks, *map(column, by or df.columns[:_SPREAD_COLUMNS]))
 
 
 def sized_for_join(df: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ class Location:
         """The number of folder levels from the root of the file system down to here."""
         return self._file_system.makeQualified(self._path).depth()
 
+    def holds(self, other: Location) -> bool:
+        """Whether the other location is this one or lies anywhere below it."""
+        outer, inner = (f"{place._file_system.makeQualified(place._path).toString()}/" for place in (self, other))
+        return inner.startswith(outer)
+
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if it does not exist."""
         if not self.exists():

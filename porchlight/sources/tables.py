@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from porchlight.errors import MissingInputError
+from porchlight.errors import ConfigurationError, MissingInputError
 from porchlight.functions.columns import column, quoted
 from porchlight.functions.csv_text import null_if_missing
 from porchlight.sources.files import Location, literally
@@ -26,6 +27,9 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# What Spark leaves in a table's folder: data files, markers and partition folders.
+_TABLE_ENTRY = re.compile(r"part-|[_.]|[^=]+=")
+
 
 def first_existing(spark: SparkSession, candidates: str | Sequence[str]) -> str:
     """The first of the paths that exists."""
@@ -62,7 +66,13 @@ def read_written(spark: SparkSession, path: str, table_format: str, schema: Stru
 
 
 def write_table(df: DataFrame, path: str, table_format: str = PARQUET, partition_by: Sequence[str] = ()) -> None:
-    """Write a table in place of an earlier one, optionally with a folder per value of some columns."""
+    """Write a table in place of an earlier one, optionally with a folder per value of some columns.
+
+    Only an earlier table is replaced. If anything else lies at the path, the write is refused.
+    """
+    foreign = [entry.name for entry in Location(df.sparkSession, path).children() if not _TABLE_ENTRY.match(entry.name)]
+    if foreign:
+        raise ConfigurationError(f"{path} holds {foreign[0]}, which is no part of a table; not replacing it")
     options = _CSV_DIALECT if table_format == CSV else {}
     writer = _clustered(df, partition_by).write.format(table_format).options(**options)
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).mode("overwrite").save(path)
@@ -99,11 +109,11 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     if schema is not None and not spark.read.text(path).inputFiles():
-        return spark.createDataFrame([], schema)
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True)
-    header = spark.read.options(escape='"', multiLine=True, recursiveFileLookup=True).csv(path).first()
-    as_text = StructType([StructField(name, StringType()) for name in _distinct_names(header or ())])
-    raw = reader.schema(as_text).csv(path)
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    header = list(spark.read.options(escape='"', multiLine=True, recursiveFileLookup=True).csv(path).first() or ())
+    as_text = StructType([StructField(name, StringType()) for name in _distinct_names(header)])
+    # Where the names are the header's own, Spark can refuse a file whose columns are in another order.
+    raw = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=as_text.names != header).csv(path, as_text)
     table = raw.withColumns({name: null_if_missing(column(name)) for name in as_text.names})
     if schema is None:
         return table

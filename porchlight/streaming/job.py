@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs that start at the same time must not pick up, or restore, one another's settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,7 +43,7 @@ class StreamJob:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query takes its own copy of the session's settings when it starts.
-        with temporary_settings(self.folder.spark, settings):
+        with _STARTING, temporary_settings(self.folder.spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", (self.folder / "progress").path).start()
 
     def _batches(self, name: str) -> NumberedTables:

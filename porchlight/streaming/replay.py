@@ -30,6 +30,11 @@ class Replay:
         self.history = history
         self._inbox = scratch_folder(history.sparkSession, "inbox").path
 
+    @property
+    def state_partitions(self) -> int | None:
+        """Few for a small history, since each one costs files in every batch; otherwise the session's default."""
+        return _FEW_STATE_PARTITIONS if is_small(self.history) else None
+
     def stream(self) -> DataFrame:
         return self.history.sparkSession.readStream.schema(self.history.schema).parquet(self._inbox)
 
@@ -38,11 +43,6 @@ class Replay:
         rows.write.mode("append").parquet(self._inbox)
 
 
-def state_partitions(*replays: Replay) -> int | None:
-    """Few for a small history, since each one costs files in every batch; otherwise the session's default."""
-    return _FEW_STATE_PARTITIONS if all(is_small(replay.history) for replay in replays) else None
-
-
 def backfill(start: Callable[[], StreamingQuery], *replays: Replay, waves: int = 2) -> None:
     """Deliver the histories in waves of whole months, starting the job anew to work off each wave."""
     for wave in zip(*(monthly_loads(replay.history, waves) for replay in replays)):

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from porchlight.operators import sketches
 from porchlight.operators.frames import constant_table, union_by_name
 from porchlight.operators.sampling import preview, representative_sample
+from porchlight.queries.catalog import all_queries
+from porchlight.queries.statements import statement
 from porchlight.scope import shift_month
-from tests.support import PERIOD, rows_of
+from tests.support import PERIOD, duckdb_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +110,14 @@ def test_sales_without_a_district_are_sampled_only_if_too_few_have_one(spark):
     assert sampled_keys(pool(spark, [1, 1, 2], district=None)) == [1, 1, 2]
 
 
+def test_sampled_sales_are_rows_of_the_enriched_table(spark, sample_dir):
+    drawn = all_queries()["representative_sample"](spark, sample_dir)
+    enriched = f"SELECT {', '.join(drawn.columns)} FROM ({statement('district_sales')}) WHERE district_name NOT NULL"
+    rows = Counter(map(tuple, drawn.collect()))
+    assert rows.total() == 15
+    assert rows <= Counter(duckdb_rows(sample_dir, enriched)[1])
+
+
 def test_each_copy_of_a_row_has_its_own_chance(spark):
     table = pool(spark, [0] * 1000 + list(range(1, 2001)))
     samples = union_by_name(representative_sample(table, 200, seed, table.columns) for seed in range(5))

@@ -11,7 +11,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.errors import MissingInputError, SchemaError
+from porchlight.errors import ConfigurationError, MissingInputError, SchemaError
 from porchlight.functions.csv_text import split_fields
 from porchlight.operators.cleaning import clean_values, drop_repeated_columns
 from porchlight.scope import Period
@@ -101,6 +101,21 @@ def test_a_cleaned_table_survives_csv(spark, tables, tmp_path):
     assert read_table(spark, path, CSV).count() == 1
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ConfigurationError, match="notes.txt"):
+            write_table(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_csv_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_table(spark, str(tmp_path)).collect()
+
+
 def test_the_rate_file_is_read_by_position(spark, tmp_path):
     (tmp_path / "rates.txt").write_text("WEEK,SERIES\n2024-01-04,6.62\n2024-01-11,.\n")
     (tmp_path / "wide.csv").write_text("a,b,c\n")

@@ -199,6 +199,13 @@ def test_the_command_line_turns_published_files_into_the_report(spark, folder, o
     assert {"sample", "busiest_counties", "property_types", "district_coverage"} <= report_names(out / "features")
 
 
+def test_a_stage_refuses_to_replace_its_own_input(tables, out, capsys):
+    out.write_table(SOLD, tables.sold(record()))
+    assert main(["profile", SOLD, "--input", f"{out.folder.path}/sold/", "--output", out.folder.path]) == 1
+    assert "would replace the input" in capsys.readouterr().err
+    assert stored(out, SOLD).count() == 1
+
+
 def test_the_command_line_runs_a_query_by_name(spark, sample_dir, out, capsys):
     assert main(["query", "busiest_counties", "--data", sample_dir, "--output", out.folder.path]) == 0
     assert "median_close_price" in capsys.readouterr().out
