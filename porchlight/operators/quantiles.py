@@ -84,52 +84,64 @@ def _summarize_by_narrowing(
     # Structs with null fields compare equal, so one struct key makes every join below null-safe.
     group = F.struct(*map(column, by), F.lit(True).alias("_whole"))
     names = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    values = df.select(
-        group.alias("group"),
-        frequency.alias("rows"),
-        F.posexplode(F.array(*(column(name).cast("double") for name in names))).alias("measure", "value"),
-    ).where(F.col("value").isNotNull())
+    numbers = [column(name).cast("double") for name in names]
+
+    # Every row also counts toward one more measure, a constant. Its single bucket holds the whole group,
+    # so the first scan yields the ordinary aggregates as well.
+    whole_group = F.col("measure") == len(names)
+    values = df.select("*", F.posexplode(F.array(*numbers, F.lit(0.0))).alias("_measure", "_value"))
+    values = values.where(F.col("_value").isNotNull())
+    keys = named(group=group, measure=F.col("_measure"), coarse=_bucket("_value", _COARSE_BUCKETS_PER_DOUBLING))
+    totals = named(rows=F.sum(frequency), ordinary=F.struct(F.count("*").alias("_rows"), *named(**ordinary)))
+    histogram = materialize(values.groupBy(*keys).agg(*totals))
+    if not by and histogram.isEmpty():
+        return _summarize_in_memory(df.limit(0), by, ordinary, quantiles, frequency)
 
     wanted = [(name, names.index(quantile.column), quantile.fraction) for name, quantile in quantiles.items()]
-    neighbours = _values_at_ranks(values, wanted)
-    exact = neighbours.groupBy("group").agg(*(_interpolated(name).alias(name) for name in quantiles))
-    groups = df.groupBy(*map(column, by)).agg(F.count("*").alias("_rows"), *named(**ordinary))
-    halves = groups.unionByName(exact.select("group.*", *quantiles), allowMissingColumns=True)
-    merged = {name: F.first(name, ignorenulls=True) for name in (*ordinary, *quantiles)}
-    return halves.groupBy(*map(column, by)).agg(*named(**merged))
+    targets = _buckets_at_ranks(histogram.where(~whole_group), wanted)
+    neighbours = _values_at_ranks(values.select(*keys, *named(rows=frequency, value=F.col("_value"))), targets)
+    exact = {name: _interpolated(name) for name in quantiles}
+    return (
+        neighbours.unionByName(histogram.where(whole_group).select("group", "ordinary"), allowMissingColumns=True)
+        .groupBy("group")
+        .agg(F.first("ordinary", ignorenulls=True).alias("_ordinary"), *named(**exact))
+        .select("group.*", "_ordinary.*", *quantiles)
+    )
 
 
-def _values_at_ranks(values: DataFrame, wanted: Sequence[tuple[str, int, float]]) -> DataFrame:
-    """Per group and wanted (name, measure, fraction): the one or two values around its position."""
-    values = values.withColumn("coarse", _bucket(_COARSE_BUCKETS_PER_DOUBLING))
+def _buckets_at_ranks(histogram: DataFrame, wanted: Sequence[tuple[str, int, float]]) -> DataFrame:
+    """Per group and wanted (name, measure, fraction): the coarse buckets of the ranks around its position."""
     series = ["group", "measure"]
-    histogram = _with_rows_before(values, series, "coarse")
-    histogram = histogram.withColumn("total", F.sum("rows").over(Window.partitionBy(*series)))
-    targets = _holding_rank(_with_wanted_ranks(histogram, wanted)).select(*series, "coarse", "target", "rank")
+    running = _with_rows_before(histogram, series, "coarse")
+    running = running.withColumn("total", F.sum("rows").over(Window.partitionBy(*series)))
+    return _holding_rank(_with_wanted_ranks(running, wanted)).select(*series, "coarse", "target", "rank")
+
 
+def _values_at_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
+    """The value at each target's rank within its coarse bucket."""
     search = ["group", "target", "rank"]
-    candidates = materialize(
-        values.join(as_lookup(targets), [*series, "coarse"])
-        .groupBy(*search, "value")
-        .agg(F.sum("rows").alias("rows"))
-    )
+    near_ranks = values.join(as_lookup(targets), ["group", "measure", "coarse"])
+    candidates = materialize(_total_rows(near_ranks, *search, "value"))
     if not is_small(candidates):
-        candidates = candidates.withColumn("fine", _bucket(_FINE_BUCKETS_PER_DOUBLING))
-        targets = _holding_rank(_with_rows_before(candidates, search, "fine")).select(*search, "fine")
-        candidates = candidates.drop("rank").join(targets, ["group", "target", "fine"])
+        candidates = candidates.withColumn("fine", _bucket("value", _FINE_BUCKETS_PER_DOUBLING))
+        finer = _holding_rank(_with_rows_before(_total_rows(candidates, *search, "fine"), search, "fine"))
+        candidates = candidates.drop("rank").join(finer.select(*search, "fine"), ["group", "target", "fine"])
     return _holding_rank(_with_rows_before(candidates, search, "value")).select("group", "target.*", "value")
 
 
-def _bucket(per_doubling: int) -> Column:
+def _total_rows(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("rows").alias("rows"))
+
+
+def _bucket(value: str, per_doubling: int) -> Column:
     """A bucket number that never falls as the value rises."""
-    magnitude = (F.log2(F.abs("value")) + _EXPONENT_OFFSET) * per_doubling
-    return F.coalesce(F.floor(F.signum("value") * magnitude), F.lit(0))
+    magnitude = (F.log2(F.abs(value)) + _EXPONENT_OFFSET) * per_doubling
+    return F.coalesce(F.floor(F.signum(value) * magnitude), F.lit(0))
 
 
 def _with_rows_before(counts: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     running = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
-    totals = counts.groupBy(*keys, bucket).agg(F.sum("rows").alias("rows"))
-    return totals.withColumn("rows_before", F.sum("rows").over(running) - F.col("rows"))
+    return counts.withColumn("rows_before", F.sum("rows").over(running) - F.col("rows"))
 
 
 def _with_wanted_ranks(histogram: DataFrame, wanted: Sequence[tuple[str, int, float]]) -> DataFrame:
