@@ -73,10 +73,13 @@ def _centres_from_histogram(points: DataFrame) -> Centres:
         numbers = np.unique(groups)
         centres = np.array([np.average(means[groups == n], axis=0, weights=sizes[groups == n]) for n in numbers])
         distances = np.square(means[:, np.newaxis] - centres).sum(axis=2)
-        previous_error, error = error, sizes @ distances.min(axis=1)
-        if not error < previous_error:
+        misfit = sizes * distances.min(axis=1)
+        if not misfit.sum() < error:
             return dict(zip(numbers.tolist(), centres.tolist()))
-        groups = numbers[distances.argmin(axis=1)]
+        groups, error = numbers[distances.argmin(axis=1)], misfit.sum()
+        # A group that has run empty starts again from the cell that fits worst.
+        unused = np.setdiff1d(np.arange(2 ** len(_AXES)), groups)[: np.count_nonzero(misfit)]
+        groups[np.argsort(-misfit)[: len(unused)]] = unused
 
 
 def _step(points: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:

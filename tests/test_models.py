@@ -155,6 +155,11 @@ def test_submarkets_are_stable_and_tighter_than_the_octants(sample):
     assert scatter(sales.submarket) < scatter((position > 0) @ [1, 2, 4])
 
 
+def test_there_are_eight_submarkets_even_if_only_prices_differ(tables):
+    rows = (record(latitude=36.1, longitude=-120.1, close_price=price, living_area=1) for price in range(100, 400))
+    assert set(rows_of(cluster_submarkets(tables.sold(*rows)), "submarket")) == set(zip(range(8)))
+
+
 def test_identical_sales_form_one_submarket(tables):
     sold = tables.sold(*[record(latitude=36.1, longitude=-120.1, close_price=1, living_area=3)] * 7)
     assert len(set(rows_of(cluster_submarkets(sold)))) == 1
