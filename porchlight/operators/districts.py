@@ -7,16 +7,17 @@ are neither multiplied nor regrouped, so the match needs no key and works on str
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import named
-from porchlight.functions.geometry import Grid, edge_distance_m, encloses, northward, reach_in_degrees, straightened
+from porchlight.functions.geometry import Grid, edge_distance_m, encloses, northward, reach_in_degrees
 from porchlight.operators.boundaries import DISTRICT_COLUMNS, edges
 from porchlight.operators.cleaning import keep_category, keep_located, select_typed, with_types
-from porchlight.operators.frames import constant_table, union_by_name, with_columns_once
+from porchlight.operators.frames import constant_table, union_by_name
 from porchlight.operators.segments import with_total
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY, UNIFIED
 from porchlight.scope import CALIFORNIA, Bounds
@@ -26,12 +27,13 @@ from porchlight.sizing import as_lookup
 _CELL_DEGREES = 1 / 64
 
 _BYTES_PER_EDGE = 48
-_BYTES_PER_PIECE = 128
+_BYTES_PER_PIECE = 160
 
 # Districts whose distances differ by no more than this are equally near, as along a shared border.
 _TIE_DISTANCE_M = 0.1
 
 _CELL = ("_cell_row", "_cell_column")
+_POLYGON_ROW = (*DISTRICT_COLUMNS, "polygon_no", _CELL[0])
 
 
 def points_within(df: DataFrame, districts: DataFrame, district_type: str = UNIFIED) -> DataFrame:
@@ -137,36 +139,50 @@ def _with_containing_districts(
     # Rows without coordinates get a null key, which matches no cell.
     row = F.when(latitude.isNotNull() & longitude.isNotNull(), grid.row(latitude))
     in_cell = (row == F.col(_CELL[0])) & (grid.column(longitude) == F.col(_CELL[1]))
-    hits = F.filter("_pieces", lambda piece: encloses(piece["edges"], longitude, latitude))
+    hits = F.filter("_pieces", lambda piece: encloses(piece["edges"], piece["flips"], longitude, latitude))
     joined = with_types(df, COORDINATE_COLUMNS).join(cells, in_cell, "left")
     return joined.withColumn("districts", hits["district"]).drop(*_CELL, "_pieces")
 
 
 def _pieces_by_cell(districts: DataFrame, grid: Grid) -> DataFrame:
-    """Per cell: `_pieces`, each a district and the edges that stand for one of its polygons in that cell.
+    """Per cell: `_pieces`, each a district with the `edges` and `flips` that stand for one of its polygons."""
+    in_rows = edges(districts).withColumn(_CELL[0], grid.each_row(F.col("south"), F.col("north")))
+    local = in_rows.select(
+        *_POLYGON_ROW,
+        northward(F.col("edge")).alias("edge"),
+        grid.each_column(F.col("west"), F.col("east")).alias(_CELL[1]),
+    )
+    piece = F.struct(F.struct(*DISTRICT_COLUMNS).alias("district"), "edges", "flips")
+    cells = (
+        union_by_name([local, _flips(in_rows, grid)])
+        .repartition(districts.sparkSession.sparkContext.defaultParallelism, *_CELL)
+        .groupBy(*_POLYGON_ROW, _CELL[1])
+        .agg(*named(edges=F.collect_list("edge"), flips=F.collect_list("flip")))
+        .groupBy(*_CELL)
+        .agg(F.sort_array(F.collect_list(piece)).alias("_pieces"), F.sum(F.size("edges")).alias("_edges"))
+    )
+    size = _BYTES_PER_PIECE * F.size("_pieces.district.feature_pos") + _BYTES_PER_EDGE * F.col("_edges")
+    return as_lookup(cells, row_bytes=size).drop("_edges")
+
 
-    A ray going east from a point meets only edges of its own grid row. Those west of its cell are out of
-    its way, and those east of it matter only for how often they are crossed, so they are straightened.
+def _flips(in_rows: DataFrame, grid: Grid) -> DataFrame:
+    """Per polygon and cell: the few latitudes that sum up all edges of the cell's row east of the cell.
+
+    A ray crosses such an edge when exactly one of its ends is north of the ray, so only the ends count.
+    Ends south of the row never do, all ends north of it are alike, and two equal ends cancel out. An end
+    therefore matters only in the cells between its own edge and the next one west that has it too.
     """
-    spanned = named(first_column=grid.column(F.col("west")), last_column=grid.column(F.col("east")))
-    rows = (
-        edges(districts)
-        .withColumn(_CELL[0], grid.each_row(F.col("south"), F.col("north")))
-        .groupBy(*DISTRICT_COLUMNS, "polygon_no", _CELL[0])
-        .agg(F.collect_list(F.struct(*spanned, "edge")).alias("in_row"))
-    )
-    here = F.col(_CELL[1])
-    columns = F.sequence(F.array_min("in_row.first_column"), F.array_max("in_row.last_column"))
-    local = F.filter("in_row", lambda entry: here.between(entry["first_column"], entry["last_column"]))
-    further_east = F.filter("in_row", lambda entry: entry["first_column"] > here)
-    pieces = with_columns_once(
-        rows.withColumn(_CELL[1], F.explode(columns)), {"local": local["edge"], "beyond": further_east["edge"]}
+    row, end_row = F.col(_CELL[0]), grid.row(F.col("end"))
+    ends = (
+        in_rows.withColumn("end", F.explode(F.array("south", "north")))
+        .where(end_row >= row)
+        .withColumn("flip", F.when(end_row == row, F.col("end")).otherwise(math.inf))
+        .withColumn("own_column", grid.column(F.col("west")))
     )
-    deciding = F.transform(F.concat("local", straightened(F.col("beyond"))), northward)
-    piece = F.struct(*named(district=F.struct(*DISTRICT_COLUMNS), edges=deciding))
-    cells = pieces.groupBy(*_CELL).agg(F.sort_array(F.collect_list(piece)).alias("_pieces"))
-    size = _BYTES_PER_PIECE * F.size("_pieces") + _BYTES_PER_EDGE * F.size(F.flatten("_pieces.edges"))
-    return as_lookup(cells, row_bytes=size)
+    westward = Window.partitionBy(*_POLYGON_ROW, "flip").orderBy(F.desc("own_column"))
+    pairs = ends.withColumns({"place": F.row_number().over(westward), "next": F.lead("own_column").over(westward)})
+    apart = pairs.where((F.col("place") % 2 == 1) & (F.col("next") < F.col("own_column")))
+    return apart.select(*_POLYGON_ROW, "flip", F.explode(F.sequence("next", F.col("own_column") - 1)).alias(_CELL[1]))
 
 
 def _unpack(df: DataFrame) -> DataFrame:
