@@ -74,7 +74,7 @@ class Extracts:
         column. `surplus_fields` is negative for a record that is shorter than its header.
         """
         places = F.transform(text_array(names), _place_of)
-        picked = self._split(places=places).select(*RECORD_COLUMNS, F.transform("places", _field_at).alias("picked"))
+        picked = with_columns_once(self._split(places=places), {"picked": F.transform("places", _field_at)})
         fields = (f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(_storable(names)))
         return picked.selectExpr(*RECORD_COLUMNS, *fields)
 
