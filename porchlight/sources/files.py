@@ -31,6 +31,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -40,8 +45,7 @@ class Location:
 
     def holds(self, other: Location) -> bool:
         """Whether the other location is this one or lies anywhere below it."""
-        outer, inner = (f"{place._file_system.makeQualified(place._path).toString()}/" for place in (self, other))
-        return inner.startswith(outer)
+        return f"{other.uri}/".startswith(f"{self.uri}/")
 
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if it does not exist."""
@@ -57,11 +61,14 @@ class Location:
         matches = self._file_system.globStatus((Location(self.spark, literally(self.path)) / pattern)._path) or ()
         return [Location(self.spark, entry.getPath().toString()) for entry in matches]
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def make_temporary_folder(self) -> Callable[[], object]:
         """Create a new folder that lasts until the Spark application ends, or the returned function is called."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
         self._file_system.deleteOnExit(self._path)
         return partial(self._file_system.delete, self._path, True)
 
@@ -75,8 +82,12 @@ class Location:
 
     def write_note(self, text: str) -> None:
         """Create a small text file that must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that must not exist yet."""
         with closing(self._file_system.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_note(self) -> str:
         with closing(self._file_system.open(self._path)) as stream:
