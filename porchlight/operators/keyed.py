@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.columns import named
 from porchlight.operators.frames import union_by_name
-from porchlight.sizing import is_small
 from porchlight.sources.scratch import materialize
 
 # The number of pieces into which a hot key is split.
@@ -34,12 +33,9 @@ def with_key_aggregate(
     A hot key is salted by `spread_by`, a column that varies within it. Only the salts that a key
     really has are joined back, so ordinary keys are not multiplied.
     """
-    whole_key = Window.partitionBy(key)
-    if is_small(df):
-        return df.withColumn(name, combine(value).over(whole_key))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
     partial = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
-    complete = partial.withColumn(name, combine(F.col(name)).over(whole_key))
+    complete = partial.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
     return salted.join(complete, [key, "_salt"]).select(*df.columns, name)
 
 
@@ -50,10 +46,7 @@ def successive_rows(df: DataFrame, key: str, order: Sequence[str], blocks: Seque
     paired inside the finest blocks; each block then passes only its first and last row up to the next
     level, where the blocks are paired in turn.
     """
-    if is_small(df):
-        blocks = ()
-    else:
-        df = materialize(df)
+    df = materialize(df)
     levels = [f"_block_{depth}" for depth in range(len(blocks))]
     row = F.struct(*order)
     runs = df.select(key, *named(**dict(zip(levels, blocks)), first=row, last=row))
