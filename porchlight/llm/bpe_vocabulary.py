@@ -6,12 +6,12 @@ import base64
 import heapq
 import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from porchlight.errors import SchemaError
 from porchlight.llm import arrays
@@ -174,10 +174,16 @@ class Vocabulary:
         return dict(zip(self.pairs.tolist(), self.merged_ids.tolist()))
 
 
+@cache
 def _character_kinds() -> np.ndarray:
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
-    kinds = np.zeros(len(characters), np.uint8)
-    for kind, pattern in {_SPACE: r"\s+", _LETTER: r"\p{L}+", _NUMBER: r"\p{N}+"}.items():
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    """The kind of every code point.
+
+    What is a letter depends on the version of Unicode. Rank files are made for tiktoken, so its own regular
+    expressions are asked: given one class as its pattern, an encoding passes only that class's characters.
+    """
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    single_bytes, kinds = {bytes([byte]): byte for byte in range(256)}, np.zeros(sys.maxunicode + 1, np.uint8)
+    for kind, pattern in {_SPACE: r"\s", _LETTER: r"\p{L}", _NUMBER: r"\p{N}"}.items():
+        sieve = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        kinds[list(map(ord, bytes(sieve.encode_ordinary(characters)).decode()))] = kind
     return kinds
