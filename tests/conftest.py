@@ -14,10 +14,17 @@ from porchlight.session import build_session, temporary_settings
 from porchlight.sources.output import Output
 from tests.support import LARGE_INPUT_PLANS, Tables
 
+# Tests look up the plans that a job ran, so none may be forgotten.
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.sql.ui.retainedExecutions": "1000000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -26,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The folder of the mid-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import csv
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -151,6 +153,24 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran in it, writes included."""
+    label, plans = uuid.uuid4().hex, []
+    spark.sparkContext.setJobDescription(label)
+    history = spark._jsparkSession.sharedState().statusStore()
+    first = history.executionsCount()
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    executions = history.executionsList(first, 2**30).iterator()
+    while executions.hasNext():
+        if (execution := executions.next()).description() == label:
+            plans.append(execution.physicalPlanDescription())
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Doubles may differ by the rounding error of a different order of sums."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
