@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import named
+from porchlight.functions.columns import column, named
 from porchlight.operators.frames import union_by_name
+from porchlight.sizing import shuffle_partitions
 from porchlight.sources.scratch import materialize
 
 # The number of pieces into which a hot key is split.
 _SALTS = 4096
+_COPIES_AT_ONCE = 100_000
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
@@ -29,14 +31,13 @@ def with_key_aggregate(
 ) -> DataFrame:
     """Add to every row an aggregate over all rows of its non-null key.
 
-    `combine` must give the same result when applied to partial results, as `min`, `max` and `sum` do.
-    A hot key is salted by `spread_by`, a column that varies within it. Only the salts that a key
-    really has are joined back, so ordinary keys are not multiplied.
+    The aggregate is combined before the shuffle. For the join back, a hot key is salted by `spread_by`, a
+    column that varies within it. Only the salts that a key really has are used, so ordinary keys are not
+    multiplied.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    partial = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
-    complete = partial.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
-    return salted.join(complete, [key, "_salt"]).select(*df.columns, name)
+    complete = salted.groupBy(key).agg(combine(value).alias(name), F.collect_set("_salt").alias("_salt"))
+    return salted.join(complete.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).select(*df.columns, name)
 
 
 def successive_rows(df: DataFrame, key: str, order: Sequence[str], blocks: Sequence[Column]) -> DataFrame:
@@ -57,3 +58,11 @@ def successive_rows(df: DataFrame, key: str, order: Sequence[str], blocks: Seque
         pairs.append(runs.select(key, *named(earlier=previous, later=F.col("first"))))
         runs = runs.groupBy(*scope).agg(*named(first=F.min("first"), last=F.max("last")))
     return union_by_name(pairs).where(F.col("earlier").isNotNull())
+
+
+def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
+    """Each row a positive number of times. The copies of a much repeated row are made by many tasks."""
+    batches = df.withColumn("_made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE))))
+    spread = batches.repartition(shuffle_partitions(df), *map(column, batches.columns))
+    still_to_make = F.least(copies - F.col("_made"), F.lit(_COPIES_AT_ONCE))
+    return spread.withColumn("_made", F.explode(F.sequence(F.lit(1), still_to_make))).drop("_made")

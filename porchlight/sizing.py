@@ -56,6 +56,11 @@ def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     return df.repartition(tasks, *map(column, by or df.columns[:_SPREAD_COLUMNS]))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number. Naming it keeps Spark from merging partitions that are small but costly to process."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sized_for_join(df: DataFrame) -> DataFrame:
     """`as_lookup` for a table that is used once. One from a small input is left to Spark's own size check."""
     return df if is_small(df) else as_lookup(df)

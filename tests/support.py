@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 import json
 import math
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -153,22 +155,50 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+class Stage(NamedTuple):
+    tasks: int
+    rows_read: int
+    bytes_shuffled: int
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that, after the block, holds the physical plan of every query that ran in it, writes included."""
-    label, plans = uuid.uuid4().hex, []
-    spark.sparkContext.setJobDescription(label)
-    history = spark._jsparkSession.sharedState().statusStore()
-    first = history.executionsCount()
-    try:
+    plans = []
+    with _recorded_jobs(spark) as jobs:
         yield plans
+    status, queries = spark.sparkContext._jsc.sc().statusStore(), spark._jsparkSession.sharedState().statusStore()
+    executions = (status.jobWithAssociatedSql(job)._2() for job in jobs)
+    numbers = {execution.get() for execution in executions if execution.isDefined()}
+    plans += (queries.execution(number).get().physicalPlanDescription() for number in sorted(numbers))
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, after the block, holds the size of every stage that ran in it."""
+    stages, context = [], spark.sparkContext
+    with _recorded_jobs(spark) as jobs:
+        yield stages
+    for number in {number for job in jobs for number in context.statusTracker().getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        stages.append(Stage(stage.numCompleteTasks(), stage.inputRecords(), stage.shuffleWriteBytes()))
+
+
+@contextmanager
+def _recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    jobs, context, group = [], spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
     finally:
-        spark.sparkContext.setJobDescription(None)
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
-    executions = history.executionsList(first, 2**30).iterator()
-    while executions.hasNext():
-        if (execution := executions.next()).description() == label:
-            plans.append(execution.physicalPlanDescription())
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # Events are handled in order. Once a last job is on record, all that came before it are too.
+    context.setLocalProperty("spark.jobGroup.id", f"after-{group}")
+    spark.range(1).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    while not context.statusTracker().getJobIdsForGroup(f"after-{group}"):
+        time.sleep(0.02)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
