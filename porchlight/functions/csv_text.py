@@ -6,6 +6,7 @@ one. Drifting extracts need both, so their records are split with string functio
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -50,6 +51,16 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(still_quoted, _unquote)).otherwise(F.split(record, ","))
 
 
+def join_fields(values: Iterable[Column]) -> Column:
+    """One record of the values as text, quoted where they need it. Null is an empty field."""
+
+    def as_field(text: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
+
+    return F.array_join(F.transform(F.array(*(value.cast("string") for value in values)), as_field), ",", "")
+
+
 def count_fields(record: Column) -> Column:
     """The size of `split_fields`, without making the fields."""
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))

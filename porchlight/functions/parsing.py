@@ -11,10 +11,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SLASH_DATE = "slash_date"
+DASH_DATE = "dash_date"
+
 # Spark's own casts also take '12d', 'NaN', '2025-06' and zone offsets, so a pattern vets the text first.
 _NUMBER_CHARACTERS = r"^[ 0-9.eE+-]*+\z"
-_SLASH_DATE = r"^ *(\d\d?)/(\d\d?)/(\d{4})((?: \d\d?:\d\d?(?::\d\d?)?)?) *\z"
-_DASH_DATE = r"^ *\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?)? *\z"
+_SLASH_PATTERN = r"^ *(\d\d?)/(\d\d?)/(\d{4})((?: \d\d?:\d\d?(?::\d\d?)?)?) *\z"
+_DASH_PATTERN = r"^ *\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?)? *\z"
 
 # The instants just outside the days that a nanosecond timestamp can hold. Dates beyond them, such as
 # 1/1/9999, are placeholders, and tools downstream could not represent them.
@@ -43,8 +46,20 @@ def parse_date(text: Column) -> Column:
 
     Each value is judged alone, so the two forms may mix in one column.
     """
-    slash_as_dash = F.regexp_replace(text, _SLASH_DATE, "$3-$1-$2$4")
-    dashed = F.when(text.rlike(_DASH_DATE), text).when(text.rlike(_SLASH_DATE), slash_as_dash)
+    slash_as_dash = F.regexp_replace(text, _SLASH_PATTERN, "$3-$1-$2$4")
+    dashed = F.when(text.rlike(_DASH_PATTERN), text).when(text.rlike(_SLASH_PATTERN), slash_as_dash)
     too_early, too_late = F.expr(_TOO_EARLY), F.expr(_TOO_LATE)
     clamped = F.least(F.greatest(dashed.try_cast("timestamp_ntz"), too_early), too_late)
     return F.nullif(F.nullif(clamped, too_early), too_late)
+
+
+def date_form(text: Column) -> Column:
+    """The form in which a date is written, if `parse_date` reads it."""
+    return F.when(text.contains("/"), SLASH_DATE).otherwise(DASH_DATE)
+
+
+def parse_date_pattern(text: Column, pattern: str) -> Column:
+    """Text in one Spark datetime pattern, as a timestamp without zone."""
+    # Read as a UTC instant, the value cannot fall into a daylight-saving gap of the session's zone.
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

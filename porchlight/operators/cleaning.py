@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import column, holds, quoted
-from porchlight.functions.parsing import finite, parse_date, parse_number
+from porchlight.functions.parsing import date_form, finite, parse_date, parse_date_pattern, parse_number
 from porchlight.operators.frames import present_columns, require_columns, with_columns_once
 from porchlight.schema import (
     COORDINATE_COLUMNS,
@@ -95,17 +95,18 @@ def drop_repeated_columns(df: DataFrame) -> DataFrame:
     return df.drop(*(name for name in df.columns if name.endswith(REPEAT_SUFFIX)))
 
 
-def coerce_dates(df: DataFrame, names: Iterable[str], pattern: str) -> DataFrame:
-    """Read text columns that follow one known Spark datetime pattern; other values become null."""
-    parsed = {
-        name: F.try_to_timestamp(F.concat(F.trim(column(name)), F.lit(" Z")), F.lit(f"{pattern} X"))
-        for name in present_columns(df, names)
-    }
-    # Read as UTC instants, the values cannot fall into a daylight-saving gap of the session's zone.
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return with_columns_once(
-        df, {name: F.timestamp_add("MICROSECOND", F.unix_micros(at), epoch) for name, at in parsed.items()}
-    )
+def coerce_dates(df: DataFrame, names: Iterable[str], form: str | Mapping[str, Column]) -> DataFrame:
+    """Read text columns as dates of a single form; other values become null.
+
+    The form is a Spark datetime pattern, or for each column an expression that gives `SLASH_DATE` or `DASH_DATE`.
+    """
+
+    def read(name: str) -> Column:
+        if isinstance(form, str):
+            return parse_date_pattern(column(name), form)
+        return F.when(date_form(column(name)) == form[name], _converted(name, parse_date))
+
+    return with_columns_once(df, {name: read(name) for name in present_columns(df, names)})
 
 
 def normalize_dates(df: DataFrame, names: Iterable[str] = DATE_COLUMNS) -> DataFrame:

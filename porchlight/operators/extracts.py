@@ -33,6 +33,7 @@ from porchlight.schema import (
 from porchlight.scope import Period
 from porchlight.sizing import as_lookup, on_all_cores
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
+from porchlight.sources.scratch import materialize
 
 # More distinct header names than this means that some files have no header at all.
 _MAX_COLUMNS = 10_000
@@ -40,6 +41,9 @@ _MAX_COLUMNS = 10_000
 # The columns that `Extracts.rows` adds about each record itself.
 RECORD_COLUMNS = ("file_path", "record_no", "record_text", "extract_month", "surplus_fields")
 
+# What becomes of a record.
+_RESIDENTIAL, _OTHER, _SET_ASIDE = "residential", "other", "set_aside"
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -73,41 +77,86 @@ class Extracts:
         A field is null if it is marked as missing, if the record ends early or if the file lacks the
         column. `surplus_fields` is negative for a record that is shorter than its header.
         """
-        places = F.transform(text_array(names), _place_of)
-        picked = with_columns_once(self._split(places=places), {"picked": F.transform("places", _field_at)})
-        fields = (f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(_storable(names)))
-        return picked.selectExpr(*RECORD_COLUMNS, *fields)
-
-    def table(self) -> DataFrame:
-        """The records that are no longer than their header, under every column name that any file has."""
-        rows = self.rows(list(dict.fromkeys([*self.column_names(), "property_type"])))
-        aligned = rows.where(F.col("surplus_fields") <= 0)
-        return with_numeric_keys(aligned.drop("record_no", "record_text", "surplus_fields"))
+        return _pick(self._split(places=_places_of(names)), RECORD_COLUMNS, names)
 
-    def overlong_records(self) -> DataFrame:
-        """The raw records that `table` leaves out: with surplus fields, none can be trusted to line up."""
-        overlong = count_fields(F.col("record_text")) > F.size("columns")
-        return self._after(self.headers).where(overlong).select(*self.records.columns)
+    def classified(self) -> ClassifiedRecords:
+        """Split every record once, and store its fields by dataset and by what becomes of it."""
+        fits = F.col("surplus_fields") <= 0
+        is_home = _field_at(F.col("type_place")) == RESIDENTIAL
+        outcome = F.when(~fits, _SET_ASIDE).when(is_home, _RESIDENTIAL).otherwise(_OTHER)
+        records = self._split(type_place=_place_of(F.lit("property_type")), dataset=self.layout.dataset()).select(
+            "file_path",
+            "record_no",
+            *named(record_text=F.when(~fits, F.col("record_text")), fields=F.when(fits, F.col("fields"))),
+            "dataset",
+            outcome.alias("outcome"),
+        )
+        return ClassifiedRecords(self, materialize(records, partition_by=["dataset", "outcome"]))
 
     def record_count(self) -> int:
         """The number of non-empty records after the headers, counted without splitting any."""
         return self._after(self.headers).count()
 
+    def _split(self, **per_file: Column) -> DataFrame:
+        """Data records with their `fields`, and with columns that are worked out once per header."""
+        headers = self.headers.select(
+            "file_path",
+            "header_no",
+            *named(width=F.size("columns"), extract_month=self.layout.month(), **per_file),
+        )
+        split = with_columns_once(self._after(headers), {"fields": split_fields(F.col("record_text"))})
+        return split.withColumn("surplus_fields", F.size("fields") - F.col("width"))
+
+    def _after(self, headers: DataFrame) -> DataFrame:
+        joined = self.records.where(F.col("record_text") != "").join(headers, "file_path")
+        return joined.where(F.col("record_no") > F.col("header_no"))
+
+
+@dataclass(frozen=True)
+class ClassifiedRecords:
+    """The stored fields of some extracts. Each result reads only the records and columns that it needs."""
+
+    extracts: Extracts
+    stored: DataFrame
+
+    def table(self, dataset: str, residential_only: bool = False) -> DataFrame:
+        """The records that are no longer than their header, under every column name that any file has."""
+        names = list(self.column_names(dataset))
+        wanted = (F.col("dataset") == dataset) & ((F.col("outcome") == _RESIDENTIAL) | (not residential_only))
+        aligned = self._aligned(extract_month=self.extracts.layout.month(), places=_places_of(names)).where(wanted)
+        return _pick(aligned, ["file_path", "extract_month"], names)
+
+    def column_names(self, dataset: str) -> dict[str, str]:
+        """Each header name of a dataset, and its column in `table`."""
+        names = list(dict.fromkeys([*self.extracts.only(dataset).column_names(), "property_type"]))
+        return dict(zip(names, _storable(names)))
+
+    def cells(self) -> DataFrame:
+        """`file_path`, `column_name` and `value` for each record and distinct header name.
+
+        Every name also gets one null value, so that files without records are not lost.
+        """
+        names = F.array_distinct("names")
+        aligned = self._aligned(column_name=names, places=F.transform(names, _place_of))
+        values = F.arrays_zip("column_name", F.transform("places", _field_at).alias("value"))
+        listed = self.extracts.headers.select("file_path", F.explode(names).alias("column_name"))
+        return aligned.select("file_path", F.inline(values)).unionByName(listed, allowMissingColumns=True)
+
+    def set_aside(self) -> DataFrame:
+        """The raw records that `table` leaves out: with surplus fields, none can be trusted to line up."""
+        return self.stored.where(F.col("outcome") == _SET_ASIDE).select("file_path", "record_no", "record_text")
+
     def file_counts(self) -> DataFrame:
         """Per file, header-only ones included: records read, set aside and residential."""
-        fits = F.col("surplus_fields") <= 0
-        counts = {
-            "rows_read": F.count_if(fits),
-            "rows_set_aside": F.count_if(~fits),
-            "residential_rows": F.count_if(fits & (F.col("property_type") == RESIDENTIAL)),
-        }
-        counted = self.rows(["property_type"]).groupBy("file_path").agg(*named(**counts))
-        files = self.headers.select("file_path", *(F.lit(0).alias(name) for name in counts))
-        return (
-            files.union(counted)
-            .groupBy("file_path", *named(dataset=self.layout.dataset(), extract_month=self.layout.month()))
-            .agg(*(F.sum(name).alias(name) for name in counts))
+        outcome, layout = F.col("outcome"), self.extracts.layout
+        counts = named(
+            rows_read=F.count_if(outcome != _SET_ASIDE),
+            rows_set_aside=F.count_if(outcome == _SET_ASIDE),
+            residential_rows=F.count_if(outcome == _RESIDENTIAL),
         )
+        files = self.extracts.headers.select("file_path")
+        records = self.stored.select("file_path", "outcome").unionByName(files, allowMissingColumns=True)
+        return records.groupBy("file_path", *named(dataset=layout.dataset(), extract_month=layout.month())).agg(*counts)
 
     def repeated_column_audit(self) -> DataFrame:
         """Per file and second copy of a column: how many records disagree with the first copy."""
@@ -119,31 +168,20 @@ class Extracts:
         copies = F.array_distinct(F.filter("columns", lambda name: name.endswith(REPEAT_SUFFIX)))
         differs = ~_field_at(F.col("dropped")).eqNullSafe(_field_at(F.col("kept")))
         compared = (
-            self._split(comparisons=F.transform(copies, comparison))
-            .where(F.col("surplus_fields") <= 0)
+            self._aligned(comparisons=F.transform(copies, comparison))
             .select("file_path", "fields", F.inline("comparisons"))
             .select("file_path", "dropped_column", differs.alias("differs"))
         )
-        listed = self.headers.select("file_path", F.explode(copies).alias("dropped_column"))
+        listed = self.extracts.headers.select("file_path", F.explode(copies).alias("dropped_column"))
         return (
             compared.unionByName(listed, allowMissingColumns=True)
             .groupBy("file_path", "dropped_column")
             .agg(*named(record_count=F.count("differs"), differing_records=F.count_if("differs")))
         )
 
-    def _split(self, **per_file: Column) -> DataFrame:
-        """Data records with their `fields`, and with columns that are worked out once per header."""
-        headers = self.headers.select(
-            "file_path",
-            "header_no",
-            *named(width=F.size("columns"), extract_month=self.layout.month(), **per_file),
-        )
-        split = with_columns_once(self._after(headers), {"fields": split_fields(F.col("record_text"))})
-        return split.withColumn("surplus_fields", F.size("fields") - F.col("width"))
-
-    def _after(self, headers: DataFrame) -> DataFrame:
-        joined = self.records.where(F.col("record_text") != "").join(headers, "file_path")
-        return joined.where(F.col("record_no") > F.col("header_no"))
+    def _aligned(self, **per_file: Column) -> DataFrame:
+        headers = self.extracts.headers.select("file_path", *named(**per_file))
+        return self.stored.where(F.col("outcome") != _SET_ASIDE).join(headers, "file_path")
 
 
 def file_headers(records: DataFrame, layout: ExtractLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -229,6 +267,16 @@ def with_rejection(rows: DataFrame) -> DataFrame:
     return with_types(rows.withColumns(raw), reasons).withColumn("rejection", F.coalesce(*faults)).drop(*raw)
 
 
+def _pick(split: DataFrame, kept: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Some columns of records that have `fields`, and then the fields at their `places` under these names."""
+    picked = with_columns_once(split, {"picked": F.transform("places", _field_at)})
+    return picked.selectExpr(*kept, *(f"picked[{at}] AS {quoted(name)}" for at, name in enumerate(_storable(names))))
+
+
+def _places_of(names: Sequence[str]) -> Column:
+    return F.transform(text_array(names), _place_of)
+
+
 def _place_of(name: Column) -> Column:
     """Where the file's header has a name, from 0; -1 if it lacks it."""
     return (F.array_position("columns", name) - 1).cast("int")

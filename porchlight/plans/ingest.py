@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from porchlight.errors import MissingInputError
-from porchlight.operators.cleaning import drop_repeated_columns, residential, with_types
-from porchlight.operators.extracts import Extracts, load_manifest, with_numeric_keys, with_rejection
+from porchlight.operators import inference
+from porchlight.operators.cleaning import drop_repeated_columns, with_types
+from porchlight.operators.extracts import ClassifiedRecords, Extracts, load_manifest, with_numeric_keys, with_rejection
 from porchlight.operators.quality import require_same_count
 from porchlight.schema import DATASETS, DECLARED_COLUMNS, LISTINGS, SOLD
 from porchlight.scope import Period
@@ -28,27 +29,46 @@ def ingest(folder: str, period: Period, out: Output, layout: ExtractLayout = STA
     Records with more fields than their header cannot be aligned and go to `set_aside`. The reports
     `files` and `manifest` account for every file, month and record.
     """
-    extracts = Extracts.of(read_extracts(out.spark, folder, period, layout), layout)
-    files = out.write_report("files", extracts.file_counts())
-    sums = (F.sum(name).alias(name) for name in ("rows_read", "rows_set_aside", "residential_rows"))
-    totals = {row.dataset: row for row in files.groupBy("dataset").agg(*sums).collect()}
+    records, totals = _read_and_account(folder, period, out, layout)
     for dataset in DATASETS:
         if dataset not in totals:
             months = f"{period.first_month:%Y-%m} to {period.last_month:%Y-%m}"
             raise MissingInputError(f"no {dataset} extract for {months} in {folder}")
 
-    actions = {dataset: partial(_combine, extracts.only(dataset), totals[dataset], out) for dataset in DATASETS}
-    accounts = partial(
-        out.write_all, {"set_aside": extracts.overlong_records()}, {"manifest": load_manifest(files, period)}
-    )
-    stored = run_together(out.spark, actions | {"accounts": accounts})
-    return {dataset: stored[dataset] for dataset in DATASETS}
+    def combine(dataset: str) -> DataFrame:
+        stored = out.write_table(dataset, with_numeric_keys(records.table(dataset, residential_only=True)))
+        require_same_count(f"storing {dataset}", totals[dataset].residential_rows, stored.count())
+        logger.info("%s: %d rows read, %d set aside, %d residential", *totals[dataset])
+        return stored
+
+    return run_together(out.spark, {dataset: partial(combine, dataset) for dataset in DATASETS})
+
+
+def ingest_without_schema(
+    folder: str, period: Period, out: Output, layout: ExtractLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Store the records of all property types with the column types that their values suggest.
+
+    Returns what was inferred for each file and column. The report `dates_lost` counts the dates that were
+    not in their file's usual form, or in none. The other reports are those of `ingest`.
+    """
+    records, totals = _read_and_account(folder, period, out, layout)
+    types = out.write_table("column_types", inference.column_types(records.cells(), layout.dataset()))
+
+    def combine(dataset: str) -> None:
+        own = types.where(F.col("dataset") == dataset)
+        typed = inference.with_stored_types(records.table(dataset), own, records.column_names(dataset))
+        require_same_count(f"storing {dataset}", totals[dataset].rows_read, out.write_table(dataset, typed).count())
+
+    report = partial(out.write_report, "dates_lost", inference.dates_lost(types))
+    run_together(out.spark, {"report": report, **{dataset: partial(combine, dataset) for dataset in totals}})
+    return types
 
 
 def load_without_repeats(extracts: Extracts, out: Output) -> DataFrame:
     """Store listing records without the second copies of repeated columns, and return what that lost."""
-    listings = extracts.only(LISTINGS)
-    out.write_table(LISTINGS, drop_repeated_columns(listings.table()))
+    listings = extracts.only(LISTINGS).classified()
+    out.write_table(LISTINGS, drop_repeated_columns(with_numeric_keys(listings.table(LISTINGS))))
     return listings.repeated_column_audit()
 
 
@@ -68,11 +88,15 @@ def quarantine_records(extracts: Extracts, out: Output) -> DataFrame:
     return stored["rejected"]
 
 
-def _combine(extracts: Extracts, in_files: Row, out: Output) -> DataFrame:
-    """Store one dataset, and check it against the sums over its files."""
-    dataset = in_files.dataset
-    stored = out.write_table(dataset, residential(extracts.table()))
-    require_same_count(f"combining {dataset}", in_files.rows_read + in_files.rows_set_aside, extracts.record_count())
-    require_same_count(f"storing {dataset}", in_files.residential_rows, stored.count())
-    logger.info("%s: %d rows read, %d set aside, %d residential", *in_files)
-    return stored
+def _read_and_account(
+    folder: str, period: Period, out: Output, layout: ExtractLayout
+) -> tuple[ClassifiedRecords, dict[str, Row]]:
+    """The period's records, and the sums over each dataset's files, checked against a count without parsing."""
+    extracts = Extracts.of(read_extracts(out.spark, folder, period, layout), layout)
+    records, count = run_together(out.spark, {"records": extracts.classified, "count": extracts.record_count}).values()
+    files = out.write_all({"set_aside": records.set_aside}, {"files": records.file_counts})["files"]
+    sums = (F.sum(name).alias(name) for name in ("rows_read", "rows_set_aside", "residential_rows"))
+    manifest = partial(out.write_report, "manifest", load_manifest(files, period))
+    totals = run_together(out.spark, {"sums": files.groupBy("dataset").agg(*sums).collect, "report": manifest})["sums"]
+    require_same_count("combining the files", count, sum(row.rows_read + row.rows_set_aside for row in totals))
+    return records, {row.dataset: row for row in totals}

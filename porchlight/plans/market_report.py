@@ -24,10 +24,10 @@ from porchlight.schema import COUNTY, DATASETS, LISTINGS, REQUIRED_COLUMNS, SOLD
 from porchlight.scope import CALIFORNIA, Bounds, Period
 from porchlight.session import run_together
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
+from porchlight.sources.files import first_existing
 from porchlight.sources.layers import read_layers
 from porchlight.sources.output import Output
 from porchlight.sources.rate_file import read_rate_series
-from porchlight.sources.tables import first_existing
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from porchlight.schema import DATASETS, LISTINGS, SOLD
 from porchlight.scope import Period
-from porchlight.sources.records import assemble_records, read_lines
-from porchlight.sources.scratch import materialize
+from porchlight.sources.files import literally
+from porchlight.sources.records import assemble_records, read_lines, require_listed
 
 
 @dataclass(frozen=True)
@@ -19,13 +19,17 @@ class ExtractLayout:
     """How a feed names things. Files are `<prefix>YYYYMM.csv`, in any folder.
 
     With `camel_case`, header names such as `ClosePrice` are read as `close_price`.
-    The methods describe the file named in the `file_path` column.
+    The column methods describe the file named in the `file_path` column.
     """
 
     sold_prefix: str = "Sold"
     listings_prefix: str = "Listing"
     camel_case: bool = False
 
+    def name_pattern(self) -> str:
+        """The names of extracts, as a pattern for the file system."""
+        return f"{{{literally(self.sold_prefix)},{literally(self.listings_prefix)}}}{'[0-9]' * 6}.csv"
+
     def dataset(self) -> Column:
         """The dataset that the start of the file's name suggests."""
         return F.when(_file_name().startswith(self.sold_prefix), SOLD).otherwise(LISTINGS)
@@ -49,11 +53,13 @@ def read_extracts(
 ) -> DataFrame:
     """The record table of the datasets' extracts for a period, or for all months. Other files are not opened.
 
-    The records are stored once, since every user of them reads the headers first and the rows after.
+    A file that is named like an extract and cannot be read is an error.
     """
     in_period = period.contains(layout.month()) if period else layout.month().isNotNull()
     wanted = in_period & layout.dataset().isin(*datasets)
-    return materialize(assemble_records(read_lines(spark, folder).where(wanted)))
+    lines = read_lines(spark, folder)
+    require_listed(lines, folder, layout.name_pattern())
+    return assemble_records(lines.where(wanted))
 
 
 def _file_name() -> Column:

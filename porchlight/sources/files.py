@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -11,12 +11,23 @@ from functools import cached_property, partial
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from porchlight.errors import MissingInputError
+
 
 def literally(path: str) -> str:
     """A path for Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def first_existing(spark: SparkSession, candidates: str | Sequence[str]) -> str:
+    """The first of the paths that exists."""
+    paths = [candidates] if isinstance(candidates, str) else list(candidates)
+    for path in paths:
+        if Location(spark, path).exists():
+            return path
+    raise MissingInputError(f"input not found at {' or '.join(paths)}")
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder. Only names and small bookkeeping notes pass through here, never table data."""
@@ -39,6 +50,16 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
+    def height(self) -> int:
+        """The number of levels of files and folders below here."""
+        levels = 0
+        while self._matches("*" + "/*" * levels):
+            levels += 1
+        return levels
+
     def depth(self) -> int:
         """The number of folder levels from the root of the file system down to here."""
         return self._file_system.makeQualified(self._path).depth()
@@ -58,8 +79,7 @@ class Location:
 
     def glob(self, pattern: str) -> list[Location]:
         """The entries below this folder that match a pattern such as `*/part-*`."""
-        matches = self._file_system.globStatus((Location(self.spark, literally(self.path)) / pattern)._path) or ()
-        return [Location(self.spark, entry.getPath().toString()) for entry in matches]
+        return [Location(self.spark, entry.getPath().toString()) for entry in self._matches(pattern)]
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -93,6 +113,9 @@ class Location:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._file_system.globStatus((Location(self.spark, literally(self.path)) / pattern)._path) or ()
+
     @cached_property
     def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

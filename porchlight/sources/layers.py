@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from porchlight.errors import MissingInputError
 from porchlight.functions.columns import named, rank_by
 from porchlight.functions.geometry import WGS84
-from porchlight.sources.files import Location, literally
+from porchlight.sources.files import Location, first_existing, literally
 from porchlight.sources.records import write_record_files
 from porchlight.sources.scratch import materialize
-from porchlight.sources.tables import first_existing
 
 # Geometry is read as text because polygons and multipolygons nest to different depths.
 _COLLECTION_SCHEMA = """
@@ -31,13 +30,15 @@ _PROPERTY_NAMES = {
 }
 
 
-def read_layers(spark: SparkSession, path: str) -> DataFrame:
+def read_layers(spark: SparkSession, path: str, shorten_urns: bool = True) -> DataFrame:
     """The district table of one GeoJSON file, or of all `.geojson` files below a folder.
 
     `feature_pos` is the feature's id if all ids are distinct integers, and otherwise its place in
     reading order. `layer_file` is the name that the layer gives itself, or else that of its file.
-    A layer that names no coordinate system is in longitude and latitude, as the standard says.
+    A layer that names no coordinate system is in longitude and latitude, as the standard says. Publishers
+    often name one by a URN, which is shortened to the usual code unless `shorten_urns` is off.
     """
+    crs = F.col("crs.properties.name")
     options = {"multiLine": True, "mode": "FAILFAST", "recursiveFileLookup": True, "pathGlobFilter": "*json"}
     layers = spark.read.schema(_COLLECTION_SCHEMA).options(**options).json(literally(first_existing(spark, path)))
     if not layers.inputFiles():
@@ -45,7 +46,7 @@ def read_layers(spark: SparkSession, path: str) -> DataFrame:
     features = layers.select(
         F.col("_metadata.file_path").alias("source"),
         F.coalesce("name", "_metadata.file_name").alias("layer_file"),
-        F.coalesce(_short_crs(F.col("crs.properties.name")), F.lit(WGS84)).alias("crs"),
+        F.coalesce(_short_crs(crs) if shorten_urns else crs, F.lit(WGS84)).alias("crs"),
         F.posexplode("features").alias("place", "feature"),
     )
     attributes = {

@@ -9,6 +9,7 @@ name order are its consecutive pieces.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
@@ -18,31 +19,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from porchlight.errors import SchemaError
-from porchlight.functions.columns import named
-from porchlight.functions.csv_text import ends_inside_quotes
+from porchlight.errors import MissingInputError, SchemaError
+from porchlight.functions.columns import column, named
+from porchlight.functions.csv_text import ends_inside_quotes, join_fields
 from porchlight.session import run_together
-from porchlight.sizing import is_small
-from porchlight.sources.files import Location, literally
-from porchlight.sources.scratch import scratch_folder
-from porchlight.sources.tables import first_existing
+from porchlight.sizing import as_lookup, shuffle_partitions
+from porchlight.sources.files import Location, first_existing, literally
+from porchlight.sources.scratch import materialize, scratch_folder
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PART_SUFFIX = r"/part-\d+\z"
 _BLOCK = ("file_path", "block")
 
+# The names of the folders that Spark does not enter by itself.
+_SKIPPED_BY_SPARK = "{_*,.*,*._COPYING_}"
+
 RECORDS_PER_PART = 1_000_000
 
+# How many levels deeper than at its start a watched folder may grow while a stream reads it.
+SPARE_LEVELS = 4
+
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The lines of all files below a folder: `file_path`, `block` and `line`.
+    """The lines of a file, or of all files in any folder below one: `file_path`, `block` and `line`.
 
     A block is one split of a file. A filter on `file_path` skips whole files without opening them.
     """
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.options(**_LINE_OPTIONS).text(literally(first_existing(spark, folder)))
+    root = Location(spark, first_existing(spark, folder))
+    if streaming:
+        skipped = _at_any_level(_SKIPPED_BY_SPARK, root.height() + SPARE_LEVELS)
+        lines = spark.readStream.options(**_LINE_OPTIONS).text(f"{literally(folder)}/{{.,{skipped}}}")
+    else:
+        roots = [root, *(entry for entry in _find(root, _SKIPPED_BY_SPARK) if not entry.is_file())]
+        lines = spark.read.options(**_LINE_OPTIONS).text([literally(entry.path) for entry in roots])
     full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below_folder = F.regexp_replace(full_path, rf"^[^/]*(//[^/]*)?(/[^/]+){{{Location(spark, folder).depth()}}}/", "")
+    below_folder = F.regexp_replace(full_path, rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.depth()}}}/", "")
     return lines.select(
         F.regexp_replace(below_folder, _PART_SUFFIX, "").alias("file_path"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
@@ -50,13 +61,26 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
     )
 
 
+def require_listed(lines: DataFrame, folder: str, name_pattern: str) -> None:
+    """Fail if a file of such a name lies below the folder and `read_lines` has not found it."""
+    listed = {re.sub(r"/part-\d+\Z", "", _without_scheme(unquote(path))) for path in lines.inputFiles()}
+    for entry in _find(Location(lines.sparkSession, folder), name_pattern):
+        if _without_scheme(entry.path) not in listed:
+            raise MissingInputError(f"{entry.path} is named like an input, but Spark cannot read it")
+
+
+def is_one_file(location: Location) -> bool:
+    """Whether this is a plain file, or a folder of the consecutive pieces of one."""
+    return location.is_file() or any(re.fullmatch(r"part-\d+", entry.name) for entry in location.children())
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Join the lines from `read_lines` into records, minding line feeds inside quoted fields.
 
     Spark's own multi-line reader gives each file to a single task. Here every block is worked through
     for both cases, that it starts outside a quoted field and that it starts inside one. A pass over
     the blocks' one-row summaries then shows which case is true, so a file of any size is read in
-    parallel.
+    parallel. The lines are shuffled once, and the records are stored.
     """
     line = F.col("line")
     lines = lines.withColumns(
@@ -66,15 +90,19 @@ def assemble_records(lines: DataFrame) -> DataFrame:
             "open_if_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
         }
     )
-    if is_small(lines):
-        records = _join_lines(_number_by_file(lines))
-    else:
-        numbered = _number_by_block(lines)
-        single_line = numbered.where("is_whole").select("file_path", "record_no", "line")
-        records = single_line.union(_join_lines(numbered.where(~F.col("is_whole"))))
+    numbered = materialize(_number_by_block(lines), partition_by=["is_whole"])
+    single_line = numbered.where("is_whole").select("file_path", "record_no", "line")
+    records = single_line.union(materialize(_join_lines(numbered.where(~F.col("is_whole")))))
     return records.select("file_path", "record_no", F.rtrim(line, F.lit("\r")).alias("record_text"))
 
 
+def as_csv_records(table: DataFrame, file_path: str) -> DataFrame:
+    """A table as the records of one headered CSV file."""
+    header = table.sparkSession.range(0, 1, 1, 1).select("id", join_fields(map(F.lit, table.columns)))
+    rows = table.select(F.monotonically_increasing_id() + 1, join_fields(map(column, table.columns)))
+    return header.union(rows).toDF("record_no", "record_text").select(F.lit(file_path).alias("file_path"), "*")
+
+
 def write_record_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
     """Restore a record table to files below `folder`, where none of them may exist yet.
 
@@ -105,6 +133,18 @@ def write_record_files(records: DataFrame, folder: str, records_per_part: int =
     run_together(spark, moves)
 
 
+def _find(folder: Location, name_pattern: str) -> list[Location]:
+    return folder.glob(f"{{{_at_any_level(name_pattern, max(folder.height(), 1))}}}")
+
+
+def _at_any_level(name_pattern: str, levels: int) -> str:
+    return ",".join("*/" * level + name_pattern for level in range(levels))
+
+
+def _without_scheme(path: str) -> str:
+    return re.sub(r"^\w+:(//[^/]*)?", "", path)
+
+
 def _publish(parts: Mapping[str, Location], assembly: Location, target: Location) -> None:
     """Move a lone part into place as a plain file, and several as one folder."""
     if len(parts) == 1:
@@ -120,18 +160,10 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("file_path", "record_no").agg(F.array_join(pieces, "\n").alias("line"))
 
 
-def _number_by_file(lines: DataFrame) -> DataFrame:
-    """Add `record_no`, going through each file from its start, where no quote is open."""
-    order = Window.partitionBy("file_path").orderBy("block", "line_no")
-    records_ended = F.count_if(~F.col("open_if_closed")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_path")
-    return _chain_quote_states(by_file, order).withColumn("record_no", records_ended)
-
-
 def _number_by_block(lines: DataFrame) -> DataFrame:
     """Add `record_no`, and `is_whole` for lines that are a record by themselves."""
     line_order = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    lines = _chain_quote_states(lines, line_order).withColumns(
+    lines = _chain_quote_states(lines.repartition(shuffle_partitions(lines), *_BLOCK), line_order).withColumns(
         {
             "ends_if_closed": F.count_if(~F.col("open_if_closed")).over(_so_far(line_order)),
             "ends_if_open": F.count_if(~F.col("open_if_open")).over(_so_far(line_order)),
@@ -140,7 +172,7 @@ def _number_by_block(lines: DataFrame) -> DataFrame:
         }
     )
     ends_record = ~_true_case("open")
-    return lines.join(_block_starts(lines), list(_BLOCK)).select(
+    return lines.join(as_lookup(_block_starts(lines)), list(_BLOCK)).select(
         *_BLOCK,
         "line_no",
         "line",

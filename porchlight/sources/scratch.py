@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -19,14 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def lasting_folder(spark: SparkSession, purpose: str) -> Location:
-    """An unused place in the shared folder, for results that later runs may want."""
-    return Location(spark, _shared_root(spark)) / f"porchlight-{purpose}-{uuid.uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder in the shared folder, which is removed when the Spark application ends."""
-    folder = lasting_folder(spark, purpose)
+    folder = Location(spark, _shared_root(spark)) / f"porchlight-{purpose}-{uuid.uuid4().hex}"
     remove = folder.make_temporary_folder()
     if (scope := _scope.get()) is not None:
         scope.callback(remove)
@@ -41,10 +36,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once, as a Parquet table, and return that table without the lineage."""
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `df` once, as a Parquet table, and return that table without the lineage.
+
+    Partition columns come last in the result, and a filter on them reads only the rows that it keeps.
+    """
     path = scratch_folder(df.sparkSession, "table").path
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

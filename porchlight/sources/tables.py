@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from porchlight.errors import ConfigurationError, MissingInputError
+from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import column, quoted
-from porchlight.functions.csv_text import null_if_missing
-from porchlight.sources.files import Location, literally
+from porchlight.functions.csv_text import null_if_missing, split_fields
+from porchlight.sources.files import Location, first_existing, literally
+from porchlight.sources.records import assemble_records, is_one_file, read_lines
 
 PARQUET = "parquet"
 CSV = "csv"
@@ -31,15 +32,6 @@ _CSV_DIALECT = {
 _TABLE_ENTRY = re.compile(r"part-|[_.]|[^=]+=")
 
 
-def first_existing(spark: SparkSession, candidates: str | Sequence[str]) -> str:
-    """The first of the paths that exists."""
-    paths = [candidates] if isinstance(candidates, str) else list(candidates)
-    for path in paths:
-        if Location(spark, path).exists():
-            return path
-    raise MissingInputError(f"input not found at {' or '.join(paths)}")
-
-
 def read_table(
     spark: SparkSession,
     candidates: str | Sequence[str],
@@ -49,16 +41,28 @@ def read_table(
     """Read the first candidate location that exists.
 
     Unless a format is given, `.csv` files and folders of them are CSV and anything else is Parquet. CSV
-    columns are text unless `schema` says otherwise, and the markers of a missing value become null.
+    columns are text unless `schema` says otherwise, and the markers of a missing value become null. One
+    CSV file of any size is read by many tasks.
     """
-    path = literally(first_existing(spark, candidates))
+    location = Location(spark, first_existing(spark, candidates))
+    path = literally(location.path)
     if (table_format or _format_by_name(spark, path)) == CSV:
-        return _read_csv(spark, path, schema)
+        return _read_csv(location, schema)
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text columns of CSV files that have the same header and are each small enough for one task."""
+    path = literally(first_existing(spark, path))
+    header = list(spark.read.options(escape='"', multiLine=True, recursiveFileLookup=True).csv(path).first() or ())
+    as_text = StructType([StructField(name, StringType()) for name in _distinct_names(header)])
+    # Where the names are the header's own, Spark can refuse a file whose columns are in another order.
+    raw = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=as_text.names != header).csv(path, as_text)
+    return raw.withColumns({name: null_if_missing(column(name)) for name in as_text.names})
+
+
 def read_written(spark: SparkSession, path: str, table_format: str, schema: StructType) -> DataFrame:
     """Read what `write_table` stored from a table of this schema, without having to inspect it."""
     options = {**_CSV_DIALECT, "multiLine": True} if table_format == CSV else {}
@@ -96,8 +100,8 @@ def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _format_by_name(spark: SparkSession, path: str) -> str:
-    if path.endswith(".parquet"):
-        return PARQUET
+    if (extension := path.rpartition(".")[2]) in (PARQUET, CSV):
+        return extension
     some_file = _files(spark, path).select("path").first()
     return CSV if some_file and some_file.path.endswith(".csv") else PARQUET
 
@@ -107,19 +111,26 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    if schema is not None and not spark.read.text(path).inputFiles():
+def _read_csv(source: Location, schema: StructType | None) -> DataFrame:
+    spark = source.spark
+    if schema is not None and not spark.read.text(literally(source.path)).inputFiles():
         return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    header = list(spark.read.options(escape='"', multiLine=True, recursiveFileLookup=True).csv(path).first() or ())
-    as_text = StructType([StructField(name, StringType()) for name in _distinct_names(header)])
-    # Where the names are the header's own, Spark can refuse a file whose columns are in another order.
-    raw = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=as_text.names != header).csv(path, as_text)
-    table = raw.withColumns({name: null_if_missing(column(name)) for name in as_text.names})
+    table = _read_in_splits(source) if is_one_file(source) else read_csv_files(spark, source.path)
     if schema is None:
         return table
     return table.select(*(column(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
 
 
+def _read_in_splits(file: Location) -> DataFrame:
+    records = assemble_records(read_lines(file.spark, file.path)).where(F.col("record_text") != "")
+    fields = split_fields(F.col("record_text"))
+    header_no, header = records.orderBy("record_no").limit(1).select("record_no", fields).first() or (0, [])
+    # Coming from a generator, the fields are split once per record and not once per column.
+    values = F.explode(F.array(F.transform(fields, null_if_missing))).alias("fields")
+    rows = records.where(F.col("record_no") > header_no).select(values)
+    return rows.selectExpr(*(f"get(fields, {at}) AS {quoted(name)}" for at, name in enumerate(_distinct_names(header))))
+
+
 def _distinct_names(header: Iterable[str | None]) -> list[str]:
     seen: Counter[str] = Counter()
     names = []

@@ -9,15 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from porchlight.operators.cleaning import residential
-from porchlight.operators.extracts import Extracts
+from porchlight.errors import ConfigurationError
+from porchlight.operators.extracts import Extracts, with_numeric_keys
 from porchlight.operators.frames import constant_table
 from porchlight.schema import DATASETS
 from porchlight.scope import FIRST_EXTRACT_MONTH
 from porchlight.session import run_together
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
-from porchlight.sources.records import assemble_records, read_lines
-from porchlight.sources.scratch import materialize, scratch_scope
+from porchlight.sources.files import Location
+from porchlight.sources.records import SPARE_LEVELS, assemble_records, read_lines
+from porchlight.sources.scratch import scratch_scope
 from porchlight.streaming.job import StreamJob
 
 
@@ -32,9 +33,23 @@ class ExtractLoader(StreamJob):
     layout: ExtractLayout = STANDARD_LAYOUT
 
     def start(self, watched_folder: str) -> StreamingQuery:
-        """Files must appear in the folder whole, by being renamed into it."""
+        """Files must appear whole, by being renamed, in the folder or any below it.
+
+        The job fails rather than miss a file: if folders come to be nested much deeper than they were at
+        its start, it has to be started again.
+        """
+        if any(prefix.startswith(("_", ".")) for prefix in (self.layout.sold_prefix, self.layout.listings_prefix)):
+            raise ConfigurationError("Spark cannot read files whose names start with _ or .")
+        watched = Location(self.folder.spark, watched_folder)
+        levels = watched.height() + SPARE_LEVELS
+
+        def load(lines: DataFrame, batch: int) -> None:
+            if watched.height() > levels + 1:
+                raise ConfigurationError(f"{watched_folder} has outgrown the {levels} levels watched; start again")
+            self._load(lines, batch)
+
         lines = read_lines(self.folder.spark, watched_folder, streaming=True)
-        return self._start(lines.where(self.layout.month() >= self.first_month).writeStream.foreachBatch(self._load))
+        return self._start(lines.where(self.layout.month() >= self.first_month).writeStream.foreachBatch(load))
 
     def table(self, dataset: str) -> DataFrame:
         """The rows loaded so far, with every column that any file had."""
@@ -45,11 +60,11 @@ class ExtractLoader(StreamJob):
 
     @scratch_scope()
     def _load(self, lines: DataFrame, batch: int) -> None:
-        extracts = Extracts.of(materialize(assemble_records(lines)), self.layout)
+        records = Extracts.of(assemble_records(lines), self.layout).classified()
 
         def store(dataset: str) -> None:
-            self._batches(dataset).write(batch, residential(extracts.only(dataset).table()))
+            self._batches(dataset).write(batch, with_numeric_keys(records.table(dataset, residential_only=True)))
 
         writes = {dataset: partial(store, dataset) for dataset in DATASETS}
-        writes["set_aside"] = partial(self._batches("set_aside").write, batch, extracts.overlong_records())
+        writes["set_aside"] = partial(self._batches("set_aside").write, batch, records.set_aside())
         run_together(lines.sparkSession, writes)

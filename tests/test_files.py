@@ -24,7 +24,7 @@ from porchlight.sources.tables import CSV, read_table, write_table
 from tests.support import district, record, rows_of, square
 
 
-def test_records_are_found_wherever_a_file_is_split(spark, tmp_path, either_plan):
+def test_records_are_found_wherever_a_file_is_split(spark, tmp_path):
     draw = random.Random(11)
     content = "".join(draw.choices(["a", "bc", ",", '"', '""', ',"', '",', "\n", "é"], k=4000)) + 'x",\nend\n'
     (tmp_path / "noise.csv").write_text(content, encoding="utf-8")
