@@ -101,8 +101,13 @@ def with_inferred_types(df: DataFrame) -> DataFrame:
 
 def missing_report(df: DataFrame, threshold_pct: int = SPARSE_THRESHOLD_PCT) -> DataFrame:
     """Columns ranked by their share of missing values, with a flag for those above the threshold."""
+    return rank_missing(_missing_counts(df), threshold_pct)
+
+
+def rank_missing(counts: DataFrame, threshold_pct: int = SPARSE_THRESHOLD_PCT) -> DataFrame:
+    """The `missing_report` from each `column_name`'s `missing_count` and `row_count`."""
     share = percent("missing_count", "row_count")
-    return _missing_counts(df).select(
+    return counts.select(
         "column_name",
         "missing_count",
         share.alias("missing_pct"),
@@ -133,8 +138,14 @@ def missing_drift(df: DataFrame, threshold_pct: int = SPARSE_THRESHOLD_PCT) -> D
 def value_distribution(df: DataFrame, name: str, keep_null: bool = True) -> DataFrame:
     """Count and share of each value of a category column, most frequent first."""
     require_columns(df, [name])
-    rows = df if keep_null else df.where(column(name).isNotNull())
-    counts = rows.groupBy(column(name).alias("category")).agg(F.count("*").alias("row_count"))
+    return rank_categories(df.groupBy(column(name)).count(), name, keep_null)
+
+
+def rank_categories(tallies: DataFrame, name: str, keep_null: bool = True) -> DataFrame:
+    """The `value_distribution` from a `count` per combination of this and any other columns."""
+    require_columns(tallies, [name])
+    tallies = tallies if keep_null else tallies.where(column(name).isNotNull())
+    counts = tallies.groupBy(column(name).alias("category")).agg(F.sum("count").alias("row_count"))
     return counts.select(
         F.lit(name).alias("column_name"),
         "*",
@@ -157,23 +168,41 @@ def category_conformance(df: DataFrame, name: str, expected: str) -> DataFrame:
 
 def redundant_columns(df: DataFrame, groups: Mapping[str, Sequence[str]] = OVERLAP_GROUPS) -> DataFrame:
     """Mark columns that are empty, constant or alike in meaning to another. Nothing is dropped."""
-    members = {label: set(names) & set(df.columns) for label, names in groups.items()}
-    group_of = {name: label for label, names in members.items() if len(names) > 1 for name in names}
-    group = F.try_element_at(F.map_from_arrays(text_array(group_of), text_array(group_of.values())), "column_name")
+    return mark_redundant(column_census(df), df.columns, groups)
 
+
+def column_census(df: DataFrame) -> DataFrame:
+    """Per column, from one pass: the `row_count`, its `missing_count`, and whether it `is_constant`."""
     # Comparing the extremes of the hashes finds constants without counting distinct values.
-    is_constant = F.col("low").eqNullSafe(F.col("high"))
-    return aggregate_hashes(_without_nan(df), low=F.min("value"), high=F.max("value")).select(
+    census = aggregate_hashes(
+        _without_nan(df),
+        keep_null=True,
+        row_count=F.count("*"),
+        missing_count=F.count("*") - F.count("value"),
+        is_constant=F.min("value") == F.max("value"),
+    )
+    return census.fillna({"row_count": 0, "missing_count": 0, "is_constant": True})
+
+
+def mark_redundant(
+    census: DataFrame, columns: Sequence[str], groups: Mapping[str, Sequence[str]] = OVERLAP_GROUPS
+) -> DataFrame:
+    """The `redundant_columns` from the `column_census` of a table with these columns."""
+    members = {label: set(names) & set(columns) for label, names in groups.items()}
+    group_of = {name: label for label, names in members.items() if len(names) > 1 for name in names}
+    group = F.try_element_at(F.map_from_arrays(text_array(group_of), text_array(group_of.values())), "column_name")
+    return census.select(
         "column_name",
-        F.col("low").isNull().alias("is_empty"),
-        *named(is_constant=is_constant, overlap_group=group, needs_review=is_constant | group.isNotNull()),
+        (F.col("missing_count") == F.col("row_count")).alias("is_empty"),
+        "is_constant",
+        *named(overlap_group=group, needs_review=F.col("is_constant") | group.isNotNull()),
     )
 
 
-def aggregate_hashes(df: DataFrame, **aggregates: Column) -> DataFrame:
-    """Per column: aggregates of `value`, a 64-bit hash of its non-null values; null for an empty column."""
+def aggregate_hashes(df: DataFrame, keep_null: bool = False, **aggregates: Column) -> DataFrame:
+    """Per column: aggregates of `value`, a 64-bit hash of each value. They are null if there are none."""
     hashes = _cells(df, (f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, df.columns)))
-    found = hashes.where(F.col("value").isNotNull()).groupBy("column_no").agg(*named(**aggregates))
+    found = hashes.where(F.col("value").isNotNull() | keep_null).groupBy("column_no").agg(*named(**aggregates))
     return _declared_columns(df).join(F.broadcast(found), "column_no", "left").select("column_name", *aggregates)
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.errors import RowCountError
-from porchlight.functions.columns import any_of, column, each_column, holds, named, quoted
+from porchlight.functions.columns import any_of, column, each_column, holds, named, quoted, text_array
 from porchlight.functions.numeric import percent
-from porchlight.functions.parsing import parse_date, parse_number
+from porchlight.functions.parsing import DASH_DATE, SLASH_DATE, date_form, parse_date, parse_number
 from porchlight.operators.cleaning import COORDINATE_FLAGS, normalize_dates, select_typed, with_types
 from porchlight.operators.frames import constant_table, present_columns, select_present, stack, union_by_name
 from porchlight.operators.profiling import per_column
@@ -53,41 +53,50 @@ def inverted_dates(df: DataFrame, earlier: str = "listing_contract_date", later:
 
 def date_parse_audit(df: DataFrame, names: Iterable[str] = DATE_COLUMNS) -> DataFrame:
     """Per raw date column: values read in the slash form, retried in the dash form, and lost."""
-    names = present_columns(df, names)
-    text = F.col("value")
-    outcome = (
-        F.when(parse_date(text).isNotNull(), F.when(text.contains("/"), "slash").otherwise("dash"))
-        .when(text.isNull(), "null")
-        .when(F.trim(text) == "", "blank")
-        .otherwise("lost")
-    )
-    counted_outcomes = {
-        "null_before": ["null"],
-        "first_form": ["slash"],
-        "retried": ["dash", "lost"],
-        "recovered": ["dash"],
-        "still_null": ["lost"],
-        "nulls_introduced": ["blank", "lost"],
-    }
-    counts = {label: _rows_where(F.col("outcome").isin(kinds)) for label, kinds in counted_outcomes.items()}
-    audit = _tally_texts(df, names, outcome=outcome).groupBy("column_name").agg(*named(**counts))
-    return audit.withColumnRenamed("column_name", "date_column")
+    return date_audit_of(parse_tallies(df, dates=names))
 
 
 def number_parse_audit(df: DataFrame, names: Iterable[str] = NUMBER_TEXT_COLUMNS) -> DataFrame:
     """Per raw numeric column: values that are null, readable and unreadable, and the commonest offender."""
-    text, offender = F.col("value"), F.col("offender")
-    unreadable = F.when(parse_number(text).isNull(), text)
-    tallies = _tally_texts(df, present_columns(df, names), is_null=text.isNull(), offender=unreadable)
-    commonest = F.min(F.when(offender.isNotNull(), F.struct(-F.col("count"), offender)))["offender"]
-    return tallies.groupBy("column_name").agg(
-        *named(
-            null_before=_rows_where(F.col("is_null")),
-            readable=_rows_where(~F.col("is_null") & offender.isNull()),
-            unreadable=_rows_where(offender.isNotNull()),
-            commonest_unreadable=commonest,
-        )
+    return number_audit_of(parse_tallies(df, numbers=names))
+
+
+def parse_tallies(df: DataFrame, dates: Iterable[str] = (), numbers: Iterable[str] = ()) -> DataFrame:
+    """The one pass behind both audits: a `count` per column, `outcome` of parsing and unreadable number."""
+    dates = present_columns(df, dates)
+    names = [*dates, *present_columns(df, numbers)]
+    text, is_date = F.col("value"), F.array_contains(text_array(dates), F.col("column_name"))
+    of_date = F.when(parse_date(text).isNotNull(), date_form(text)).when(F.trim(text) == "", "blank").otherwise("lost")
+    of_number = F.when(parse_number(text).isNotNull(), "number").otherwise("offender")
+    outcome = F.when(text.isNull(), "null").when(is_date, of_date).otherwise(of_number)
+    cells = df.select(each_column(names, "string({})")).withColumn("outcome", outcome)
+    tallies = cells.groupBy("column_name", "outcome", F.when(F.col("outcome") == "offender", text).alias("offender"))
+    # A row without a count keeps the columns of an empty table in the audits.
+    listed = constant_table(df.sparkSession, zip(names), "column_name string")
+    return union_by_name([tallies.count(), listed]).withColumn("is_date", is_date)
+
+
+def date_audit_of(tallies: DataFrame) -> DataFrame:
+    counts = named(
+        null_before=_rows_with("null"),
+        first_form=_rows_with(SLASH_DATE),
+        retried=_rows_with(DASH_DATE, "lost"),
+        recovered=_rows_with(DASH_DATE),
+        still_null=_rows_with("lost"),
+        nulls_introduced=_rows_with("blank", "lost"),
     )
+    return tallies.where("is_date").groupBy(F.col("column_name").alias("date_column")).agg(*counts)
+
+
+def number_audit_of(tallies: DataFrame) -> DataFrame:
+    offender = F.col("offender")
+    counts = named(
+        null_before=_rows_with("null"),
+        readable=_rows_with("number"),
+        unreadable=_rows_with("offender"),
+        commonest_unreadable=F.min(F.when(offender.isNotNull(), F.struct(-F.col("count"), offender)))["offender"],
+    )
+    return tallies.where(~F.col("is_date")).groupBy("column_name").agg(*counts)
 
 
 def flag_summary(df: DataFrame, flags: Iterable[str]) -> DataFrame:
@@ -182,11 +191,5 @@ def _content_digest(df: DataFrame) -> list[Column]:
     return [F.expr(f"xxhash64({seed}, {values})").alias(f"digest_{seed}") for seed in (1, 2)]
 
 
-def _tally_texts(df: DataFrame, names: Sequence[str], **traits: Column) -> DataFrame:
-    """`count` the values of each column by traits of their text, `value`. Every column gets a row."""
-    tallies = df.select(each_column(names, "string({})")).groupBy("column_name", *named(**traits)).count()
-    return union_by_name([tallies, constant_table(df.sparkSession, zip(names), "column_name string")])
-
-
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+def _rows_with(*outcomes: str) -> Column:
+    return F.sum(F.when(F.col("outcome").isin(*outcomes), F.col("count")).otherwise(0))
