@@ -8,6 +8,8 @@ But a sale that finds enough neighbours within a smaller radius cannot have near
 * Sales in a crowded grid cell first search a quarter of the radius, and so on down while it is crowded.
 * Only the sales left over search the full radius. They are few per cell, or they would have found one
   another, so the number of comparisons stays proportional to the number of sales.
+* Sales of one listing cannot find one another. So a listing with many sales in a cell has a lane of its own
+  there, which only other listings search.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from porchlight.functions.numeric import array_median
 from porchlight.operators.cleaning import keep_located, keep_positive, select_typed
 from porchlight.schema import COORDINATE_COLUMNS
 from porchlight.scope import CALIFORNIA, Bounds
-from porchlight.sizing import as_measured_lookup, sized_for_join
+from porchlight.sizing import as_lookup, as_measured_lookup, shuffle_partitions, sized_for_join
 from porchlight.sources.scratch import materialize
 
 _SITE = list(COORDINATE_COLUMNS)
@@ -33,6 +35,8 @@ _CELL = ["cell_row", "cell_column", "era"]
 
 _RADIUS_STEP = 4
 _MIN_RADIUS_M = 0.01
+_PROBES_PER_SALT = 500
+_SALES_FOR_A_LANE = 16
 
 
 @dataclass(frozen=True)
@@ -109,14 +113,30 @@ def _match_on_site(sales: DataFrame, candidates: DataFrame, search: Search) -> D
     instants = candidates.groupBy(*_SITE, "close_date").agg(
         F.sort_array(F.collect_list(F.struct("listing_key", "unit_price"))).alias("closed")
     )
-    just_before = Window.partitionBy(*_SITE, search.era()).orderBy(F.desc("close_date"))
-    recent = F.flatten(F.collect_list("closed").over(just_before.rowsBetween(1, search.count + 1)))
-    history = sized_for_join(instants.select(*_SITE, "close_date", recent.alias("recent")))
+    history = sized_for_join(_with_recent_instants(instants, search).select(*_SITE, "close_date", "recent"))
     others = F.filter("recent", lambda other: other["listing_key"] != F.col("listing_key"))
     unit_prices = F.coalesce(F.slice(others["unit_price"], 1, search.count), F.array().cast("array<double>"))
     return sales.join(history, [*_SITE, "close_date"], "left").select(*_SALE, unit_prices.alias("unit_prices"))
 
 
+def _with_recent_instants(instants: DataFrame, search: Search) -> DataFrame:
+    """Add `recent`: what `closed` at the site in the few instants before each, within its era.
+
+    A site is worked through hour by hour. Only the first and last few instants of each hour then meet.
+    """
+    reach = search.count + 1
+
+    def within(rows: DataFrame, span: Column) -> DataFrame:
+        latest_first = Window.partitionBy(*_SITE, span).orderBy(F.desc("close_date"))
+        before = F.collect_list("closed").over(latest_first.rowsBetween(1, reach))
+        return rows.withColumns({"before": before, "place": F.row_number().over(latest_first)})
+
+    hour = F.unix_date(F.col("close_date").cast("date")) * 24 + F.hour("close_date")
+    hourly = within(instants, hour).withColumn("is_early", F.size("before") < reach)
+    early = within(hourly.where(F.col("is_early") | (F.col("place") <= reach)), search.era()).where("is_early")
+    return hourly.where(~F.col("is_early")).unionByName(early).withColumn("recent", F.flatten("before"))
+
+
 def _match_by_density(sales: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     """Match within the radius, letting the sales of crowded cells try a smaller one first."""
     placed = _with_cell(sales, search)
@@ -144,14 +164,9 @@ def _match_in_radius(sales: DataFrame, candidates: DataFrame, search: Search) ->
         .withColumn("cell_column", grid.each_column(longitude - east, longitude + east))
         .withColumn("era", F.explode(F.array(search.era() - 1, search.era())))
     )
-    # Where only a cell's earliest sales are still searching, this spares them all its later ones.
-    horizons = probes.groupBy(*_CELL).agg(F.max("close_date").alias("horizon"))
-    in_demand = _with_cell(candidates, search).join(sized_for_join(horizons), _CELL).where(closed < F.col("horizon"))
-    others = sized_for_join(in_demand.select(*_CELL, F.struct(*candidates.columns).alias("other")))
-
     distance = great_circle_m(latitude, longitude, F.col("other.latitude"), F.col("other.longitude"))
     pairs = (
-        probes.join(others, _CELL)
+        _pair_up(probes, _with_cell(candidates, search), search)
         .where(F.col("other.listing_key") != F.col("listing_key"))
         .where(F.col("other.close_date") < closed)
         .where(F.col("other.close_date") >= closed - F.make_dt_interval(F.lit(search.max_age_days)))
@@ -164,6 +179,36 @@ def _match_in_radius(sales: DataFrame, candidates: DataFrame, search: Search) ->
     return with_unmatched.groupBy(*_SALE).agg(F.collect_list("unit_price").alias("unit_prices"))
 
 
+def _pair_up(probes: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+    """Give each probe the candidates of its cell as `other`, except those in its own listing's lane."""
+    key, lanes = F.col("listing_key"), F.col("lanes")
+    frequent = candidates.groupBy(*_CELL, key.alias("lane")).count().where(F.col("count") >= _SALES_FOR_A_LANE)
+    traffic = named(
+        horizon=F.max("close_date"),
+        salts=F.ceil(F.count("close_date") / _PROBES_PER_SALT),
+        lanes=F.collect_list("lane"),
+    )
+    cells = probes.unionByName(frequent, allowMissingColumns=True).groupBy(*_CELL).agg(*traffic)
+    cells = as_lookup(cells.where(F.col("salts") > 0))
+    # Ordinary listings share the null lane. In a struct, nulls compare equal.
+    route = F.struct(*_CELL, "lane", "salt").alias("route")
+    others = (
+        # Where only a cell's earliest sales are still searching, the horizon spares them all its later ones.
+        candidates.join(cells, _CELL)
+        .where(F.col("close_date") < F.col("horizon"))
+        .withColumn("lane", F.when(F.array_contains(lanes, key), key))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        .select(route, F.struct(*candidates.drop(*_CELL).columns).alias("other"))
+    )
+    routed = (
+        probes.join(cells, _CELL)
+        .withColumn("lane", F.explode(F.array_append(F.array_remove(lanes, key), F.lit(None).cast("bigint"))))
+        .withColumn("salt", F.pmod(F.xxhash64(*_SALE), F.col("salts")))
+        .select(route, *_SALE)
+    )
+    return routed.repartition(shuffle_partitions(routed), "route").join(others, "route")
+
+
 def _with_cell(df: DataFrame, search: Search) -> DataFrame:
     grid = search.grid()
     cell = (grid.row(F.col("latitude")), grid.column(F.col("longitude")), search.era())

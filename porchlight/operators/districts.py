@@ -17,7 +17,7 @@ from porchlight.functions.columns import named
 from porchlight.functions.geometry import Grid, edge_distance_m, encloses, northward, reach_in_degrees
 from porchlight.operators.boundaries import DISTRICT_COLUMNS, edges
 from porchlight.operators.cleaning import keep_category, keep_located, select_typed, with_types
-from porchlight.operators.frames import constant_table, union_by_name
+from porchlight.operators.frames import constant_table, union_by_name, with_columns_once
 from porchlight.operators.segments import with_total
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY, UNIFIED
 from porchlight.scope import CALIFORNIA, Bounds
@@ -105,20 +105,23 @@ def nearest_district(
         edges(keep_category(districts, "district_type", district_type))
         .withColumn(_CELL[0], grid.each_row(F.col("south") - height, F.col("north") + height))
         .withColumn(_CELL[1], grid.each_column(F.col("west") - width, F.col("east") + width))
-        .select(*_CELL, "feature_pos", "district_name", "edge")
+        .groupBy(*_CELL, "feature_pos", "district_name")
+        .agg(F.collect_list("edge").alias("edges"))
+        .groupBy(*_CELL)
+        .agg(F.collect_list(F.struct("feature_pos", "district_name", "edges")).alias("pieces"))
     )
+    size = _BYTES_PER_PIECE * F.size("pieces") + _BYTES_PER_EDGE * F.size(F.flatten("pieces.edges"))
     latitude, longitude = map(F.col, COORDINATE_COLUMNS)
-    options = (
-        outside.withColumns({_CELL[0]: grid.row(latitude), _CELL[1]: grid.column(longitude)})
-        .join(nearby.hint("shuffle_hash"), list(_CELL), "left")
-        .groupBy(*outside.columns, "feature_pos", "district_name")
-        .agg(F.min(edge_distance_m(F.col("edge"), latitude, longitude)).alias("distance"))
-        .groupBy(*outside.columns)
-        .agg(
-            F.min("distance").alias("least"),
-            F.collect_list(F.struct("feature_pos", "district_name", "distance")).alias("districts"),
-        )
-    )
+
+    def measured(piece: Column) -> Column:
+        distances = F.transform(piece["edges"], lambda edge: edge_distance_m(edge, latitude, longitude))
+        return piece.withField("distance", F.array_min(distances)).dropFields("edges")
+
+    # A point joins one row and is not multiplied, so a dense cell is ordinary skew, which Spark can split.
+    placed = outside.withColumns({_CELL[0]: grid.row(latitude), _CELL[1]: grid.column(longitude)})
+    joined = placed.join(as_lookup(nearby, row_bytes=size), list(_CELL), "left")
+    options = with_columns_once(joined, {"districts": F.transform("pieces", measured)})
+    options = options.select(*outside.columns, "districts", F.array_min("districts.distance").alias("least"))
     in_reach = F.col("least") <= max_distance_m
     tied = F.filter("districts", lambda district: district["distance"] <= F.col("least") + _TIE_DISTANCE_M)
     nearest = _unpack(options.withColumn("district", F.when(in_reach, F.array_min(tied))))
