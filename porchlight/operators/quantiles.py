@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ _FINE_BUCKETS_PER_DOUBLING = 2**30
 # Lifts the base-2 logarithm of the smallest double above zero.
 _EXPONENT_OFFSET = 1075
 
+_BUCKET = ["group", "measure", "coarse"]
+
+# Every row also counts toward this measure, a constant. Its single bucket holds the whole group, so the
+# first scan yields the ordinary aggregates as well.
+_WHOLE_GROUP = 0
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -58,6 +65,40 @@ def summarize(
     return strategy(df, by, ordinary, quantiles, frequency).select(*map(column, by), *measures)
 
 
+def summarize_cube(df: DataFrame, dimensions: Mapping[str, str], **measures: Column | Quantile) -> DataFrame:
+    """`summarize` by every subset of some columns. Measures other than quantiles must be counts or sums.
+
+    `dimensions` maps the name of a boolean result column to the column it says was grouped by, which tells
+    a subtotal's null from the null segment. Buckets are counted at the finest grain and the counts are
+    rolled up, so only the distinct values near a wanted rank are repeated for their subtotals.
+    """
+    quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
+    additive = {name: measure for name, measure in measures.items() if name not in quantiles}
+    values, finest, wanted = _count_buckets(df, list(dimensions.values()), additive, quantiles, F.lit(1))
+    in_subtotals = F.explode(_subtotals(dimensions))
+    buckets = finest.where(F.col("measure") != _WHOLE_GROUP).withColumn("finest", F.col("group"))
+    buckets = buckets.withColumn("group", in_subtotals)
+    targets = as_lookup(_buckets_at_ranks(_total_rows(buckets, *_BUCKET), wanted))
+    needed = buckets.join(targets, _BUCKET, "left_semi").select("finest", *_BUCKET[1:]).toDF(*_BUCKET).distinct()
+    near_ranks = _total_rows(values.join(as_lookup(needed), _BUCKET, "left_semi"), *_BUCKET, "value")
+    neighbours = _values_at_ranks(near_ranks.withColumn("group", in_subtotals), targets)
+    totals = finest.where(F.col("measure") == _WHOLE_GROUP).select(in_subtotals.alias("group"), "ordinary")
+    results = {name: _interpolated(name) if name in quantiles else F.sum(F.col("ordinary")[name]) for name in measures}
+    cube = neighbours.unionByName(totals, allowMissingColumns=True).groupBy("group").agg(*named(**results))
+    return cube.select("group.*", *measures)
+
+
+def _subtotals(dimensions: Mapping[str, str]) -> Column:
+    """The group of each subset of the dimensions that a finest `group` belongs to."""
+
+    def subtotal(grouped: tuple[bool, ...]) -> Column:
+        flags = {flag: F.lit(kept) for flag, kept in zip(dimensions, grouped)}
+        keys = {name: F.when(F.lit(kept), F.col("group")[name]) for name, kept in zip(dimensions.values(), grouped)}
+        return F.struct(*named(**flags, **keys))
+
+    return F.array(*map(subtotal, product((True, False), repeat=len(dimensions))))
+
+
 def _summarize_in_memory(
     df: DataFrame,
     by: Sequence[str],
@@ -81,25 +122,12 @@ def _summarize_by_narrowing(
     quantiles: Mapping[str, Quantile],
     frequency: Column,
 ) -> DataFrame:
-    # Structs with null fields compare equal, so one struct key makes every join below null-safe.
-    group = F.struct(*map(column, by), F.lit(True).alias("_whole"))
-    names = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    numbers = [column(name).cast("double") for name in names]
-
-    # Every row also counts toward one more measure, a constant. Its single bucket holds the whole group,
-    # so the first scan yields the ordinary aggregates as well.
-    whole_group = F.col("measure") == len(names)
-    values = df.select("*", F.posexplode(F.array(*numbers, F.lit(0.0))).alias("_measure", "_value"))
-    values = values.where(F.col("_value").isNotNull())
-    keys = named(group=group, measure=F.col("_measure"), coarse=_bucket("_value", _COARSE_BUCKETS_PER_DOUBLING))
-    totals = named(rows=F.sum(frequency), ordinary=F.struct(F.count("*").alias("_rows"), *named(**ordinary)))
-    histogram = materialize(values.groupBy(*keys).agg(*totals))
+    values, histogram, wanted = _count_buckets(df, by, ordinary, quantiles, frequency)
     if not by and histogram.isEmpty():
         return _summarize_in_memory(df.limit(0), by, ordinary, quantiles, frequency)
 
-    wanted = [(name, names.index(quantile.column), quantile.fraction) for name, quantile in quantiles.items()]
-    targets = _buckets_at_ranks(histogram.where(~whole_group), wanted)
-    neighbours = _values_at_ranks(values.select(*keys, *named(rows=frequency, value=F.col("_value"))), targets)
+    whole_group = F.col("measure") == _WHOLE_GROUP
+    neighbours = _values_at_ranks(values, as_lookup(_buckets_at_ranks(histogram.where(~whole_group), wanted)))
     exact = {name: _interpolated(name) for name in quantiles}
     return (
         neighbours.unionByName(histogram.where(whole_group).select("group", "ordinary"), allowMissingColumns=True)
@@ -109,6 +137,26 @@ def _summarize_by_narrowing(
     )
 
 
+def _count_buckets(
+    df: DataFrame,
+    by: Sequence[str],
+    ordinary: Mapping[str, Column],
+    quantiles: Mapping[str, Quantile],
+    frequency: Column,
+) -> tuple[DataFrame, DataFrame, list[tuple[str, int, float]]]:
+    """The values with their buckets, the stored counts of those, and each quantile's name, measure and fraction."""
+    # Structs with null fields compare equal, so one struct key makes every join on it null-safe.
+    group = F.struct(*map(column, by), F.lit(True).alias("_whole"))
+    names = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+    numbers = F.array(F.lit(0.0), *(column(name).cast("double") for name in names))
+    values = df.select("*", F.posexplode(numbers).alias("_measure", "_value")).where(F.col("_value").isNotNull())
+    keys = named(group=group, measure=F.col("_measure"), coarse=_bucket("_value", _COARSE_BUCKETS_PER_DOUBLING))
+    totals = named(rows=F.sum(frequency), ordinary=F.struct(F.count("*").alias("_rows"), *named(**ordinary)))
+    histogram = materialize(values.groupBy(*keys).agg(*totals))
+    wanted = [(name, names.index(quantile.column) + 1, quantile.fraction) for name, quantile in quantiles.items()]
+    return values.select(*keys, *named(rows=frequency, value=F.col("_value"))), histogram, wanted
+
+
 def _buckets_at_ranks(histogram: DataFrame, wanted: Sequence[tuple[str, int, float]]) -> DataFrame:
     """Per group and wanted (name, measure, fraction): the coarse buckets of the ranks around its position."""
     series = ["group", "measure"]
@@ -120,7 +168,7 @@ def _buckets_at_ranks(histogram: DataFrame, wanted: Sequence[tuple[str, int, flo
 def _values_at_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
     """The value at each target's rank within its coarse bucket."""
     search = ["group", "target", "rank"]
-    near_ranks = values.join(as_lookup(targets), ["group", "measure", "coarse"])
+    near_ranks = values.join(targets, _BUCKET)
     candidates = materialize(_total_rows(near_ranks, *search, "value"))
     if not is_small(candidates):
         candidates = candidates.withColumn("fine", _bucket("value", _FINE_BUCKETS_PER_DOUBLING))
