@@ -16,7 +16,7 @@ from porchlight.schema import COUNTY
 from porchlight.session import run_together
 from porchlight.sizing import as_measured_lookup
 from porchlight.sources.files import Location
-from porchlight.sources.snapshots import NumberedTables
+from porchlight.sources.snapshots import KeyedTable, NumberedTables
 from porchlight.sources.tables import PARQUET, read_table, replace_partitions
 
 _GROUP = [COUNTY, "yr_mo"]
@@ -67,23 +67,25 @@ class ListingStore:
     def set_aside_path(self) -> str:
         return (self.folder / "without_key").path
 
+    @property
+    def state(self) -> KeyedTable:
+        """A load reads and rewrites only the buckets of this table that hold its keys."""
+        return KeyedTable(self.folder / "current")
+
     def current(self) -> DataFrame | None:
         """The state after the last load that finished."""
-        return self._versions().read_latest()
+        return self.state.read()
 
     def load(self, delivery: DataFrame) -> None:
         """Insert new listings and update known ones. A stale state never overwrites a newer one."""
-        merged = current_state(delivery, known=self.current())
+        merged = current_state(delivery, known=self.state.read_around(delivery))
         keyless = delivery.where(F.col("listing_key").isNull())
         writes = {
-            "state": lambda: self._versions().write_next(merged),
+            "state": lambda: self.state.write(merged),
             "set aside": lambda: replace_partitions(keyless, self.set_aside_path, ["extract_month"]),
         }
         run_together(self.folder.spark, writes)
 
-    def _versions(self) -> NumberedTables:
-        return NumberedTables(self.folder / "current")
-
 
 def _refresh(summary: DataFrame, stored: DataFrame, arrived: DataFrame) -> DataFrame:
     replaced = F.col("extract_month").isin(extract_months(arrived))

@@ -1,19 +1,25 @@
 """Tables that change over time, kept as numbered Parquet folders that are written once.
 
-A folder counts only when Spark has marked its write as successful. A job that stops midway therefore
+A folder counts only when its write has been marked as successful. A job that stops midway therefore
 changes nothing that readers see, and can simply be run again.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Container
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from porchlight.sources.files import Location, literally
 from porchlight.sources.tables import PARQUET, read_written, write_table
 
 _SUCCESS_MARKER = "_SUCCESS"
+_MANIFEST = "_manifest.json"
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -62,3 +68,64 @@ class NumberedTables:
 
     def _entry(self, number: int) -> Location:
         return self.folder / f"{number:09d}"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Successive versions of a table, each of which stores only the buckets of keys that it changes.
+
+    Keys are issued in order, so those of one load lie in few runs of `run_length` keys, and the runs are
+    dealt to the buckets in turn. A version's manifest names the folder of every bucket. Nothing is ever
+    removed, but `superseded` tells the storage's retention job what may be.
+    """
+
+    folder: Location
+    key: str = "listing_key"
+    run_length: int = 2**16
+    buckets: int = 1024
+
+    def read(self) -> DataFrame | None:
+        """The last finished version, if there is one."""
+        return self._read(self._manifest(), None)
+
+    def read_around(self, changes: DataFrame, before: int | None = None) -> DataFrame | None:
+        """The buckets that hold the keys of some rows, in the last version or the last one before a number."""
+        if not (manifest := self._manifest(before)):
+            return None
+        touched = changes.select(self._bucket()).distinct().collect()
+        return self._read(manifest, {f"{_BUCKET}={bucket}" for (bucket,) in touched})
+
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        """Replace the buckets that have rows here, as the next version. A finished one, as on a replay, is kept."""
+        number = self._manifest().get("number", -1) + 1 if number is None else number
+        version = self.folder / f"{number:09d}"
+        if (version / _MANIFEST).exists():
+            return
+        write_table(rows.withColumn(_BUCKET, self._bucket()), version.path, partition_by=[_BUCKET])
+        written = {bucket.name: version.name for bucket in version.glob(f"{_BUCKET}=*")}
+        homes = self._manifest(number).get("homes", {}) | written
+        draft = version / f"{_MANIFEST}.draft"
+        draft.write_note(json.dumps({"number": number, "schema": rows.schema.jsonValue(), "homes": homes}))
+        draft.move_to(version / _MANIFEST)
+
+    def superseded(self) -> list[Location]:
+        """The bucket folders that neither the last version nor a replay of it needs."""
+        homes = self._manifest(self._manifest().get("number")).get("homes", {})
+        stored = ((version, bucket) for version in self.folder.children() for bucket in version.children())
+        return [bucket for version, bucket in stored if version.name < homes.get(bucket.name, "")]
+
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod({self.key} DIV {self.run_length}, {self.buckets})")
+
+    def _manifest(self, before: int | None = None) -> dict:
+        for version in reversed(self.folder.children()):
+            if (version / _MANIFEST).exists() and (before is None or int(version.name) < before):
+                return json.loads((version / _MANIFEST).read_note())
+        return {}
+
+    def _read(self, manifest: dict, wanted: Container[str] | None) -> DataFrame | None:
+        if not manifest:
+            return None
+        homes = {bucket: home for bucket, home in manifest["homes"].items() if wanted is None or bucket in wanted}
+        paths = [literally((self.folder / home / bucket).path) for bucket, home in homes.items()]
+        return self.folder.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)

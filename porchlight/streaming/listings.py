@@ -1,7 +1,7 @@
 """Jobs over the stream of listing snapshots.
 
-Their memory is a stored log with one table per batch, and not Spark's keyed state. All rows of a key
-in a state store belong to one task, whereas the join of a batch with a log has its hot keys split like
+Their memory is stored tables, written batch by batch, and not Spark's keyed state. All rows of a key
+in a state store belong to one task, whereas the join of a batch with a table has its hot keys split like
 that of any other batch query.
 """
 
@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from porchlight.functions.dates import month_start, months_from
 from porchlight.functions.prices import sale_to_list_ratio
 from porchlight.operators.cleaning import keep_category, residential, select_typed
 from porchlight.operators.frames import stack
-from porchlight.operators.keyed import greatest_per_key
+from porchlight.operators.keyed import greatest_per_key, repeat_rows
 from porchlight.operators.lifecycle import monthly_asking_prices, price_cuts
 from porchlight.schema import LISTINGS, SOLD
+from porchlight.sources.scratch import materialize, scratch_scope
+from porchlight.sources.snapshots import KeyedTable
 from porchlight.streaming.job import StreamJob
 
 
@@ -61,16 +64,28 @@ class ListingSaleMatcher(StreamJob):
         return earlier.where(F.col("extract_month").between(*reach))
 
     def _pairs(self, with_listings: DataFrame, with_sales: DataFrame) -> DataFrame:
-        """Join the listing rows of one part of the log with the sale rows of another."""
-        listed = keep_category(with_listings, "dataset", LISTINGS).select(
-            "listing_key", F.col("extract_month").alias("listed_month"), "list_price"
+        """Join the listing rows of one part of the log with the sale rows of another.
+
+        Equal rows are counted first, and a listing meets only the sales of the months within its reach. So
+        however many rows a key has, the work follows the number of pairs that result.
+        """
+        listed, sold = (
+            keep_category(rows, "dataset", dataset)
+            .groupBy("listing_key", F.col("extract_month").alias(f"{side}_month"), price)
+            .agg(F.count("*").alias(f"{side}_rows"))
+            for rows, dataset, side, price in (
+                (with_listings, LISTINGS, "listed", "list_price"),
+                (with_sales, SOLD, "sold", "close_price"),
+            )
         )
-        sold = keep_category(with_sales, "dataset", SOLD).select(
-            "listing_key", F.col("extract_month").alias("sold_month"), "close_price"
+        reach = months_from(month_start(F.col("listed_month")), month_start(F.date_add("listed_month", self.max_days)))
+        pairs = (
+            listed.withColumn("month", F.explode(reach))
+            .join(sold.withColumn("month", month_start(F.col("sold_month"))), ["listing_key", "month"])
+            .where(F.datediff("sold_month", "listed_month").between(0, self.max_days))
         )
         return (
-            listed.join(sold, "listing_key")
-            .where(F.datediff("sold_month", "listed_month").between(0, self.max_days))
+            repeat_rows(pairs, F.col("listed_rows") * F.col("sold_rows"))
             .select("listing_key", "listed_month", "sold_month", "list_price", "close_price")
             .withColumn("sale_to_list", sale_to_list_ratio())
         )
@@ -79,11 +94,15 @@ class ListingSaleMatcher(StreamJob):
 class PriceCutAlerts(StreamJob):
     """Raises an alert when a residential listing's asking price falls from the last one seen, however old.
 
-    Batches must come in order of extract month and hold whole months.
+    Batches must come in order of extract month and hold whole months. Only each listing's last price is kept.
     """
 
     COLUMNS = ("listing_key", "extract_month", "property_type", "list_price")
 
+    @property
+    def last_prices(self) -> KeyedTable:
+        return KeyedTable(self.folder / "last_prices")
+
     def start(self, listings: DataFrame) -> StreamingQuery:
         return self._start(residential(listings).select(*self.COLUMNS).writeStream.foreachBatch(self._check))
 
@@ -91,11 +110,11 @@ class PriceCutAlerts(StreamJob):
         """All alerts so far; nothing before the first batch."""
         return self._batches("alerts").read_all()
 
+    @scratch_scope()
     def _check(self, listings: DataFrame, batch: int) -> None:
-        log = self._batches("log")
-        prices, earlier = log.write(batch, monthly_asking_prices(listings)), log.read_all(before=batch)
-        if earlier is not None:
+        prices = materialize(monthly_asking_prices(listings))
+        if (earlier := self.last_prices.read_around(prices, before=batch)) is not None:
             # A listing's last known price opens its series, and an opening price never raises an alert.
-            relevant = earlier.join(prices, "listing_key", "left_semi")
-            prices = prices.unionByName(greatest_per_key(relevant, ["listing_key"], ["extract_month", "price"]))
+            prices = prices.unionByName(earlier)
         self._batches("alerts").write(batch, price_cuts(prices))
+        self.last_prices.write(greatest_per_key(prices, ["listing_key"], ["extract_month", "price"]), batch)

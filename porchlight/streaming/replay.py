@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.operators.frames import extract_months
-from porchlight.sizing import is_small
 from porchlight.sources.scratch import scratch_folder
 
-_FEW_STATE_PARTITIONS = 4
-
 
 def monthly_loads(history: DataFrame, count: int) -> list[DataFrame]:
     """Cut a table into `count` consecutive loads of whole extract months. Some are empty if months are few."""
@@ -30,11 +27,6 @@ class Replay:
         self.history = history
         self._inbox = scratch_folder(history.sparkSession, "inbox").path
 
-    @property
-    def state_partitions(self) -> int | None:
-        """Few for a small history, since each one costs files in every batch; otherwise the session's default."""
-        return _FEW_STATE_PARTITIONS if is_small(self.history) else None
-
     def stream(self) -> DataFrame:
         return self.history.sparkSession.readStream.schema(self.history.schema).parquet(self._inbox)
 
