@@ -7,12 +7,15 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.errors import ConfigurationError, PorchlightError
+from porchlight.operators.cleaning import residential
 from porchlight.operators.frames import stack
+from porchlight.operators.profiling import with_inferred_types
 from porchlight.plans.clean import check_consistency, clean_values
 from porchlight.plans.enrich import enrich_with_rates
 from porchlight.plans.features import engineer_features
@@ -20,11 +23,13 @@ from porchlight.plans.ingest import ingest
 from porchlight.plans.market_report import LandedFiles, run_market_report
 from porchlight.plans.profile import profile_listings, profile_sold
 from porchlight.plans.resumable import InputTables, StagedRun, reconciliation
+from porchlight.plans.training import score_bidding, score_valuation
 from porchlight.queries.catalog import all_queries
 from porchlight.schema import DATASETS, SOLD
 from porchlight.scope import FIRST_EXTRACT_MONTH, Period
 from porchlight.session import build_session
 from porchlight.sources.extracts import STANDARD_LAYOUT, ExtractLayout
+from porchlight.sources.feed_names import in_snake_case, original_names
 from porchlight.sources.files import Location
 from porchlight.sources.layers import read_layers
 from porchlight.sources.output import Output
@@ -64,31 +69,46 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
 
 
 def _rates(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
-    """Attach monthly mortgage rates."""
+    """Attach monthly mortgage rates. A dataset that is absent is skipped."""
     weekly = read_rate_series(spark, arguments.rates)
-    return _row_counts(enrich_with_rates(_tables(spark, arguments), weekly, _output(spark, arguments)))
+    present = {dataset: path for dataset, path in _paths(arguments).items() if Location(spark, path).exists()}
+    tables, out = _stage_io(spark, arguments, present)
+    return _row_counts(enrich_with_rates(tables, weekly, out))
 
 
 def _values(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Type dates and measures, and flag impossible values."""
-    return _row_counts(clean_values(_tables(spark, arguments), _output(spark, arguments)))
+    return _row_counts(clean_values(*_stage_io(spark, arguments, _paths(arguments))))
 
 
 def _consistency(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Flag impossible timelines and suspect coordinates."""
-    return _row_counts(check_consistency(_tables(spark, arguments), _output(spark, arguments)))
+    return _row_counts(check_consistency(*_stage_io(spark, arguments, _paths(arguments))))
 
 
 def _features(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Give sales their ratios, durations and school district."""
-    sold, districts = read_table(spark, arguments.sold), read_layers(spark, arguments.districts)
-    return _row_counts({SOLD: engineer_features(sold, districts, _output(spark, arguments))})
+    tables, out = _stage_io(spark, arguments, _paths(arguments))
+    return _row_counts({SOLD: engineer_features(tables[SOLD], read_layers(spark, arguments.districts), out)})
 
 
 def _profile(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Write the exploratory profile of a table."""
     profile = profile_sold if arguments.dataset == SOLD else profile_listings
-    return profile(read_table(spark, arguments.input), arguments.as_of, _output(spark, arguments))
+    tables, out = _stage_io(spark, arguments, {arguments.dataset: arguments.input})
+    table = tables[arguments.dataset]
+    return profile(with_inferred_types(table) if arguments.infer_types else table, arguments.as_of, out)
+
+
+def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Score residential sales with a saved model."""
+    tables, out = _stage_io(spark, arguments, _paths(arguments))
+    sales = residential(tables[SOLD])
+    if arguments.kind == "valuation":
+        return score_valuation(sales, arguments.model, Period(arguments.as_of, arguments.start), out)
+    if not arguments.rates:
+        raise ConfigurationError("the bidding model needs --rates")
+    return score_bidding(sales, read_rate_series(spark, arguments.rates), arguments.model, out)
 
 
 def _prepare(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -107,9 +127,19 @@ def _layout(arguments: Namespace) -> ExtractLayout:
     return ExtractLayout(arguments.sold_prefix, arguments.listings_prefix, arguments.camel_case)
 
 
-def _tables(spark: SparkSession, arguments: Namespace) -> dict[str, DataFrame]:
-    paths = {dataset: getattr(arguments, dataset) for dataset in DATASETS}
-    return {dataset: read_table(spark, path) for dataset, path in paths.items() if path}
+def _paths(arguments: Namespace) -> dict[str, str]:
+    return {dataset: path for dataset in DATASETS if (path := vars(arguments).get(dataset))}
+
+
+def _stage_io(
+    spark: SparkSession, arguments: Namespace, paths: Mapping[str, str | Sequence[str]]
+) -> tuple[dict[str, DataFrame], Output]:
+    """A stage's tables and its output. Under a feed's own column names, the tables written keep those too."""
+    out, tables = _output(spark, arguments), {dataset: read_table(spark, path) for dataset, path in paths.items()}
+    if not arguments.camel_case:
+        return tables, out
+    renamed = {dataset: in_snake_case(table) for dataset, table in tables.items()}
+    return renamed, replace(out, stored_names=original_names(tables.values()))
 
 
 def _output(spark: SparkSession, arguments: Namespace) -> Output:
@@ -130,6 +160,9 @@ def _options() -> dict[str, dict[str, object]]:
     return {
         "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
         "dataset": {"choices": DATASETS},
+        "kind": {"choices": ("valuation", "bidding")},
+        "--model": {"help": "folder of the saved model"},
+        "--infer-types": {"action": "store_true", "help": "first type the text columns that their values allow"},
         "--data": {"help": "folder of the five Parquet tables"},
         "--input": {"nargs": "+", "help": "locations of the table; the first that exists is read"},
         "--extracts": {"help": "folder of monthly CSV extracts"},
@@ -162,11 +195,13 @@ def _parser() -> argparse.ArgumentParser:
     feed = "--as-of --start --sold-prefix --listings-prefix --camel-case --format"
     add("report", _report, "--extracts --rates --districts --output", feed)
     add("ingest", _ingest, "--extracts --output", feed)
-    add("profile", _profile, "dataset --input --output", "--as-of --format")
-    add("rates", _rates, "--rates --output", "--sold --listings --format")
-    add("values", _values, "--sold --listings --output", "--format")
-    add("consistency", _consistency, "--sold --listings --output", "--format")
-    add("features", _features, "--sold --districts --output", "--format")
+    stage = "--camel-case --format"
+    add("profile", _profile, "dataset --input --output", f"--as-of --infer-types {stage}")
+    add("rates", _rates, "--rates --output", f"--sold --listings {stage}")
+    add("values", _values, "--sold --listings --output", stage)
+    add("consistency", _consistency, "--sold --listings --output", stage)
+    add("features", _features, "--sold --districts --output", stage)
+    add("score", _score, "kind --model --sold --output", f"--rates --as-of --start {stage}")
     add("prepare", _prepare, "--sold --listings --rates --districts --output")
     add("query", _query, "name --data", "--output --format")
     return parser

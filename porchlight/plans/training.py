@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from porchlight.models import bidding, valuation
 from porchlight.models.place_model import PlaceModel
 from porchlight.scope import Period
+from porchlight.sources.files import Location, first_existing
 from porchlight.sources.output import Output
 
 MODEL_FOLDER = "model"
 
 
 def train_valuation(sold: DataFrame, cutoff: date, period: Period, out: Output) -> DataFrame:
-    """Save a price model for `PlaceModel.load`, and return its estimates for the sales from the cutoff on."""
+    """Save a price model for `score_valuation`, and return its estimates for the sales from the cutoff on."""
     training, recent = valuation.split_by_closing(valuation.priced_sales(sold), cutoff)
     valuation.fit_price_model(training, period).save(out.folder / MODEL_FOLDER)
-    model = PlaceModel.load(out.folder / MODEL_FOLDER)
-    scored = out.write_table("estimates", valuation.estimate_prices(recent, model, period))
+    scored = score_valuation(recent, (out.folder / MODEL_FOLDER).path, period, out)
     out.write_report("accuracy", valuation.valuation_errors(scored, training))
     return scored
 
 
 def train_bidding(sold: DataFrame, weekly: DataFrame, cutoff: date, out: Output) -> DataFrame:
-    """Save a bidding model for `PipelineModel.load`, and return its scores for the sales from the cutoff on."""
+    """Save a bidding model for `score_bidding`, and return its scores for the sales from the cutoff on."""
     training, recent = valuation.split_by_closing(bidding.bidding_examples(sold, weekly), cutoff)
     model = bidding.fit_bidding_model(training)
     if model is not None:
@@ -33,3 +34,15 @@ def train_bidding(sold: DataFrame, weekly: DataFrame, cutoff: date, out: Output)
     scored = out.write_table("probabilities", bidding.score_bidding(recent, model))
     out.write_report("accuracy", bidding.area_under_curve(scored))
     return scored
+
+
+def score_valuation(sold: DataFrame, model_folder: str, period: Period, out: Output) -> DataFrame:
+    """Store and return the estimates of a model that `train_valuation` saved, without any training."""
+    model = PlaceModel.load(Location(out.spark, first_existing(out.spark, model_folder)))
+    return out.write_table("estimates", valuation.estimate_prices(valuation.priced_sales(sold), model, period))
+
+
+def score_bidding(sold: DataFrame, weekly: DataFrame, model_folder: str, out: Output) -> DataFrame:
+    """Store and return the scores of a model that `train_bidding` saved, without any training."""
+    model = PipelineModel.load(first_existing(out.spark, model_folder))
+    return out.write_table("probabilities", bidding.score_bidding(bidding.bidding_examples(sold, weekly), model))

@@ -18,7 +18,7 @@ def districts_to_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boundary vertex in longitude and latitude. Features that cannot be placed are saved as a report."""
     data = DataFolder(spark, data_dir)
     layers = data.districts()
-    data.new_output("boundaries").write_report("unusable_districts", boundaries.unusable_features(layers))
+    data.output("boundaries").write_report("unusable_districts", boundaries.unusable_features(layers))
     return boundaries.vertices(layers)
 
 

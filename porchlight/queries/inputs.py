@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -13,12 +15,13 @@ from porchlight.operators.cleaning import residential
 from porchlight.operators.frames import stack
 from porchlight.schema import DATASETS, LISTINGS, SOLD
 from porchlight.scope import Period
+from porchlight.sources.files import Location
 from porchlight.sources.output import Output
-from porchlight.sources.scratch import lasting_folder
 from porchlight.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+OUTPUT_SETTING = "spark.porchlight.outputDir"
 AS_OF_SETTING = "spark.porchlight.asOf"
 _DEFAULT_AS_OF = "2026-07-31"
 
@@ -72,6 +75,9 @@ class DataFolder:
     def datasets(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in DATASETS}
 
+    def existing_datasets(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in DATASETS if Location(self.spark, self.path_of(name)).exists()}
+
     def per_dataset(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The same report on sales and on listings, told apart by `dataset`."""
         return stack({name: report(table) for name, table in self.datasets().items()})
@@ -80,8 +86,14 @@ class DataFolder:
         """Some columns of all sales and listings together."""
         return self.listings().select(*names).union(self.sold().select(*names))
 
-    def new_output(self, job: str) -> Output:
-        """A fresh folder, below the session's checkpoint folder, for the tables and reports of one run."""
-        folder = lasting_folder(self.spark, job)
-        logger.info("%s writes to %s", job, folder.path)
-        return Output(folder)
+    def output(self, job: str) -> Output:
+        """The lasting folder of a job on this data. Each run replaces the tables, reports and models in it."""
+        warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
+        root, data = self.spark.conf.get(OUTPUT_SETTING, f"{warehouse}/porchlight"), Location(self.spark, self.path)
+        out = Output.at(self.spark, root) / f"data-{hashlib.sha256(data.uri.encode()).hexdigest()[:12]}" / job
+        logger.info("%s writes to %s", job, out.folder.path)
+        return out
+
+    def new_state(self, job: str) -> Location:
+        """An unused lasting folder, for a job that builds up its state from nothing."""
+        return self.output(f"{job}/{uuid.uuid4().hex}").folder

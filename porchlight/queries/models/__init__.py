@@ -27,14 +27,14 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's sales, valued by a saved model that has not seen them."""
     data = DataFolder(spark, data_dir)
-    scored = train_valuation(data.residential_sales(), _cutoff(data), data.period, data.new_output("valuation"))
+    scored = train_valuation(data.residential_sales(), _cutoff(data), data.period, data.output("valuation"))
     return scored.select("listing_key", "close_date", "close_price", "estimated_price")
 
 
 def above_list_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's sales, each with the chance that a saved model gave it of closing above asking."""
     data = DataFolder(spark, data_dir)
-    return train_bidding(data.residential_sales(), data.rates(), _cutoff(data), data.new_output("bidding"))
+    return train_bidding(data.residential_sales(), data.rates(), _cutoff(data), data.output("bidding"))
 
 
 def impute_living_area(spark: SparkSession, data_dir: str) -> DataFrame:

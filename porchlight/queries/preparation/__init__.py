@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.errors import RunStoppedError
-from porchlight.operators.cleaning import CONSISTENCY_FLAGS, VALUE_FLAGS, select_typed
-from porchlight.operators.frames import extract_months, stack, union_by_name
+from porchlight.operators.cleaning import CONSISTENCY_FLAGS, VALUE_FLAGS, select_typed, with_types
+from porchlight.operators.frames import constant_table, extract_months, stack, union_by_name, with_absent_as_null
 from porchlight.operators.rates import RATE, RATE_DATES
 from porchlight.plans import clean, enrich, features
 from porchlight.plans.incremental import ListingStore, SalesStore
@@ -18,37 +18,53 @@ from porchlight.queries.inputs import RECORD_ID, DataFolder
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY, DATE_COLUMNS, LISTINGS, MEASURE_COLUMNS, SOLD
 from porchlight.streaming.replay import monthly_loads
 
+_RATED_RECORD = (
+    f"dataset string, listing_key bigint, extract_month date, rate_date timestamp_ntz, year_month string, {RATE} double"
+)
+
 
 def enrich_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale and listing with the mean mortgage rate of its month."""
     data = DataFolder(spark, data_dir)
-    enriched = enrich.enrich_with_rates(data.datasets(), data.rates(), data.new_output("rates"))
+    enriched = enrich.enrich_with_rates(data.existing_datasets(), data.rates(), data.output("rates"))
 
     def shown(dataset: str) -> DataFrame:
         rows = select_typed(enriched[dataset], *RECORD_ID, RATE_DATES[dataset], "year_month", RATE)
         return rows.withColumnRenamed(RATE_DATES[dataset], "rate_date")
 
+    if not enriched:
+        return constant_table(spark, [], _RATED_RECORD)
     return stack({dataset: shown(dataset) for dataset in enriched})
 
 
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale and listing with typed dates and measures, and flags for impossible values."""
-    data = DataFolder(spark, data_dir)
-    cleaned = stack(clean.clean_values(data.datasets(), data.new_output("values")))
-    return cleaned.select("dataset", *RECORD_ID, *DATE_COLUMNS, *MEASURE_COLUMNS, *VALUE_FLAGS)
+    """Every sale and listing with typed dates and measures, and flags for impossible values.
+
+    A column that a table lacks is shown as null, and so sets no flag.
+    """
+    data, typed = DataFolder(spark, data_dir), (*DATE_COLUMNS, *MEASURE_COLUMNS)
+
+    def shown(cleaned: DataFrame) -> DataFrame:
+        absent = [name for name in typed if name not in cleaned.columns]
+        unset = {flag: F.lit(False) for flag in VALUE_FLAGS if flag not in cleaned.columns}
+        complete = with_types(with_absent_as_null(cleaned, absent), absent).withColumns(unset)
+        return complete.select(*RECORD_ID, *typed, *VALUE_FLAGS)
+
+    stored = clean.clean_values(data.datasets(), data.output("values"))
+    return stack({dataset: shown(cleaned) for dataset, cleaned in stored.items()})
 
 
 def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale and listing with flags for impossible timelines and suspect coordinates."""
     data = DataFolder(spark, data_dir)
-    flagged = stack(clean.check_consistency(data.datasets(), data.new_output("consistency")))
+    flagged = stack(clean.check_consistency(data.datasets(), data.output("consistency")))
     return flagged.select("dataset", *RECORD_ID, *COORDINATE_COLUMNS, *CONSISTENCY_FLAGS)
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its price ratios, durations, month and unified school district."""
     data = DataFolder(spark, data_dir)
-    return features.engineer_features(data.sold(), data.districts(), data.new_output("features")).select(
+    return features.engineer_features(data.sold(), data.districts(), data.output("features")).select(
         *RECORD_ID,
         "invalid_original_list_price_flag",
         "price_ratio",
@@ -67,7 +83,7 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_ready_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the reason, if any, why it was kept out of the table for analysis."""
     data = DataFolder(spark, data_dir)
-    parts = clean.split_for_analysis(data.sold(), data.new_output("analysis-ready"))
+    parts = clean.split_for_analysis(data.sold(), data.output("analysis-ready"))
     return union_by_name(parts.values()).select(*RECORD_ID, COUNTY, "close_price", "reject_reason")
 
 
@@ -75,7 +91,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the staged job during value cleaning, restart it, and reconcile all stages."""
     data = DataFolder(spark, data_dir)
     inputs = InputTables(*map(data.path_of, (SOLD, LISTINGS, "mortgage_rates", "school_districts")))
-    run = StagedRun(inputs, data.new_output("staged-run").folder)
+    run = StagedRun(inputs, data.new_state("staged-run"))
     with suppress(RunStoppedError):
         run.attempt(should_stop=lambda stage: stage == "values")
     return reconciliation(spark, run.attempt())
@@ -84,7 +100,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored county-month summary after the latest extract arrives along with the previous one again."""
     data = DataFolder(spark, data_dir)
-    sales, store = data.residential_sales(), SalesStore(data.new_output("sales-store").folder)
+    sales, store = data.residential_sales(), SalesStore(data.new_state("sales-store"))
     months = extract_months(sales)
     for delivered in (months[:-1], months[-2:]):
         store.load(sales.where(F.col("extract_month").isin(delivered)))
@@ -94,7 +110,7 @@ def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current state of every listing, after merging the extracts in three loads."""
     data = DataFolder(spark, data_dir)
-    store = ListingStore(data.new_output("listing-store").folder)
+    store = ListingStore(data.new_state("listing-store"))
     for load in monthly_loads(data.listings(), 3):
         store.load(load)
     return store.current()

@@ -23,14 +23,14 @@ _CATEGORY_COLUMNS = {
 def profile_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the full profile of the sales, and return its headline market figures."""
     data = DataFolder(spark, data_dir)
-    return profile.profile_sold(data.table_or_export(SOLD), data.period.as_of, data.new_output("sold-profile"))
+    return profile.profile_sold(data.table_or_export(SOLD), data.period.as_of, data.output("sold-profile"))
 
 
 def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the full profile of the listings, and return its headline figures on asking prices."""
     data = DataFolder(spark, data_dir)
     listings = data.table_or_export(LISTINGS)
-    return profile.profile_listings(listings, data.period.as_of, data.new_output("listings-profile"))
+    return profile.profile_listings(listings, data.period.as_of, data.output("listings-profile"))
 
 
 def structure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_rate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the rate match, and return the ten months that account for most rows without a rate."""
     data = DataFolder(spark, data_dir)
-    return validate_rates(_with_rates(data), data.new_output("rate-validation"))
+    return validate_rates(_with_rates(data), data.output("rate-validation"))
 
 
 def duplicate_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:

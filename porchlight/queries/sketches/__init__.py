@@ -23,7 +23,7 @@ def approx_trailing_year_summary(spark: SparkSession, data_dir: str) -> DataFram
     """Each county's trailing twelve-month median price and distinct sales, from stored monthly sketches."""
     data = DataFolder(spark, data_dir)
     monthly = sketches.monthly_sketches(data.residential_sales(), data.period)
-    return sketches.trailing_summary(data.new_output("sketches").write_table("monthly_sketches", monthly), data.period)
+    return sketches.trailing_summary(data.output("sketches").write_table("monthly_sketches", monthly), data.period)
 
 
 def frequent_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from porchlight.streaming.sales import CountyMonthTotals, DistinctSales, TableAp
 def stream_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file that landed in a watched folder: the residential rows stored and their asking prices."""
     data = DataFolder(spark, data_dir)
-    loader, watched = ExtractLoader(data.new_output("extract-loader").folder), scratch_folder(spark, "watched").path
+    loader, watched = ExtractLoader(data.new_state("extract-loader")), scratch_folder(spark, "watched").path
     records, earlier_year = data.extract_records(), holds(F.year(loader.layout.month()) < data.period.as_of.year)
     for wave in (earlier_year, ~earlier_year):
         write_record_files(records.where(wave), watched)
@@ -40,7 +40,7 @@ def stream_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residential sales that were cleaned and given their rate and district as they arrived."""
     data = DataFolder(spark, data_dir)
-    job, sales = TableAppender(data.new_output("enriched-sales").folder), Replay(data.sold())
+    job, sales = TableAppender(data.new_state("enriched-sales")), Replay(data.sold())
     enriched = enrich_sales(sales.stream(), data.rates(), data.districts())
     backfill(lambda: job.start(enriched), sales)
     shown = ("close_date", "close_price", "price_per_sqft", RATE, "district_name", "any_flag")
@@ -51,7 +51,7 @@ def stream_county_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales totals per county and closing month, revised for late sales."""
     data = DataFolder(spark, data_dir)
     sales = Replay(data.sold().select(*CountyMonthTotals.COLUMNS))
-    job = CountyMonthTotals(data.new_output("county-totals").folder, state_partitions=sales.state_partitions)
+    job = CountyMonthTotals(data.new_state("county-totals"))
     backfill(lambda: job.start(sales.stream()), sales)
     return job.table()
 
@@ -60,7 +60,7 @@ def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported sale once, however often the extracts repeat it."""
     data = DataFolder(spark, data_dir)
     sales = Replay(data.sold().select("extract_month", *DistinctSales.COLUMNS))
-    job = DistinctSales(data.new_output("distinct-sales").folder, state_partitions=sales.state_partitions)
+    job = DistinctSales(data.new_state("distinct-sales"))
     backfill(lambda: job.start(sales.stream()), sales)
     return job.table()
 
@@ -70,7 +70,7 @@ def stream_listing_sale_match(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     listings = Replay(data.listings().select(*ListingSaleMatcher.LISTING_COLUMNS))
     sales = Replay(data.sold().select(*ListingSaleMatcher.SALE_COLUMNS))
-    job = ListingSaleMatcher(data.new_output("listing-sale-match").folder)
+    job = ListingSaleMatcher(data.new_state("listing-sale-match"))
     backfill(lambda: job.start(listings.stream(), sales.stream()), listings, sales)
     return job.table()
 
@@ -78,7 +78,7 @@ def stream_listing_sale_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every extract that shows an asking price cut by more than half a percent."""
     data = DataFolder(spark, data_dir)
-    job = PriceCutAlerts(data.new_output("price-cut-alerts").folder)
+    job = PriceCutAlerts(data.new_state("price-cut-alerts"))
     listings = Replay(data.listings().select(*job.COLUMNS))
     backfill(lambda: job.start(listings.stream()), listings)
     return job.table()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,12 @@ class Output:
     """Tables go to `<folder>/<name>` and reports, always as CSV, to `<folder>/reports/<name>`.
 
     Writing a name again replaces that one table or report and touches nothing else in the folder.
+    `stored_names` gives table columns other names in the files, such as those of the feed they came from.
     """
 
     folder: Location
     table_format: str = PARQUET
+    stored_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, table_format: str = PARQUET) -> Output:
@@ -39,11 +41,11 @@ class Output:
 
     def write_table(self, name: str, table: Deliverable) -> DataFrame:
         """Store a table and return it as stored."""
-        return self._write(self.folder / name, table, self.table_format)
+        return self._write(self.folder / name, table, self.table_format, self.stored_names)
 
     def write_report(self, name: str, report: Deliverable) -> DataFrame:
         """Store a report and return it as stored."""
-        return self._write(self.folder / "reports" / name, report, CSV)
+        return self._write(self.folder / "reports" / name, report, CSV, {})
 
     def write_all(
         self, tables: Mapping[str, Deliverable] | None = None, reports: Mapping[str, Deliverable] | None = None
@@ -53,7 +55,8 @@ class Output:
         actions |= {name: partial(self.write_report, name, report) for name, report in (reports or {}).items()}
         return run_together(self.spark, actions)
 
-    def _write(self, target: Location, deliverable: Deliverable, table_format: str) -> DataFrame:
-        df = deliverable if isinstance(deliverable, DataFrame) else deliverable()
-        write_table(df, target.path, table_format)
-        return read_written(self.spark, target.path, table_format, df.schema)
+    def _write(self, target: Location, result: Deliverable, table_format: str, names: Mapping[str, str]) -> DataFrame:
+        df = result if isinstance(result, DataFrame) else result()
+        renamed = df.withColumnsRenamed(dict(names)) if names else df
+        write_table(renamed, target.path, table_format)
+        return read_written(self.spark, target.path, table_format, renamed.schema).toDF(*df.columns)
