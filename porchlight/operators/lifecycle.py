@@ -108,6 +108,41 @@ def active_inventory(listings: DataFrame, sold: DataFrame, period: Period) -> Da
     )
 
 
+def listing_periods(listings: DataFrame, sold: DataFrame, observed_until: date) -> DataFrame:
+    """The `first_day` and `last_day` of each listing on the market. One that ends before it starts is left out."""
+    last_day = F.least(F.least("agreed", "closed", "removed").cast("date"), F.lit(observed_until))
+    days = named(first_day=F.col("listed").cast("date"), last_day=last_day)
+    return _lives(listings, sold).select("listing_key", *days).where(F.col("first_day") <= F.col("last_day"))
+
+
+def selling_spells(periods: DataFrame, homes: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Merge the `listing_periods` of each home, its `group_id`, while they overlap or follow within the gap.
+
+    Relisting resets a listing's days on market; `market_days` counts the days that any listing of the
+    spell covers. Listings that start on one day are merged first, so a home's window is bounded by the calendar.
+    """
+    start, end, key = F.col("first_day"), F.col("last_day"), F.col("listing_key")
+    days = periods.join(homes, "listing_key").groupBy("group_id", "first_day")
+    last = F.max(F.struct(start, key, F.datediff(end, start).alias("days")))
+    days = days.agg(*named(first_key=F.min(key), last=last, listings=F.count("*"), last_day=F.max(end)))
+    in_order = Window.partitionBy("group_id").orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("reached", reached)
+    spell_no = F.count_if(F.datediff(start, "reached") > max_gap_days).over(in_order)
+    new_days = F.greatest(F.datediff(end, F.greatest(start, "reached")), F.lit(0))
+    summary = {
+        "first_key": F.min_by("first_key", start),
+        "last_key": F.max("last")["listing_key"],
+        "listing_count": F.sum("listings"),
+        "first_day": F.min(start),
+        "last_day": F.max(end),
+        "market_days": F.sum(new_days).cast("int"),
+        "last_listing_days": F.max("last")["days"],
+    }
+    spells = days.withColumn("spell_no", spell_no).groupBy("group_id", "spell_no").agg(*named(**summary))
+    return spells.select(*dict.fromkeys(["first_key", "last_key", "group_id", *summary]))
+
+
 def open_contracts(listings: DataFrame, sold: DataFrame, max_age_months: int = 2) -> DataFrame:
     """Per county and `month`: accepted offers that had neither closed nor fallen through by its end.
 

@@ -5,20 +5,24 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from porchlight.operators.boundaries import geometry_sizes
+from porchlight.operators.cleaning import CLEANING_FLAGS
 from porchlight.operators.extracts import Extracts, header_check, load_manifest
 from porchlight.operators.frames import stack, with_absent_as_null
-from porchlight.operators.rates import series_extent
-from porchlight.plans.ingest import ingest, load_without_repeats, quarantine_records
+from porchlight.operators.rates import RATE, series_extent
+from porchlight.plans.combined import run_from_combined_files
+from porchlight.plans.ingest import ingest, ingest_without_schema, load_without_repeats, quarantine_records
 from porchlight.plans.market_report import LandedFiles, run_market_report
 from porchlight.queries.inputs import RECORD_ID, DataFolder
-from porchlight.schema import COUNTY, LISTINGS
+from porchlight.schema import COUNTY, DATASETS, LISTINGS
 from porchlight.session import run_together
 from porchlight.sources.extracts import read_extracts
+from porchlight.sources.feed_names import in_camel_case
 from porchlight.sources.layers import read_layers, write_layers
 from porchlight.sources.rate_file import RATE_COLUMNS, read_rate_series
-from porchlight.sources.records import write_record_files
+from porchlight.sources.records import as_csv_records, write_record_files
 from porchlight.sources.scratch import scratch_folder
 from porchlight.sources.tables import CSV, read_table, write_table
 
@@ -26,7 +30,7 @@ from porchlight.sources.tables import CSV, read_table, write_table
 def ingest_monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residential records of all monthly extract files, aligned by header name."""
     data = DataFolder(spark, data_dir)
-    combined = stack(ingest(_extract_files(data), data.period, data.new_output("ingest")))
+    combined = stack(ingest(_extract_files(data), data.period, data.output("ingest")))
     fields = (
         "listing_key",
         COUNTY,
@@ -43,11 +47,17 @@ def ingest_monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.withColumn("listing_key", shown["listing_key"].cast("bigint"))
 
 
+def load_extracts_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all extract records with inferred types, and show what was inferred for each file and column."""
+    data = DataFolder(spark, data_dir)
+    return ingest_without_schema(_extract_files(data), data.period, data.output("ingest-inferred"))
+
+
 def extract_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each expected month, which files were loaded and how many rows the residential filter removed."""
     data = DataFolder(spark, data_dir)
     extracts = Extracts.of(read_extracts(spark, _extract_files(data), data.period))
-    return load_manifest(extracts.file_counts(), data.period)
+    return load_manifest(extracts.classified().file_counts(), data.period)
 
 
 def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +69,13 @@ def drop_repeated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load listings without their repeated columns, and show how often a dropped copy disagreed."""
     data = DataFolder(spark, data_dir)
     records = read_extracts(spark, _extract_files(data), datasets=[LISTINGS])
-    return load_without_repeats(Extracts.of(records), data.new_output("listings"))
+    return load_without_repeats(Extracts.of(records), data.output("listings"))
 
 
 def quarantine_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that do not fit the declared schema, each with its first fault."""
     data = DataFolder(spark, data_dir)
-    return quarantine_records(Extracts.of(data.extract_records()), data.new_output("quarantine")).drop("record_text")
+    return quarantine_records(Extracts.of(data.extract_records()), data.output("quarantine")).drop("record_text")
 
 
 def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +84,7 @@ def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     A recipient prefers a revised export and falls back on the regular one.
     """
     data = DataFolder(spark, data_dir)
-    listings, folder = data.listings(), data.new_output("export").folder
+    listings, folder = data.listings(), data.output("export").folder
     revised, regular = (folder / "listings_revised").path, (folder / "listings").path
     for _ in range(2):
         write_table(listings, regular, CSV, partition_by=["extract_month"])
@@ -98,7 +108,7 @@ def rate_series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_district_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the GeoJSON layers, with their attributes and the size of their geometry."""
-    return geometry_sizes(read_layers(spark, _layer_files(DataFolder(spark, data_dir))))
+    return geometry_sizes(read_layers(spark, _layer_files(DataFolder(spark, data_dir)), shorten_urns=False))
 
 
 def files_to_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +116,33 @@ def files_to_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     restore = {"extracts": _extract_files, "rates": _rate_file, "districts": _layer_files}
     files = LandedFiles(**run_together(spark, {kind: partial(step, data) for kind, step in restore.items()}))
-    return run_market_report(files, data.period, data.new_output("market-report"))
+    return run_market_report(files, data.period, data.output("market-report"))
+
+
+def combined_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale and listing after the stages have handed them on as CSV, starting from one file per dataset."""
+    data = DataFolder(spark, data_dir)
+    files = run_together(spark, {dataset: partial(_combined_file, data, dataset) for dataset in DATASETS})
+    last = run_from_combined_files(files, data.rates(), data.districts(), data.period.as_of, data.output("csv-stages"))
+    return stack(last).select(
+        "dataset",
+        F.col("listing_key").cast("bigint"),
+        F.col("extract_month").cast("date"),
+        "unparsed_address",
+        "public_remarks",
+        F.col("close_date").cast("timestamp_ntz"),
+        F.col("close_price").cast("double"),
+        F.col(RATE).cast("double"),
+        sum(F.col(flag).cast("boolean").cast("int") for flag in CLEANING_FLAGS).alias("flag_count"),
+        F.col("price_per_sqft").cast("double"),
+        "district_name",
+    )
+
+
+def _combined_file(data: DataFolder, dataset: str) -> str:
+    folder, name = scratch_folder(data.spark, "combined"), f"{dataset}.csv"
+    write_record_files(as_csv_records(in_camel_case(data.table(dataset)), name), folder.path)
+    return (folder / name).path
 
 
 def _extract_files(data: DataFolder) -> str:

@@ -1,21 +1,7 @@
-WITH markers AS (
-    SELECT [
-        '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
-        'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
-    ] AS missing, *
-    FROM listings
-),
-texts AS (
-    SELECT *, list_transform(
-        [property_type, county_or_parish, unparsed_address, list_price, listing_contract_date, levels,
-         public_remarks],
-        lambda cell: CASE WHEN NOT list_contains(missing, cell) THEN cell END
-    ) AS kept
-    FROM markers
-)
 SELECT
-    listing_key, extract_month, kept[1] AS property_type, kept[2] AS county_or_parish,
-    kept[3] AS unparsed_address, kept[4] AS list_price, kept[5] AS listing_contract_date,
+    listing_key, extract_month, read_field(property_type) AS property_type,
+    read_field(county_or_parish) AS county_or_parish, read_field(unparsed_address) AS unparsed_address,
+    read_field(list_price) AS list_price, read_field(listing_contract_date) AS listing_contract_date,
     CASE WHEN NOT isnan(lot_size_acres) THEN lot_size_acres END AS lot_size_acres,
-    kept[6] AS levels, kept[7] AS public_remarks
-FROM texts
+    read_field(levels) AS levels, read_field(public_remarks) AS public_remarks
+FROM listings

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.operators import lifecycle
+from porchlight.operators import homes, lifecycle
 from porchlight.queries.inputs import DataFolder
 
 
@@ -17,10 +17,17 @@ def active_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each listing's spells of status and asking price, with their validity periods."""
     data = DataFolder(spark, data_dir)
-    return data.new_output("history").write_table("status_history", lifecycle.status_history(data.listings()))
+    return data.output("history").write_table("status_history", lifecycle.status_history(data.listings()))
 
 
 def time_to_contract_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county: the share of residential listings still without an accepted offer after each day."""
     data = DataFolder(spark, data_dir)
     return lifecycle.time_to_contract_curve(data.residential_listings(), data.period.last_day)
+
+
+def relisting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's overlapping and quickly renewed listings merged, with the days it was really on the market."""
+    data = DataFolder(spark, data_dir)
+    periods = lifecycle.listing_periods(data.residential_listings(), data.residential_sales(), data.period.last_day)
+    return lifecycle.selling_spells(periods, homes.identity_groups(data.pooled(*homes.ADDRESS_COLUMNS)))

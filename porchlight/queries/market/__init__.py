@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.operators import features, market, rates, segments, trends
+from porchlight.operators import features, market, rates, revisions, segments, trends
 from porchlight.operators.frames import stack
 from porchlight.queries.inputs import RECORD_ID, DataFolder
 from porchlight.schema import COUNTY, LISTINGS, SOLD
@@ -106,3 +106,8 @@ def payment_at_contract_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     financed = rates.with_contract_payment(data.residential_sales(), data.rates())
     return financed.select(*RECORD_ID, "contract_day", "rate_day", "weekly_rate", "monthly_payment")
+
+
+def market_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's monthly sales and median price as every extract restated them."""
+    return revisions.figure_revisions(DataFolder(spark, data_dir).sold())

@@ -15,9 +15,6 @@ SELECT
     try_strptime(regexp_extract(file_name, '^(?:Sold|Listing)(\d{6})\.csv$', 1), '%Y%m')::DATE AS extract_month,
     row_number() OVER in_file = 1 AS is_header,
     first_value(fields) OVER in_file AS header_names,
-    list_transform(fields, lambda field: CASE WHEN field NOT IN (
-        '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
-        'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
-    ) THEN field END) AS cells
+    list_transform(fields, lambda field: read_field(field)) AS cells
 FROM split
 WINDOW in_file AS (PARTITION BY file_path ORDER BY record_no)

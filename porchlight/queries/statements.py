@@ -33,7 +33,18 @@ translate(
     'abcdefghijklmnopqrstuvwxyz',
     'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
 
-_READERS = {"read_number": READ_NUMBER_SQL, "read_date": READ_DATE_SQL, "read_name": READ_NAME_SQL}
+READ_FIELD_SQL = """
+CASE WHEN VALUE NOT IN (
+    '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
+    'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
+) THEN VALUE END"""
+
+_READERS = {
+    "read_number": READ_NUMBER_SQL,
+    "read_date": READ_DATE_SQL,
+    "read_name": READ_NAME_SQL,
+    "read_field": READ_FIELD_SQL,
+}
 
 
 def statement(name: str) -> str:
