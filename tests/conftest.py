@@ -9,22 +9,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from porchlight.queries.inputs import DataFolder
+from porchlight.queries.inputs import OUTPUT_SETTING, DataFolder
 from porchlight.session import build_session, temporary_settings
 from porchlight.sources.output import Output
 from tests.support import LARGE_INPUT_PLANS, Tables
 
-# Tests look up the plans that a job ran, so none may be forgotten.
+# Tests look up the plans and stages of jobs, which must not be forgotten while others run beside them.
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
-    "spark.sql.ui.retainedExecutions": "1000000",
+    "spark.sql.ui.retainedExecutions": "3000",
+    "spark.ui.retainedJobs": "5000",
 }
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = build_session("local[*]", {**_SETTINGS, OUTPUT_SETTING: str(tmp_path_factory.mktemp("output"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

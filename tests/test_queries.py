@@ -13,7 +13,7 @@ from porchlight.errors import MissingInputError
 from porchlight.queries.catalog import all_queries
 from porchlight.queries.statements import has_statement, statement
 from tests.odd_market import odd_tables
-from tests.support import LARGE_INPUT_PLANS, Tables, assert_same_rows, duckdb_rows, plan_of
+from tests.support import LARGE_INPUT_PLANS, Tables, assert_same_rows, duckdb_rows, recorded_plans
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -60,7 +60,7 @@ UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|Eval
 class Result(NamedTuple):
     columns: list[str]
     rows: list[tuple]
-    plan: str
+    plans: list[str]
     stated: tuple[list[str], list[tuple]] | None
 
 
@@ -74,9 +74,11 @@ def results(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[tuple
         session = spark.newSession()
         for key, value in SETTINGS[data].items():
             session.conf.set(key, value)
-        df = QUERIES[name](session, folders[data])
+        with recorded_plans(session) as plans:
+            df = QUERIES[name](session, folders[data])
+            rows = df.collect()
         stated = duckdb_rows(folders[data], statement(name)) if name in STATED and data != "empty" else None
-        return Result(df.columns, df.collect(), plan_of(df), stated)
+        return Result(df.columns, rows, plans, stated)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(5) as pool:
@@ -88,7 +90,8 @@ def results(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[tuple
 def test_query_returns_what_its_statement_says(results, data, name):
     result = results[data, name].result()
     assert result.rows
-    assert not UNSCALABLE_OPERATORS.search(result.plan)
+    assert result.plans
+    assert not UNSCALABLE_OPERATORS.findall("".join(result.plans))
     if result.stated:
         columns, rows = result.stated
         assert result.columns == columns

@@ -13,9 +13,11 @@ from porchlight.errors import MissingInputError, RowCountError, SchemaError
 from porchlight.operators import cleaning
 from porchlight.operators.extracts import Extracts
 from porchlight.plans import clean, enrich, ingest, profile
+from porchlight.queries import models, preparation
+from porchlight.queries.inputs import DataFolder
 from porchlight.schema import LISTINGS, SOLD
-from porchlight.sources.tables import CSV, read_table
-from tests.support import PERIOD, record, rows_of, saved_report, square
+from porchlight.sources.tables import CSV, read_table, write_table
+from tests.support import PERIOD, assert_same_rows, record, rows_of, saved_report, square
 
 
 def write_files(folder, files):
@@ -96,6 +98,51 @@ def test_rates_skip_what_they_cannot_date_and_warn_of_gaps(tables, out, caplog):
     assert enrich.enrich_with_rates({}, weekly, out) == {}
 
 
+def test_the_rates_stage_shows_raw_dates_parse_counts_and_a_preview_by_key(tables, out):
+    dates = ["1/9/2024", None, "2024-01-10", "soon", *["1/1/2024"] * 2, *["1900-01-01"] * 6]
+    sold = tables.sold(*(record(key, close_date=text) for key, text in enumerate(dates)))
+    enrich.enrich_with_rates({SOLD: sold}, tables.rates(("2024-01-04", "6")), out)
+    assert [row["close_date"] for row in saved_report(out, "sold_raw_dates")] == [dates[0], *dates[2:7]]
+    (audit,) = saved_report(out, "sold_date_audit")
+    assert (audit["retried"], audit["recovered"], audit["still_null"]) == ("8", "7", "1")
+    assert [row["rate_30yr_fixed"] for row in saved_report(out, "sold_preview")] == ["6.0", "", "6.0", "", "6.0"]
+
+
+def test_the_listings_profile_counts_statuses_with_and_without_null(tables, out):
+    rows = record(mls_status="Active", close_date="soon", year_built=1990.0), record(year_built=1990.0)
+    profile.profile_listings(tables.listings(*rows), PERIOD.as_of, out)
+    assert [(row["category"], row["share_pct"]) for row in saved_report(out, "known_statuses")] == [("Active", "100.0")]
+    assert [row["share_pct"] for row in saved_report(out, "statuses")] == ["50.0", "50.0"]
+    assert saved_report(out, "year_built") == [{"year_built": "1990.0", "row_count": "2"}]
+    missing = {row["column_name"]: row["missing_count"] for row in saved_report(out, "missing_values")}
+    assert (missing["close_date"], missing["mls_status"], missing["listing_key"]) == ("2", "1", "0")
+
+
+def test_a_second_run_replaces_the_outputs_of_a_query(spark, tables):
+    data = DataFolder(spark, tables.data_dir(sold=[record()]))
+    for _ in range(2):
+        assert preparation.check_consistency(spark, data.path).count() == 1
+    assert stored(data.output("consistency"), SOLD).count() == 1
+    assert [path.name for path in Path(data.output("consistency").folder.path).parent.iterdir()] == ["consistency"]
+
+
+@pytest.mark.parametrize(
+    ("kind", "train", "table"),
+    [
+        ("valuation", models.close_price_estimate, "estimates"),
+        ("bidding", models.above_list_probability, "probabilities"),
+    ],
+)
+def test_a_saved_model_scores_again_without_training(sample, tmp_path, out, kind, train, table):
+    trained, rates = train(sample.spark, sample.path), str(tmp_path / "rates")
+    write_table(sample.rates(), rates, CSV)
+    model = (sample.output(kind).folder / "model").path
+    options = ["--model", model, "--sold", sample.path_of(SOLD), "--rates", rates, "--as-of", "2026-07-31"]
+    assert main(["score", kind, *options, "--output", out.folder.path]) == 0
+    recent = stored(out, table).where("close_date >= '2026-01-01'")
+    assert_same_rows(recent.select(*trained.columns).collect(), trained.collect())
+
+
 def test_value_cleaning_works_with_whatever_columns_there_are(tables, out, caplog):
     sold = tables.sold(record(close_price="$5", close_date="soon")).select("close_price", "close_date")
     cleaned = clean.clean_values({SOLD: sold, LISTINGS: tables.listings(record()).select("city")}, out)
@@ -110,6 +157,7 @@ def test_value_cleaning_works_with_whatever_columns_there_are(tables, out, caplo
     missing = {row["column_name"]: row["missing_count"] for row in saved_report(out, "sold_missing_values")}
     assert missing == {"close_date": "1", "close_price": "0"}
     assert saved_report(out, "sold_number_audit")[0]["commonest_unreadable"] == "$5"
+    assert [row["column_name"] for row in saved_report(out, "sold_most_missing")] == ["close_date", "close_price"]
 
 
 def test_cleaning_stops_on_absent_input_and_on_lost_rows(tables, out, monkeypatch):
@@ -150,7 +198,7 @@ def folder(spark, tmp_path):
     properties, geometry = {"DistrictName": "Tarn", "DistrictType": "Unified"}, [square(-120, 36, 0.2)]
     layer = {"features": [{"properties": properties, "geometry": {"type": "Polygon", "coordinates": geometry}}]}
     files = {
-        "extracts/FeedSold202402.csv": header + rows,
+        "extracts/_late/FeedSold202402.csv": header + rows,
         "extracts/FeedListing202402.csv": header + rows,
         "rates.csv": "week,rate\n2024-01-04,6.5\n",
         "districts.geojson": json.dumps(layer),
@@ -174,6 +222,17 @@ def test_the_stages_can_be_run_one_by_one(folder, out):
     assert [list(row.values()) for row in saved_report(out / "features", "busiest_counties")] == [ALDER_SUMMARY]
 
 
+def test_a_stage_starts_from_a_combined_file_and_keeps_the_feeds_names(folder, out):
+    combined = f"{folder}/extracts/_late/FeedSold202402.csv"
+    options = f"--camel-case --format csv --output {folder}/out"
+    assert main(f"profile sold --input {combined} --infer-types {options}/profile".split()) == 0
+    assert {"metric": "Median ClosePrice", "metric_value": "600000.0"} in saved_report(out / "profile", "headlines")
+
+    assert main(f"rates --sold {combined} --listings absent --rates {folder}/rates.csv {options}".split()) == 0
+    header = next(Path(folder, "out", SOLD).glob("*.csv")).read_text().splitlines()[0]
+    assert header == Path(combined).read_text().splitlines()[0] + ",year_month,rate_30yr_fixed"
+
+
 def test_the_command_line_turns_published_files_into_the_report(spark, folder, out, capsys):
     write_files(Path(folder), {"out/reports/market_report/part-stale.csv": "county_or_parish\nStale\n"})
     command = (
