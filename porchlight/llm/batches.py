@@ -1,11 +1,10 @@
-"""Running vectorised Python over the texts of a table, and storing what lies between two such steps."""
+"""Running vectorised Python over the Arrow batches of a table."""
 
 from __future__ import annotations
 
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -18,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import porchlight
-from porchlight.session import temporary_settings
-from porchlight.sources.scratch import materialize, scratch_folder
+from porchlight.llm.tables import with_fields
+from porchlight.sources.scratch import scratch_folder
 
 # Arrays of equal length by column name.
 Columns = Mapping[str, Any]
@@ -31,16 +30,6 @@ _BATCH_BYTES = 3 * 2**20
 _equipped: WeakSet[SparkContext] = WeakSet()
 
 
-def text_bytes() -> Column:
-    return F.col("text").cast("string").cast("binary").alias("text")
-
-
-def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
-    """The id, or for a row without one a number of at least 2**62 that its content fixes."""
-    stand_in = F.shiftrightunsigned(F.xxhash64(content), 2) + 2**62
-    return F.coalesce(F.col(id_column).cast("long"), stand_in).alias("key")
-
-
 def annotate(df: DataFrame, source: Column, work: Callable[[pa.Array], Columns], schema: Schema) -> DataFrame:
     """Add the columns that `work` computes from each batch of one column. Nothing is shuffled."""
     compute = as_task(df.sparkSession, work, schema)
@@ -77,37 +66,6 @@ def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
-    name = unused_name(df)
-    df = df.withColumn(name, struct)
-    return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
-
-
-def with_results(df: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Add the other columns of the one row of `results` that has this `key`, or nulls if there is none."""
-    name = unused_name(df)
-    packed = results.select(F.struct("*").alias(name))
-    joined = df.join(packed, key == F.col(name)["key"], "left")
-    return with_fields(joined, F.col(name).dropFields("key")).drop(name)
-
-
-def unused_name(df: DataFrame) -> str:
-    """A column name that is longer than any the table has."""
-    return "result".rjust(max(map(len, df.columns), default=0) + 1, "_")
-
-
-def store(df: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder, and free the shuffle files that led to it."""
-    with freeing_shuffles(df.sparkSession):
-        return materialize(df)
-
-
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, Spark drops a query's shuffle files when it ends, without awaiting garbage collection."""
-    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-
-
 def _prepare_workers(spark: SparkSession) -> None:
     """Bound the batches that reach Python, unless the session does, and send the workers this library."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

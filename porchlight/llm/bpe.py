@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm import arrays
-from porchlight.llm.batches import Columns, annotate, text_bytes
+from porchlight.llm.batches import Columns, annotate
 from porchlight.llm.bpe_vocabulary import INSIDE_TOKEN, Vocabulary
+from porchlight.llm.tables import text_bytes
 
 LEAF_BYTES = 1024
 
 _FIRST_REACH = 8
+_BYTES_AT_ONCE = 4 * 2**20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
@@ -91,9 +93,12 @@ class _Reduction:
     def of_leaves(
         cls, vocabulary: Vocabulary, data: np.ndarray, piece_starts: np.ndarray, leaf_starts: np.ndarray
     ) -> _Reduction:
-        cuts = piece_starts.copy()
-        cuts[leaf_starts] = True
-        token_at = np.append(vocabulary.merge(data, np.flatnonzero(cuts)), np.int32(0))
+        cuts, edges = piece_starts.copy(), np.append(leaf_starts, len(data))
+        cuts[edges] = True
+        token_at = np.zeros(len(data) + 1, np.int32)
+        for leaves in arrays.portions(np.diff(edges), _BYTES_AT_ONCE):
+            start, end = edges[leaves.start], edges[leaves.stop]
+            token_at[start:end] = vocabulary.merge(data[start:end], np.flatnonzero(cuts[start : end + 1]))
         return cls(vocabulary, data, piece_starts, token_at)
 
     def join(self, lows: np.ndarray, seams: np.ndarray, highs: np.ndarray) -> None:

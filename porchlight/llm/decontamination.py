@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import named
 from porchlight.llm import arrays
-from porchlight.llm.batches import Columns, map_batches, row_key, text_bytes, unused_name, with_results
+from porchlight.llm.batches import Columns, map_batches
+from porchlight.llm.tables import row_key, text_bytes, unused_name, with_results
 from porchlight.llm.words import Words
 from porchlight.operators.frames import union_by_name
 from porchlight.sizing import as_lookup

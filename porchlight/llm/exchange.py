@@ -6,7 +6,9 @@ senders of it and answers them. So a hash that is in every document costs its sh
 and answers reach the texts without any position having been shuffled. Texts cross the network once,
 however many rounds follow, because Spark reuses that shuffle.
 
-What one side sends to another is a *parcel*: a row with `to`, `sender` and packed arrays.
+What one side sends to another is a *parcel*: a row with `to`, `sender` and packed arrays. Parcels thin out
+as shards multiply, to one entry per row at worst, so give a very large corpus the largest chunks that fit:
+a task needs about 25 times a chunk's size in memory.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from porchlight.llm.arrays import binary_array, flat_bytes, starts_run
-from porchlight.llm.batches import Columns, Schema, as_struct, as_task, row_key, text_bytes, unused_name, with_fields
+from porchlight.llm.batches import Columns, Schema, as_struct, as_task
+from porchlight.llm.tables import row_key, text_bytes, unused_name, with_fields
 
 CHUNK_BYTES = 6 * 2**20
 

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import named, rank_by
 from porchlight.llm import arrays, exchange
-from porchlight.llm.batches import Columns, freeing_shuffles, row_key, store, unused_name, with_results
+from porchlight.llm.batches import Columns
 from porchlight.llm.incidence import Incidence, least_reachable
+from porchlight.llm.tables import freeing_shuffles, row_key, store, unused_name, with_results
 from porchlight.llm.words import Words
 from porchlight.operators.components import component_roots
 from porchlight.sizing import as_lookup

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from porchlight.errors import SchemaError
 from porchlight.functions.columns import named, rank_by
 from porchlight.llm import arrays, exchange, vectors
-from porchlight.llm.batches import Columns, annotate, map_batches, row_key, store, text_bytes
+from porchlight.llm.batches import Columns, annotate, map_batches
 from porchlight.llm.crf import Crf, Lexicon
+from porchlight.llm.tables import row_key, store, text_bytes
 from porchlight.llm.words import Words
 from porchlight.operators.frames import constant_table
 

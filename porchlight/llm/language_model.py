@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.columns import rank_by
 from porchlight.llm import arrays, exchange, vectors
-from porchlight.llm.batches import Columns, map_batches, map_partitions, row_key, store, text_bytes
+from porchlight.llm.batches import Columns, map_batches, map_partitions
 from porchlight.llm.maxent import SIDE, MaxEnt
+from porchlight.llm.tables import row_key, store, text_bytes
 from porchlight.llm.words import Words, leading_bytes
 
 HASH_BITS = 21

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.columns import holds, named
 from porchlight.llm import exchange
-from porchlight.llm.batches import Columns, map_batches, row_key, store, text_bytes
+from porchlight.llm.batches import Columns, map_batches
 from porchlight.llm.cuckoo import CuckooFilter
+from porchlight.llm.tables import row_key, store, text_bytes
 from porchlight.operators.frames import constant_table
 from porchlight.sources.tables import read_table
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import holds, named, text_array
-from porchlight.llm.batches import store, with_results
 from porchlight.llm.pii import candidates
 from porchlight.llm.pii.boosting import BoostedTrees
+from porchlight.llm.tables import store, with_results
 from porchlight.operators.frames import with_columns_once
 from porchlight.sizing import as_lookup
 

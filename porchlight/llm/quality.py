@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import named
 from porchlight.llm import arrays
-from porchlight.llm.batches import Columns, annotate, store, text_bytes, unused_name
+from porchlight.llm.batches import Columns, annotate
 from porchlight.llm.forest import IsolationForest
+from porchlight.llm.tables import store, text_bytes, unused_name
 from porchlight.llm.words import Words, is_capital, is_continuation, is_digit, is_letter
 
 MIN_WORDS = 20

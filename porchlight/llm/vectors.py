@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm import arrays, exchange
-from porchlight.llm.batches import Columns, freeing_shuffles
+from porchlight.llm.batches import Columns
+from porchlight.llm.tables import freeing_shuffles
 
 BLOCKS = "block int, values binary"
 

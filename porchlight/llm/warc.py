@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import named
 from porchlight.llm import warc_format
-from porchlight.llm.batches import Columns, map_partitions, row_key, store
+from porchlight.llm.batches import Columns, map_partitions
+from porchlight.llm.tables import row_key, store
 from porchlight.operators.keyed import with_key_aggregate
 from porchlight.sizing import as_lookup
 from porchlight.sources.files import Location, literally

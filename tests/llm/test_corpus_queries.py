@@ -6,11 +6,12 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor
 from statistics import mean
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from porchlight.llm import queries
+from porchlight.llm import queries, statements
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 
@@ -62,6 +63,25 @@ def fold(doc, folds):
     return zlib.crc32(str(doc).encode()) % folds
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.substring_dedup, statements.SUBSTRING_DEDUP_SQL),
+        (queries.warc_round_trip, statements.WARC_ROUND_TRIP_SQL),
+        (queries.jaccard_components, statements.JACCARD_COMPONENTS_SQL),
+        (queries.line_dedup, statements.LINE_DEDUP_SQL),
+    ],
+    ids=["substrings", "warc", "jaccard", "lines"],
+)
+def test_query_returns_what_its_statement_says(result, sample_dir, query, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample_dir}/{name}.parquet'")
+        stated = connection.sql(sql)
+        expected = {row[0]: dict(zip(stated.columns, row)) for row in stated.fetchall()}
+    assert {key: row.asDict() for key, row in result(query).items()} == expected
+
+
 def test_substring_dedup(result, texts):
     sizes = {doc: len(brute_force.words(text)) for doc, text in texts.items()}
     assert result(queries.substring_dedup, "n_words", "n_removed", "kept_sha256") == {

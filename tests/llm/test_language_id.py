@@ -15,8 +15,8 @@ from tests.llm.corpora import SYLLABLES, by_id, documents, frame, text_of
 def identifier(spark):
     draw = random.Random(1)
     languages = draw.choices(list(SYLLABLES), [6, 2, 1], k=240)
-    rows = [(doc, f"{text_of(draw, 50, lang)} ok {text_of(draw, 50, lang)}", lang) for doc, lang in enumerate(languages)]
-    rows += [(900, None, "north"), (901, "unlabelled", None)]
+    texts = [f"{text_of(draw, 50, lang)} ok {text_of(draw, 50, lang)}" for lang in languages]
+    rows = [*zip(range(240), texts, languages), (900, None, "north"), (901, "unlabelled", None)]
     return LanguageIdentifier.train(frame(spark, rows, "doc_id long, text string, lang string"), docs_per_language=60)
 
 
