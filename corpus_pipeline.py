@@ -7,14 +7,17 @@ table passes through every stage; `porchlight.llm` says what holds for nulls and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import column
 from porchlight.llm import bpe, decontamination, jaccard, lines, quality
-from porchlight.llm.batches import store, text_bytes
 from porchlight.llm.queries import default_vocabulary, table
+from porchlight.llm.tables import store, text_bytes
 from porchlight.llm.words import WORD
+from porchlight.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into token ids.")
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
