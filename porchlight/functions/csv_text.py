@@ -61,13 +61,6 @@ def join_fields(values: Iterable[Column]) -> Column:
     return F.array_join(F.transform(F.array(*(value.cast("string") for value in values)), as_field), ",", "")
 
 
-def count_fields(record: Column) -> Column:
-    """The size of `split_fields`, without making the fields."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    with_quotes = F.regexp_count(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
-    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
-
-
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts a record stops in the middle of a quoted field."""
     return text.contains('"') & ~text.rlike(_WHOLE_RECORD)

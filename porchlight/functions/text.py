@@ -7,6 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where one word of a camel-case name ends and the next begins.
+WORD_BOUNDARY = "(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
+
 
 def tidy(text: Column) -> Column:
     """Trim and collapse spaces and upper-case ASCII letters; other characters stay as they are."""
@@ -26,4 +29,4 @@ def home_key(address: Column, postal_code: Column) -> Column:
 
 def snake_case(name: Column) -> Column:
     """A camel-case field name in snake case: `MLSAreaMajor` becomes `mls_area_major`."""
-    return F.lower(F.regexp_replace(name, "(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_"))
+    return F.lower(F.regexp_replace(name, WORD_BOUNDARY, "_"))

@@ -7,12 +7,15 @@ are neither multiplied nor regrouped, so the match needs no key and works on str
 
 from __future__ import annotations
 
+import hashlib
 import math
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from porchlight import __version__
 from porchlight.functions.columns import named
 from porchlight.functions.geometry import Grid, edge_distance_m, encloses, northward, reach_in_degrees
 from porchlight.operators.boundaries import DISTRICT_COLUMNS, edges
@@ -22,6 +25,10 @@ from porchlight.operators.segments import with_total
 from porchlight.schema import COORDINATE_COLUMNS, COUNTY, UNIFIED
 from porchlight.scope import CALIFORNIA, Bounds
 from porchlight.sizing import as_lookup
+from porchlight.sources.files import Location
+from porchlight.sources.snapshots import NumberedTables
+
+INDEX_SETTING = "spark.porchlight.districtIndexDir"
 
 # About 1.5 kilometres: most cells then lie wholly inside a district, and the others hold few edges.
 _CELL_DEGREES = 1 / 64
@@ -137,7 +144,8 @@ def _with_containing_districts(
     it are matched just as exactly.
     """
     grid = Grid(bounds, _CELL_DEGREES, _CELL_DEGREES)
-    cells = _pieces_by_cell(districts.where(F.col("district_type").isin(*types)), grid)
+    size = _BYTES_PER_PIECE * F.size("_pieces.district.feature_pos") + _BYTES_PER_EDGE * F.col("_edges")
+    cells = as_lookup(_index(districts.where(F.col("district_type").isin(*types)), grid), size).drop("_edges")
     latitude, longitude = map(F.col, COORDINATE_COLUMNS)
     # Rows without coordinates get a null key, which matches no cell.
     row = F.when(latitude.isNotNull() & longitude.isNotNull(), grid.row(latitude))
@@ -147,6 +155,20 @@ def _with_containing_districts(
     return joined.withColumn("districts", hits["district"]).drop(*_CELL, "_pieces")
 
 
+def _index(districts: DataFrame, grid: Grid) -> DataFrame:
+    """`_pieces_by_cell`. If the session names a folder for it, it is built once for a layer's contents."""
+    spark = districts.sparkSession
+    if not (folder := spark.conf.get(INDEX_SETTING, None)):
+        return _pieces_by_cell(districts, grid)
+    contents = districts.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+    name = hashlib.sha256(repr((__version__, grid, contents)).encode()).hexdigest()
+    copies = NumberedTables(Location(spark, folder) / name)
+    # Jobs that build the same index at the same time each write their own copy, and any finished one serves.
+    if not copies.numbers():
+        copies.write(secrets.randbits(60), _pieces_by_cell(districts, grid))
+    return copies.read_latest()
+
+
 def _pieces_by_cell(districts: DataFrame, grid: Grid) -> DataFrame:
     """Per cell: `_pieces`, each a district with the `edges` and `flips` that stand for one of its polygons."""
     in_rows = edges(districts).withColumn(_CELL[0], grid.each_row(F.col("south"), F.col("north")))
@@ -156,7 +178,7 @@ def _pieces_by_cell(districts: DataFrame, grid: Grid) -> DataFrame:
         grid.each_column(F.col("west"), F.col("east")).alias(_CELL[1]),
     )
     piece = F.struct(F.struct(*DISTRICT_COLUMNS).alias("district"), "edges", "flips")
-    cells = (
+    return (
         union_by_name([local, _flips(in_rows, grid)])
         .repartition(districts.sparkSession.sparkContext.defaultParallelism, *_CELL)
         .groupBy(*_POLYGON_ROW, _CELL[1])
@@ -164,8 +186,6 @@ def _pieces_by_cell(districts: DataFrame, grid: Grid) -> DataFrame:
         .groupBy(*_CELL)
         .agg(F.sort_array(F.collect_list(piece)).alias("_pieces"), F.sum(F.size("edges")).alias("_edges"))
     )
-    size = _BYTES_PER_PIECE * F.size("_pieces.district.feature_pos") + _BYTES_PER_EDGE * F.col("_edges")
-    return as_lookup(cells, row_bytes=size).drop("_edges")
 
 
 def _flips(in_rows: DataFrame, grid: Grid) -> DataFrame:

@@ -69,13 +69,16 @@ def summarize_cube(df: DataFrame, dimensions: Mapping[str, str], **measures: Col
     """`summarize` by every subset of some columns. Measures other than quantiles must be counts or sums.
 
     `dimensions` maps the name of a boolean result column to the column it says was grouped by, which tells
-    a subtotal's null from the null segment. Buckets are counted at the finest grain and the counts are
+    a subtotal's null from the null segment. When narrowing, buckets are counted at the finest grain and
     rolled up, so only the distinct values near a wanted rank are repeated for their subtotals.
     """
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     additive = {name: measure for name, measure in measures.items() if name not in quantiles}
-    values, finest, wanted = _count_buckets(df, list(dimensions.values()), additive, quantiles, F.lit(1))
-    in_subtotals = F.explode(_subtotals(dimensions))
+    by, in_subtotals = list(dimensions.values()), F.explode(_subtotals(dimensions))
+    if is_small(df):
+        repeated = df.withColumn("group", F.struct(*by)).withColumn("group", in_subtotals).drop(*by)
+        return summarize(repeated.select("*", "group.*"), [*dimensions, *by], **measures)
+    values, finest, wanted = _count_buckets(df, by, additive, quantiles, F.lit(1))
     buckets = finest.where(F.col("measure") != _WHOLE_GROUP).withColumn("finest", F.col("group"))
     buckets = buckets.withColumn("group", in_subtotals)
     targets = as_lookup(_buckets_at_ranks(_total_rows(buckets, *_BUCKET), wanted))

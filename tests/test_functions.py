@@ -131,7 +131,6 @@ def test_fields_survive_being_written_as_csv(spark, records, quoting):
         return buffer.getvalue().removesuffix("\r\n")
 
     assert evaluate(spark, csv_text.split_fields, map(written, records)) == records
-    assert evaluate(spark, csv_text.count_fields, map(written, records)) == list(map(len, records))
 
 
 def test_stray_quotes_and_very_long_fields_are_ordinary_text(spark):

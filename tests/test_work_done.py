@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators import comparables
 from porchlight.operators.comparables import Search, comparable_sales
+from porchlight.operators.districts import INDEX_SETTING, assign_district
 from porchlight.operators.keyed import repeat_rows
 from porchlight.operators.sampling import representative_sample
 from porchlight.plans import clean, ingest, profile
@@ -20,7 +21,17 @@ from porchlight.session import temporary_settings
 from porchlight.sources.tables import read_table
 from porchlight.streaming.listings import ListingSaleMatcher, PriceCutAlerts
 from porchlight.streaming.replay import Replay, backfill
-from tests.support import PERIOD, assert_same_rows, duckdb_rows, record, recorded_plans, recorded_stages, rows_of
+from tests.support import (
+    PERIOD,
+    assert_same_rows,
+    district,
+    duckdb_rows,
+    record,
+    recorded_plans,
+    recorded_stages,
+    rows_of,
+    square,
+)
 
 
 def scans(plans, location):
@@ -124,3 +135,12 @@ def test_price_alerts_remember_one_row_per_listing(spark, tables, out):
     backfill(lambda: job.start(listings.stream()), listings, waves=3)
     assert rows_of(job.table(), "previous_price", "new_price") == [(8, 7), (9, 8)]
     assert rows_of(job.last_prices.read(), "listing_key", "price") == [(1, 7)]
+
+
+def test_a_layer_is_indexed_once_until_it_changes(spark, tables, tmp_path):
+    sale, folder = tables.sold(record(latitude=36.05, longitude=-119.95)), tmp_path / "index"
+    with temporary_settings(spark, {INDEX_SETTING: str(folder)}):
+        for name, indexes in (("Old", 1), ("Old", 1), ("New", 2)):
+            layer = tables.districts(district(1, [square(-120, 36, 0.1)], district_name=name))
+            assert rows_of(assign_district(sale, layer), "district_name") == [(name,)]
+            assert len(list(folder.glob("*/*/_SUCCESS"))) == indexes
