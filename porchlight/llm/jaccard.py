@@ -122,7 +122,7 @@ def _with_panels(rows: DataFrame, product: _Product, chunk_bytes: int) -> DataFr
 def _tiles(routed: DataFrame, block_rows: int) -> DataFrame:
     """Each row once for every tile of its panels that its block takes part in."""
     members = routed.withColumn("panel", F.explode("panels"))
-    needed = F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / _BLOCK_ENTRIES)
+    needed = F.greatest(F.count("*") / block_rows, F.sum(F.least(F.col("n_shingles") / _BLOCK_ENTRIES, F.lit(1.0))))
     large = members.groupBy("panel").agg(F.ceil(needed).alias("blocks")).where(F.col("blocks") > 1)
     blocks = F.coalesce("blocks", F.lit(1))
     tile = F.struct("panel", *named(low=F.least("block", "partner"), high=F.greatest("block", "partner")))

@@ -27,7 +27,7 @@ def add_up(blocks: DataFrame, vectors: int, size: int) -> np.ndarray:
     """The sum of at most this many vectors. It is formed by a tree of tasks, and only the total is fetched."""
     while vectors > _FAN_IN:
         vectors = -(-vectors // _FAN_IN)
-        group = F.struct("block", F.pmod(F.xxhash64("values"), F.lit(vectors)))
+        group = F.struct("block", F.spark_partition_id() % vectors)
         blocks = exchange.per_group(blocks.withColumn("group", group), "group", _block_sum, BLOCKS)
     with freeing_shuffles(blocks.sparkSession):
         total = exchange.per_group(blocks, "block", _block_sum, BLOCKS).toArrow().sort_by("block")
