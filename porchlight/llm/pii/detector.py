@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from porchlight.functions.columns import holds, named, text_array
 from porchlight.llm.pii import candidates
 from porchlight.llm.pii.boosting import BoostedTrees
-from porchlight.llm.tables import store, with_results
+from porchlight.llm.tables import bounded_sample, store, uniform, with_results
 from porchlight.operators.frames import with_columns_once
 from porchlight.sizing import as_lookup
 
@@ -41,10 +41,11 @@ class PiiDetector:
         proposals = _described(examples).where(F.col("by_rule").isNull())
         labelled = proposals.join(truth.withColumn("label", F.lit(True)), truth.columns, "left")
         names = list(candidates.features())
-        draw, calibrates = F.xxhash64(*truth.columns), F.pmod(F.xxhash64("key"), F.lit(4)) == 0
+        draw, calibrates = uniform(*truth.columns), F.pmod(F.xxhash64("key"), F.lit(4)) == 0
         marks = named(label=holds(F.col("label")), draw=draw, calibrates=calibrates)
         labelled = store(labelled.select("kind", *names, *marks))
-        trees = BoostedTrees.fit(labelled.where(~F.col("calibrates")).orderBy("draw").limit(max_examples), names)
+        training = bounded_sample(labelled.where(~F.col("calibrates")), F.col("draw"), max_examples)
+        trees = BoostedTrees.fit(training, names)
         return cls(trees, _calibrate(labelled.where("calibrates"), trees, miss_cost))
 
     def find(self, docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from porchlight.llm import arrays
 from porchlight.llm.batches import Columns, annotate
 from porchlight.llm.forest import IsolationForest
-from porchlight.llm.tables import store, text_bytes, unused_name
+from porchlight.llm.tables import bounded_sample, store, text_bytes, uniform, unused_name
 from porchlight.llm.words import Words, is_capital, is_continuation, is_digit, is_letter
 
 MIN_WORDS = 20
@@ -75,7 +75,7 @@ class QualityModel:
         passing = statistics.where(~F.col("base_failed")).select("doc_id", "base_failed", *STATISTICS)
         labelled = store(passing.join(known, "doc_id"))
         good = labelled.where(F.col("quality") == 1).select("doc_id", _shares().alias("point"))
-        sample = good.orderBy(F.xxhash64("doc_id"), "point").limit(sample_rows).toArrow()["point"]
+        sample = bounded_sample(good, uniform("doc_id", "point"), sample_rows).toArrow()["point"]
         if len(sample) == 0:
             return cls(None, np.inf)
         model = cls(IsolationForest.grow(_points(sample.combine_chunks())), np.inf)

@@ -41,6 +41,21 @@ def unused_name(df: DataFrame) -> str:
     return "result".rjust(max(map(len, df.columns), default=0) + 1, "_")
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A pseudo-random number from 0 to 1 that the columns fix."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
+def draw_limit(size: int, population: int) -> float:
+    """A limit below which the least `size` of this many uniform draws all but certainly lie, and not many more."""
+    return (2 * size + 50) / max(population, 1)
+
+
+def bounded_sample(df: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The rows with the least `uniform` draws. A filter comes first, or every task would send `size` rows."""
+    return df.where(draw < draw_limit(size, df.count())).orderBy(draw).limit(size)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, and free the shuffle files that led to it."""
     with freeing_shuffles(df.sparkSession):
