@@ -4,14 +4,16 @@ An entry of A·Aᵀ is the overlap of two documents. A set of n shingles can onl
 an overlap of at least t·n, and that bound decides which parts of the product are computed at all:
 
 1. Columns with a single entry add nothing to it and go. So do rows left with fewer than t·n entries.
-2. Equal rows are folded into one, so a group of copies costs as much as one document.
+2. Rows that are then equal, and were of one size, are folded into one. So a group of copies, or of pages
+   that fill one template with words of their own, costs as much as one document.
 3. With columns in order of rarity, two linked rows meet within the first n - t·n + 1 columns of both. Each
    column belongs to the *panel* of the least row that has it, and a row joins the panels of those first
    columns. Near copies have few distinct panels between them, so rows are hardly replicated.
 4. A panel's rows are cut into blocks of bounded size, and each pair of blocks is one *tile* of the product.
    A tile yields a spanning forest and link counts, never its pairs.
 
-Shingles are compared by their 64-bit hashes.
+Shingles are compared by their 64-bit hashes. Counting links exactly takes all tiles of a panel, so the work
+on near copies that do not fold grows with the square of their number, though no task does.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.errors import ConfigurationError
@@ -37,6 +39,8 @@ from porchlight.llm.words import Words
 from porchlight.operators.components import component_roots
 from porchlight.sizing import as_lookup
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 BLOCK_ROWS = 512
 
 _BLOCK_ENTRIES = 2**19
@@ -86,9 +90,12 @@ def _classes(docs: DataFrame, product: _Product, chunk_bytes: int, block_rows: i
         .groupBy(F.col("node").alias("key"))
         .agg(*named(root=F.min("lower"), links=F.sum("links")))
     )
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    shared = F.length("shingles").cast("long") / 8
+    among_themselves = product.is_link(shared, 2 * F.col("n_shingles") - shared)
+    n_links = F.when(among_themselves, F.col("copies") - 1).otherwise(0) + F.coalesce("links", F.lit(0))
+    # Folded documents that are too unlike each other are still connected through any neighbour that they have.
     outcomes = distinct_rows.join(linked, "key", "left").select(
-        "fingerprint", *named(component_id=F.coalesce("root", "key"), n_links=n_links)
+        "fingerprint", *named(component_id=F.when(n_links > 0, F.coalesce("root", "key")), n_links=n_links)
     )
     # Both sides are stored tables, which lets Spark split the partition of a large group of copies.
     return rows.join(store(outcomes), "fingerprint", "left").select(
@@ -99,7 +106,7 @@ def _classes(docs: DataFrame, product: _Product, chunk_bytes: int, block_rows: i
 
 
 def _matrix_rows(docs: DataFrame, product: _Product, chunk_bytes: int) -> DataFrame:
-    """Per id: its set's size and fingerprint, and its shared shingles if they are enough for a link."""
+    """Per id: its set's size, its shared shingles if they are enough for a link, and a fingerprint of both."""
     chunks = exchange.Chunks.of(docs, chunk_bytes)
     shards, parcel = chunks.count, exchange.parcel_schema("keys")
     seen = chunks.send(lambda chunk, rows: product.announce_shingles(chunk, rows, shards), parcel)
@@ -150,6 +157,9 @@ class _Product:
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         return np.maximum(-(-sizes * self.threshold.numerator // self.threshold.denominator), 1)
 
+    def is_link(self, overlap: Counts, union: Counts) -> Counts:
+        return overlap * self.threshold.denominator >= union * self.threshold.numerator
+
     def announce_shingles(self, chunk: int, rows: pa.Table, shards: int) -> Columns:
         """A chunk names each shingle once, or twice if several of its documents have it."""
         keys = np.sort(exchange.short_keys(self._shingle_sets(rows)[1].columns, shards))
@@ -162,12 +172,13 @@ class _Product:
         entries, _ = arrays.find(exchange.short_keys(sets.columns, shards), np.sort(exchange.short_keys_in(mail)))
         shared = sets.with_entries(entries)
         hopeless = shared.sizes < self.least_overlap(sets.sizes)
-        return {
-            "key": ids,
-            "n_shingles": sets.sizes,
-            "fingerprint": [xxhash.xxh3_128_digest(sets.columns[start:end]) for start, end in pairwise(sets.offsets)],
-            "shingles": arrays.null_where(hopeless, shared.packed()),
-        }
+        packed = arrays.null_where(hopeless, shared.packed())
+        # A row that cannot link gets a fingerprint of its own, so that such rows do not crowd one key.
+        fingerprints = [
+            xxhash.xxh3_128_digest(shingles, size) if shingles else key.tobytes()
+            for key, size, shingles in zip(ids, sets.sizes.tolist(), packed.to_pylist())
+        ]
+        return {"key": ids, "n_shingles": sets.sizes, "fingerprint": fingerprints, "shingles": packed}
 
     def route_rows(self, rows: pa.Table, mail: pa.Table, shards: int) -> Columns:
         keys = exchange.short_keys_in(mail)
@@ -191,8 +202,7 @@ class _Product:
         ids, sizes, copies, block = (rows[name].to_numpy() for name in ("key", "n_shingles", "copies", "block"))
         left, right = np.flatnonzero(block == tile["low"]), np.flatnonzero(block == tile["high"])
         overlap = Incidence.unpacked(rows["shingles"]).overlaps(left, right)
-        union = sizes[left, None] + sizes[right] - overlap
-        linked = overlap * self.threshold.denominator >= union * self.threshold.numerator
+        linked = self.is_link(overlap, sizes[left, None] + sizes[right] - overlap)
         if tile["low"] == tile["high"]:
             linked = np.triu(linked, 1)
         if linked.any():

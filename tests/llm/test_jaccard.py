@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from porchlight.errors import ConfigurationError
 from porchlight.llm import arrays
@@ -11,6 +12,7 @@ from porchlight.llm.incidence import Incidence, least_reachable
 from porchlight.llm.jaccard import near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose, substituted
+from tests.support import recorded_stages
 
 
 @pytest.mark.parametrize(("width", "similarity"), [(4, "0.85"), (2, "0.5")])
@@ -18,11 +20,15 @@ def test_classes_and_links_equal_those_from_comparing_all_pairs(spark, width, si
     draw = random.Random(width)
     base, boilerplate, drifting = prose(draw, 150), prose(draw, 60), prose(draw, 400)
     counted = [f"w{number}" for number in range(23)]
+    forms = [(prose(draw, 60), size) for size in (1, 8, 40, 9, 41)]
     groups = [
         *(substituted(draw, base, draw.randrange(6)) for _ in range(120)),
         *(boilerplate + prose(draw, draw.randrange(30)) for _ in range(60)),
         *(drifting[start : start + 100] for start in range(0, 300, 7)),
         *(prose(draw, 40) for _ in range(20)),
+        # Filled-in templates that link with each other, only with the bare template, or not at all.
+        *(form + [f"own{size}.{copy}.{n}" for n in range(size)] for form, size in forms for copy in range(4)),
+        *(form for form, _ in forms[:3]),
         # With 4-word shingles, the first two of these have a similarity of exactly 0.85.
         *(counted[:size] for size in (23, 20, 16)),
     ]
@@ -33,6 +39,15 @@ def test_classes_and_links_equal_those_from_comparing_all_pairs(spark, width, si
     assert {doc: (row.n_shingles, row.component_id, row.n_links) for doc, row in found.items()} == expected
 
 
+def test_pages_from_one_template_are_not_multiplied_with_each_other(spark):
+    template = " ".join(prose(random.Random(5), 80))
+    pages = spark.range(20_000).select("id", F.concat_ws(" ", F.lit(template), "id")).toDF("doc_id", "text")
+    with recorded_stages(spark) as stages:
+        classes = near_duplicate_classes(pages).groupBy("component_id", "n_links").count().collect()
+    assert classes == [(0, 19_999, 20_000)]
+    assert sum(stage.bytes_shuffled for stage in stages) < 20_000 * len(template)
+
+
 def test_the_sparse_product_equals_the_dense_one():
     draw = np.random.default_rng(1)
     dense = draw.random((150, 400)) < draw.choice([0.01, 0.05, 0.6], 400)
