@@ -23,6 +23,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run has more distinct stages than the default of 100, and recompiled code starts out slow again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The plan is described to listeners again after every stage, and the default form lists each column.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

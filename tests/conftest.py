@@ -18,6 +18,7 @@ from tests.support import LARGE_INPUT_PLANS, Tables
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
+    "spark.sql.ui.explainMode": "formatted",
     "spark.sql.ui.retainedExecutions": "3000",
     "spark.ui.retainedJobs": "5000",
 }

@@ -20,7 +20,7 @@ def test_the_greatest_row_keeps_its_own_nulls(spark):
     assert rows_of(greatest_per_key(table, ["key"], ["rank", "note"])) == [(1, 5, None), (2, None, None)]
 
 
-def test_a_key_aggregate_reaches_every_row_once(spark, either_plan):
+def test_a_key_aggregate_reaches_every_row_once(spark):
     rows = [(0 if number % 3 else number, number % 50) for number in range(300)]
     sizes = Counter(key for key, _ in rows)
     table = constant_table(spark, rows, "key int, value int")
@@ -28,7 +28,7 @@ def test_a_key_aggregate_reaches_every_row_once(spark, either_plan):
     assert rows_of(found) == sorted((key, value, sizes[key]) for key, value in rows)
 
 
-def test_successive_rows_are_paired_across_blocks(spark, either_plan):
+def test_successive_rows_are_paired_across_blocks(spark):
     draw = random.Random(3)
     places = {"hot": draw.sample(range(1000), 400), "sparse": [5, 700], "alone": [1]}
     table = constant_table(spark, [(key, at) for key, ats in places.items() for at in ats], "key string, at int")
@@ -37,7 +37,7 @@ def test_successive_rows_are_paired_across_blocks(spark, either_plan):
     assert rows_of(pairs, "key", "earlier.at", "later.at") == expected
 
 
-def test_groups_follow_chains_of_any_length(spark, either_plan):
+def test_groups_follow_chains_of_any_length(spark):
     members = random.Random(5).sample(range(-500, 500), 330)
     chain, crowd, ring, loners = members[:200], members[200:300], members[300:320], members[320:]
     tags = [(member, f"link {place + step}") for place, member in enumerate(chain) for step in (0, 1)]

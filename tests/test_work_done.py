@@ -14,6 +14,7 @@ from porchlight.operators.comparables import Search, comparable_sales
 from porchlight.operators.districts import INDEX_SETTING, assign_district
 from porchlight.operators.keyed import repeat_rows
 from porchlight.operators.sampling import representative_sample
+from porchlight.operators.segments import segment_cube
 from porchlight.plans import clean, ingest, profile
 from porchlight.plans.incremental import ListingStore
 from porchlight.queries.statements import statement
@@ -82,6 +83,16 @@ def test_a_sample_shuffles_digests_and_not_rows(spark):
     assert sum(stage.bytes_shuffled for stage in stages) < 32 * 20_000
 
 
+def test_the_cube_repeats_no_sale_for_its_subtotals(spark, tables, large_input_plans):
+    sold = tables.sold(record(close_price=5), record(close_price=7, county_or_parish="A"))
+    with recorded_plans(spark) as plans:
+        cube = segment_cube(sold, {"by_county": "county_or_parish"})
+        assert rows_of(cube, "by_county", "median_close_price") == [(False, 6), (True, 5), (True, 7)]
+    trees = [plan.partition("== Initial Plan ==")[0] for plan in plans if scans([plan], r"/sold\.parquet")]
+    # Ahead of the first aggregate, a sale is only split into its measures.
+    assert [tree.rpartition("HashAggregate")[2].count("Generate") for tree in trees] == [1, 1]
+
+
 def test_the_sales_of_one_listing_are_never_paired_with_each_other(spark, tables, monkeypatch):
     draw = random.Random(1)
 
