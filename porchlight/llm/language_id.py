@@ -8,26 +8,26 @@ Several tasks each train on their share of the runs, and their weights are avera
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.errors import SchemaError
-from porchlight.functions.columns import named, rank_by
 from porchlight.llm import arrays, exchange, vectors
 from porchlight.llm.batches import Columns, annotate, map_batches
 from porchlight.llm.crf import Crf, Lexicon
-from porchlight.llm.tables import row_key, store, text_bytes
+from porchlight.llm.tables import draw_limit, row_key, store, text_bytes, uniform
 from porchlight.llm.words import Words
 from porchlight.operators.frames import constant_table
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 400
 MAX_LANGUAGES = 256
-LEXICON_WORDS = 500
+LEXICON_RUNS = 200
 HASH_BITS = 17
 PASSES = 2
 
@@ -59,7 +59,9 @@ class LanguageIdentifier:
         cut = F.posexplode(F.regexp_extract_all("text", F.lit(_RUN), 0)).alias("place", "text")
         runs = sample.select("draw", "label", cut)
         runs = store(runs.select(F.xxhash64("draw", "place", "text").alias("draw"), "label", text_bytes()))
-        lexicon, labels, trainers = _lexicon(runs), len(languages), runs.count() // _RUNS_PER_TRAINER + 1
+        run_counts, labels = dict(runs.groupBy("label").count().collect()), len(languages)
+        lexicon = _lexicon(runs, [run_counts.get(label, 0) for label in range(labels)])
+        trainers = sum(run_counts.values()) // _RUNS_PER_TRAINER + 1
         runs = runs.withColumn("trainer", F.pmod("draw", F.lit(trainers)))
         crf = Crf.from_vector(lexicon, labels, np.zeros(labels * (labels + 2**HASH_BITS)))
         for _ in range(passes):
@@ -98,33 +100,34 @@ class LanguageIdentifier:
 
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> tuple[tuple[str, ...], DataFrame]:
-    """The languages, and `draw`, `label` and `text` of the sample. Its limits are found without the texts."""
-    lang = F.col("lang").cast("string").alias("lang")
-    draws = labelled.select(lang, _draw())
-    least = draws.withColumn("rank", rank_by("draw", within=["lang"])).where(F.col("rank") <= docs_per_language)
-    limits = least.groupBy("lang").agg(F.max("draw").alias("limit")).join(draws.groupBy("lang").count(), "lang")
-    limits = limits.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(limits) > MAX_LANGUAGES:
+    """The languages, and `draw`, `label` and `text` of the sample."""
+    rows = labelled.select(F.col("lang").cast("string"), uniform(row_key()).alias("draw"), "text")
+    sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
         raise SchemaError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    rows = [(row.lang, label, row.limit) for label, row in enumerate(limits)]
-    known = F.broadcast(constant_table(labelled.sparkSession, rows, "lang string, label int, limit long"))
-    sample = labelled.select(lang, _draw(), "text").join(known, "lang").where(F.col("draw") <= F.col("limit"))
-    return tuple(row.lang for row in limits), sample.select("draw", "label", "text").distinct()
 
+    def up_to(limits: Mapping[str, float]) -> DataFrame:
+        known = [(lang, label, limits.get(lang)) for label, lang in enumerate(sizes)]
+        known = constant_table(labelled.sparkSession, known, "lang string, label int, limit double")
+        return rows.join(F.broadcast(known), "lang").where(F.col("draw") <= F.col("limit"))
 
-def _draw() -> Column:
-    return F.xxhash64(row_key()).alias("draw")
+    likely = up_to({lang: draw_limit(docs_per_language, size) for lang, size in sizes.items()})
+    last_drawn = F.array_max(F.slice(F.sort_array(F.collect_set("draw")), 1, docs_per_language))
+    sample = up_to(dict(likely.groupBy("lang").agg(last_drawn).collect()))
+    return tuple(sizes), sample.select("draw", "label", "text").distinct()
 
 
-def _lexicon(runs: DataFrame) -> Lexicon:
+def _lexicon(runs: DataFrame, run_counts: Sequence[int]) -> Lexicon:
+    """The words that a language uses once in `LEXICON_RUNS` runs or more, which bounds their number."""
+
     def labelled_words(batch: pa.RecordBatch) -> Columns:
         words = Words.normalized(batch["text"])
         return {"label": batch["label"].take(words.text_of), "word": words.hashes.view(np.int64)}
 
     counts = map_batches(runs, labelled_words, "label int, word long").groupBy("label", "word").count()
-    ranked = counts.withColumn("rank", rank_by(F.desc("count"), "word", within=["label"]))
-    frequent = ranked.where(F.col("rank") <= LEXICON_WORDS).groupBy("word")
-    listed = frequent.agg(*named(labels=F.bit_xor(F.xxhash64("label")))).toArrow()
+    least = F.lit([max(count / LEXICON_RUNS, 2.0) for count in run_counts])[F.col("label")]
+    frequent = counts.where(F.col("count") >= least).groupBy("word")
+    listed = frequent.agg(F.bit_xor(F.xxhash64("label")).alias("labels")).toArrow()
     return Lexicon(listed["word"].to_numpy().view(np.uint64), listed["labels"].to_numpy())
 
 
