@@ -89,8 +89,8 @@ def test_the_cube_repeats_no_sale_for_its_subtotals(spark, tables, large_input_p
         cube = segment_cube(sold, {"by_county": "county_or_parish"})
         assert rows_of(cube, "by_county", "median_close_price") == [(False, 6), (True, 5), (True, 7)]
     trees = [plan.partition("== Initial Plan ==")[0] for plan in plans if scans([plan], r"/sold\.parquet")]
-    # Ahead of the first aggregate, a sale is only split into its measures.
-    assert [tree.rpartition("HashAggregate")[2].count("Generate") for tree in trees] == [1, 1]
+    # Ahead of the first aggregate, one generator parses a sale and one splits it into its measures.
+    assert [tree.rpartition("HashAggregate")[2].count("Generate") for tree in trees] == [2, 2]
 
 
 def test_the_sales_of_one_listing_are_never_paired_with_each_other(spark, tables, monkeypatch):
