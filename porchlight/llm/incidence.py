@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -11,9 +12,10 @@ import pyarrow as pa
 
 from porchlight.llm import arrays
 
+CELLS_AT_ONCE = 2**20
+
 # A column that adds to this share of a tile's cells is cheaper to multiply densely than pair by pair.
 _DENSE_SHARE = 1 / 256
-_CELLS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Incidence:
     def packed(self) -> pa.Array:
         return arrays.binary_array(self.columns, self.offsets)
 
-    @property
+    @cached_property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
@@ -58,20 +60,23 @@ class Incidence:
         fresh[self.offsets[self.offsets < len(ordered)]] = True
         return Incidence(ordered, self.offsets).with_entries(np.flatnonzero(fresh))
 
-    def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The product of some rows with the transpose of others: how many columns each two have in common."""
+    def overlaps(self, strips: Iterable[np.ndarray], right: np.ndarray) -> Iterator[np.ndarray]:
+        """For each strip of rows, its product with the transpose of others: the columns that each two share."""
         column, examples = arrays.factorize(self.columns)
-        first, second = (self._transposed(rows, column, len(examples)) for rows in (left, right))
-        product = np.zeros((len(left), len(right)), np.int64)
-        pairs = first.sizes * second.sizes
+        second = self._transposed(right, column, len(examples))
+        for left in strips:
+            yield self._transposed(left, column, len(examples))._times(second, len(left), len(right))
+
+    def _times(self, other: Incidence, height: int, width: int) -> np.ndarray:
+        """The sum of the outer products of two transposed matrices' rows."""
+        product, pairs = np.zeros((height, width), np.int64), self.sizes * other.sizes
         is_dense = pairs >= _DENSE_SHARE * product.size
         dense, sparse = np.flatnonzero(is_dense & (pairs > 0)), np.flatnonzero(~is_dense & (pairs > 0))
-        for part in arrays.portions(np.full(len(dense), max(product.shape)), _CELLS_AT_ONCE):
-            partial = first._dense(dense[part], len(left)).T @ second._dense(dense[part], len(right))
-            product += partial.astype(np.int64)
-        for part in arrays.portions(pairs[sparse], _CELLS_AT_ONCE):
-            shared = np.repeat(sparse[part], first.sizes[sparse[part]])
-            cells = np.repeat(first._entries(sparse[part]), second.sizes[shared]) * len(right) + second._entries(shared)
+        for part in arrays.portions(np.full(len(dense), max(height, width)), CELLS_AT_ONCE):
+            product += (self._dense(dense[part], height).T @ other._dense(dense[part], width)).astype(np.int64)
+        for part in arrays.portions(pairs[sparse], CELLS_AT_ONCE):
+            shared = np.repeat(sparse[part], self.sizes[sparse[part]])
+            cells = np.repeat(self._entries(sparse[part]), other.sizes[shared]) * width + other._entries(shared)
             product += np.bincount(cells, minlength=product.size).reshape(product.shape)
         return product
 
@@ -90,15 +95,12 @@ class Incidence:
         return matrix
 
 
-def least_reachable(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each id, the least one that edges lead to. The ends of the edges are positions in `ids`."""
-    ordered, rank = np.unique(ids, return_inverse=True)
-    parent = np.arange(len(ordered))
-    first, second = rank[first], rank[second]
-    while (apart := first != second).any():
-        first, second = first[apart], second[apart]
-        np.minimum.at(parent, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        first, second = parent[first], parent[second]
-    return ordered[parent[rank]]
+def united(least: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Given the least row of each row's component, the same after adding edges between some rows."""
+    least = least.copy()
+    while (apart := least[first] != least[second]).any():
+        first, second = least[first[apart]], least[second[apart]]
+        np.minimum.at(least, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(further := least[least], least):
+            least = further
+    return least

@@ -33,7 +33,7 @@ from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import named, rank_by
 from porchlight.llm import arrays, exchange
 from porchlight.llm.batches import Columns
-from porchlight.llm.incidence import Incidence, least_reachable
+from porchlight.llm.incidence import CELLS_AT_ONCE, Incidence, united
 from porchlight.llm.tables import freeing_shuffles, row_key, store, unused_name, with_results
 from porchlight.llm.words import Words
 from porchlight.operators.components import component_roots
@@ -43,7 +43,9 @@ Counts = TypeVar("Counts", np.ndarray, Column)
 
 BLOCK_ROWS = 512
 
-_BLOCK_ENTRIES = 2**19
+_BLOCK_ENTRIES = 2**17
+_FEW_BLOCKS = 6
+_BLOCK_GROWTH = 8
 _ROW = "key long, n_shingles long, fingerprint binary, shingles binary"
 _ROUTED_ROW = "key long, n_shingles long, copies long, shingles binary, panels array<long>"
 _FOREST = "node long, lower long, links long"
@@ -129,7 +131,9 @@ def _with_panels(rows: DataFrame, product: _Product, chunk_bytes: int) -> DataFr
 def _tiles(routed: DataFrame, block_rows: int) -> DataFrame:
     """Each row once for every tile of its panels that its block takes part in."""
     members = routed.withColumn("panel", F.explode("panels"))
-    needed = F.greatest(F.count("*") / block_rows, F.sum(F.least(F.col("n_shingles") / _BLOCK_ENTRIES, F.lit(1.0))))
+    small_blocks = F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / _BLOCK_ENTRIES)
+    # Every further block is another copy of each row, so beyond a few they first grow to their full size.
+    needed = F.least(F.greatest(F.least(small_blocks, F.lit(_FEW_BLOCKS)), small_blocks / _BLOCK_GROWTH), F.count("*"))
     large = members.groupBy("panel").agg(F.ceil(needed).alias("blocks")).where(F.col("blocks") > 1)
     blocks = F.coalesce("blocks", F.lit(1))
     tile = F.struct("panel", *named(low=F.least("block", "partner"), high=F.greatest("block", "partner")))
@@ -199,22 +203,24 @@ class _Product:
 
     def multiply(self, tile: dict[str, int], rows: pa.Table) -> Columns:
         """Per linked row: the least row that it reaches within the tile, and the documents it links with."""
+        rows = rows.sort_by("key")
         ids, sizes, copies, block = (rows[name].to_numpy() for name in ("key", "n_shingles", "copies", "block"))
-        left, right = np.flatnonzero(block == tile["low"]), np.flatnonzero(block == tile["high"])
-        overlap = Incidence.unpacked(rows["shingles"]).overlaps(left, right)
-        linked = self.is_link(overlap, sizes[left, None] + sizes[right] - overlap)
-        if tile["low"] == tile["high"]:
-            linked = np.triu(linked, 1)
-        if linked.any():
-            # A pair that meets in several panels counts in the least of them.
-            panels = Incidence.of_lists(rows["panels"])
-            linked &= panels.with_entries(np.flatnonzero(panels.columns < tile["panel"])).overlaps(left, right) == 0
-        links = np.zeros(len(ids), np.int64)
-        links[left] += linked @ copies[right]
-        links[right] += copies[left] @ linked
-        first, second = np.nonzero(linked)
-        lower = least_reachable(ids, left[first], right[second])
-        return {"node": ids[links > 0], "lower": lower[links > 0], "links": links[links > 0]}
+        low, right = np.flatnonzero(block == tile["low"]), np.flatnonzero(block == tile["high"])
+        strips = np.array_split(low, len(low) * len(right) // CELLS_AT_ONCE + 1)
+        # A pair that meets in several panels counts in the least of them.
+        panels = Incidence.of_lists(rows["panels"])
+        met_before = panels.with_entries(np.flatnonzero(panels.columns < tile["panel"])).overlaps(strips, right)
+        overlaps = Incidence.unpacked(rows["shingles"]).overlaps(strips, right)
+        links, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for left, overlap, meetings in zip(strips, overlaps, met_before):
+            linked = self.is_link(overlap, sizes[left, None] + sizes[right] - overlap) & (meetings == 0)
+            if tile["low"] == tile["high"]:
+                linked &= left[:, None] < right
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            first, second = np.nonzero(linked & (least[left, None] != least[right]))
+            least = united(least, left[first], right[second])
+        return {"node": ids[links > 0], "lower": ids[least[links > 0]], "links": links[links > 0]}
 
     def _shingle_sets(self, rows: pa.Table) -> tuple[np.ndarray, Incidence]:
         rows = rows.select(["key", "text"]).sort_by("key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from porchlight.errors import ConfigurationError
 from porchlight.llm import arrays
-from porchlight.llm.incidence import Incidence, least_reachable
+from porchlight.llm.incidence import Incidence, united
 from porchlight.llm.jaccard import near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose, substituted
@@ -53,13 +53,23 @@ def test_the_sparse_product_equals_the_dense_one():
     dense = draw.random((150, 400)) < draw.choice([0.01, 0.05, 0.6], 400)
     matrix = Incidence(np.nonzero(dense)[1], arrays.offsets_of(dense.sum(axis=1)))
     left, right = np.arange(0, 100), np.arange(60, 150)
-    assert (matrix.overlaps(left, right) == dense[left].astype(int) @ dense[right].T).all()
-    assert matrix.overlaps(left, right[:0]).shape == (100, 0)
+    assert (np.vstack(list(matrix.overlaps(np.split(left, 2), right))) == dense[left] * 1 @ dense[right].T).all()
+    assert next(matrix.overlaps([left], right[:0])).shape == (100, 0)
 
 
-def test_a_chain_in_any_order_leads_to_its_least_id():
-    ids = np.append(np.random.default_rng(2).permutation(500) + 7, 3)
-    assert least_reachable(ids, np.arange(499), np.arange(1, 500)).tolist() == [7] * 500 + [3]
+def test_a_chain_in_any_order_leads_to_its_least_row():
+    chain = np.random.default_rng(2).permutation(500) + 1
+    half = united(np.arange(501), chain[:250], chain[1:251])
+    assert united(half, chain[250:-1], chain[251:]).tolist() == [0] + [1] * 500
+
+
+def test_a_tile_too_large_for_one_step_gives_the_same_classes(spark):
+    draw = random.Random(6)
+    base = prose(draw, 24)
+    texts = {doc: " ".join(substituted(draw, base, draw.randint(1, 3))) for doc in range(1500)}
+    found = by_id(near_duplicate_classes(documents(spark, texts), 2, 0.7, block_rows=2000))
+    expected = brute_force.jaccard_classes(texts, 2, "0.7")
+    assert {doc: (row.n_shingles, row.component_id, row.n_links) for doc, row in found.items()} == expected
 
 
 def test_a_similarity_of_zero_is_refused(spark):

@@ -7,6 +7,7 @@ import hashlib
 import io
 import tracemalloc
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -59,6 +60,22 @@ def test_archives_follow_the_standard_and_are_never_mixed_with_others(spark, tmp
         warc.write_archives(pages, str(tmp_path))
 
 
+def test_a_task_that_dies_and_runs_again_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    pages = frame(spark, [(page, None, f"page {page}") for page in range(6)], PAGES)
+    batches = warc._as_chunks(warc._records(pages, datetime.now(UTC), 100), 4).toArrow().to_batches(1)
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+
+    def dying():
+        yield from batches[:7]
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(warc._write(dying(), f"file:{tmp_path}", 600))
+    for _ in range(2):
+        list(warc._write(iter(batches), f"file:{tmp_path}", 600))
+    assert rows_of(warc.read_chunks(spark, str(tmp_path)), "data") == [(b"page %d" % page,) for page in range(6)]
+
+
 def test_records_of_other_writers_are_read():
     archive = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n  file:a\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     chunks = list(warc_format.read_chunks(io.BytesIO(archive * 2), 2))
