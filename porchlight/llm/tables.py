@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,11 @@ from pyspark.sql import functions as F
 from porchlight.session import temporary_settings
 from porchlight.sources.scratch import materialize
 
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_CHANGING = threading.Lock()
+_changes: WeakKeyDictionary[SparkSession, list[ExitStack]] = WeakKeyDictionary()
+
 
 def text_bytes() -> Column:
     return F.col("text").cast("string").cast("binary").alias("text")
@@ -62,6 +70,19 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, Spark drops a query's shuffle files when it ends, without awaiting garbage collection."""
-    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark drops a query's shuffle files when it ends, without awaiting garbage collection.
+
+    Blocks in several threads may end in any order. Each undoes the latest change, so the last one to end
+    restores what the first one found.
+    """
+    with _CHANGING:
+        change = ExitStack()
+        change.enter_context(temporary_settings(spark, {CLEANUP_SETTING: "true"}))
+        _changes.setdefault(spark, []).append(change)
+    try:
+        yield
+    finally:
+        with _CHANGING:
+            _changes[spark].pop().close()

@@ -21,7 +21,7 @@ ODD_TEXTS = (
     "",
     " \t\r\n\v\f",
     "one",
-    "\n\nÉcole ÉCOLE no break\x1c\x00 😀 日本語\r\n",
+    "\n\nÉcole ÉCOLE\xa0no\u2003break\x1c\x00 😀 日本語\r\n",
     "x" * 300 + " " + "x" * 299 + "y",
 )
 

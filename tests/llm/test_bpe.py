@@ -13,7 +13,7 @@ from porchlight.llm.bpe_vocabulary import Vocabulary
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, frame, text_of
 
-FRAGMENTS = [*" \n\t 　\x85\x1c'sa1٣!é日😀", "  ", "'re", "'ll", "the", "ation", "=" * 9, "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u3000\x85\x1c'sa1٣!é日😀", "  ", "'re", "'ll", "the", "ation", "=" * 9, "<|endoftext|>"]
 
 
 @cache

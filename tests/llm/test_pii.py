@@ -24,7 +24,7 @@ REDACTIONS = {
     "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
     "from 2001:db8::8a2e:7334": "from [IP]",
     "+1 (555) 010-4477 4111111111111111": "[PHONE] [CARD]",
-    "10.0.0.1@host.example ﻿end": "[EMAIL] ﻿end",
+    "10.0.0.1@host.example \ufeffend": "[EMAIL] \ufeffend",
 }
 HARMLESS = (
     "Order 555-010-4477 has shipped",
