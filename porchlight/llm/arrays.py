@@ -64,6 +64,13 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, examples
 
 
+def group_minima(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each number from 0, the least of the integers that have it."""
+    least = np.full(numbers.max(initial=-1) + 1, np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, numbers, values)
+    return least
+
+
 def find(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the hashes that are among the sorted keys, and where each first stands in those."""
     mask = np.uint64((1 << min(len(keys).bit_length() + 4, 26)) - 1)

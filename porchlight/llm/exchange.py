@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from porchlight.llm.arrays import binary_array, flat_bytes, starts_run
 from porchlight.llm.batches import Columns, Schema, as_struct, as_task
-from porchlight.llm.tables import row_key, text_bytes, unused_name, with_fields
+from porchlight.llm.tables import row_key, text_bytes, uniform, unused_name, with_fields
 
 CHUNK_BYTES = 6 * 2**20
 
@@ -36,20 +36,25 @@ _LEAST_CHUNK_BYTES = 2**18
 
 @dataclass(frozen=True)
 class Chunks:
-    """Documents dealt to `count` chunks by id, as rows of `chunk`, `key`, `text` and `carried`."""
+    """Documents dealt to `count` chunks, as rows of `chunk`, `draw`, `key`, `text` and `carried`.
+
+    A chunk is a range of draws, so draws put rows in one order however many chunks there are.
+    """
 
     rows: DataFrame
     count: int
     docs: DataFrame
 
     @classmethod
-    def of(cls, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Chunks:
+    def of(cls, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, whole_ids: bool = False) -> Chunks:
+        """Id and text fix a row's draw, which spreads the texts of a much used id. With `whole_ids`, the id does."""
         count = chunk_count(docs, chunk_bytes)
-        chunk = F.pmod(F.xxhash64(row_key()), F.lit(count)).cast("int").alias("chunk")
+        draw = uniform(row_key()) if whole_ids else uniform(row_key(), "text")
+        chunk = F.floor(F.col("draw") * count).cast("int").alias("chunk")
         places = [f"column_{place}" for place in range(len(docs.columns))]
-        keyed = docs.select(chunk, row_key(), text_bytes(), "*").toDF("chunk", "key", "text", *places)
+        keyed = docs.select(draw, row_key(), text_bytes(), "*").toDF("draw", "key", "text", *places)
         carried = F.struct(*(place for place, name in zip(places, docs.columns) if name != "text"))
-        return cls(keyed.select("chunk", "key", "text", carried.alias("carried")), count, docs)
+        return cls(keyed.select(chunk, "draw", "key", "text", carried.alias("carried")), count, docs)
 
     def send(self, work: Callable[[int, pa.Table], Columns], schema: Schema) -> DataFrame:
         """The rows that `work` makes of each chunk's number and documents."""

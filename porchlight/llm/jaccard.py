@@ -109,7 +109,7 @@ def _classes(docs: DataFrame, product: _Product, chunk_bytes: int, block_rows: i
 
 def _matrix_rows(docs: DataFrame, product: _Product, chunk_bytes: int) -> DataFrame:
     """Per id: its set's size, its shared shingles if they are enough for a link, and a fingerprint of both."""
-    chunks = exchange.Chunks.of(docs, chunk_bytes)
+    chunks = exchange.Chunks.of(docs, chunk_bytes, whole_ids=True)
     shards, parcel = chunks.count, exchange.parcel_schema("keys")
     seen = chunks.send(lambda chunk, rows: product.announce_shingles(chunk, rows, shards), parcel)
     shared = exchange.per_group(seen, "to", _shared_columns, parcel)
@@ -254,10 +254,9 @@ def _count_columns(chunk: int, rows: pa.Table, shards: int) -> Columns:
 def _total_columns(shard: int, mail: pa.Table) -> Columns:
     """Send back the number of rows and the least row of every column that has several."""
     keys, own_least = exchange.unpack(mail, "keys", np.uint32), exchange.unpack(mail, "least", np.int64)
-    column, examples = arrays.factorize(keys)
+    column, _ = arrays.factorize(keys)
     counts = np.bincount(column, exchange.unpack(mail, "counts", np.int64)).astype(np.int64)
-    least = own_least[examples]
-    np.minimum.at(least, column, own_least)
+    least = arrays.group_minima(column, own_least)
     shared = np.flatnonzero(counts[column] > 1)
     to = exchange.senders(mail, "keys", np.uint32)[shared]
     return exchange.parcels(to, shard, keys=keys[shared], counts=counts[column[shared]], least=least[column[shared]])

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from porchlight.errors import ConfigurationError
@@ -35,8 +34,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, chunk_bytes: int
     the input. Adds `n_words`, `n_removed` and `repeats`, the spans cut, in words from 0 with the end
     excluded. The white space after a removed word goes with it; the rest of the text is unchanged.
 
-    A text shorter than the window loses nothing. Rows that share an id are taken in the order of their
-    texts, so of two identical rows one keeps its words. See the package for nulls and other columns.
+    A text shorter than the window loses nothing. Rows that share an id are taken in an order that their
+    texts fix, and of identical rows one keeps its words. See the package for nulls and other columns.
     """
     if window < 1:
         raise ConfigurationError("a window needs at least one word")
@@ -80,14 +79,13 @@ class _AnchorSearch:
         head, tail = self._halves(rolling, starts)
         keys, shard = _fingerprint(head, tail), _fingerprint(~tail, head) % np.uint64(self.shards)
         numbers, examples = arrays.factorize(keys)
-        first_id = np.full(len(examples), np.iinfo(np.int64).max)
-        np.minimum.at(first_id, numbers, rows["key"].to_numpy()[words.text_of[starts]])
+        first_id = arrays.group_minima(numbers, rows["key"].to_numpy()[words.text_of[starts]])
         order = np.argsort(shard[examples], kind="stable")
         sent, recurs = examples[order], np.bincount(numbers)[order] > 1
         return exchange.parcels(shard[sent], chunk, keys=keys[sent], first_id=first_id[order], recurs=recurs)
 
     def cut_repeats(self, rows: pa.Table, repeats: pa.Table) -> Columns:
-        order = pc.sort_indices(rows.select(["key", "text"]), [("key", "ascending"), ("text", "ascending")])
+        order = np.lexsort((rows["draw"].to_numpy(), rows["key"].to_numpy()))
         words = Words.of(rows["text"].take(order))
         later = self._later_occurrences(words, repeats)
         removed = arrays.covered(later, later + self.window, len(words))
@@ -136,12 +134,13 @@ def _hits(shard: int, mail: pa.Table) -> Columns:
 def _repeated_extensions(shard: int, mail: pa.Table) -> Columns:
     """Send back the windows that occur more than once, saying which chunk has each of them first."""
     keys, ids = exchange.unpack(mail, "keys", np.uint64), exchange.unpack(mail, "first_id", np.int64)
-    numbers, examples = arrays.factorize(keys)
-    least_id = ids[examples]
-    np.minimum.at(least_id, numbers, ids)
+    numbers, _ = arrays.factorize(keys)
+    senders = exchange.senders(mail, "keys", np.uint64)
+    # Of several chunks that have a window under its least id, the first one has the earliest row.
+    claims = np.where(ids == arrays.group_minima(numbers, ids)[numbers], senders, np.iinfo(senders.dtype).max)
+    is_first = claims == arrays.group_minima(numbers, claims)[numbers]
     repeats = (np.bincount(numbers)[numbers] > 1) | exchange.unpack(mail, "recurs", bool)
-    to = exchange.senders(mail, "keys", np.uint64)[repeats]
-    return exchange.parcels(to, shard, keys=keys[repeats], is_first=(ids == least_id[numbers])[repeats])
+    return exchange.parcels(senders[repeats], shard, keys=keys[repeats], is_first=is_first[repeats])
 
 
 def _without_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

@@ -6,7 +6,7 @@ import pytest
 
 from porchlight.llm.substrings import remove_repeated_passages
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents, numbered, prose
+from tests.llm.corpora import by_id, documents, frame, numbered, prose, text_of
 
 
 @pytest.mark.parametrize("window", [1, 7, 20])
@@ -34,6 +34,16 @@ def test_the_words_removed_are_those_that_comparing_every_window_finds(spark, wi
         assert row.n_removed or row.text == texts[doc]
 
 
+def test_of_many_rows_with_one_id_the_same_one_keeps_a_passage_in_chunks_of_any_size(spark):
+    passage = text_of(random.Random(1), 30)
+    rows = [(7, f"opening{row} {passage}") for row in range(60)] * 2
+    docs = frame(spark, [*rows, (8, passage)], "doc_id long, text string")
+    few, many = (sorted(remove_repeated_passages(docs, chunk_bytes=size).collect()) for size in (10**6, 2000))
+    assert few == many
+    assert [row.doc_id for row in many if passage in row.text] == [7]
+    assert sum(row.text.startswith("opening") for row in many) == 60
+
+
 def test_a_repeat_is_cut_as_one_maximal_span_and_the_layout_stays(spark):
     passage = " ".join(f"w{number}" for number in range(53))
     texts = {1: f"first {passage}", 2: f"Title\n\n{passage}\n  and\tmore"}
