@@ -110,8 +110,11 @@ class Location:
             stream.write(content)
 
     def read_note(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         with closing(self._file_system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._file_system.globStatus((Location(self.spark, literally(self.path)) / pattern)._path) or ()
