@@ -13,7 +13,8 @@ an overlap of at least t·n, and that bound decides which parts of the product a
    A tile yields a spanning forest and link counts, never its pairs.
 
 Shingles are compared by their 64-bit hashes. Counting links exactly takes all tiles of a panel, so the work
-on near copies that do not fold grows with the square of their number, though no task does.
+on near copies that do not fold grows with the square of their number, though no task does. Their class
+alone is found from a number of tiles that grows in step with them; see `tiling`.
 """
 
 from __future__ import annotations
@@ -34,18 +35,12 @@ from porchlight.functions.columns import named, rank_by
 from porchlight.llm import arrays, exchange
 from porchlight.llm.batches import Columns
 from porchlight.llm.incidence import CELLS_AT_ONCE, Incidence, united
-from porchlight.llm.tables import freeing_shuffles, row_key, store, unused_name, with_results
+from porchlight.llm.tables import row_key, store, unused_name, with_results
+from porchlight.llm.tiling import BLOCK_ROWS, Tiling
 from porchlight.llm.words import Words
-from porchlight.operators.components import component_roots
-from porchlight.sizing import as_lookup
 
 Counts = TypeVar("Counts", np.ndarray, Column)
 
-BLOCK_ROWS = 512
-
-_BLOCK_ENTRIES = 2**17
-_FEW_BLOCKS = 6
-_BLOCK_GROWTH = 8
 _ROW = "key long, n_shingles long, fingerprint binary, shingles binary"
 _ROUTED_ROW = "key long, n_shingles long, copies long, shingles binary, panels array<long>"
 _FOREST = "node long, lower long, links long"
@@ -57,6 +52,7 @@ def near_duplicate_classes(
     similarity: float = 0.8,
     chunk_bytes: int = exchange.CHUNK_BYTES,
     block_rows: int = BLOCK_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of word shingles have at least this Jaccard similarity.
 
@@ -64,34 +60,30 @@ def near_duplicate_classes(
     links lead to, its own included). A to Z are read in lower case, and a text shorter than a shingle is
     one shingle. A text without words links with nothing. Rows that share an id are one document, with
     the shingles of all of them. See the package for nulls and other columns.
+
+    Without `count_links` there is no `n_links`, and the same classes cost far less where they are large.
     """
-    classes = _classes(docs, _Product(shingle_words, similarity), chunk_bytes, block_rows)
-    return with_results(docs, row_key(), classes)
+    classes = _classes(docs, _Product(shingle_words, similarity), chunk_bytes, block_rows, count_links)
+    return with_results(docs, row_key(), classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one row of every class: that with the least id, and of several such that with the least text."""
-    classes = _classes(docs, _Product(shingle_words, similarity), exchange.CHUNK_BYTES, BLOCK_ROWS)
+    classes = _classes(docs, _Product(shingle_words, similarity), exchange.CHUNK_BYTES, BLOCK_ROWS, count_links=False)
     key = unused_name(docs)
     firsts = classes.where(F.col("key") == F.col("component_id")).select(F.col("key").alias(key))
     kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
     return kept.withColumn(key, rank_by("text", within=[key])).where(F.col(key) == 1).drop(key)
 
 
-def _classes(docs: DataFrame, product: _Product, chunk_bytes: int, block_rows: int) -> DataFrame:
+def _classes(docs: DataFrame, product: _Product, chunk_bytes: int, block_rows: int, count_links: bool) -> DataFrame:
     rows = store(_matrix_rows(docs.select("doc_id", "text"), product, chunk_bytes))
     linkable = rows.where(F.col("shingles").isNotNull())
     folded = named(key=F.min("key"), copies=F.count("*"), shingles=F.first("shingles"))
     distinct_rows = store(linkable.groupBy("fingerprint", "n_shingles").agg(*folded))
     routed = store(_with_panels(distinct_rows.drop("fingerprint"), product, chunk_bytes))
-    forest = store(exchange.per_group(_tiles(routed, block_rows), "tile", product.multiply, _FOREST))
-    with freeing_shuffles(docs.sparkSession):
-        roots = component_roots(forest.select("node", "lower"))
-    linked = (
-        forest.unionByName(roots, allowMissingColumns=True)
-        .groupBy(F.col("node").alias("key"))
-        .agg(*named(root=F.min("lower"), links=F.sum("links")))
-    )
+    tiling = Tiling(routed, lambda tiles: exchange.per_group(tiles, "tile", product.multiply, _FOREST), block_rows)
+    linked = tiling.all_links() if count_links else tiling.spanning_links()
     shared = F.length("shingles").cast("long") / 8
     among_themselves = product.is_link(shared, 2 * F.col("n_shingles") - shared)
     n_links = F.when(among_themselves, F.col("copies") - 1).otherwise(0) + F.coalesce("links", F.lit(0))
@@ -128,23 +120,6 @@ def _with_panels(rows: DataFrame, product: _Product, chunk_bytes: int) -> DataFr
     )
 
 
-def _tiles(routed: DataFrame, block_rows: int) -> DataFrame:
-    """Each row once for every tile of its panels that its block takes part in."""
-    members = routed.withColumn("panel", F.explode("panels"))
-    small_blocks = F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / _BLOCK_ENTRIES)
-    # Every further block is another copy of each row, so beyond a few they first grow to their full size.
-    needed = F.least(F.greatest(F.least(small_blocks, F.lit(_FEW_BLOCKS)), small_blocks / _BLOCK_GROWTH), F.count("*"))
-    large = members.groupBy("panel").agg(F.ceil(needed).alias("blocks")).where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
-    tile = F.struct("panel", *named(low=F.least("block", "partner"), high=F.greatest("block", "partner")))
-    return (
-        members.join(as_lookup(large), "panel", "left")
-        .withColumn("block", F.pmod(F.xxhash64("key", "panel"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(tile.alias("tile"), "block", *routed.columns)
-    )
-
-
 @dataclass(frozen=True)
 class _Product:
     shingle_words: int

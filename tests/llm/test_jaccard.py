@@ -15,9 +15,8 @@ from tests.llm.corpora import by_id, documents, numbered, prose, substituted
 from tests.support import recorded_stages
 
 
-@pytest.mark.parametrize(("width", "similarity"), [(4, "0.85"), (2, "0.5")])
-def test_classes_and_links_equal_those_from_comparing_all_pairs(spark, width, similarity):
-    draw = random.Random(width)
+def mixed_corpus(seed):
+    draw = random.Random(seed)
     base, boilerplate, drifting = prose(draw, 150), prose(draw, 60), prose(draw, 400)
     counted = [f"w{number}" for number in range(23)]
     forms = [(prose(draw, 60), size) for size in (1, 8, 40, 9, 41)]
@@ -32,13 +31,25 @@ def test_classes_and_links_equal_those_from_comparing_all_pairs(spark, width, si
         # With 4-word shingles, the first two of these have a similarity of exactly 0.85.
         *(counted[:size] for size in (23, 20, 16)),
     ]
-    texts = numbered(draw, [*map(" ".join, groups), "A b", "a\tB", "a b c", "É", "é", "", " "])
+    return numbered(draw, [*map(" ".join, groups), "A b", "a\tB", "a b c", "É", "é", "", " "])
+
+
+@pytest.mark.parametrize(("width", "similarity"), [(4, "0.85"), (2, "0.5")])
+def test_classes_and_links_equal_those_from_comparing_all_pairs(spark, width, similarity):
+    texts = mixed_corpus(width)
     found = by_id(near_duplicate_classes(documents(spark, texts), width, float(similarity), 30_000, block_rows=16))
 
     expected = brute_force.jaccard_classes(texts, width, similarity)
     assert {doc: (row.n_shingles, row.component_id, row.n_links) for doc, row in found.items()} == expected
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    texts = mixed_corpus(3)
+    classes = near_duplicate_classes(documents(spark, texts), 4, 0.85, block_rows=1, count_links=False)
+    expected = brute_force.jaccard_classes(texts, 4, "0.85")
+    assert {doc: row[2:] for doc, row in by_id(classes).items()} == {doc: row[:2] for doc, row in expected.items()}
+
+
 def test_pages_from_one_template_are_not_multiplied_with_each_other(spark):
     template = " ".join(prose(random.Random(5), 80))
     pages = spark.range(20_000).select("id", F.concat_ws(" ", F.lit(template), "id")).toDF("doc_id", "text")
