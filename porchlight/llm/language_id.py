@@ -9,17 +9,18 @@ Several tasks each train on their share of the runs, and their weights are avera
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.errors import SchemaError
 from porchlight.llm import arrays, exchange, vectors
 from porchlight.llm.batches import Columns, annotate, map_batches
 from porchlight.llm.crf import Crf, Lexicon
+from porchlight.llm.saving import load_parameters, save_parameters
 from porchlight.llm.tables import draw_limit, row_key, store, text_bytes, uniform
 from porchlight.llm.words import Words
 from porchlight.operators.frames import constant_table
@@ -68,6 +69,18 @@ class LanguageIdentifier:
             crf = _after_one_pass(crf, runs, trainers)
         return cls(languages, crf)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
+        saved = load_parameters(spark, folder, "language_id")
+        if not (languages := tuple(saved["languages"].tolist())):
+            return cls((), None)
+        lexicon = Lexicon(saved["words"], saved["label_sets"])
+        return cls(languages, Crf.from_vector(lexicon, len(languages), saved["vector"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        field = {"vector": self.crf.to_vector(), **asdict(self.crf.lexicon)} if self.crf else {}
+        save_parameters(spark, folder, "language_id", languages=self.languages, **field)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, `score` and `segments`, from each row's `text` alone.
 

@@ -12,19 +12,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import rank_by
 from porchlight.llm import arrays, exchange, vectors
 from porchlight.llm.batches import Columns, map_batches, map_partitions
 from porchlight.llm.maxent import SIDE, MaxEnt
+from porchlight.llm.saving import load_parameters, save_parameters
 from porchlight.llm.tables import row_key, store, text_bytes
 from porchlight.llm.words import Words, leading_bytes
+from porchlight.sources.tables import read_table
 
 HASH_BITS = 21
 UPDATES = 4
@@ -67,6 +69,19 @@ class LanguageModel:
             maxent = maxent.updated(_derivatives(step_rows, tasks, shortlist, maxent))
         return cls(vocabulary, shards, tokens, types, shortlist, maxent)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        saved = load_parameters(spark, folder, "language_model")
+        shortlist, maxent = _Shortlist(saved["words"], saved["cells"]), MaxEnt(saved["mass"], saved["weights"])
+        vocabulary = read_table(spark, f"{folder}/vocabulary")
+        return cls(vocabulary, saved["shards"], saved["tokens"], saved["types"], shortlist, maxent)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """The vocabulary is written as a table, by the executors."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        totals = {"shards": self.shards, "tokens": self.tokens, "types": self.types}
+        save_parameters(spark, folder, "language_model", **totals, **asdict(self.shortlist), **asdict(self.maxent))
+
     def score(self, docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> DataFrame:
         """Add the log10 probability of each text: `score` by the model, `base_score` by add-one unigrams.
 

@@ -6,8 +6,9 @@ integers, so Spark first reduces the examples to their distinct combinations, wi
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,13 @@ class BoostedTrees:
             grown.append(grower.grow(np.arange(len(table)), depth, margins))
         return cls(tuple(grown))
 
+    @classmethod
+    def from_json(cls, text: str) -> BoostedTrees:
+        return cls(tuple(json.loads(text, object_hook=lambda fields: Split(**fields))))
+
+    def to_json(self) -> str:
+        return json.dumps(self.trees, default=asdict)
+
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-F.expr(" + ".join(map(_as_sql, self.trees)))))
 

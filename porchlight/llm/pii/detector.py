@@ -5,12 +5,13 @@ from __future__ import annotations
 from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import holds, named, text_array
 from porchlight.llm.pii import candidates
 from porchlight.llm.pii.boosting import BoostedTrees
+from porchlight.llm.saving import load_parameters, save_parameters
 from porchlight.llm.tables import bounded_sample, store, uniform, with_results
 from porchlight.operators.frames import with_columns_once
 from porchlight.sizing import as_lookup
@@ -48,6 +49,14 @@ class PiiDetector:
         trees = BoostedTrees.fit(training, names)
         return cls(trees, _calibrate(labelled.where("calibrates"), trees, miss_cost))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PiiDetector:
+        saved = load_parameters(spark, folder, "pii")
+        return cls(BoostedTrees.from_json(saved.pop("trees")), thresholds=saved)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_parameters(spark, folder, "pii", trees=self.trees.to_json(), **self.thresholds)
+
     def find(self, docs: DataFrame) -> DataFrame:
         """Add `pii`: a list of `kind`, `start`, `end`, `by_rule` and `score`, by start and then by kind.
 

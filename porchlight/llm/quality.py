@@ -6,16 +6,17 @@ of junk that nobody has labelled. All labelled documents then decide how unlike
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm import arrays
 from porchlight.llm.batches import Columns, annotate
 from porchlight.llm.forest import IsolationForest
+from porchlight.llm.saving import load_parameters, save_parameters
 from porchlight.llm.tables import bounded_sample, store, text_bytes, uniform, unused_name
 from porchlight.llm.words import Words, is_capital, is_continuation, is_digit, is_letter
 
@@ -81,6 +82,16 @@ class QualityModel:
         model = cls(IsolationForest.grow(_points(sample.combine_chunks())), np.inf)
         return replace(model, threshold=_best_threshold(model.judge(labelled)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        saved = load_parameters(spark, folder, "quality")
+        threshold = saved.pop("threshold")
+        return cls(IsolationForest(**saved) if saved else None, threshold)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        forest = asdict(self.forest) if self.forest else {}
+        save_parameters(spark, folder, "quality", threshold=self.threshold, **forest)
+
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add `anomaly_score` and `kept` to the rows of `with_rule_statistics`."""
         forest = self.forest

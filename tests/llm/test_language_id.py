@@ -59,3 +59,10 @@ def test_forward_backward_equals_a_sum_over_all_paths():
     found_marginals, found_steps = forward_backward(potentials, offsets, transitions)
     assert np.allclose(found_marginals, marginals)
     assert np.allclose(found_steps, steps)
+
+
+def test_a_saved_identifier_gives_the_same_predictions(spark, identifier, tmp_path):
+    docs = documents(spark, {doc: text_of(random.Random(4), 5, lang) for doc, lang in enumerate(SYLLABLES)})
+    for name, model in {"trained": identifier, "untaught": LanguageIdentifier((), None)}.items():
+        model.save(spark, folder := str(tmp_path / name))
+        assert by_id(LanguageIdentifier.load(spark, folder).identify(docs)) == by_id(model.identify(docs))

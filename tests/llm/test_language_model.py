@@ -66,3 +66,9 @@ def test_the_probabilities_after_a_history_add_up_to_one():
 def test_many_vectors_are_added_up_through_a_tree(spark):
     blocks = [(0, np.full(3, number, np.float32).tobytes()) for number in range(600)]
     assert vectors.add_up(frame(spark, blocks, vectors.BLOCKS), 600, 3).tolist() == [sum(range(600))] * 3
+
+
+def test_a_saved_model_gives_the_same_scores(spark, corpus, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    docs = documents(spark, corpus)
+    assert by_id(LanguageModel.load(spark, str(tmp_path)).score(docs)) == by_id(model.score(docs))

@@ -77,3 +77,8 @@ def test_boosting_learns_an_interaction(spark):
     rows = rows.withColumn("label", (F.col("a") == 1) == (F.col("b") > 4))
     probability = BoostedTrees.fit(rows, ["a", "b"]).probability()
     assert rows.where(F.abs(probability - F.col("label").cast("int")) > 0.05).isEmpty()
+
+
+def test_a_saved_detector_is_the_same_detector(spark, detector, tmp_path):
+    detector.save(spark, str(tmp_path))
+    assert PiiDetector.load(spark, str(tmp_path)) == detector

@@ -3,9 +3,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
+from porchlight.errors import MissingInputError
 from porchlight.llm.forest import IsolationForest
-from porchlight.llm.quality import quality_verdicts, with_rule_statistics
+from porchlight.llm.quality import QualityModel, quality_verdicts, with_rule_statistics
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, frame, numbered, prose, text_of
 
@@ -44,3 +46,20 @@ def test_points_score_higher_the_further_out_they_lie():
     points = np.column_stack([np.random.default_rng(3).normal(0.2, 0.02, 1000), np.zeros(1000)])
     scores = IsolationForest.grow(points).anomaly_scores(np.array([[0.2, 0], [0.25, 0], [0.2, 0.3], [0.9, 0.9]]))
     assert 0 < scores[0] < scores[1] < scores[2] < scores[3] < 1
+
+
+def test_a_saved_model_gives_the_same_verdicts(spark, tmp_path):
+    model = QualityModel(IsolationForest.grow(np.random.default_rng(4).random((300, 8)) / 50), 0.5)
+    model.save(spark, str(tmp_path))
+    words = prose(random.Random(4), 50)
+    statistics = with_rule_statistics(documents(spark, {1: " ".join(words), 2: JUNK["symbols"](words)}))
+    assert by_id(QualityModel.load(spark, str(tmp_path)).judge(statistics)) == by_id(model.judge(statistics))
+
+
+def test_a_saved_model_is_not_replaced_and_an_absent_one_is_an_error(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        QualityModel.load(spark, str(tmp_path))
+    QualityModel(None, np.inf).save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        QualityModel(None, 0.5).save(spark, str(tmp_path))
+    assert QualityModel.load(spark, str(tmp_path)) == QualityModel(None, np.inf)
