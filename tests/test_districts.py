@@ -10,7 +10,7 @@ from itertools import pairwise
 import pytest
 
 from porchlight.operators import boundaries, districts
-from tests.support import district, plan_of, record, rows_of, square
+from tests.support import district, plan_of, record, recorded_stages, rows_of, square
 
 
 def located(tables, *points):
@@ -110,6 +110,20 @@ def test_nearest_district_is_limited_to_two_kilometres(tables):
     ]
 
 
+def test_a_crowd_of_points_beside_a_finely_drawn_border_is_not_shuffled_once_per_edge(spark, tables, either_plan):
+    south_side = [[-120 + step / 20_000, 36] for step in range(401)]
+    layer = tables.districts(district(1, [[*south_side, [-119.98, 36.02], [-120, 36.02], south_side[0]]]))
+    draw = random.Random(3)
+    points = [(draw.uniform(-119.995, -119.985), draw.uniform(35.99, 35.999)) for _ in range(3000)]
+    sales = located(tables, *points)
+    with recorded_stages(spark) as stages:
+        found = rows_of(districts.nearest_district(sales, layer), "latitude", "distance_m")
+
+    metres_per_degree = 111_195
+    assert found == [(y, pytest.approx((36 - y) * metres_per_degree, abs=0.6)) for y in sorted(y for _, y in points)]
+    assert sum(stage.bytes_shuffled for stage in stages) < 200 * len(points)
+
+
 def test_mercator_metres_become_degrees(tables):
     ring = [[0, 0], [20037508.342789244, 0], [0, 20037508.342789244], [0, 0]]
     found = rows_of(boundaries.vertices(tables.districts(district(1, [ring], crs="EPSG:3857"))))
