@@ -56,6 +56,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """`encode` and then `decode` in one step, so that a task needs one Python worker and not two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both_ways(texts: pa.Array) -> Columns:
+        ids = encode_batch(shared.value, texts, leaf_bytes)
+        return {"token_ids": ids, "n_tokens": ids.value_lengths(), "decoded": decode_batch(shared.value, ids)}
+
+    return annotate(docs, text_bytes(), both_ways, "token_ids array<int>, n_tokens long, decoded binary")
+
+
 def encode_batch(vocabulary: Vocabulary, texts: pa.Array, leaf_bytes: int = LEAF_BYTES) -> pa.ListArray:
     data, offsets = arrays.flat_bytes(texts)
     leaves = -(-np.diff(offsets) // leaf_bytes)

@@ -19,6 +19,7 @@ from porchlight.llm.forest import IsolationForest
 from porchlight.llm.saving import load_parameters, save_parameters
 from porchlight.llm.tables import bounded_sample, store, text_bytes, uniform, unused_name
 from porchlight.llm.words import Words, is_capital, is_continuation, is_digit, is_letter
+from porchlight.sizing import as_lookup
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -41,6 +42,7 @@ STATISTICS = (
     "n_stutters",
 )
 
+_COUNTS = ", ".join(f"{name} long" for name in STATISTICS)
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _SCORE_STEPS = 1000
 
@@ -52,9 +54,7 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     Repeat words lie in a window that the text has more than once. Signs are ASCII characters in words
     other than letters and digits. A stutter is a word that equals the one before it.
     """
-    counted = annotate(docs, text_bytes(), _count, ", ".join(f"{name} long" for name in STATISTICS))
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    return annotate(docs, text_bytes(), _count, _COUNTS).withColumn("base_failed", _fails_fixed_rules())
 
 
 @dataclass(frozen=True)
@@ -75,11 +75,11 @@ class QualityModel:
         known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
         passing = statistics.where(~F.col("base_failed")).select("doc_id", "base_failed", *STATISTICS)
         labelled = store(passing.join(known, "doc_id"))
-        good = labelled.where(F.col("quality") == 1).select("doc_id", _shares().alias("point"))
-        sample = bounded_sample(good, uniform("doc_id", "point"), sample_rows).toArrow()["point"]
+        good = labelled.where(F.col("quality") == 1).select("doc_id", F.struct(*STATISTICS).alias("counts"))
+        sample = bounded_sample(good, uniform("doc_id", "counts"), sample_rows).toArrow()["counts"]
         if len(sample) == 0:
             return cls(None, np.inf)
-        model = cls(IsolationForest.grow(_points(sample.combine_chunks())), np.inf)
+        model = cls(IsolationForest.grow(_shares(pa.Table.from_struct_array(sample))), np.inf)
         return replace(model, threshold=_best_threshold(model.judge(labelled)))
 
     @classmethod
@@ -94,12 +94,27 @@ class QualityModel:
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add `anomaly_score` and `kept` to the rows of `with_rule_statistics`."""
-        forest = self.forest
 
-        def score(points: pa.Array) -> Columns:
-            return {"anomaly_score": forest.anomaly_scores(_points(points)) if forest else np.zeros(len(points))}
+        def score(counts: pa.StructArray) -> Columns:
+            return self._scores(pa.Table.from_struct_array(counts))
 
-        scored = annotate(statistics, _shares(), score, "anomaly_score double")
+        return self._with_verdict(annotate(statistics, F.struct(*STATISTICS), score, "anomaly_score double"))
+
+    def judge_texts(self, docs: DataFrame) -> DataFrame:
+        """`with_rule_statistics` and `judge` in one step, so that a task needs one Python worker and not two."""
+
+        def count_and_score(texts: pa.Array) -> Columns:
+            counts = _count(texts)
+            return {**counts, **self._scores(counts)}
+
+        scored = annotate(docs, text_bytes(), count_and_score, f"{_COUNTS}, anomaly_score double")
+        return self._with_verdict(scored.withColumn("base_failed", _fails_fixed_rules()))
+
+    def _scores(self, counts: Columns) -> Columns:
+        points = _shares(counts)
+        return {"anomaly_score": self.forest.anomaly_scores(points) if self.forest else np.zeros(len(points))}
+
+    def _with_verdict(self, scored: DataFrame) -> DataFrame:
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < self.threshold))
 
 
@@ -113,31 +128,32 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMP
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows, unchanged, that `quality_verdicts` keeps. Texts are read twice rather than shuffled once."""
-    model = QualityModel.fit(with_rule_statistics(docs.select("doc_id", "text")), labels, sample_rows)
+    """The rows, unchanged, that `quality_verdicts` keeps. Only the labelled texts are measured twice."""
+    labelled = docs.select("doc_id", "text").join(as_lookup(labels.select("doc_id").distinct()), "doc_id", "left_semi")
+    model = QualityModel.fit(with_rule_statistics(labelled), labels, sample_rows)
     row = unused_name(docs)
-    judged = model.judge(with_rule_statistics(docs.select("text", F.struct("*").alias(row))).drop("text"))
-    return judged.where("kept").select(f"{row}.*")
+    return model.judge_texts(docs.select("text", F.struct("*").alias(row))).where("kept").select(f"{row}.*")
 
 
-def _shares() -> Column:
+def _fails_fixed_rules() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def _shares(counts: Columns) -> np.ndarray:
     """Each statistic as a share, which is near 0 in prose. Denominators are padded to steady short texts."""
-    words, chars, lines = F.col("n_words") + 20, F.col("word_chars") + 100, F.col("n_filled_lines") + 5
+    counts = {name: np.asarray(counts[name]) for name in STATISTICS}
+    words, chars, lines = counts["n_words"] + 20, counts["word_chars"] + 100, counts["n_filled_lines"] + 5
     shares = (
-        F.col("n_symbols") / words,
-        F.col("n_dup_lines") / lines,
-        F.col("n_repeat_words") / words,
-        F.col("n_capitals") / chars,
-        F.col("n_digits") / chars,
-        F.col("n_signs") / chars,
-        F.col("n_long_word_bytes") / chars,
-        F.col("n_stutters") / words,
+        counts["n_symbols"] / words,
+        counts["n_dup_lines"] / lines,
+        counts["n_repeat_words"] / words,
+        counts["n_capitals"] / chars,
+        counts["n_digits"] / chars,
+        counts["n_signs"] / chars,
+        counts["n_long_word_bytes"] / chars,
+        counts["n_stutters"] / words,
     )
-    return F.array(*(F.least(share, F.lit(1.0)) for share in shares))
-
-
-def _points(shares: pa.Array) -> np.ndarray:
-    return shares.flatten().to_numpy().reshape(len(shares), -1)
+    return np.minimum(np.column_stack(shares), 1.0)
 
 
 def _best_threshold(judged: DataFrame) -> float:

@@ -72,11 +72,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to token ids, and decode those again."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(on_all_cores(_texts(spark, data_dir), "doc_id"), vocabulary)
+    decoded = bpe.encode_and_decode(on_all_cores(_texts(spark, data_dir), "doc_id"), default_vocabulary())
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     digests = named(ids_sha256=_sha256(ids), decoded_sha256=F.sha2("decoded", 256))
-    return bpe.decode(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+    return decoded.select("doc_id", "n_tokens", *digests)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from porchlight.errors import MissingInputError
 from porchlight.llm.forest import IsolationForest
-from porchlight.llm.quality import QualityModel, quality_verdicts, with_rule_statistics
+from porchlight.llm.quality import QualityModel, drop_low_quality, quality_verdicts, with_rule_statistics
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, frame, numbered, prose, text_of
 
@@ -40,6 +40,7 @@ def test_unlabelled_junk_is_rejected_and_unlabelled_prose_kept(spark):
     labelled = frame(spark, [*labels, (899, None), (5000, 0)], "doc_id long, quality int")
     found = by_id(quality_verdicts(documents(spark, texts), labelled))
     assert [found[doc].kept for doc in texts] == [kind is None for kind in kinds]
+    assert by_id(drop_low_quality(documents(spark, texts), labelled)).keys() == {d for d in texts if found[d].kept}
 
 
 def test_points_score_higher_the_further_out_they_lie():
