@@ -49,8 +49,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`. `round_trip` says whether they decode to the text again."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, default_vocabulary())
     round_trip = F.col("decoded") == F.coalesce(text_bytes(), F.lit(b""))
     return decoded.withColumn("round_trip", round_trip).drop("text", "decoded")
 
