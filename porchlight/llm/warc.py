@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import named
 from porchlight.llm import warc_format
-from porchlight.llm.batches import Columns, map_partitions
+from porchlight.llm.batches import Columns, map_batches, map_partitions
 from porchlight.llm.tables import row_key, store
 from porchlight.operators.keyed import with_key_aggregate
 from porchlight.sizing import as_lookup
@@ -40,6 +40,7 @@ MIN_REVISIT_BYTES = 100
 
 _BATCH_BYTES = 4 * 2**20
 _ROW_BYTES = 512
+_ARCHIVE = "archive string, records long"
 _CHUNK = ", ".join(f"{column} string" for column in ("archive", *warc_format.FIELDS)) + (
     ", chunk_no long, is_last boolean, bytes_so_far long, digest_so_far string, data binary"
 )
@@ -60,8 +61,9 @@ def write_archives(
     page without an id ranks last. Rows that are equal in all three columns are each written, under one
     record identifier. Other columns are ignored, and an empty table leaves an empty folder.
 
-    An archive gets its final name only when it is complete, and a task that is run again replaces its own
-    archives, so a lost executor leaves no record twice.
+    Tasks write drafts under names that readers ignore. Spark commits one attempt of each task, and only its
+    drafts are then renamed to archives. So a task that runs again, even with its rows in another order,
+    neither loses nor repeats a record.
     """
     target = Location(pages.sparkSession, folder)
     if target.children():
@@ -69,8 +71,8 @@ def write_archives(
     target.make_folder()
     chunks = _as_chunks(_records(pages, captured_at or datetime.now(UTC), min_revisit_bytes), chunk_bytes)
     uri = target.uri
-    written = map_partitions(chunks, lambda rows: _write(rows, uri, archive_bytes), "archive string, records long")
-    return store(written)
+    drafts = map_partitions(chunks, lambda rows: _write(rows, uri, archive_bytes), f"draft string, {_ARCHIVE}")
+    return store(map_batches(store(drafts), _publish, _ARCHIVE))
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -150,20 +152,26 @@ def _as_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
 def _write(batches: Iterator[pa.RecordBatch], folder: str, archive_bytes: int) -> Iterator[Columns]:
     file_system, root = _resolve(folder)
     chunks = (chunk for batch in batches for chunk in batch.to_pylist())
-    finished = {}
     for number, first in zip(count(), chunks):
-        unfinished, records = f"{root}/_unfinished-{uuid.uuid4().hex}", 0
-        with file_system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
+        draft, records = f"_draft-{uuid.uuid4().hex}", 0
+        with file_system.open_output_stream(f"{root}/{draft}", compression=None, buffer_size=2**20) as file:
             writer = warc_format.RecordWriter(file)
             for chunk in chain([first], chunks):
                 writer.write(chunk | {"url": re.sub(r"[\s\x00-\x1f]", lambda found: quote(found[0]), chunk["url"])})
                 records += chunk["is_last"]
                 if chunk["is_last"] and file.tell() >= archive_bytes:
                     break
-        finished[f"part-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"] = unfinished, records
-    for name, (unfinished, records) in finished.items():
-        file_system.move(unfinished, f"{root}/{name}")
-        yield {"archive": [f"{folder}/{name}"], "records": [records]}
+        name = f"part-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"
+        yield {"draft": [f"{folder}/{draft}"], "archive": [f"{folder}/{name}"], "records": [records]}
+
+
+def _publish(drafts: pa.RecordBatch) -> Columns:
+    """Give each draft its final name, unless an earlier attempt has done so."""
+    for row in drafts.to_pylist():
+        file_system, archive = _resolve(row["archive"])
+        if not file_system.get_file_info(archive).is_file:
+            file_system.move(_resolve(row["draft"])[1], archive)
+    return {"archive": drafts["archive"], "records": drafts["records"]}
 
 
 def _read(archive: str, chunk_bytes: int) -> Iterator[dict[str, Any]]:

@@ -9,6 +9,7 @@ import tracemalloc
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from porchlight.errors import ConfigurationError, SchemaError
@@ -71,8 +72,12 @@ def test_a_task_that_dies_and_runs_again_leaves_each_record_once(spark, tmp_path
 
     with pytest.raises(ConnectionError):
         list(warc._write(dying(), f"file:{tmp_path}", 600))
-    for _ in range(2):
-        list(warc._write(iter(batches), f"file:{tmp_path}", 600))
+    # This attempt ends unheard of, and has cut the same records into more archives than the next one.
+    lost = list(warc._write(iter(batches), f"file:{tmp_path}", 1))
+    committed = list(warc._write(iter(batches), f"file:{tmp_path}", 600))
+    assert len(lost) > len(committed)
+    for draft in committed * 2:
+        warc._publish(pa.record_batch(draft))
     assert rows_of(warc.read_chunks(spark, str(tmp_path)), "data") == [(b"page %d" % page,) for page in range(6)]
 
 
