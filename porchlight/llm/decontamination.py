@@ -6,8 +6,9 @@ hashed under every mask at every word, equal hashes are joined, and the words ar
 So no overlap is missed and none is reported unverified. See Burkhardt and Kärkkäinen, "Better Filtering
 with Gapped q-Grams" (2003).
 
-The benchmark is indexed in blocks of bounded size. Each is broadcast and costs one pass over the corpus,
-which is never shuffled.
+The benchmark is measured and indexed in blocks of bounded size. Up to `MAX_BROADCAST_BLOCKS` are broadcast,
+and cost one pass each over a corpus that is never shuffled. A larger benchmark stays on the executors, and
+each block is sent just the excerpts that share a seed with it; see `seed_join`. The overlaps are the same.
 """
 
 from __future__ import annotations
@@ -19,28 +20,26 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import named
-from porchlight.llm import arrays
+from porchlight.llm import arrays, exchange
 from porchlight.llm.batches import Columns, map_batches
-from porchlight.llm.tables import row_key, text_bytes, unused_name, with_results
+from porchlight.llm.seed_join import excerpts_by_block, places_of
+from porchlight.llm.tables import row_key, store, text_bytes, unused_name, with_results
 from porchlight.llm.words import Words
 from porchlight.operators.frames import union_by_name
 from porchlight.sizing import as_lookup
 
 BLOCK_BYTES = 16 * 2**20
+MAX_BROADCAST_BLOCKS = 4
 
 _HITS_AT_ONCE = 2**16
 _OVERLAP = "key long, item_id long, start_word long, end_word long"
 
 
-def _places(mask: str) -> list[int]:
-    return [place for place, sign in enumerate(mask) if sign == "#"]
-
-
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` consecutive words of an item, of which at most `substitutions` differ.
@@ -56,7 +55,7 @@ class OverlapRule:
 
     def __post_init__(self) -> None:
         placed = [
-            {shift + place for place in _places(mask)}
+            {shift + place for place in places_of(mask)}
             for mask in self.masks
             for shift in range(self.window - len(mask) + 1)
         ]
@@ -77,15 +76,13 @@ def find_overlaps(
     """
     items = benchmark.where(F.col("text").isNotNull()).groupBy(text_bytes())
     items = items.agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-    blocks = math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 1) / block_bytes)
-    texts = docs.select(row_key(), text_bytes())
-
-    def overlaps_with(block: int) -> DataFrame:
-        members = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex.of(members.toArrow(), rule))
-        return map_batches(texts, lambda batch: index.value.overlaps(batch), _OVERLAP)
-
-    return union_by_name(map(overlaps_with, range(blocks))).withColumnRenamed("key", "doc_id")
+    blocks = math.ceil((items.agg(_total_bytes()).first()[0] or 1) / block_bytes)
+    items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int"))
+    if blocks <= MAX_BROADCAST_BLOCKS:
+        overlaps = _overlaps_by_broadcast(docs, items, blocks, rule)
+    else:
+        overlaps = _overlaps_by_shuffle(docs, store(items), blocks, rule, block_bytes)
+    return overlaps.withColumnRenamed("key", "doc_id")
 
 
 def mark_contaminated(
@@ -115,6 +112,36 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return docs.join(as_lookup(leaked), row_key() == F.col(name), "left_anti")
 
 
+def _overlaps_by_broadcast(docs: DataFrame, items: DataFrame, blocks: int, rule: OverlapRule) -> DataFrame:
+    texts = docs.select(row_key(), F.lit(0).alias("first_word"), text_bytes())
+
+    def overlaps_with(block: int) -> DataFrame:
+        members = items.where(F.col("block") == block)
+        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex.of(members.toArrow(), rule))
+        return map_batches(texts, lambda batch: index.value.overlaps(batch), _OVERLAP)
+
+    return union_by_name(map(overlaps_with, range(blocks)))
+
+
+def _overlaps_by_shuffle(
+    docs: DataFrame, items: DataFrame, blocks: int, rule: OverlapRule, block_bytes: int
+) -> DataFrame:
+    """A block is copied once for every `block_bytes` of its excerpts, so a much quoted item crowds no task."""
+    excerpts = excerpts_by_block(docs, items, blocks, rule.masks, rule.window)
+    copies = as_lookup(excerpts.groupBy("block").agg(F.ceil(_total_bytes() / block_bytes).alias("copies")))
+    desk = (F.col("copy") * blocks + F.col("block")).alias("desk")
+    items = items.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    excerpts = excerpts.join(copies, "block").withColumn("copy", F.pmod(F.xxhash64(*excerpts.columns), "copies"))
+    items, excerpts = items.select(desk, "item_id", "text"), excerpts.select(desk, "key", "first_word", "text")
+    return exchange.per_group_pair(
+        items, "desk", excerpts, "desk", lambda _, members, own: _SeedIndex.of(members, rule).overlaps(own), _OVERLAP
+    )
+
+
+def _total_bytes() -> Column:
+    return F.sum(F.length("text") + 16)
+
+
 @dataclass(frozen=True)
 class _SeedIndex:
     """The word hashes of some items, and per mask their sorted seeds with the word at which each starts."""
@@ -132,12 +159,13 @@ class _SeedIndex:
         seeds = {}
         for mask in rule.masks:
             starts = np.flatnonzero(words.fits(len(mask)) & long_enough).astype(np.int32)
-            hashes = arrays.window_hashes(words.hashes, _places(mask))[starts]
+            hashes = arrays.window_hashes(words.hashes, places_of(mask))[starts]
             order = np.argsort(hashes)
             seeds[mask] = hashes[order], starts[order]
         return cls(rule, items["item_id"], words.hashes, words.offsets, seeds)
 
-    def overlaps(self, batch: pa.RecordBatch) -> Columns:
+    def overlaps(self, batch: pa.RecordBatch | pa.Table) -> Columns:
+        """The overlaps in rows of `key` and `text`, whose words are counted from `first_word`."""
         words = Words.normalized(batch["text"])
         # An item and a word of the batch make one number, with a gap between texts so that no stretch joins two.
         stride = len(words) + len(batch) + 1
@@ -149,19 +177,20 @@ class _SeedIndex:
         ends = starts + self._window_of(starts // stride)
         opens = starts > np.append(-1, ends)[:-1]
         item, start = np.divmod(starts[opens], stride)
-        first_word = words.offsets + np.arange(len(batch) + 1)
-        text = np.searchsorted(first_word, start, "right") - 1
+        text_starts = words.offsets + np.arange(len(batch) + 1)
+        text = np.searchsorted(text_starts, start, "right") - 1
+        origin = text_starts[text] - batch["first_word"].to_numpy()[text]
         return {
             "key": batch["key"].take(text),
             "item_id": self.item_ids.take(item),
-            "start_word": start - first_word[text],
-            "end_word": ends[np.roll(opens, -1)] % stride - first_word[text],
+            "start_word": start - origin,
+            "end_word": ends[np.roll(opens, -1)] % stride - origin,
         }
 
     def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions in the batch and in the items that have equal seeds, a bounded number at a time."""
         for mask, (seeds, seed_starts) in self.seeds.items():
-            found, first = arrays.find(arrays.window_hashes(words.hashes, _places(mask)), seeds)
+            found, first = arrays.find(arrays.window_hashes(words.hashes, places_of(mask)), seeds)
             counts = np.searchsorted(seeds, seeds[first], "right") - first
             for part in arrays.portions(counts, _HITS_AT_ONCE):
                 yield np.repeat(found[part], counts[part]), seed_starts[arrays.ranges(first[part], counts[part])]

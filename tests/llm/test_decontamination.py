@@ -5,11 +5,13 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from porchlight.errors import ConfigurationError
-from porchlight.llm.decontamination import OverlapRule, find_overlaps, mark_contaminated
+from porchlight.llm import exchange
+from porchlight.llm.decontamination import BLOCK_BYTES, OverlapRule, find_overlaps, mark_contaminated
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents, frame, numbered, prose, substituted
+from tests.llm.corpora import by_id, documents, frame, numbered, prose, substituted, text_of
 
 ITEM = [f"word{number}" for number in range(13)]
 
@@ -18,7 +20,8 @@ def benchmark(spark, items):
     return frame(spark, enumerate(items), "item_id long, text string")
 
 
-def test_overlaps_equal_those_from_comparing_every_two_windows(spark):
+@pytest.mark.parametrize("block_bytes", [600, 200, 15], ids=["broadcast", "shuffled", "blocks that share a bit"])
+def test_overlaps_equal_those_from_comparing_every_two_windows(spark, block_bytes):
     draw = random.Random(1)
     items = [prose(draw, size) for size in (5, 7, 8, 12, 13, 14, 30, 30)] + [["la"] * 20]
 
@@ -27,10 +30,12 @@ def test_overlaps_equal_those_from_comparing_every_two_windows(spark):
         quoted = substituted(draw, item, draw.choice([0, 0, 1, 2, 4]))[draw.choice([0, 0, 1, 6]) :]
         return " ".join(prose(draw, draw.choice([0, 5])) + quoted + prose(draw, draw.choice([0, 5])))
 
-    texts = numbered(draw, (f"{leaking()} {leaking()}" for _ in range(80)))
+    close = [f"{leaking()} {leaking()}" for _ in range(80)]
+    apart = [f"{text_of(draw, gap)} {leaking()} {text_of(draw, gap)} {leaking()}" for gap in range(10, 40)]
+    texts = numbered(draw, close + apart)
     item_texts = [*map(" ".join, items), None, ""]
     found = defaultdict(list)
-    for row in find_overlaps(documents(spark, texts), benchmark(spark, item_texts), block_bytes=600).collect():
+    for row in find_overlaps(documents(spark, texts), benchmark(spark, item_texts), block_bytes=block_bytes).collect():
         found[row.doc_id, row.item_id] += range(row.start_word, row.end_word)
 
     expected = {
@@ -50,14 +55,38 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert {doc for doc, row in by_id(marked).items() if row.contaminated} == set(range(78))
 
 
-def test_case_and_punctuation_hide_nothing_and_texts_do_not_run_together(spark):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 10], ids=["broadcast", "shuffled"])
+def test_case_and_punctuation_hide_nothing_and_texts_do_not_run_together(spark, block_bytes):
     item = "Où est " + " ".join(ITEM[:8])
     texts = {1: "«OÙ» — EST:\n" + ", ".join(ITEM[:8]).upper(), 2: "où est " + " ".join(ITEM[:6]), 3: " ".join(ITEM[6:])}
-    found = by_id(mark_contaminated(documents(spark, texts).coalesce(1), benchmark(spark, [None, item, item])))
+    docs, items = documents(spark, texts).coalesce(1), benchmark(spark, [None, item, item])
+    found = by_id(mark_contaminated(docs, items, block_bytes=block_bytes))
     outcomes = {doc: (row.contaminated, row.n_overlaps, row.overlap_words, row.item_id) for doc, row in found.items()}
     assert outcomes == {1: (True, 1, 10, 1), 2: (False, 0, 0, None), 3: (False, 0, 0, None)}
 
 
+def test_a_large_benchmark_stays_on_the_executors_and_a_much_quoted_item_is_spread(spark, monkeypatch):
+    draw, per_group_pair, desk_sizes = random.Random(2), exchange.per_group_pair, []
+    items = [text_of(draw, 20) for _ in range(1000)]
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(items[7]).alias("text"))
+
+    def measured(left, left_by, right, right_by, *rest):
+        if right_by == "desk":
+            desk_sizes.extend(size for _, size in right.groupBy("desk").count().collect())
+        return per_group_pair(left, left_by, right, right_by, *rest)
+
+    monkeypatch.setattr(exchange, "per_group_pair", measured)
+    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the benchmark was collected"))
+    overlaps = find_overlaps(docs, benchmark(spark, items), block_bytes=20_000)
+    assert overlaps.groupBy("item_id", "start_word", "end_word").count().collect() == [(7, 0, 20, 5000)]
+    assert sum(desk_sizes) == 5000 and max(desk_sizes) < 200
+
+
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: "", None: "nothing that an item has"}], ids=["empty", "no hits"])
+def test_a_large_benchmark_finds_nothing_where_nothing_is(spark, texts):
+    assert find_overlaps(documents(spark, texts), benchmark(spark, [" ".join(ITEM)]), block_bytes=10).isEmpty()
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ConfigurationError, match="would miss"):
         OverlapRule(masks=("######",))
