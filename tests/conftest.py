@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.sql.ui.explainMode": "formatted",
     "spark.sql.ui.retainedExecutions": "3000",
     "spark.ui.retainedJobs": "5000",
+    # Skipped stages are forgotten first, however recent, so this must exceed the stages of the whole suite.
+    "spark.ui.retainedStages": "1000000",
 }
 
 
