@@ -40,6 +40,25 @@ def with_key_aggregate(
     return salted.join(complete.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).select(*df.columns, name)
 
 
+def with_totals_before(
+    df: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Add the sum of each amount over the earlier rows of a non-null key, in order of `block` and then `order`.
+
+    One window spans the rows of a block, and another the totals of a key's blocks. `df` is read twice.
+    """
+
+    def before(amount: Column, scope: Sequence[str], *by: str) -> Column:
+        so_far = Window.partitionBy(*scope).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(so_far) - amount
+
+    totals = df.groupBy(*keys, block).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    in_earlier_blocks = F.struct(*(before(F.col(name), keys, block).alias(name) for name in amounts))
+    starts = totals.select(*keys, block, in_earlier_blocks.alias("_start"))
+    sums = {name: F.col("_start")[name] + before(amount, [*keys, block], *order) for name, amount in amounts.items()}
+    return df.join(starts, [*keys, block]).withColumns(sums).drop("_start")
+
+
 def successive_rows(df: DataFrame, key: str, order: Sequence[str], blocks: Sequence[Column]) -> DataFrame:
     """Per key: each two rows that follow one another, as structs `earlier` and `later` of `order`.
 
