@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import holds, named
-from porchlight.llm import bpe, decontamination, jaccard, lines, quality, substrings, warc
+from porchlight.llm import alignment, bpe, decontamination, jaccard, lines, packing, quality, substrings, warc
 from porchlight.llm.bpe_vocabulary import Vocabulary
+from porchlight.llm.hard_negatives import mine_hard_negatives
 from porchlight.llm.language_id import LanguageIdentifier
 from porchlight.llm.language_model import LanguageModel
 from porchlight.llm.pii.detector import PiiDetector
 from porchlight.llm.pii.examples import template_examples
+from porchlight.llm.tables import store
+from porchlight.llm.tokenizing import ByteLevelTokenizer, PieceTokenizer
 from porchlight.llm.words import SPACE
 from porchlight.sizing import on_all_cores
 from porchlight.sources.scratch import scratch_folder
@@ -107,12 +110,50 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", "n_overlaps", "overlap_words", "item_id")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth embedding."""
+    return mine_hard_negatives(table(spark, data_dir, "embeddings"), is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual its links are."""
+    byte_level = ByteLevelTokenizer.load(tokenizer_file("byte_bpe_50k.json"))
+    pieces = PieceTokenizer.load(tokenizer_file("piece_bpe_32k.model"))
+    aligned = alignment.align(on_all_cores(_texts(spark, data_dir), "doc_id"), byte_level, pieces)
+
+    def listed(side: str, group: Column) -> Column:
+        first, end = F.col(f"{side}_cuts")[group], F.col(f"{side}_cuts")[group + 1]
+        return F.array_join(F.slice(f"{side}_ids", first + 1, end - first).cast("array<string>"), ",")
+
+    groups = F.transform("links", lambda _, group: F.concat(listed("a", group), F.lit("|"), listed("b", group)))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "links", "n_links": "links"}
+    counts = (F.size(array).cast("long").alias(name) for name, array in sizes.items())
+    brief = store(aligned.select("doc_id", *counts, "links", _sha256(F.array_join(groups, ";")).alias("digest")))
+    supported = alignment.with_link_support(brief, alignment.link_counts(brief))
+    digest = F.when(F.col("n_groups") > 0, F.col("digest")).otherwise("").alias("groups_sha256")
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", digest)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies once all are packed into sequences of 4,096 tokens."""
+    tokenizer = ByteLevelTokenizer.load(tokenizer_file("word_bpe_49k.json"), plain_specials=False)
+    docs = on_all_cores(_texts(spark, data_dir), "doc_id")
+    pieces = packing.pack(docs, tokenizer, packing.PackingRule(end_id=2, capacity=4096))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The byte-level vocabulary of 50,000 tokens in a folder, by default that which the environment names."""
+    """The byte-level vocabulary of 50,000 tokens."""
+    return Vocabulary.load(tokenizer_file(RANK_FILE, folder))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a file in a folder of tokenizers, by default that which the environment names."""
     folder = folder or os.environ.get(TOKENIZER_VARIABLE)
     if not folder:
-        raise ConfigurationError(f"set {TOKENIZER_VARIABLE} to the folder that holds {RANK_FILE}")
-    return Vocabulary.load(str(Path(folder, RANK_FILE)))
+        raise ConfigurationError(f"set {TOKENIZER_VARIABLE} to the folder that holds {name}")
+    return str(Path(folder, name))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,12 +11,17 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise
+from operator import mul
 from pathlib import Path
 
+import sentencepiece
 import tiktoken
+import tokenizers
+from pyspark.sql import Row
 
 from porchlight.llm.bpe_vocabulary import SPLIT_PATTERN
+from porchlight.llm.queries import tokenizer_file
 
 Texts = dict[int, str | None]
 
@@ -155,3 +160,68 @@ def overlapped_words(text: str | None, item: str | None) -> set[int]:
         if width >= 8 and any(sum(map(str.__ne__, window, other)) <= allowed for other in windows(theirs, width))
         for shift in range(width)
     }
+
+
+def hard_negatives(rows: Iterable[tuple[int, int, list[float]]], every: int) -> list[tuple[int, ...]]:
+    """The sorted triples for rows of an id, a label and a vector."""
+    rows, triples = [(key, label, [math.floor(256 * x) for x in vector]) for key, label, vector in rows], []
+    for anchor, own_label, own in (row for row in rows if row[0] % every == 0):
+        scored = [(sum(map(mul, own, vector)), key, label) for key, label, vector in rows if key != anchor]
+        scored.sort(key=lambda entry: (-entry[0], entry[1]))
+        for best, positive, _ in [entry for entry in scored if entry[2] == own_label][:5]:
+            hard = [entry for entry in scored if entry[2] != own_label and 80 * best <= 100 * entry[0] <= 100 * best]
+            triples += [(anchor, positive, rank, key, best, score) for rank, (score, key, _) in enumerate(hard[:5], 1)]
+    return sorted(triples)
+
+
+def alignments(texts: Texts) -> dict[int, tuple[list, int, int]]:
+    """Per id: its groups as pairs of id lists, its number of best links, and the sum of its links' counts."""
+    groups = {doc: _token_groups(text) if text else [] for doc, text in texts.items()}
+    links = {doc: [(a[-1], b[-1]) for a, b in own] for doc, own in groups.items()}
+    counts, highest = Counter(link for own in links.values() for link in own), Counter()
+    for (_, b), count in counts.items():
+        highest[b] = max(highest[b], count)
+    return {
+        doc: (groups[doc], sum(counts[a, b] == highest[b] for a, b in own), sum(counts[link] for link in own))
+        for doc, own in links.items()
+    }
+
+
+def _token_groups(text: str) -> list[tuple[list[int], list[int]]]:
+    def piece_bytes(number: int) -> bytes:
+        piece = _piece_model().id_to_piece(number)
+        return bytes.fromhex(piece[3:5]) if _piece_model().is_byte(number) else piece.replace("▁", " ").encode()
+
+    a = _json_tokenizer("byte_bpe_50k.json", True).encode(f" {text}", add_special_tokens=False).ids
+    b = _piece_model().encode(text)
+    spellings = tokenizer().decode_tokens_bytes(a), list(map(piece_bytes, b))
+    if any(b"".join(spelling) != f" {text}".encode() for spelling in spellings):
+        return []
+    in_a, in_b = ({end: at for at, end in enumerate(accumulate(map(len, own), initial=0))} for own in spellings)
+    return [(a[in_a[low] : in_a[high]], b[in_b[low] : in_b[high]]) for low, high in pairwise(sorted(in_a.keys() & in_b))]
+
+
+def packed_ids(text: str | None) -> list[int]:
+    return [*_json_tokenizer("word_bpe_49k.json", False).encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def sequence_lengths(pieces: Iterable[Row]) -> list[int]:
+    """The tokens in each sequence, having checked that neither their numbers nor their contents have gaps."""
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] and piece.length > 0
+        filled[piece.sequence_id] += piece.length
+    assert sorted(filled) == list(range(len(filled)))
+    return [filled[number] for number in sorted(filled)]
+
+
+@cache
+def _json_tokenizer(name: str, plain_specials: bool) -> tokenizers.Tokenizer:
+    loaded = tokenizers.Tokenizer.from_file(tokenizer_file(name))
+    loaded.encode_special_tokens = plain_specials
+    return loaded
+
+
+@cache
+def _piece_model() -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))

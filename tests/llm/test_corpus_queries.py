@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from statistics import mean
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,7 @@ import corpus_pipeline
 from porchlight.llm import queries, statements
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
+from tests.support import rows_of
 
 QUERIES = (
     corpus_pipeline.run,
@@ -27,6 +29,7 @@ QUERIES = (
     queries.language_predictions,
     queries.personal_data_spans,
     queries.benchmark_contamination,
+    queries.token_alignment,
 )
 
 
@@ -156,6 +159,36 @@ def test_benchmark_contamination(result, texts, column):
             assert not any(item in texts[doc] for item in items.values())
 
 
+def test_hard_negatives(spark, sample_dir, column):
+    labels, vectors = column("embeddings", "label"), column("embeddings", "embedding")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW embeddings AS SELECT * FROM '{sample_dir}/embeddings.parquet'")
+        stated = sorted(connection.sql(statements.HARD_NEGATIVES_SQL).fetchall())
+    expected = brute_force.hard_negatives([(key, labels[key], vectors[key]) for key in labels], every=100)
+    assert rows_of(queries.hard_negatives(spark, sample_dir)) == expected == stated
+
+
+def test_token_alignment(result, texts):
+    def described(groups, n_best, count_sum):
+        listed = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        n_a, n_b = (sum(len(group[side]) for group in groups) for side in (0, 1))
+        return n_a, n_b, len(groups), len(groups), n_best, count_sum, listed and sha256(listed)
+
+    expected = {doc: described(*own) for doc, own in brute_force.alignments(texts).items()}
+    assert {doc: row[1:] for doc, row in result(queries.token_alignment).items()} == expected
+
+
+def test_packed_pieces(spark, sample_dir, texts):
+    pieces, covered = queries.packed_pieces(spark, sample_dir).collect(), dict.fromkeys(texts, 0)
+    ids = {doc: np.array(brute_force.packed_ids(text), "<u4") for doc, text in texts.items()}
+    for doc, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        assert (start, checksum, doc_tokens) == (covered[doc], zlib.crc32(ids[doc][start:][:length]), len(ids[doc]))
+        covered[doc] += length
+    assert covered == {doc: len(own) for doc, own in ids.items()}
+    filled = brute_force.sequence_lengths(pieces)
+    assert max(filled) == 4096 and len(filled) == -(-sum(filled) // 4096)
+
+
 def test_the_pipeline_applies_each_stage_to_what_the_last_one_kept(result, texts, column):
     good = {doc: texts[doc] for doc, (kept,) in result(queries.quality_verdicts, "kept").items() if kept}
     cut = {doc: "\n".join(kept) for doc, kept in brute_force.lines_without_common_ones(good).items()}
