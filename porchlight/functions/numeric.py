@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lifts the base-2 logarithm of the smallest double above zero.
+_EXPONENT_OFFSET = 1075
+
 
 def rounded(value: Column | str, places: int) -> Column:
     """Round half to even after scaling, which gives the same doubles as NumPy and pandas."""
@@ -35,3 +40,9 @@ def array_median(values: Column) -> Column:
     ordered, size = F.sort_array(values), F.size(values)
     lower, upper = F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1))
     return (lower + upper) / 2
+
+
+def log_bucket(value: str, per_doubling: int) -> Column:
+    """A bucket number that never falls as the value rises. As everywhere in Spark, NaN is the greatest value."""
+    magnitude = (F.log2(F.abs(value)) + _EXPONENT_OFFSET) * per_doubling
+    return F.coalesce(F.floor(F.nanvl(F.signum(value) * magnitude, F.lit(math.inf))), F.lit(0))

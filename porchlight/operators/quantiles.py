@@ -1,40 +1,41 @@
 """Grouped aggregation with exact quantiles that never gathers a large group in one task.
 
-Spark's `percentile` keeps every distinct value of a group in the memory of a single task, so it is
-used for small inputs only. On large ones the wanted ranks are found by narrowing:
+Spark's `percentile` keeps every distinct value of a group in the memory of a single task. Here the wanted
+ranks are found by narrowing instead, in the same way for inputs of any size. One pass is:
 
-1. Count each group's values in coarse logarithmic buckets. The counts combine before the shuffle.
-2. Running totals over the buckets show which bucket holds each wanted rank.
-3. Read the input again and keep only the values in those buckets, typically under one percent.
-4. Narrow once more with fine buckets, and finally among the distinct values of one fine bucket.
+1. Count the values in logarithmic buckets, with the least and greatest of each. This combines before the shuffle.
+2. Running totals over the buckets show which one holds each wanted rank.
+3. A rank is *settled* if it is its bucket's first or last, or if the bucket holds only one distinct value.
 
-A double has 52 bits of fraction. The coarse buckets settle 8 of them and the fine ones 22 more, so no
-window ever spans more than a few million rows, whatever the size or skew of the data.
+The next pass counts, in finer buckets, only the values that lie in the bucket of a rank that is still open. Days
+and counts usually settle in one pass, and prices and ratios in two. A double has 52 bits of fraction. The coarse
+buckets settle 8 of them, the fine ones 22 more, and those of a third pass are single values. So no window ever
+spans more than a few million rows, whatever the size or skew of the data, and a pass stores a row per rank.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.columns import column, named
-from porchlight.sizing import as_lookup, is_small
+from porchlight.functions.numeric import log_bucket
+from porchlight.operators.frames import union_by_name
+from porchlight.sizing import as_lookup, for_join, json_bytes, materialize_measured
 from porchlight.sources.scratch import materialize
 
 _COARSE_BUCKETS_PER_DOUBLING = 2**8
 _FINE_BUCKETS_PER_DOUBLING = 2**30
 
-# Lifts the base-2 logarithm of the smallest double above zero.
-_EXPONENT_OFFSET = 1075
-
 _BUCKET = ["group", "measure", "coarse"]
+_TARGET = ["quantile", "position", "overall_rank"]
 
 # Every row also counts toward this measure, a constant. Its single bucket holds the whole group, so the
-# first scan yields the ordinary aggregates as well.
+# first pass yields the ordinary aggregates as well.
 _WHOLE_GROUP = 0
 
 
@@ -53,42 +54,118 @@ def median(name: str) -> Quantile:
 def summarize(
     df: DataFrame, by: Sequence[str], *, weight: str | None = None, **measures: Column | Quantile
 ) -> DataFrame:
-    """`df.groupBy(by).agg(...)` in which a measure may also be an exact `Quantile`.
+    """`df.groupBy(by).agg(...)` in which a measure may also be an exact `Quantile`. The passes run at once.
 
     Null is a group like any other. If `weight` names a column of positive counts, the quantiles treat
     each row as that many; ordinary aggregates are not affected.
     """
-    quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
-    ordinary = {name: measure for name, measure in measures.items() if name not in quantiles}
-    frequency = F.col(weight) if weight else F.lit(1)
-    strategy = _summarize_in_memory if is_small(df) or not quantiles else _summarize_by_narrowing
-    return strategy(df, by, ordinary, quantiles, frequency).select(*map(column, by), *measures)
+    request = _Request(measures)
+    values, histogram = request.count_buckets(df, by, F.col(weight) if weight else F.lit(1))
+    settled = _settle(request.wanted_ranks(histogram), lambda _: values)
+    if not by:
+        # A table without rows still has a total. Any real one outranks it.
+        of_nothing = df.limit(0).agg(request.ordinary.alias("ordinary")).withColumn("group", _group(by))
+        settled.append(of_nothing.withColumn("group_rows", F.lit(0)))
+    return request.results(settled).select(*map(column, by), *measures)
 
 
 def summarize_cube(df: DataFrame, dimensions: Mapping[str, str], **measures: Column | Quantile) -> DataFrame:
     """`summarize` by every subset of some columns. Measures other than quantiles must be counts or sums.
 
     `dimensions` maps the name of a boolean result column to the column it says was grouped by, which tells
-    a subtotal's null from the null segment. When narrowing, buckets are counted at the finest grain and
-    rolled up, so only the distinct values near a wanted rank are repeated for their subtotals.
+    a subtotal's null from the null segment. Buckets are counted at the finest grain and rolled up, so only
+    the distinct values near an open rank are repeated for their subtotals.
     """
-    quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
-    additive = {name: measure for name, measure in measures.items() if name not in quantiles}
-    by, in_subtotals = list(dimensions.values()), F.explode(_subtotals(dimensions))
-    if is_small(df):
-        repeated = df.withColumn("group", F.struct(*by)).withColumn("group", in_subtotals).drop(*by)
-        return summarize(repeated.select("*", "group.*"), [*dimensions, *by], **measures)
-    values, finest, wanted = _count_buckets(df, by, additive, quantiles, F.lit(1))
-    buckets = finest.where(F.col("measure") != _WHOLE_GROUP).withColumn("finest", F.col("group"))
-    buckets = buckets.withColumn("group", in_subtotals)
-    targets = as_lookup(_buckets_at_ranks(_total_rows(buckets, *_BUCKET), wanted))
-    needed = buckets.join(targets, _BUCKET, "left_semi").select("finest", *_BUCKET[1:]).toDF(*_BUCKET).distinct()
-    near_ranks = _total_rows(values.join(as_lookup(needed), _BUCKET, "left_semi"), *_BUCKET, "value")
-    neighbours = _values_at_ranks(near_ranks.withColumn("group", in_subtotals), targets)
-    totals = finest.where(F.col("measure") == _WHOLE_GROUP).select(in_subtotals.alias("group"), "ordinary")
-    results = {name: _interpolated(name) if name in quantiles else F.sum(F.col("ordinary")[name]) for name in measures}
-    cube = neighbours.unionByName(totals, allowMissingColumns=True).groupBy("group").agg(*named(**results))
-    return cube.select("group.*", *measures)
+    request, in_subtotals = _Request(measures), F.explode(_subtotals(dimensions))
+    values, finest = request.count_buckets(df, list(dimensions.values()), F.lit(1))
+    buckets = materialize(finest).withColumn("finest", F.col("group")).withColumn("group", in_subtotals)
+    sums = F.struct(*(F.sum(F.col("ordinary")[name]).alias(name) for name in finest.schema["ordinary"].dataType.names))
+
+    def values_near(open_ranks: DataFrame) -> DataFrame:
+        needed = buckets.join(open_ranks, _BUCKET, "left_semi").select("finest", *_BUCKET[1:]).toDF(*_BUCKET)
+        near = values.join(as_lookup(needed.distinct()), _BUCKET, "left_semi")
+        return near.groupBy(*_BUCKET, "value").agg(F.sum("rows").alias("rows")).withColumn("group", in_subtotals)
+
+    histogram = buckets.groupBy(*_BUCKET).agg(*_extent(F.col("rows"), "low", "high"), sums.alias("ordinary"))
+    return request.results(_settle(request.wanted_ranks(histogram), values_near))
+
+
+class _Request:
+    """The measures of one summary. Columns with quantiles are numbered from 1 as a `measure`."""
+
+    def __init__(self, measures: Mapping[str, Column | Quantile]) -> None:
+        self.names = list(measures)
+        self.quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
+        self.columns = list(dict.fromkeys(quantile.column for quantile in self.quantiles.values()))
+        others = {name: measure for name, measure in measures.items() if name not in self.quantiles}
+        self.ordinary = F.struct(*named(_rows=F.count("*"), **others))
+
+    def count_buckets(self, df: DataFrame, by: Sequence[str], frequency: Column) -> tuple[DataFrame, DataFrame]:
+        """The values with their coarse buckets, and the `rows`, `low`, `high` and `ordinary` of each bucket."""
+        numbers = F.array(F.lit(0.0), *(column(name).cast("double") for name in self.columns))
+        values = df.select("*", F.posexplode(numbers).alias("_measure", "_value")).where("_value IS NOT NULL")
+        coarse = log_bucket("_value", _COARSE_BUCKETS_PER_DOUBLING)
+        keys = named(group=_group(by), measure=F.col("_measure"), coarse=coarse)
+        histogram = values.groupBy(*keys).agg(*_extent(frequency, "_value", "_value"), self.ordinary.alias("ordinary"))
+        return values.select(*keys, *named(rows=frequency, value=F.col("_value"))), histogram
+
+    def wanted_ranks(self, histogram: DataFrame) -> DataFrame:
+        """Per group: the ranks around each quantile's position, and one more row with the ordinary aggregates."""
+        wanted = [(self.columns.index(each.column) + 1, float(each.fraction)) for each in self.quantiles.values()]
+        requests = (
+            f"({number} AS quantile, {measure} AS of_measure, (total - 1) * {fraction!r}D AS position)"
+            for number, (measure, fraction) in enumerate([*wanted, (_WHOLE_GROUP, 0.0)])
+        )
+        total = "sum(rows) OVER (PARTITION BY group, measure) AS total"
+        ranks = (
+            histogram.selectExpr("*", _rows_before(["group", "measure"], "coarse"), total)
+            .selectExpr("*", f"inline(array({', '.join(requests)}))")
+            .where("of_measure = measure")
+            .selectExpr("*", "explode(sequence(floor(position), ceil(position))) AS overall_rank")
+            .selectExpr("*", "overall_rank AS rank", f"if(measure = {_WHOLE_GROUP}, rows, NULL) AS group_rows")
+        )
+        return _in_their_buckets(ranks, "group_rows", "ordinary")
+
+    def results(self, settled: Sequence[DataFrame]) -> DataFrame:
+        exact = {name: _interpolated(number) for number, name in enumerate(self.quantiles)}
+        ordinary = F.max_by("ordinary", "group_rows")
+        per_group = union_by_name(settled).groupBy("group")
+        per_group = per_group.agg(*(exact.get(name, ordinary[name]).alias(name) for name in self.names))
+        return per_group.select("group.*", *self.names)
+
+
+def _settle(ranks: DataFrame, values_near: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """The result of each pass. Every rank has its value, `found`, in one of them."""
+    passes, is_open = [], F.col("found").isNull()
+    for finer in (log_bucket("value", _FINE_BUCKETS_PER_DOUBLING), F.col("value")):
+        ranks, measured = materialize_measured(ranks, open_bytes=F.sum(F.when(is_open, json_bytes())))
+        passes.append(ranks)
+        if not measured["open_bytes"]:
+            return passes
+        search = [*_BUCKET, *_TARGET, "rank"]
+        open_ranks = for_join(ranks.where(is_open).select(*search, "low", "high"), measured["open_bytes"])
+        near = values_near(open_ranks).join(open_ranks, _BUCKET).where("value BETWEEN low AND high")
+        buckets = near.groupBy(*search, finer.alias("finer")).agg(*_extent(F.col("rows"), "value", "value"))
+        ranks = _in_their_buckets(buckets.selectExpr("*", _rows_before(["group", *_TARGET], "finer")))
+    return [*passes, materialize(ranks)]
+
+
+def _in_their_buckets(ranks: DataFrame, *carried: str) -> DataFrame:
+    """Keep the bucket that holds each rank, make the rank relative to it, and say what is `found` there."""
+    return ranks.where("rank >= rows_before AND rank < rows_before + rows").selectExpr(
+        *_BUCKET,
+        *_TARGET,
+        "rank - rows_before AS rank",
+        "low",
+        "high",
+        "CASE WHEN low = high OR rank = rows_before THEN low WHEN rank = rows_before + rows - 1 THEN high END AS found",
+        *carried,
+    )
+
+
+def _group(by: Sequence[str]) -> Column:
+    """Structs with null fields compare equal, so one struct key makes every join on it null-safe."""
+    return F.struct(*map(column, by), F.lit(True).alias("_whole"))
 
 
 def _subtotals(dimensions: Mapping[str, str]) -> Column:
@@ -102,122 +179,15 @@ def _subtotals(dimensions: Mapping[str, str]) -> Column:
     return F.array(*map(subtotal, product((True, False), repeat=len(dimensions))))
 
 
-def _summarize_in_memory(
-    df: DataFrame,
-    by: Sequence[str],
-    ordinary: Mapping[str, Column],
-    quantiles: Mapping[str, Quantile],
-    frequency: Column,
-) -> DataFrame:
-    def percentile(quantile: Quantile) -> Column:
-        # Quantiles of one column ask for the same aggregate, which Spark then evaluates once.
-        fractions = [other.fraction for other in quantiles.values() if other.column == quantile.column]
-        return F.percentile(column(quantile.column), fractions, frequency)[fractions.index(quantile.fraction)]
-
-    exact = {name: percentile(quantile) for name, quantile in quantiles.items()}
-    return df.groupBy(*map(column, by)).agg(*named(**ordinary, **exact))
-
-
-def _summarize_by_narrowing(
-    df: DataFrame,
-    by: Sequence[str],
-    ordinary: Mapping[str, Column],
-    quantiles: Mapping[str, Quantile],
-    frequency: Column,
-) -> DataFrame:
-    values, histogram, wanted = _count_buckets(df, by, ordinary, quantiles, frequency)
-    if not by and histogram.isEmpty():
-        return _summarize_in_memory(df.limit(0), by, ordinary, quantiles, frequency)
-
-    whole_group = F.col("measure") == _WHOLE_GROUP
-    neighbours = _values_at_ranks(values, as_lookup(_buckets_at_ranks(histogram.where(~whole_group), wanted)))
-    exact = {name: _interpolated(name) for name in quantiles}
-    return (
-        neighbours.unionByName(histogram.where(whole_group).select("group", "ordinary"), allowMissingColumns=True)
-        .groupBy("group")
-        .agg(F.first("ordinary", ignorenulls=True).alias("_ordinary"), *named(**exact))
-        .select("group.*", "_ordinary.*", *quantiles)
-    )
-
-
-def _count_buckets(
-    df: DataFrame,
-    by: Sequence[str],
-    ordinary: Mapping[str, Column],
-    quantiles: Mapping[str, Quantile],
-    frequency: Column,
-) -> tuple[DataFrame, DataFrame, list[tuple[str, int, float]]]:
-    """The values with their buckets, the stored counts of those, and each quantile's name, measure and fraction."""
-    # Structs with null fields compare equal, so one struct key makes every join on it null-safe.
-    group = F.struct(*map(column, by), F.lit(True).alias("_whole"))
-    names = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    numbers = F.array(F.lit(0.0), *(column(name).cast("double") for name in names))
-    values = df.select("*", F.posexplode(numbers).alias("_measure", "_value")).where(F.col("_value").isNotNull())
-    keys = named(group=group, measure=F.col("_measure"), coarse=_bucket("_value", _COARSE_BUCKETS_PER_DOUBLING))
-    totals = named(rows=F.sum(frequency), ordinary=F.struct(F.count("*").alias("_rows"), *named(**ordinary)))
-    histogram = materialize(values.groupBy(*keys).agg(*totals))
-    wanted = [(name, names.index(quantile.column) + 1, quantile.fraction) for name, quantile in quantiles.items()]
-    return values.select(*keys, *named(rows=frequency, value=F.col("_value"))), histogram, wanted
-
-
-def _buckets_at_ranks(histogram: DataFrame, wanted: Sequence[tuple[str, int, float]]) -> DataFrame:
-    """Per group and wanted (name, measure, fraction): the coarse buckets of the ranks around its position."""
-    series = ["group", "measure"]
-    running = _with_rows_before(histogram, series, "coarse")
-    running = running.withColumn("total", F.sum("rows").over(Window.partitionBy(*series)))
-    return _holding_rank(_with_wanted_ranks(running, wanted)).select(*series, "coarse", "target", "rank")
-
-
-def _values_at_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
-    """The value at each target's rank within its coarse bucket."""
-    search = ["group", "target", "rank"]
-    near_ranks = values.join(targets, _BUCKET)
-    candidates = materialize(_total_rows(near_ranks, *search, "value"))
-    if not is_small(candidates):
-        candidates = candidates.withColumn("fine", _bucket("value", _FINE_BUCKETS_PER_DOUBLING))
-        finer = _holding_rank(_with_rows_before(_total_rows(candidates, *search, "fine"), search, "fine"))
-        candidates = candidates.drop("rank").join(finer.select(*search, "fine"), ["group", "target", "fine"])
-    return _holding_rank(_with_rows_before(candidates, search, "value")).select("group", "target.*", "value")
-
-
-def _total_rows(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("rows").alias("rows"))
-
-
-def _bucket(value: str, per_doubling: int) -> Column:
-    """A bucket number that never falls as the value rises."""
-    magnitude = (F.log2(F.abs(value)) + _EXPONENT_OFFSET) * per_doubling
-    return F.coalesce(F.floor(F.signum(value) * magnitude), F.lit(0))
-
-
-def _with_rows_before(counts: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    running = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("rows_before", F.sum("rows").over(running) - F.col("rows"))
-
-
-def _with_wanted_ranks(histogram: DataFrame, wanted: Sequence[tuple[str, int, float]]) -> DataFrame:
-    requests = [
-        F.struct(*named(name=F.lit(name), of_measure=F.lit(measure), position=(F.col("total") - 1) * fraction))
-        for name, measure, fraction in wanted
-    ]
-    return (
-        histogram.select("*", F.inline(F.array(*requests)))
-        .where(F.col("of_measure") == F.col("measure"))
-        .withColumn("rank", F.explode(F.sequence(F.floor("position"), F.ceil("position"))))
-        .withColumn("target", F.struct("name", "position", F.col("rank").alias("overall_rank")))
-    )
+def _extent(rows: Column, low: str, high: str) -> list[Column]:
+    return named(rows=F.sum(rows), low=F.min(low), high=F.max(high))
 
 
-def _holding_rank(buckets: DataFrame) -> DataFrame:
-    """Keep the bucket that holds each rank, and make the rank relative to that bucket."""
-    inner_rank = F.col("rank") - F.col("rows_before")
-    return buckets.where((inner_rank >= 0) & (inner_rank < F.col("rows"))).withColumn("rank", inner_rank)
+def _rows_before(keys: Sequence[str], bucket: str) -> str:
+    return f"sum(rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY {bucket} ROWS UNBOUNDED PRECEDING) - rows rows_before"
 
 
-def _interpolated(name: str) -> Column:
-    """Aggregate with the arithmetic of Spark's `percentile`, so both strategies give the same double."""
-    own = F.col("name") == name
-    low, high = F.min(F.when(own, F.col("value"))), F.max(F.when(own, F.col("value")))
-    position = F.max(F.when(own, F.col("position")))
-    blend = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
-    return F.when(low == high, low).otherwise(blend)
+def _interpolated(number: int) -> Column:
+    """Aggregate with the arithmetic of Spark's `percentile`, so as to give the same double."""
+    low, high, at = (f"{own} FILTER (WHERE quantile = {number})" for own in ("min(found)", "max(found)", "max(position)"))
+    return F.expr(f"if({low} = {high}, {low}, (ceil({at}) - {at}) * {low} + ({at} - floor({at})) * {high})")

@@ -29,7 +29,7 @@ def is_small(df: DataFrame) -> bool:
     The sizes come from the file listings that Spark already holds, so no job runs. A source of
     unknown size counts as huge.
     """
-    return _source_bytes(df) < _limit(df, SMALL_INPUT_SETTING)
+    return source_bytes(df) < _limit(df, SMALL_INPUT_SETTING)
 
 
 def computed_once(df: DataFrame) -> DataFrame:
@@ -40,13 +40,13 @@ def computed_once(df: DataFrame) -> DataFrame:
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store a result, and return it with the values of some aggregates over all its rows."""
     stored = materialize(df)
-    in_one_stage = stored.coalesce(1) if _source_bytes(stored) < _BYTES_PER_SPLIT else stored
+    in_one_stage = stored.coalesce(1) if source_bytes(stored) < _BYTES_PER_SPLIT else stored
     return stored, in_one_stage.agg(*named(**aggregates)).collect()[0].asDict()
 
 
 def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     """Ahead of costly per-row work, spread an input that is worth it but too small for Spark to split."""
-    size = _source_bytes(df)
+    size = source_bytes(df)
     if size >= _limit(df, SMALL_INPUT_SETTING):
         return df
     splits = max(len(df.inputFiles()), size // _BYTES_PER_SPLIT, 1)
@@ -80,14 +80,23 @@ def as_measured_lookup(
     df: DataFrame, row_bytes: Column | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `as_lookup`, and also evaluate whole-table aggregates during the same pass."""
-    if row_bytes is None:
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    row_bytes = json_bytes() if row_bytes is None else row_bytes
     stored, measured = materialize_measured(df, _bytes=F.sum(row_bytes), **aggregates)
-    fits = (measured.pop("_bytes") or 0) < _limit(df, BROADCAST_SETTING)
-    return stored.hint("broadcast" if fits else "merge"), measured
+    return for_join(stored, measured.pop("_bytes") or 0), measured
 
 
-def _source_bytes(df: DataFrame) -> int:
+def for_join(stored: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a stored lookup for broadcast if it is small, and otherwise for a sort-merge join."""
+    return stored.hint("broadcast" if measured_bytes < _limit(stored, BROADCAST_SETTING) else "merge")
+
+
+def json_bytes() -> Column:
+    """An estimate of a row's uncompressed size."""
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of all files that `df` reads."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 

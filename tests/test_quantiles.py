@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from porchlight.operators.distributions import as_series, box_summary, histogram, numeric_summary, value_counts
 from porchlight.operators.frames import constant_table
 from porchlight.operators.quantiles import Quantile, median, summarize
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, recorded_plans, rows_of
 
 FRACTIONS = (0.0, 0.25, 0.5, 0.99, 1.0)
 
@@ -60,8 +60,23 @@ def test_no_rows_give_one_empty_total(spark, either_plan):
     assert rows_of(summarize(nothing, [], rows=F.count("*"), middle=median("value"))) == [(0, None)]
 
 
-def test_large_inputs_never_gather_a_group_in_memory(spark, large_input_plans):
-    assert "percentile" not in plan_of(summarize(series_table(spark, {"a": [1]}), ["name"], middle=median("value")))
+@pytest.mark.parametrize(("step", "passes"), [(1, 1), (1e-6, 2), (1e-14, 3)])
+def test_a_pass_is_one_stored_table_and_closer_values_take_more(spark, step, passes):
+    table = series_table(spark, {"a": [1.5 + place * step for place in range(9)]})
+    with recorded_plans(spark) as plans:
+        assert rows_of(summarize(table, ["name"], middle=median("value"))) == [("a", 1.5 + 4 * step)]
+    assert sum("WriteFiles" in plan for plan in plans) == passes
+    assert not any("percentile" in plan for plan in plans)
+
+
+def test_quantiles_are_the_very_doubles_that_sparks_percentile_gives(spark):
+    draw = np.random.default_rng(2)
+    series = {f"size {size}": draw.lognormal(0, 0.01, size) for size in range(1, 200, 7)}
+    table = series_table(spark, series | {"not finite": [-math.inf, 1, 2, 3, math.inf, math.inf, math.nan]})
+    names = {f"q{place}": fraction for place, fraction in enumerate(FRACTIONS)}
+    found = summarize(table, ["name"], **{name: Quantile("value", fraction) for name, fraction in names.items()})
+    expected = table.groupBy("name").agg(*(F.percentile("value", fraction) for fraction in FRACTIONS))
+    assert repr(rows_of(found)) == repr(rows_of(expected))
 
 
 def test_histograms_agree_with_numpy_even_on_the_edges(spark):
