@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from porchlight.errors import ConfigurationError, PorchlightError
 from porchlight.operators.cleaning import residential
 from porchlight.operators.frames import stack
-from porchlight.operators.profiling import with_inferred_types
+from porchlight.operators.inference import with_inferred_types
+from porchlight.plans.checked_load import load_csv
 from porchlight.plans.clean import check_consistency, clean_values
 from porchlight.plans.enrich import enrich_with_rates
 from porchlight.plans.features import engineer_features
@@ -34,7 +35,7 @@ from porchlight.sources.files import Location
 from porchlight.sources.layers import read_layers
 from porchlight.sources.output import Output
 from porchlight.sources.rate_file import read_rate_series
-from porchlight.sources.tables import CSV, PARQUET, read_table
+from porchlight.sources.tables import CSV, PARQUET
 
 _ROWS_SHOWN = 30
 
@@ -68,6 +69,11 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     return _row_counts(ingest(arguments.extracts, period, _output(spark, arguments), _layout(arguments)))
 
 
+def _load(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Load a combined CSV of unknown schema as a typed table, and report on its columns."""
+    return load_csv(arguments.input, arguments.dataset, _output(spark, arguments))
+
+
 def _rates(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Attach monthly mortgage rates. A dataset that is absent is skipped."""
     weekly = read_rate_series(spark, arguments.rates)
@@ -135,7 +141,8 @@ def _stage_io(
     spark: SparkSession, arguments: Namespace, paths: Mapping[str, str | Sequence[str]]
 ) -> tuple[dict[str, DataFrame], Output]:
     """A stage's tables and its output. Under a feed's own column names, the tables written keep those too."""
-    out, tables = _output(spark, arguments), {dataset: read_table(spark, path) for dataset, path in paths.items()}
+    out = _output(spark, arguments)
+    tables = out.read_inputs(paths)
     if not arguments.camel_case:
         return tables, out
     renamed = {dataset: in_snake_case(table) for dataset, table in tables.items()}
@@ -149,7 +156,7 @@ def _output(spark: SparkSession, arguments: Namespace) -> Output:
     for path in filter(None, [*map(given.get, DATASETS), *given.get("input", ())]):
         if any((out.folder / dataset).holds(Location(spark, path)) for dataset in DATASETS):
             raise ConfigurationError(f"writing to {arguments.output} would replace the input {path}")
-    return out
+    return out.setting_aside() if given.get("set_aside") else out
 
 
 def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame | None:
@@ -163,6 +170,7 @@ def _options() -> dict[str, dict[str, object]]:
         "kind": {"choices": ("valuation", "bidding")},
         "--model": {"help": "folder of the saved model"},
         "--infer-types": {"action": "store_true", "help": "first type the text columns that their values allow"},
+        "--set-aside": {"action": "store_true", "help": "keep malformed CSV records apart instead of failing"},
         "--data": {"help": "folder of the five Parquet tables"},
         "--input": {"nargs": "+", "help": "locations of the table; the first that exists is read"},
         "--extracts": {"help": "folder of monthly CSV extracts"},
@@ -195,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     feed = "--as-of --start --sold-prefix --listings-prefix --camel-case --format"
     add("report", _report, "--extracts --rates --districts --output", feed)
     add("ingest", _ingest, "--extracts --output", feed)
-    stage = "--camel-case --format"
+    add("load", _load, "dataset --input --output", "--set-aside --format")
+    stage = "--camel-case --set-aside --format"
     add("profile", _profile, "dataset --input --output", f"--as-of --infer-types {stage}")
     add("rates", _rates, "--rates --output", f"--sold --listings {stage}")
     add("values", _values, "--sold --listings --output", stage)

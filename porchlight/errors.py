@@ -13,6 +13,10 @@ class SchemaError(PorchlightError):
     """An input lacks a required column or has the wrong shape."""
 
 
+class MalformedRecordError(PorchlightError):
+    """A record of a file cannot be read without losing or misplacing some of it."""
+
+
 class RowCountError(PorchlightError):
     """A step lost or invented rows."""
 

@@ -1,20 +1,50 @@
-"""Column types for files that declare none, inferred from all their values and reconciled across files."""
+"""Column types for files and tables that declare none, inferred from all their values."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import column, named
+from porchlight.functions.columns import column, each_column, named
 from porchlight.functions.parsing import DASH_DATE, SLASH_DATE, date_form, parse_date, parse_number
-from porchlight.operators.cleaning import coerce_dates, coerce_numbers
-from porchlight.sizing import as_lookup
+from porchlight.operators.cleaning import coerce_dates, coerce_numbers, normalize_dates
+from porchlight.sizing import as_lookup, on_all_cores
 
 DATE_SUFFIX = "_date"
 
+# From the narrowest type to the widest. Whole numbers come before doubles, which would round long keys.
+_TYPES = ("boolean", "bigint", "double", "timestamp")
+_COUNTS = ("present_values", *_TYPES)
+
+
+def inferred_types(table: DataFrame, dates: bool = True) -> dict[str, str]:
+    """For each text column, the first type that fits all its values. This scans the table.
+
+    The types are empty, boolean, bigint (up to 18 digits), double, timestamp if `dates` are wanted, and string.
+    """
+    names = [name for name, stored in table.dtypes if stored == "string"]
+    is_date = F.lit(dates) & F.col("value").rlike(r"^ *\d+[/-]")
+    counts = _count_fitting(on_all_cores(table).select(each_column(names)), ["column_name"], is_date)
+    found = counts.select("column_name", _first_fitting_type({name: F.col(name) for name in _COUNTS}))
+    return dict.fromkeys(names, "empty") | dict(found.collect())
+
+
+def with_types_of(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns to their inferred types."""
+
+    def of_type(wanted: str) -> list[str]:
+        return [name for name, kind in types.items() if kind == wanted]
+
+    casts = {name: column(name).cast(kind) for kind in ("boolean", "bigint") for name in of_type(kind)}
+    return normalize_dates(coerce_numbers(table, of_type("double")), of_type("timestamp")).withColumns(casts)
+
+
+def with_inferred_types(table: DataFrame) -> DataFrame:
+    """Type each text column that its values allow."""
+    return with_types_of(table, inferred_types(table))
+
 
 def column_types(cells: DataFrame, dataset: Column) -> DataFrame:
     """Per `file_path` and `column_name`: the type that its values have there, and in its whole dataset.
@@ -23,32 +53,16 @@ def column_types(cells: DataFrame, dataset: Column) -> DataFrame:
     as dates are stored as timestamps; their type in a file is the form that reads more of them, the dash
     form in a tie, and only values in that form count as `stored_values`.
     """
-    text, is_date = F.col("value"), F.col("column_name").endswith(DATE_SUFFIX)
-    # Numbers and dates start with a space, a sign or a digit, all of which sort before the letters.
-    number = parse_number(F.when(~is_date & (text < "A"), text)).alias("number")
-    form = F.when(is_date & parse_date(text).isNotNull(), date_form(text)).alias("form")
-    fitting = {
-        "boolean": text.isin("True", "False"),
-        "bigint": F.col("number").isNotNull() & text.rlike(r"^ *[+-]?\d{1,18} *\z"),
-        "double": F.col("number").isNotNull(),
-        SLASH_DATE: F.col("form") == SLASH_DATE,
-        DASH_DATE: F.col("form") == DASH_DATE,
-    }
-    counts = {"present_values": F.count(text), **{name: F.count_if(test) for name, test in fitting.items()}}
-    files = (
-        cells.select("*", number, form)
-        .groupBy("file_path", "column_name")
-        .agg(*named(**counts, greatest=F.max("number")))
-        .withColumn("dataset", dataset)
-    )
+    is_date = F.col("column_name").endswith(DATE_SUFFIX)
+    files = _count_fitting(cells, ["file_path", "column_name"], is_date).withColumn("dataset", dataset)
     whole_column = Window.partitionBy("dataset", "column_name")
     usual_form = F.when(F.col(SLASH_DATE) > F.col(DASH_DATE), SLASH_DATE).otherwise(DASH_DATE)
-    in_dataset = _first_fitting_type({name: F.sum(name).over(whole_column) for name in counts})
+    in_dataset = _first_fitting_type({name: F.sum(name).over(whole_column) for name in _COUNTS})
     return files.withColumn("stored_type", F.when(is_date, "timestamp").otherwise(in_dataset)).select(
         "dataset",
         "file_path",
         "column_name",
-        F.when(is_date, usual_form).otherwise(_first_fitting_type({n: F.col(n) for n in counts})).alias("file_type"),
+        F.when(is_date, usual_form).otherwise(_first_fitting_type({n: F.col(n) for n in _COUNTS})).alias("file_type"),
         "stored_type",
         "present_values",
         F.when(is_date, F.greatest(SLASH_DATE, DASH_DATE)).otherwise(F.col("present_values")).alias("stored_values"),
@@ -58,15 +72,12 @@ def column_types(cells: DataFrame, dataset: Column) -> DataFrame:
 
 def with_stored_types(table: DataFrame, types: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Give a dataset's text columns their `column_types`. `columns` maps header names to the table's columns."""
-    of_type = defaultdict(dict)
-    for name, stored_type in types.select("column_name", "stored_type").distinct().collect():
-        of_type[stored_type][columns[name]] = name
+    stored = dict(types.select("column_name", "stored_type").distinct().collect())
     dated = types.where(F.col("stored_type") == "timestamp").groupBy("file_path")
     forms = dated.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "file_type"))).alias("_date_forms"))
-    form_of = {name: F.col("_date_forms")[header] for name, header in of_type["timestamp"].items()}
+    form_of = {columns[name]: F.col("_date_forms")[name] for name, kind in stored.items() if kind == "timestamp"}
     typed = coerce_dates(table.join(as_lookup(forms), "file_path", "left"), form_of, form_of).drop("_date_forms")
-    casts = {name: column(name).cast(kind) for kind in ("boolean", "bigint") for name in of_type[kind]}
-    return coerce_numbers(typed, of_type["double"]).withColumns(casts)
+    return with_types_of(typed, {columns[name]: kind for name, kind in stored.items() if kind != "timestamp"})
 
 
 def dates_lost(types: DataFrame) -> DataFrame:
@@ -76,8 +87,26 @@ def dates_lost(types: DataFrame) -> DataFrame:
     return dates.agg(*named(present_values=F.sum("present_values"), lost_values=lost))
 
 
+def _count_fitting(cells: DataFrame, by: Sequence[str], is_date: Column) -> DataFrame:
+    """How many of each group's `value`s fit each type and date form. `is_date` picks a value's parser."""
+    text = F.col("value").cast("string")
+    # Numbers and dates start with a space, a sign or a digit, all of which sort before the letters.
+    number = parse_number(F.when(~is_date & (text < "A"), text)).alias("number")
+    form = F.when(is_date & parse_date(text).isNotNull(), date_form(text)).alias("form")
+    fitting = {
+        "boolean": text.isin("True", "False"),
+        "bigint": F.col("number").isNotNull() & text.rlike(r"^ *[+-]?\d{1,18} *\z"),
+        "double": F.col("number").isNotNull(),
+        "timestamp": F.col("form").isNotNull(),
+        SLASH_DATE: F.col("form") == SLASH_DATE,
+        DASH_DATE: F.col("form") == DASH_DATE,
+    }
+    counts = {"present_values": F.count(text), **{name: F.count_if(test) for name, test in fitting.items()}}
+    return cells.select("*", number, form).groupBy(*by).agg(*named(**counts, greatest=F.max("number")))
+
+
 def _first_fitting_type(counts: Mapping[str, Column]) -> Column:
     fitting = F.when(counts["present_values"] == 0, "empty")
-    for name in ("boolean", "bigint", "double"):
+    for name in _TYPES:
         fitting = fitting.when(counts[name] == counts["present_values"], name)
     return fitting.otherwise("string")

@@ -11,7 +11,6 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 from porchlight.functions.columns import column, holds, named, quoted, rank_by, text_array
 from porchlight.functions.numeric import percent
 from porchlight.functions.parsing import parse_date, parse_number
-from porchlight.operators.cleaning import coerce_numbers, normalize_dates
 from porchlight.operators.frames import constant_table, require_columns
 from porchlight.schema import OVERLAP_GROUPS
 from porchlight.sizing import on_all_cores
@@ -89,16 +88,6 @@ def structure_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def with_inferred_types(df: DataFrame) -> DataFrame:
-    """Type each text column all of whose values are booleans, all numbers or all dates. This scans the table."""
-    profile = structure_profile(df).where(F.col("stored_type") == "string").collect()
-    booleans, numbers, dates = (
-        [row.column_name for row in profile if row.inferred_type == kind] for kind in ("boolean", "number", "date")
-    )
-    typed = normalize_dates(coerce_numbers(df, numbers), dates)
-    return typed.withColumns({name: column(name).cast("boolean") for name in booleans})
-
-
 def missing_report(df: DataFrame, threshold_pct: int = SPARSE_THRESHOLD_PCT) -> DataFrame:
     """Columns ranked by their share of missing values, with a flag for those above the threshold."""
     return rank_missing(_missing_counts(df), threshold_pct)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.session import run_together
 from porchlight.sources.files import Location
-from porchlight.sources.tables import CSV, PARQUET, read_written, write_table
+from porchlight.sources.tables import CSV, PARQUET, read_table, read_written, write_table
 
 # A result, or a function that builds it. Functions let results that take jobs to plan overlap too.
 Deliverable = DataFrame | Callable[[], DataFrame]
+Tables = dict[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -22,11 +23,13 @@ class Output:
 
     Writing a name again replaces that one table or report and touches nothing else in the folder.
     `stored_names` gives table columns other names in the files, such as those of the feed they came from.
+    With `sets_aside`, malformed records of the job's CSV input go to `<folder>/set_aside/<name>` and do not stop it.
     """
 
     folder: Location
     table_format: str = PARQUET
     stored_names: Mapping[str, str] = field(default_factory=dict)
+    sets_aside: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, table_format: str = PARQUET) -> Output:
@@ -39,6 +42,20 @@ class Output:
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    def setting_aside(self) -> Output:
+        return replace(self, sets_aside=True)
+
+    def set_aside_path(self, name: str) -> str | None:
+        return (self.folder / "set_aside" / name).path if self.sets_aside else None
+
+    def read_inputs(self, paths: Mapping[str, str | Sequence[str]], table_format: str | None = None) -> Tables:
+        """Read the job's input tables side by side."""
+        reads = {
+            name: partial(read_table, self.spark, path, table_format, set_aside=self.set_aside_path(name))
+            for name, path in paths.items()
+        }
+        return run_together(self.spark, reads)
+
     def write_table(self, name: str, table: Deliverable) -> DataFrame:
         """Store a table and return it as stored."""
         return self._write(self.folder / name, table, self.table_format, self.stored_names)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.errors import SchemaError
-from porchlight.sources.tables import read_csv_files
+from porchlight.sources.tables import read_csv
 
 RATE_COLUMNS = ("observation_date", "rate_30yr_fixed")
 
 
 def read_rate_series(spark: SparkSession, path: str) -> DataFrame:
     """A CSV of dates and rates, as text. Publishers rename the columns, so only their order counts."""
-    table = read_csv_files(spark, path)
+    table = read_csv(spark, path).rows
     if len(table.columns) != len(RATE_COLUMNS):
         raise SchemaError(f"{path} must have two columns, a date and a rate, but has {table.columns}")
     return table.toDF(*RATE_COLUMNS)

@@ -96,10 +96,11 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     return records.select("file_path", "record_no", F.rtrim(line, F.lit("\r")).alias("record_text"))
 
 
-def as_csv_records(table: DataFrame, file_path: str) -> DataFrame:
-    """A table as the records of one headered CSV file."""
+def as_csv_records(table: DataFrame, file_path: str, record: Column | None = None) -> DataFrame:
+    """A table as the records of one headered CSV file. `record` is a row's text, by default in standard quoting."""
     header = table.sparkSession.range(0, 1, 1, 1).select("id", join_fields(map(F.lit, table.columns)))
-    rows = table.select(F.monotonically_increasing_id() + 1, join_fields(map(column, table.columns)))
+    text = join_fields(map(column, table.columns)) if record is None else record
+    rows = table.select(F.monotonically_increasing_id() + 1, text)
     return header.union(rows).toDF("record_no", "record_text").select(F.lit(file_path).alias("file_path"), "*")
 
 

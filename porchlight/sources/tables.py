@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import column, quoted
-from porchlight.functions.csv_text import null_if_missing, split_fields
+from porchlight.sources.csv_tables import CsvTable
 from porchlight.sources.files import Location, first_existing, literally
-from porchlight.sources.records import assemble_records, is_one_file, read_lines
+
+logger = logging.getLogger(__name__)
 
 PARQUET = "parquet"
 CSV = "csv"
@@ -37,30 +38,37 @@ def read_table(
     candidates: str | Sequence[str],
     table_format: str | None = None,
     schema: StructType | None = None,
+    set_aside: str | None = None,
 ) -> DataFrame:
     """Read the first candidate location that exists.
 
     Unless a format is given, `.csv` files and folders of them are CSV and anything else is Parquet. CSV
-    columns are text unless `schema` says otherwise, and the markers of a missing value become null. One
-    CSV file of any size is read by many tasks.
+    columns are text unless `schema` says otherwise; see `read_csv` for the rest, and for `set_aside`.
     """
-    location = Location(spark, first_existing(spark, candidates))
-    path = literally(location.path)
+    found = first_existing(spark, candidates)
+    path = literally(found)
     if (table_format or _format_by_name(spark, path)) == CSV:
-        return _read_csv(location, schema)
+        rows = read_csv(spark, found, set_aside).rows
+        return rows if schema is None else _cast_to(rows, schema)
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text columns of CSV files that have the same header and are each small enough for one task."""
-    path = literally(first_existing(spark, path))
-    header = list(spark.read.options(escape='"', multiLine=True, recursiveFileLookup=True).csv(path).first() or ())
-    as_text = StructType([StructField(name, StringType()) for name in _distinct_names(header)])
-    # Where the names are the header's own, Spark can refuse a file whose columns are in another order.
-    raw = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=as_text.names != header).csv(path, as_text)
-    return raw.withColumns({name: null_if_missing(column(name)) for name in as_text.names})
+def read_csv(spark: SparkSession, candidates: str | Sequence[str], set_aside: str | None = None) -> CsvTable:
+    """Parse the first CSV file or folder that exists.
+
+    A record with surplus fields or an unclosed quote is an error. Given a path to `set_aside` to, such
+    records are written there instead, whole, in place of those from an earlier run.
+    """
+    table = CsvTable.read(Location(spark, first_existing(spark, candidates)))
+    if set_aside is None:
+        table.require_whole()
+        return table
+    write_table(table.refused, set_aside)
+    if table.refused_rows:
+        logger.warning("%d records of %s are set aside in %s", table.refused_rows, table.source, set_aside)
+    return table
 
 
 def read_written(spark: SparkSession, path: str, table_format: str, schema: StructType) -> DataFrame:
@@ -111,31 +119,7 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
 
 
-def _read_csv(source: Location, schema: StructType | None) -> DataFrame:
-    spark = source.spark
-    if schema is not None and not spark.read.text(literally(source.path)).inputFiles():
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    table = _read_in_splits(source) if is_one_file(source) else read_csv_files(spark, source.path)
-    if schema is None:
-        return table
-    return table.select(*(column(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
-
-
-def _read_in_splits(file: Location) -> DataFrame:
-    records = assemble_records(read_lines(file.spark, file.path)).where(F.col("record_text") != "")
-    fields = split_fields(F.col("record_text"))
-    header_no, header = records.orderBy("record_no").limit(1).select("record_no", fields).first() or (0, [])
-    # Coming from a generator, the fields are split once per record and not once per column.
-    values = F.explode(F.array(F.transform(fields, null_if_missing))).alias("fields")
-    rows = records.where(F.col("record_no") > header_no).select(values)
-    return rows.selectExpr(*(f"get(fields, {at}) AS {quoted(name)}" for at, name in enumerate(_distinct_names(header))))
-
-
-def _distinct_names(header: Iterable[str | None]) -> list[str]:
-    seen: Counter[str] = Counter()
-    names = []
-    for position, field in enumerate(header):
-        name = field or f"unnamed_{position}"
-        names.append(f"{name}.{seen[name]}" if seen[name] else name)
-        seen[name] += 1
-    return names
+def _cast_to(texts: DataFrame, schema: StructType) -> DataFrame:
+    """An empty partitioned table leaves no file, and so has not even a header."""
+    source = column if texts.columns else lambda _: F.lit(None)
+    return texts.select(*(source(field.name).try_cast(field.dataType).alias(field.name) for field in schema))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from porchlight.errors import MissingInputError, RowCountError, SchemaError
 from porchlight.operators import cleaning, features, market, quality, rates
 from porchlight.operators.frames import select_present, union_by_name
-from porchlight.operators.profiling import missing_report, most_missing, value_distribution, with_inferred_types
+from porchlight.operators.inference import with_inferred_types
+from porchlight.operators.profiling import missing_report, most_missing, value_distribution
 from porchlight.session import temporary_settings
 from tests.support import plan_of, record, rows_of
 
@@ -179,6 +180,12 @@ def test_a_column_is_typed_only_if_all_its_values_fit(spark):
     ] == ["boolean", "double", "timestamp_ntz", "string"]
 
 
+def test_inference_keeps_keys_of_eighteen_digits_exact(spark):
+    table = spark.sql("VALUES ('100000000000000001', '1'), (' +100000000000000002', '1000000000000000000')")
+    assert rows_of(with_inferred_types(table)) == [(10**17 + 1, 1.0), (10**17 + 2, 1e18)]
+    assert with_inferred_types(spark.range(1)).dtypes == [("id", "bigint")]
+
+
 def test_shares_can_leave_out_the_null_category(tables):
     listings = tables.listings(*(record(mls_status=status) for status in ("Active", "Active", "Closed", None)))
     found = rows_of(value_distribution(listings, "mls_status", keep_null=False), "category", "share_pct")

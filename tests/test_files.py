@@ -112,8 +112,11 @@ def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
 def test_csv_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_table(spark, str(tmp_path)).collect()
+    assert rows_of(read_table(spark, str(tmp_path)), "a", "b") == [("1", "2")] * 2
+
+    (tmp_path / "three.csv").write_text("a,c\n1,3\n")
+    with pytest.raises(SchemaError, match="header does not conform.*b, c"):
+        read_table(spark, str(tmp_path))
 
 
 def test_the_rate_file_is_read_by_position(spark, tmp_path):
