@@ -16,7 +16,8 @@ from porchlight.schema import COUNTY
 from porchlight.session import run_together
 from porchlight.sizing import as_measured_lookup
 from porchlight.sources.files import Location
-from porchlight.sources.snapshots import KeyedTable, NumberedTables
+from porchlight.sources.layered import KeyedTable
+from porchlight.sources.snapshots import NumberedTables
 from porchlight.sources.tables import PARQUET, read_table, replace_partitions
 
 _GROUP = [COUNTY, "yr_mo"]
@@ -69,7 +70,7 @@ class ListingStore:
 
     @property
     def state(self) -> KeyedTable:
-        """A load reads and rewrites only the buckets of this table that hold its keys."""
+        """A load adds one row to this table for each of its keys, however many are stored."""
         return KeyedTable(self.folder / "current")
 
     def current(self) -> DataFrame | None:
@@ -78,7 +79,7 @@ class ListingStore:
 
     def load(self, delivery: DataFrame) -> None:
         """Insert new listings and update known ones. A stale state never overwrites a newer one."""
-        merged = current_state(delivery, known=self.state.read_around(delivery))
+        merged = current_state(delivery, known=self.state.lookup(delivery))
         keyless = delivery.where(F.col("listing_key").isNull())
         writes = {
             "state": lambda: self.state.write(merged),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +16,7 @@ from porchlight.schema import DATASETS, LISTINGS, SOLD
 from porchlight.scope import Period
 from porchlight.sources.files import Location
 from porchlight.sources.output import Output
+from porchlight.sources.scratch import scratch_folder
 from porchlight.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -95,5 +95,5 @@ class DataFolder:
         return out
 
     def new_state(self, job: str) -> Location:
-        """An unused lasting folder, for a job that builds up its state from nothing."""
-        return self.output(f"{job}/{uuid.uuid4().hex}").folder
+        """An unused folder for a job that builds up its state from nothing. It ends with the application."""
+        return scratch_folder(self.spark, job)

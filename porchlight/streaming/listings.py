@@ -20,8 +20,8 @@ from porchlight.operators.frames import stack
 from porchlight.operators.keyed import greatest_per_key, repeat_rows
 from porchlight.operators.lifecycle import monthly_asking_prices, price_cuts
 from porchlight.schema import LISTINGS, SOLD
+from porchlight.sources.layered import KeyedTable
 from porchlight.sources.scratch import materialize, scratch_scope
-from porchlight.sources.snapshots import KeyedTable
 from porchlight.streaming.job import StreamJob
 
 
@@ -113,7 +113,7 @@ class PriceCutAlerts(StreamJob):
     @scratch_scope()
     def _check(self, listings: DataFrame, batch: int) -> None:
         prices = materialize(monthly_asking_prices(listings))
-        if (earlier := self.last_prices.read_around(prices, before=batch)) is not None:
+        if (earlier := self.last_prices.lookup(prices, before=batch)) is not None:
             # A listing's last known price opens its series, and an opening price never raises an alert.
             prices = prices.unionByName(earlier)
         self._batches("alerts").write(batch, price_cuts(prices))

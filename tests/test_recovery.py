@@ -102,7 +102,7 @@ def test_stale_replayed_and_unfinished_loads_leave_the_current_state_alone(spark
     before = rows_of(store.current())
 
     # A made-up torn file, as a load that died while writing would leave it.
-    unfinished = Path(out.folder.path) / "current" / "000000001"
+    unfinished = Path(out.folder.path) / "current" / "layer-000000001-torn"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("torn")
     assert rows_of(store.current()) == before

@@ -84,7 +84,8 @@ def test_a_sample_shuffles_digests_and_not_rows(spark):
 
 
 def test_the_cube_repeats_no_sale_for_its_subtotals(spark, tables, large_input_plans):
-    sold = tables.sold(record(close_price=5), record(close_price=7, county_or_parish="A"))
+    close_together = (record(close_price=price) for price in (4.999, 5, 5, 5.001))
+    sold = tables.sold(*close_together, record(close_price=7, county_or_parish="A"))
     with recorded_plans(spark) as plans:
         cube = segment_cube(sold, {"by_county": "county_or_parish"})
         assert rows_of(cube, "by_county", "median_close_price") == [(False, 6), (True, 5), (True, 7)]
@@ -125,7 +126,7 @@ def test_a_key_with_many_rows_on_both_sides_costs_only_its_pairs(spark, tables,
     assert job.table().count() == 9
 
 
-def test_a_load_rewrites_only_the_listings_near_its_keys(tables, out):
+def test_a_load_writes_only_its_own_listings(spark, tables, out):
     store = ListingStore(out.folder)
     store.load(tables.listings(record(1), record(2), record(10**6)))
     for month in ("2025-02", "2025-03"):
@@ -136,8 +137,8 @@ def test_a_load_rewrites_only_the_listings_near_its_keys(tables, out):
         (2, 1),
         (10**6, 1),
     ]
-    assert sorted(int(Path(file).parts[-3]) for file in store.current().inputFiles()) == [0, 2]
-    assert [Path(bucket.path).parts[-2:] for bucket in store.state.superseded()] == [("000000000", "key_bucket=0")]
+    layers = sorted({str(Path(file).parent) for file in store.current().inputFiles()})
+    assert [spark.read.parquet(layer).count() for layer in layers] == [3, 1, 1]
 
 
 def test_price_alerts_remember_one_row_per_listing(spark, tables, out):
