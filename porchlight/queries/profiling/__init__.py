@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.operators import charts, profiling
+from porchlight.operators import associations, charts, profiling
 from porchlight.operators.cleaning import normalize_dates
 from porchlight.operators.frames import stack, union_by_name
 from porchlight.plans import profile
 from porchlight.queries.inputs import DataFolder
 from porchlight.schema import LISTINGS, SOLD
+from porchlight.session import run_together
 
 _CATEGORY_COLUMNS = {
     SOLD: ("property_type",),
@@ -53,6 +54,20 @@ def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).per_dataset(lambda table: profiling.redundant_columns(normalize_dates(table)))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the columns that overlap in meaning really determine one another."""
+    return DataFolder(spark, data_dir).per_dataset(associations.column_dependencies)
+
+
+def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the key numeric fields move together, by value and by rank."""
+    jobs = {
+        dataset: partial(associations.correlations, table, charts.SUMMARY_FIELDS[dataset])
+        for dataset, table in DataFolder(spark, data_dir).datasets().items()
+    }
+    return stack(run_together(spark, jobs))
+
+
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each property type, listing status and district type."""
     data = DataFolder(spark, data_dir)

@@ -48,9 +48,14 @@ _READERS = {
 
 
 def statement(name: str) -> str:
-    """One self-contained statement: the relation, with those that it reads in front of it."""
-    definitions = (f"{part} AS (\n{_relations()[part]})" for part in dict.fromkeys(_with_dependencies(name)))
-    text = "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM {name}"
+    """All rows of one relation."""
+    return self_contained(f"SELECT * FROM {name}")
+
+
+def self_contained(select: str) -> str:
+    """A `SELECT` with the relations that it reads in front of it."""
+    definitions = (f"{part} AS (\n{_relations()[part]})" for part in dict.fromkeys(_dependencies(select)))
+    text = "WITH " + ",\n".join(definitions) + f"\n{select}"
     return re.sub(rf"({'|'.join(_READERS)})\((\w+)\)", lambda use: _READERS[use[1]].replace("VALUE", use[2]), text)
 
 
@@ -58,9 +63,9 @@ def has_statement(name: str) -> bool:
     return name in _relations()
 
 
-def _with_dependencies(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _relations()[name])
-    return [part for other in read if has_statement(other) for part in _with_dependencies(other)] + [name]
+def _dependencies(sql: str) -> list[str]:
+    read = filter(has_statement, re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql))
+    return [part for name in read for part in (*_dependencies(_relations()[name]), name)]
 
 
 @cache

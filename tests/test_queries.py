@@ -30,6 +30,7 @@ ROWS_WITHOUT_RECORDS = {
     "approx_column_cardinality": 100,
     "box_summary": 10,
     "closed_before_listed": 2,
+    "column_dependencies": 174,
     "coordinate_quality": 12,
     "date_parse_audit": 8,
     "date_quality_report": 8,
@@ -40,6 +41,7 @@ ROWS_WITHOUT_RECORDS = {
     "hedonic_price_model": 5,
     "missing_value_report": 100,
     "number_parse_audit": 18,
+    "numeric_correlations": 106,
     "numeric_summary": 21,
     "price_levels": 2,
     "profile_listings": 8,
