@@ -12,16 +12,16 @@ an overlap of at least t·n, and that bound decides which parts of the product a
 4. A panel's rows are cut into blocks of bounded size, and each pair of blocks is one *tile* of the product.
    A tile yields a spanning forest and link counts, never its pairs.
 
-Shingles are compared by their 64-bit hashes. Counting links exactly takes all tiles of a panel, so the work
-on near copies that do not fold grows with the square of their number, though no task does. Their class
-alone is found from a number of tiles that grows in step with them; see `tiling`.
+Shingles are compared by their 64-bit hashes. The class of a group of near copies is found from a number of
+tiles that grows in step with it; see `tiling`. Counting links exactly, which is optional, takes all tiles of
+a panel, so that work grows with the square of the near copies that do not fold, though no task does.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 from typing import TypeVar
 
 import numpy as np
@@ -44,6 +44,7 @@ Counts = TypeVar("Counts", np.ndarray, Column)
 _ROW = "key long, n_shingles long, fingerprint binary, shingles binary"
 _ROUTED_ROW = "key long, n_shingles long, copies long, shingles binary, panels array<long>"
 _FOREST = "node long, lower long, links long"
+_BOUNDS = "panel long, pivot long, key long, ring int, closeness long, demand long"
 
 
 def near_duplicate_classes(
@@ -82,7 +83,9 @@ def _classes(docs: DataFrame, product: _Product, chunk_bytes: int, block_rows: i
     folded = named(key=F.min("key"), copies=F.count("*"), shingles=F.first("shingles"))
     distinct_rows = store(linkable.groupBy("fingerprint", "n_shingles").agg(*folded))
     routed = store(_with_panels(distinct_rows.drop("fingerprint"), product, chunk_bytes))
-    tiling = Tiling(routed, lambda tiles: exchange.per_group(tiles, "tile", product.multiply, _FOREST), block_rows)
+    multiply = partial(exchange.per_group, by="tile", work=product.multiply, schema=_FOREST)
+    compare = partial(exchange.per_group, by="tile", work=product.compare_with_pivots, schema=_BOUNDS)
+    tiling = Tiling(routed, multiply, compare, block_rows)
     linked = tiling.all_links() if count_links else tiling.spanning_links()
     shared = F.length("shingles").cast("long") / 8
     among_themselves = product.is_link(shared, 2 * F.col("n_shingles") - shared)
@@ -197,6 +200,26 @@ class _Product:
             least = united(least, left[first], right[second])
         return {"node": ids[links > 0], "lower": ids[least[links > 0]], "links": links[links > 0]}
 
+    def compare_with_pivots(self, tile: dict[str, int], rows: pa.Table) -> Columns:
+        """Rows x and y link if (1 + t)·|x ∩ y| ≥ t·(|x| + |y|), and for any pivot p, |x ∩ y| ≤ |x ∩ p| + |y - p|.
+
+        The terms of x are its closeness and those of y its demand, both times the denominator of t.
+        """
+        ids, sizes, block = (rows[name].to_numpy() for name in ("key", "n_shingles", "block"))
+        pivots, others = np.flatnonzero(block == tile["low"]), np.flatnonzero(block == tile["high"])
+        matrix, per_size = Incidence.unpacked(rows["shingles"]), self.threshold.numerator
+        overlap, per_overlap = next(matrix.overlaps([pivots], others)), per_size + self.threshold.denominator
+        demand = per_size * sizes[others] - per_overlap * (matrix.sizes[others] - overlap)
+        distance = np.maximum(per_size * sizes[pivots, None] - demand, 0) // per_overlap
+        return {
+            "panel": np.full(overlap.size, tile["panel"]),
+            "pivot": np.repeat(ids[pivots], len(others)),
+            "key": np.tile(ids[others], len(pivots)),
+            "ring": np.frexp(distance)[1].ravel(),
+            "closeness": (per_overlap * overlap - per_size * sizes[others]).ravel(),
+            "demand": demand.ravel(),
+        }
+
     def _shingle_sets(self, rows: pa.Table) -> tuple[np.ndarray, Incidence]:
         rows = rows.select(["key", "text"]).sort_by("key")
         words = Words.of(rows["text"], lower=True)

@@ -48,7 +48,7 @@ SELECT
 FROM linked
 """
 
-JACCARD_COMPONENTS_SQL = f"""
+JACCARD_LINK_COUNTS_SQL = f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(translate(text, {_LETTERS}), {_WORD}) AS words FROM documents
 ),
@@ -79,6 +79,8 @@ FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
 
+JACCARD_COMPONENTS_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({JACCARD_LINK_COUNTS_SQL})"
+
 LINE_DEDUP_SQL = rf"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
 placed AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from porchlight.llm.incidence import Incidence, united
 from porchlight.llm.jaccard import near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose, substituted
-from tests.support import recorded_stages
+from tests.support import recorded_stages, rows_of
 
 
 def mixed_corpus(seed):
@@ -59,6 +60,30 @@ def test_pages_from_one_template_are_not_multiplied_with_each_other(spark):
     assert sum(stage.bytes_shuffled for stage in stages) < 20_000 * len(template)
 
 
+def test_doubling_two_groups_of_near_copies_in_one_panel_doubles_the_shuffle(spark):
+    def shuffled(size):
+        # The groups differ in a ninth of their words: too few to keep them out of one panel, too many for a link.
+        draw, ours = random.Random(7), [f"w{place}" for place in range(450)]
+        bases = ours, ours[:400] + [f"v{place}" for place in range(50)]
+        texts = {doc: " ".join(substituted(draw, bases[doc % 2], 2)).replace("other", f"{doc}.") for doc in range(size)}
+        with recorded_stages(spark) as stages:
+            classes = near_duplicate_classes(documents(spark, texts), 4, 0.85, block_rows=16, count_links=False)
+            assert rows_of(classes.groupBy("component_id").count()) == [(0, size // 2), (1, size // 2)]
+        return sum(stage.bytes_shuffled for stage in stages)
+
+    assert shuffled(3000) < 2.3 * shuffled(1500)
+
+
+def test_a_lone_bridge_between_two_large_groups_is_found(spark):
+    draw, words = random.Random(8), [f"w{place}" for place in range(230)]
+    copies = [substituted(draw, words[start : start + 200], 1) for start in (0, 24) for _ in range(250)]
+    texts = numbered(draw, map(" ".join, [*copies, words[5:205], words[19:219]]))
+    classes = near_duplicate_classes(documents(spark, texts), 4, 0.85, block_rows=2, count_links=False)
+    expected = {doc: row[1] for doc, row in brute_force.jaccard_classes(texts, 4, "0.85").items()}
+    assert max(Counter(expected.values()).values()) == 502
+    assert dict(rows_of(classes, "doc_id", "component_id")) == expected
+
+
 def test_the_sparse_product_equals_the_dense_one():
     draw = np.random.default_rng(1)
     dense = draw.random((150, 400)) < draw.choice([0.01, 0.05, 0.6], 400)

@@ -1,4 +1,4 @@
-"""Tilings of one panel, with a made-up rule for links in place of the matrix product."""
+"""Tilings of one panel, with made-up rules for links and bounds in place of the matrix product."""
 
 from __future__ import annotations
 
@@ -10,22 +10,28 @@ from tests.support import rows_of
 GROUP = 1200
 
 
-def spanning_roots(spark, size, is_link):
-    """The root of every linked row, and the number of rows in all tiles together."""
-    rows, tiled = spark.range(size).selectExpr("id as key", "1 as n_shingles", "array(0) as panels"), []
+def spanning_roots(spark, size, is_link, may_visit):
+    """The root of every linked row, and the number of rows in all multiplied tiles together."""
+    rows, tiled = spark.range(size).selectExpr("id as key", "1 as n_shingles", "array(0L) as panels"), []
 
     def multiply(tiles):
         tiled.append(tiles.count())
         pairs = tiles.selectExpr("tile", "key as node").join(tiles.selectExpr("tile", "key as lower"), "tile")
         return pairs.where(f"lower < node and ({is_link})").select("node", "lower", F.lit(1).alias("links"))
 
-    return dict(rows_of(Tiling(rows, multiply, block_rows=3).spanning_links(), "key", "root")), sum(tiled)
+    def compare(tiles):
+        pivots = tiles.where("block = tile.low").selectExpr("tile", "key as pivot")
+        pairs = tiles.where("block = tile.high").join(pivots, "tile")
+        return pairs.selectExpr("tile.panel", "pivot", "key", "0 ring", f"int({may_visit}) closeness", "1 demand")
 
+    return dict(rows_of(Tiling(rows, multiply, compare, block_rows=3).spanning_links(), "key", "root")), sum(tiled)
 
-def test_a_large_group_takes_a_few_tiles_per_row_and_loses_no_stray_link(spark):
-    strays = {GROUP: 17, GROUP + 1: 805, GROUP + 2: GROUP + 1, GROUP + 4: GROUP + 3}
-    links = [f"node < {GROUP}", *(f"node = {node} and lower = {lower}" for node, lower in strays.items())]
-    roots, tiled = spanning_roots(spark, GROUP + 6, " or ".join(links))
-    assert roots == dict.fromkeys(range(1, GROUP + 3), 0) | {GROUP + 4: GROUP + 3}
+
+def test_large_groups_take_a_few_tiles_per_row_and_lose_no_stray_link(spark):
+    strays = {GROUP: 17, GROUP + 1: 804, GROUP + 2: GROUP + 1, GROUP + 4: GROUP + 3}
+    links = [f"node < {GROUP} and node % 2 = lower % 2", *(f"node = {a} and lower = {b}" for a, b in strays.items())]
+    roots, tiled = spanning_roots(spark, GROUP + 6, " or ".join(links), may_visit=f"greatest(key, pivot) >= {GROUP}")
+    expected = {key: key % 2 for key in range(2, GROUP)} | {GROUP: 1, GROUP + 1: 0, GROUP + 2: 0, GROUP + 4: GROUP + 3}
+    assert roots == expected
     # The whole product would put each row in 50 tiles.
     assert tiled < 6 * GROUP
