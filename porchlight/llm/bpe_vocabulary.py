@@ -15,7 +15,7 @@ import tiktoken
 
 from porchlight.errors import SchemaError
 from porchlight.llm import arrays
-from porchlight.llm.words import is_continuation, leading_bytes
+from porchlight.llm.words import is_continuation, leading_bytes, wide_characters
 
 # The split pattern that `piece_starts` evaluates, and the contractions in it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -152,11 +152,7 @@ class Vocabulary:
     def _kind_of_bytes(self, data: np.ndarray) -> np.ndarray:
         """For every byte, the kind of the character that it is part of."""
         kind = self.character_kinds[data]
-        leads = np.flatnonzero(data >= 0xC0)
-        sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
-        points = data[leads] & (0x7F >> sizes)
-        for place in (1, 2, 3):
-            points = np.where(place < sizes, points << 6 | data.take(leads + place, mode="clip") & 0x3F, points)
+        leads, sizes, points = wide_characters(data)
         places = np.minimum(arrays.ranges(leads, sizes), len(data) - 1)
         kind[places] = np.repeat(self.character_kinds.take(points, mode="clip"), sizes)
         return kind

@@ -1,92 +1,55 @@
 """Finding benchmark passages in training text with spaced seeds, although some words were substituted.
 
-A seed is a mask such as `##-#`: it hashes the words under `#` and ignores those under `-`. The masks are
-chosen so that wherever the substitutions fall in a window, one mask fits between them. Both sides are
-hashed under every mask at every word, equal hashes are joined, and the words around each hit are compared.
-So no overlap is missed and none is reported unverified. See Burkhardt and Kärkkäinen, "Better Filtering
-with Gapped q-Grams" (2003).
-
-The benchmark is measured and indexed in blocks of bounded size. Up to `MAX_BROADCAST_BLOCKS` are broadcast,
-and cost one pass each over a corpus that is never shuffled. A larger benchmark stays on the executors, and
-each block is sent just the excerpts that share a seed with it; see `seed_join`. The overlaps are the same.
+Both sides are hashed under every mask at every word (`seeds`), equal hashes are joined (`seed_join`), and the
+windows around each hit are verified (`window_index`). So no overlap is missed and none is reported unverified.
+
+The benchmark's distinct windows stay on the executors, in blocks of bounded size. The corpus is read once, and
+only the excerpts around likely hits are shuffled. A stretch of text is reported once, however many items have it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import named
-from porchlight.llm import arrays, exchange
-from porchlight.llm.batches import Columns, map_batches
-from porchlight.llm.seed_join import excerpts_by_block, places_of
-from porchlight.llm.tables import row_key, store, text_bytes, unused_name, with_results
-from porchlight.llm.words import Words
-from porchlight.operators.frames import union_by_name
+from porchlight.llm import exchange
+from porchlight.llm.seed_join import excerpts_by_block
+from porchlight.llm.seeds import OverlapRule
+from porchlight.llm.tables import row_key, store, unused_name, with_results
+from porchlight.llm.window_index import STRETCH, WindowMatcher, distinct_windows
 from porchlight.sizing import as_lookup
 
-BLOCK_BYTES = 16 * 2**20
-MAX_BROADCAST_BLOCKS = 4
-
-_HITS_AT_ONCE = 2**16
-_OVERLAP = "key long, item_id long, start_word long, end_word long"
-
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """An overlap is `window` consecutive words of an item, of which at most `substitutions` differ.
-
-    An item with fewer words must appear whole and unchanged, and one with fewer than `min_item_words` is
-    too ordinary to count. Case and punctuation are ignored. Masks that could miss an overlap are refused.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("#####-#", "#-##---###")
-    min_item_words: int = 8
+BLOCK_WINDOWS = 2**18
 
-    def __post_init__(self) -> None:
-        placed = [
-            {shift + place for place in places_of(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(places.isdisjoint(changed) for places in placed):
-                raise ConfigurationError(f"the masks would miss a window with substitutions at {changed}")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ConfigurationError("no mask fits into the shortest items")
+# A task verifies about this much text for every window that its block may hold, but not very little.
+_EXCERPT_BYTES_PER_WINDOW = 4
+_LEAST_DESK_BYTES = 2**14
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_windows: int = BLOCK_WINDOWS
 ) -> DataFrame:
-    """One row for each longest stretch of a document that overlapping windows of one item cover.
+    """One row for each longest stretch of a document that windows of the benchmark cover.
 
-    `benchmark` has `item_id` and `text`. The result has `doc_id`, `item_id`, `start_word` and `end_word`,
-    counted from 0 with the end excluded. Items with the same text are reported under their least id.
+    `benchmark` has `item_id` and `text`. The result has `doc_id`, and `start_word` and `end_word`, counted from 0
+    with the end excluded. It also describes the stretch's most telling window: the widest, then that with the fewest
+    `substitutions`, then that in the fewest items. `n_items` have that window, and `item_id` is the least of them.
+    Repeated rows on either side count once.
     """
-    items = benchmark.where(F.col("text").isNotNull()).groupBy(text_bytes())
-    items = items.agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-    blocks = math.ceil((items.agg(_total_bytes()).first()[0] or 1) / block_bytes)
-    items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int"))
-    if blocks <= MAX_BROADCAST_BLOCKS:
-        overlaps = _overlaps_by_broadcast(docs, items, blocks, rule)
-    else:
-        overlaps = _overlaps_by_shuffle(docs, store(items), blocks, rule, block_bytes)
-    return overlaps.withColumnRenamed("key", "doc_id")
+    windows = store(distinct_windows(benchmark, rule))
+    widths = dict(windows.groupBy(F.expr("length(words) DIV 8")).count().collect())
+    blocks = max(math.ceil(sum(widths.values()) / block_windows), 1)
+    windows = windows.withColumn("block", F.pmod("home", F.lit(blocks)).cast("int")).drop("home")
+    excerpts = excerpts_by_block(docs, windows, widths, blocks, rule)
+    desk_bytes = max(block_windows * _EXCERPT_BYTES_PER_WINDOW, _LEAST_DESK_BYTES)
+    return _merged(_verified(excerpts, windows, rule, desk_bytes))
 
 
 def mark_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_windows: int = BLOCK_WINDOWS
 ) -> DataFrame:
     """Add `contaminated`, `n_overlaps`, and the `overlap_words` and `item_id` of the longest overlap.
 
@@ -96,7 +59,7 @@ def mark_contaminated(
     length = F.col("end_word") - F.col("start_word")
     longest_item = F.min_by("item_id", F.struct(-length, "item_id"))
     summary = (
-        find_overlaps(docs, benchmark, rule, block_bytes)
+        find_overlaps(docs, benchmark, rule, block_windows)
         .groupBy(F.col("doc_id").alias("key"))
         .agg(*named(n_overlaps=F.count("*"), overlap_words=F.max(length), item_id=longest_item))
     )
@@ -112,104 +75,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return docs.join(as_lookup(leaked), row_key() == F.col(name), "left_anti")
 
 
-def _overlaps_by_broadcast(docs: DataFrame, items: DataFrame, blocks: int, rule: OverlapRule) -> DataFrame:
-    texts = docs.select(row_key(), F.lit(0).alias("first_word"), text_bytes())
-
-    def overlaps_with(block: int) -> DataFrame:
-        members = items.where(F.col("block") == block)
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex.of(members.toArrow(), rule))
-        return map_batches(texts, lambda batch: index.value.overlaps(batch), _OVERLAP)
-
-    return union_by_name(map(overlaps_with, range(blocks)))
-
-
-def _overlaps_by_shuffle(
-    docs: DataFrame, items: DataFrame, blocks: int, rule: OverlapRule, block_bytes: int
-) -> DataFrame:
-    """A block is copied once for every `block_bytes` of its excerpts, so a much quoted item crowds no task."""
-    excerpts = excerpts_by_block(docs, items, blocks, rule.masks, rule.window)
-    copies = as_lookup(excerpts.groupBy("block").agg(F.ceil(_total_bytes() / block_bytes).alias("copies")))
-    desk = (F.col("copy") * blocks + F.col("block")).alias("desk")
-    items = items.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+def _verified(excerpts: DataFrame, windows: DataFrame, rule: OverlapRule, desk_bytes: int) -> DataFrame:
+    """A block is copied once for every `desk_bytes` of its excerpts, so a much quoted item crowds no task."""
+    copies = as_lookup(excerpts.groupBy("block").agg(F.ceil(F.sum(F.length("text") + 32) / desk_bytes).alias("copies")))
+    windows = windows.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     excerpts = excerpts.join(copies, "block").withColumn("copy", F.pmod(F.xxhash64(*excerpts.columns), "copies"))
-    items, excerpts = items.select(desk, "item_id", "text"), excerpts.select(desk, "key", "first_word", "text")
-    return exchange.per_group_pair(
-        items, "desk", excerpts, "desk", lambda _, members, own: _SeedIndex.of(members, rule).overlaps(own), _OVERLAP
+    desk = F.col("copy") * 2**32 + F.col("block")
+    windows, excerpts = (side.withColumn("desk", desk).drop("block", "copy", "copies") for side in (windows, excerpts))
+    matcher = WindowMatcher(rule)
+    return exchange.per_group_pair(windows, "desk", excerpts, "desk", lambda _, *own: matcher.stretches(*own), STRETCH)
+
+
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Join the stretches of a text that different blocks have found, where they overlap or touch."""
+    in_order = Window.partitionBy("key", "row").orderBy("start_word", "end_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    telling = F.struct(-F.col("width"), "substitutions", "n_items", F.col("item_id").isNull(), "item_id")
+    return (
+        stretches.withColumn("after_gap", F.col("start_word") > reached)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .groupBy(F.col("key").alias("doc_id"), "row", "stretch")
+        .agg(*named(start_word=F.min("start_word"), end_word=F.max("end_word"), best=F.min(telling)))
+        .select("doc_id", "best.item_id", "start_word", "end_word", "best.substitutions", "best.n_items")
     )
-
-
-def _total_bytes() -> Column:
-    return F.sum(F.length("text") + 16)
-
-
-@dataclass(frozen=True)
-class _SeedIndex:
-    """The word hashes of some items, and per mask their sorted seeds with the word at which each starts."""
-
-    rule: OverlapRule
-    item_ids: pa.ChunkedArray
-    hashes: np.ndarray
-    offsets: np.ndarray
-    seeds: dict[str, tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def of(cls, items: pa.Table, rule: OverlapRule) -> _SeedIndex:
-        words = Words.normalized(items["text"])
-        long_enough = (words.counts >= rule.min_item_words)[words.text_of]
-        seeds = {}
-        for mask in rule.masks:
-            starts = np.flatnonzero(words.fits(len(mask)) & long_enough).astype(np.int32)
-            hashes = arrays.window_hashes(words.hashes, places_of(mask))[starts]
-            order = np.argsort(hashes)
-            seeds[mask] = hashes[order], starts[order]
-        return cls(rule, items["item_id"], words.hashes, words.offsets, seeds)
-
-    def overlaps(self, batch: pa.RecordBatch | pa.Table) -> Columns:
-        """The overlaps in rows of `key` and `text`, whose words are counted from `first_word`."""
-        words = Words.normalized(batch["text"])
-        # An item and a word of the batch make one number, with a gap between texts so that no stretch joins two.
-        stride = len(words) + len(batch) + 1
-        windows = [np.zeros(0, np.int64)]
-        for in_text, in_item in self._hits(words):
-            item, start = self._verified_windows(words, in_text, in_item)
-            windows.append(arrays.distinct(item * stride + start + words.text_of[start]))
-        starts = arrays.distinct(np.concatenate(windows))
-        ends = starts + self._window_of(starts // stride)
-        opens = starts > np.append(-1, ends)[:-1]
-        item, start = np.divmod(starts[opens], stride)
-        text_starts = words.offsets + np.arange(len(batch) + 1)
-        text = np.searchsorted(text_starts, start, "right") - 1
-        origin = text_starts[text] - batch["first_word"].to_numpy()[text]
-        return {
-            "key": batch["key"].take(text),
-            "item_id": self.item_ids.take(item),
-            "start_word": start - origin,
-            "end_word": ends[np.roll(opens, -1)] % stride - origin,
-        }
-
-    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions in the batch and in the items that have equal seeds, a bounded number at a time."""
-        for mask, (seeds, seed_starts) in self.seeds.items():
-            found, first = arrays.find(arrays.window_hashes(words.hashes, places_of(mask)), seeds)
-            counts = np.searchsorted(seeds, seeds[first], "right") - first
-            for part in arrays.portions(counts, _HITS_AT_ONCE):
-                yield np.repeat(found[part], counts[part]), seed_starts[arrays.ranges(first[part], counts[part])]
-
-    def _verified_windows(self, words: Words, in_text: np.ndarray, in_item: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The item and the start in the batch of every window over a hit that has few enough substitutions."""
-        window, limit = self.rule.window, self.rule.substitutions
-        text, item = words.text_of[in_text], np.searchsorted(self.offsets, in_item, "right") - 1
-        shifts = np.arange(1 - window, window)
-        behind = np.minimum(in_text - words.offsets[text], in_item - self.offsets[item])
-        ahead = np.minimum(words.offsets[text + 1] - in_text, self.offsets[item + 1] - in_item)
-        ours = words.hashes.take(in_text[:, None] + shifts, mode="clip")
-        theirs = self.hashes.take(in_item[:, None] + shifts, mode="clip")
-        costs = np.where((shifts >= -behind[:, None]) & (shifts < ahead[:, None]), ours != theirs, limit + 1)
-        spent = np.pad(costs.cumsum(axis=1), ((0, 0), (1, 0)))
-        width = self._window_of(item)[:, None]
-        changes = np.take_along_axis(spent, np.arange(window) + width, axis=1) - spent[:, :window]
-        hit, shift = np.nonzero(changes <= np.where(width == window, limit, 0))
-        return item[hit], in_text[hit] + shifts[shift]
-
-    def _window_of(self, item: np.ndarray) -> np.ndarray:
-        return np.minimum(self.offsets[item + 1] - self.offsets[item], self.rule.window)

@@ -1,15 +1,17 @@
-"""The join of a corpus's seeds with those of a benchmark that is too large to broadcast.
+"""The join of a corpus's seeds with those of a benchmark of any size.
 
-Chunks of documents and blocks of items send their distinct seeds to the shards; see `exchange`. A shard
-answers a chunk's seed with one bit per block that has it too, so a seed that many documents and many items
-share is never expanded into pairs. The chunk then cuts out the words around its hits for those blocks.
+1. The benchmark's seeds set bits in a sieve of bounded size, which is broadcast. One pass over the corpus keeps
+   only the excerpts around seeds that pass it. A fuller sieve lets more text through, and never less.
+2. Chunks of excerpts and blocks of benchmark windows send their distinct seeds to the shards; see `exchange`.
+   A shard answers a chunk's seed with one bit per block that has it too, so a seed that many documents and many
+   items share is never expanded into pairs. The chunk then cuts out the words around its hits for those blocks.
 
 Blocks that are 64 apart share a bit, which sends some excerpts in vain and loses none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,74 +20,126 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm import arrays, exchange
-from porchlight.llm.batches import Columns
-from porchlight.llm.tables import store
+from porchlight.llm.batches import Columns, map_batches
+from porchlight.llm.seeds import OverlapRule, places_of
+from porchlight.llm.tables import row_key, store, text_bytes
+from porchlight.llm.window_index import seed_hashes
 from porchlight.llm.words import Words
 
-_BITS = 64
-_EXCERPT = "key long, first_word long, text binary, blocks long"
-
+# At most 32 MB. That keeps out nearly all clean text up to a benchmark of about a million words.
+MAX_SIEVE_CELLS = 2**22
 
-def places_of(mask: str) -> list[int]:
-    return [place for place, sign in enumerate(mask) if sign == "#"]
+_CELLS_PER_WINDOW = 8
+# A seed sets four bits of one cell. Its lowest bits choose the cell, and those from these places on the bits.
+_BIT_CHOICES = (40, 46, 52, 58)
+_BITS = 64
+_EXCERPT = "key long, row long, first_word long, text binary"
 
 
-def excerpts_by_block(docs: DataFrame, items: DataFrame, blocks: int, masks: Sequence[str], window: int) -> DataFrame:
-    """Rows of `block`, a document's `key`, an excerpt's `text`, and the number of its `first_word` there.
+def excerpts_by_block(
+    docs: DataFrame, windows: DataFrame, widths: Mapping[int, int], blocks: int, rule: OverlapRule
+) -> DataFrame:
+    """Rows of `block`, a document's `key`, a hash of its text as `row`, an excerpt's `text` and its `first_word`.
 
-    `items` have a `text` and a `block` below `blocks`. Every window of a document that shares a seed with
-    a block lies whole in one of that block's excerpts, and the excerpts of a text do not touch.
+    `windows` have a `block` below `blocks`, and `widths` counts them by width. Every window of a document that
+    shares a seed with a block lies whole in one of that block's excerpts.
     """
-    chunks = exchange.Chunks.of(docs.select("doc_id", "text"))
-    join = _SeedJoin(masks, window, shards=chunks.count + exchange.chunk_count(items))
-    offered = exchange.per_group(items, "block", join.announce_seeds, exchange.parcel_schema("keys"))
-    asked = chunks.send(join.announce_seeds, exchange.parcel_schema("keys"))
+    seeder = _Seeder(rule, tuple(sorted({mask for width in widths for mask in rule.masks_for(width)})))
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve_of(windows, sum(widths.values()), rule))
+    texts = docs.select(row_key(), F.xxhash64("text").alias("row"), text_bytes())
+    suspects = store(map_batches(texts, lambda rows: seeder.sift(rows, sieve.value), _EXCERPT).distinct())
+
+    chunks = exchange.chunk_count(suspects)
+    shards, parcel = chunks + blocks, exchange.parcel_schema("keys")
+    suspects = suspects.withColumn("chunk", F.pmod(F.xxhash64("key", "row", "first_word"), F.lit(chunks)).cast("int"))
+    offered = exchange.per_group(windows, "block", lambda at, own: _announce(at, seed_hashes(own, rule), shards), parcel)
+    asked = exchange.per_group(suspects, "chunk", lambda at, own: _announce(at, seeder.hashes(own), shards), parcel)
     hits = exchange.per_group_pair(offered, "to", asked, "to", _hits, exchange.parcel_schema("keys", "blocks"))
-    excerpts = store(chunks.receive(hits, join.cut_excerpts, _EXCERPT))
+    routed = exchange.per_group_pair(
+        suspects, "chunk", hits, "to", lambda _, own, mail: seeder.route(own, mail, shards), f"{_EXCERPT}, blocks long"
+    )
     wanted = F.filter(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda block: F.getbit("blocks", block % _BITS) == 1)
-    return excerpts.select(F.explode(wanted).alias("block"), "key", "first_word", "text")
+    return store(routed).withColumn("block", F.explode(wanted)).drop("blocks")
 
 
 @dataclass(frozen=True)
-class _SeedJoin:
-    masks: Sequence[str]
-    window: int
-    shards: int
+class _Seeder:
+    rule: OverlapRule
+    masks: tuple[str, ...]
 
-    def announce_seeds(self, sender: int, rows: pa.Table) -> Columns:
-        _, keys = self._seeds(Words.normalized(rows["text"]))
-        return exchange.short_key_parcels(arrays.distinct(keys), sender)
+    def sift(self, rows: pa.RecordBatch, sieve: np.ndarray) -> Columns:
+        words = Words.normalized(rows["text"])
+        is_hit = np.zeros(len(words), bool)
+        for mask in self.masks:
+            passed = _passing(arrays.window_hashes(words.hashes, places_of(mask)), sieve)
+            is_hit[passed] |= words.fits(len(mask))[passed]
+        return self._excerpts(rows, words, np.flatnonzero(is_hit), np.zeros(len(rows), np.int64))[0]
 
-    def cut_excerpts(self, _chunk: int, rows: pa.Table, mail: pa.Table) -> Columns:
+    def hashes(self, rows: pa.Table) -> np.ndarray:
+        return np.concatenate([hashes for _, hashes in self._seeds(Words.normalized(rows["text"]))])
+
+    def route(self, rows: pa.Table, mail: pa.Table, shards: int) -> Columns:
         words = Words.normalized(rows["text"])
-        hit, blocks = self._hits_in(words, mail)
+        answers = exchange.short_keys_in(mail), exchange.unpack(mail, "blocks", np.int64)
+        blocks = np.zeros(len(words), np.int64)
+        for starts, hashes in self._seeds(words):
+            blocks[starts] |= arrays.look_up(exchange.short_keys(hashes, shards), *answers)
+        hit = np.flatnonzero(blocks)
+        excerpts, first_hits = self._excerpts(rows, words, hit, rows["first_word"].to_numpy())
+        return {**excerpts, "blocks": np.bitwise_or.reduceat(blocks[hit], first_hits)}
+
+    def _seeds(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per mask: the words at which it fits, and its hashes there."""
+        for mask in self.masks:
+            starts = np.flatnonzero(words.fits(len(mask)))
+            yield starts, arrays.window_hashes(words.hashes, places_of(mask))[starts]
+
+    def _excerpts(
+        self, rows: pa.Table | pa.RecordBatch, words: Words, hit: np.ndarray, first_words: np.ndarray
+    ) -> tuple[Columns, np.ndarray]:
+        """The text within a window's reach of some ascending hits, and which of them is each excerpt's first."""
         text = words.text_of[hit]
-        starts = np.maximum(hit - self.window + 1, words.offsets[text])
-        ends = np.minimum(hit + self.window, words.offsets[text + 1])
+        starts = np.maximum(hit - self.rule.window + 1, words.offsets[text])
+        ends = np.minimum(hit + self.rule.window, words.offsets[text + 1])
         opens = arrays.starts_run(text) | (starts > np.roll(ends, 1))
         cut_from, cut_to = words.starts[starts[opens]], words.ends[ends[np.roll(opens, -1)] - 1]
         kept = words.data[arrays.covered(cut_from, cut_to, len(words.data))]
-        return {
-            "key": rows["key"].take(text[opens]),
-            "first_word": (starts - words.offsets[text])[opens],
+        excerpts = {
+            **{name: rows[name].take(text[opens]) for name in ("key", "row")},
+            "first_word": (first_words[text] + starts - words.offsets[text])[opens],
             "text": arrays.binary_array(kept, arrays.offsets_of(cut_to - cut_from)),
-            "blocks": np.bitwise_or.reduceat(blocks, np.flatnonzero(opens)),
         }
+        return excerpts, np.flatnonzero(opens)
+
+
+def _sieve_of(windows: DataFrame, count: int, rule: OverlapRule) -> np.ndarray:
+    size = min(1 << (_CELLS_PER_WINDOW * count).bit_length(), MAX_SIEVE_CELLS)
+
+    def marks(batch: pa.RecordBatch) -> Columns:
+        seeds = seed_hashes(batch, rule).view(np.int64)
+        return {"cell": seeds & size - 1, "bits": np.bitwise_or.reduce([_bit(seeds, place) for place in _BIT_CHOICES])}
+
+    marked = map_batches(windows.select("words"), marks, "cell int, bits long").groupBy("cell").agg(F.bit_or("bits"))
+    sieve, (cells, bits) = np.zeros(size, np.int64), marked.toArrow().columns
+    sieve[cells.to_numpy()] = bits.to_numpy()
+    return sieve
+
+
+def _passing(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    seeds = hashes.view(np.int64)
+    cells = sieve[seeds & len(sieve) - 1]
+    passed = np.flatnonzero(cells)
+    for place in _BIT_CHOICES:
+        passed = passed[cells[passed] & _bit(seeds[passed], place) != 0]
+    return passed
+
+
+def _bit(seeds: np.ndarray, place: int) -> np.ndarray:
+    return np.int64(1) << (seeds >> place & _BITS - 1)
+
 
-    def _hits_in(self, words: Words, mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The words at which the answered seeds start, ascending, and the bits of each one's blocks."""
-        starts, keys = self._seeds(words)
-        answered = exchange.short_keys_in(mail)
-        order = np.argsort(answered)
-        found, answer = arrays.find(keys, answered[order])
-        ascending = np.argsort(starts[found])
-        return starts[found[ascending]], exchange.unpack(mail, "blocks", np.int64)[order[answer[ascending]]]
-
-    def _seeds(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The word at which each seed of any mask starts, and its short key."""
-        starts = [np.flatnonzero(words.fits(len(mask))) for mask in self.masks]
-        hashes = [arrays.window_hashes(words.hashes, places_of(mask))[at] for mask, at in zip(self.masks, starts)]
-        return np.concatenate(starts), exchange.short_keys(np.concatenate(hashes), self.shards)
+def _announce(sender: int, hashes: np.ndarray, shards: int) -> Columns:
+    return exchange.short_key_parcels(arrays.distinct(exchange.short_keys(hashes, shards)), sender)
 
 
 def _hits(shard: int, offered: pa.Table, asked: pa.Table) -> Columns:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from porchlight.llm.arrays import GOLDEN, flat_bytes, mix, owners, true_runs
+from porchlight.llm.arrays import GOLDEN, flat_bytes, mix, owners, ranges, true_runs
 
 WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]"
@@ -17,6 +19,19 @@ SPACE = r"[\x20\x09-\x0D]"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_SPAN = 64
 
+_NO_WORD, _PART_OF_WORD, _WORD_ALONE = range(3)
+# The code points, ends excluded, of scripts without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3005, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x323B0),
+)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -37,15 +52,14 @@ class Words:
 
     @classmethod
     def normalized(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
-        """Words in lower case, in any script, with punctuation taken for white space."""
+        """Runs of letters, marks and digits, in lower case. In scripts without spaces, each character is a word."""
         lowered = [(text or b"").decode(errors="replace").lower().encode() for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(lowered, pa.large_binary()))
-        inside = is_letter(data) | is_digit(data)
-        # The signs of Latin-1 (U+0080 to U+00BF) and general punctuation (U+2000 to U+207F).
-        latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-        general = general[data[general + 1] <= 0x81]
-        inside[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-        return cls(data, offsets, *true_runs(inside, offsets))
+        leads, sizes, points = wide_characters(data)
+        kinds = _word_kinds()[points]
+        inside, alone = is_letter(data) | is_digit(data), kinds == _WORD_ALONE
+        inside[ranges(leads[kinds == _NO_WORD], sizes[kinds == _NO_WORD])] = False
+        return cls(data, offsets, *true_runs(inside, np.concatenate([offsets, leads[alone], (leads + sizes)[alone]])))
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -93,6 +107,16 @@ def is_continuation(data: np.ndarray) -> np.ndarray:
     return data >> 6 == 2
 
 
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, the number of bytes and the code point of every character beyond ASCII."""
+    leads = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    points = data[leads] & (0x7F >> sizes)
+    for place in (1, 2, 3):
+        points = np.where(place < sizes, points << 6 | data.take(leads + place, mode="clip") & 0x3F, points)
+    return leads, sizes, points
+
+
 def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """The first eight bytes of each span, or all of a shorter one, as an integer."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -113,3 +137,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
         hashes[unfinished] = mix(hashes[unfinished] ^ leading_bytes(data, starts[unfinished] + done, rest))
         unfinished, done = unfinished[rest > 8], done + 8
     return hashes
+
+
+@cache
+def _word_kinds() -> np.ndarray:
+    """The part that each code point plays in words. No letter lies beyond the last of the unspaced scripts."""
+    kinds, end = np.zeros(sys.maxunicode + 1, np.uint8), _UNSPACED_SCRIPTS[-1][1]
+    kinds[:end] = [_PART_OF_WORD * (unicodedata.category(chr(point))[0] in "LMN") for point in range(end)]
+    for first, end in _UNSPACED_SCRIPTS:
+        kinds[first:end] *= _WORD_ALONE
+    return kinds

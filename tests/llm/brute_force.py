@@ -150,16 +150,32 @@ def _passes_rule(kind: str, value: str) -> bool:
     return kind == "email" or 9 <= len(digits) <= 15
 
 
-def overlapped_words(text: str | None, item: str | None) -> set[int]:
-    """The words of a text that lie in a window matching the item, for texts of ASCII letters and digits."""
-    ours, theirs = (re.findall("[a-z0-9]+", (side or "").lower()) for side in (text, item))
-    width, allowed = min(len(theirs), 13), 2 * (len(theirs) >= 13)
-    return {
-        start + shift
-        for start, window in enumerate(windows(ours, width))
-        if width >= 8 and any(sum(map(str.__ne__, window, other)) <= allowed for other in windows(theirs, width))
-        for shift in range(width)
-    }
+def overlaps(texts: Texts, items: Texts) -> list[tuple[int, ...]]:
+    """Each stretch as its document, item, start, end, substitutions and item count, for scripts with spaces."""
+
+    def plain(text: str | None) -> list[str]:
+        return re.findall(r"[^\W_]+", (text or "").lower())
+
+    holders, with_word, found = defaultdict(set), defaultdict(list), []
+    for item, text in items.items():
+        for window in windows(plain(text), min(len(plain(text)), 13)):
+            holders[window].add(item)
+    # A match keeps one of any three places. Those with the longest words give the fewest windows to compare.
+    for window in holders:
+        for place, word in sorted(enumerate(window), key=lambda entry: -len(entry[1]))[:3]:
+            with_word[word].append((place, window))
+    for doc, own in ((doc, plain(text)) for doc, text in texts.items()):
+        stretches = []
+        for start, window in sorted({(at - shift, w) for at, word in enumerate(own) for shift, w in with_word[word]}):
+            end, changes = start + len(window), sum(map(str.__ne__, own[start:], window))
+            if start >= 0 and end <= len(own) and changes <= 2 * (len(window) == 13):
+                match = (-len(window), changes, len(holders[window]), min(holders[window]))
+                if stretches and start <= stretches[-1][1]:
+                    start, reached, earlier = stretches.pop()
+                    end, match = max(end, reached), min(match, earlier)
+                stretches.append((start, end, match))
+        found += [(doc, item, start, end, changes, count) for start, end, (_, changes, count, item) in stretches]
+    return sorted(found)
 
 
 def hard_negatives(rows: Iterable[tuple[int, int, list[float]]], every: int) -> list[tuple[int, ...]]:

@@ -1,17 +1,18 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from porchlight.errors import ConfigurationError
-from porchlight.llm import exchange
-from porchlight.llm.decontamination import BLOCK_BYTES, OverlapRule, find_overlaps, mark_contaminated
+from porchlight.llm import exchange, seed_join
+from porchlight.llm.decontamination import find_overlaps, mark_contaminated
+from porchlight.llm.seeds import OverlapRule
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, frame, numbered, prose, substituted, text_of
+from tests.support import recorded_stages, rows_of
 
 ITEM = [f"word{number}" for number in range(13)]
 
@@ -20,32 +21,27 @@ def benchmark(spark, items):
     return frame(spark, enumerate(items), "item_id long, text string")
 
 
-@pytest.mark.parametrize("block_bytes", [600, 200, 15], ids=["broadcast", "shuffled", "blocks that share a bit"])
-def test_overlaps_equal_those_from_comparing_every_two_windows(spark, block_bytes):
+@pytest.mark.parametrize(
+    ("block_windows", "sieve_cells"), [(1000, 2**22), (1, 1)], ids=["one block", "a full sieve and shared bits"]
+)
+def test_overlaps_equal_those_from_comparing_windows_word_by_word(spark, monkeypatch, block_windows, sieve_cells):
+    monkeypatch.setattr(seed_join, "MAX_SIEVE_CELLS", sieve_cells)
     draw = random.Random(1)
-    items = [prose(draw, size) for size in (5, 7, 8, 12, 13, 14, 30, 30)] + [["la"] * 20]
+    items = [prose(draw, size) for size in (2, 5, 7, 8, 12, 13, 14, 30, 30)] + [["la"] * 20, ["lone"]]
+    items += [items[7][:16] + prose(draw, 9) for _ in range(4)] + [items[8]]
 
     def leaking():
         item = draw.choice(items)
-        quoted = substituted(draw, item, draw.choice([0, 0, 1, 2, 4]))[draw.choice([0, 0, 1, 6]) :]
+        quoted = substituted(draw, item, min(draw.choice([0, 0, 1, 2, 4]), len(item)))[draw.choice([0, 0, 1, 6]) :]
         return " ".join(prose(draw, draw.choice([0, 5])) + quoted + prose(draw, draw.choice([0, 5])))
 
     close = [f"{leaking()} {leaking()}" for _ in range(80)]
     apart = [f"{text_of(draw, gap)} {leaking()} {text_of(draw, gap)} {leaking()}" for gap in range(10, 40)]
     texts = numbered(draw, close + apart)
     item_texts = [*map(" ".join, items), None, ""]
-    found = defaultdict(list)
-    for row in find_overlaps(documents(spark, texts), benchmark(spark, item_texts), block_bytes=block_bytes).collect():
-        found[row.doc_id, row.item_id] += range(row.start_word, row.end_word)
-
-    expected = {
-        (doc, number): sorted(covered)
-        for doc, text in texts.items()
-        for number, item in enumerate(item_texts)
-        if (covered := brute_force.overlapped_words(text, item))
-    }
-    assert len(expected) > 40
-    assert {pair: sorted(covered) for pair, covered in found.items()} == expected
+    found = find_overlaps(documents(spark, texts), benchmark(spark, item_texts), block_windows=block_windows)
+    expected = brute_force.overlaps(texts, dict(enumerate(item_texts)))
+    assert len(expected) > 80 and rows_of(found) == expected
 
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
@@ -55,17 +51,41 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert {doc for doc, row in by_id(marked).items() if row.contaminated} == set(range(78))
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 10], ids=["broadcast", "shuffled"])
-def test_case_and_punctuation_hide_nothing_and_texts_do_not_run_together(spark, block_bytes):
+def test_case_and_punctuation_hide_nothing_and_texts_do_not_run_together(spark):
     item = "Où est " + " ".join(ITEM[:8])
     texts = {1: "«OÙ» — EST:\n" + ", ".join(ITEM[:8]).upper(), 2: "où est " + " ".join(ITEM[:6]), 3: " ".join(ITEM[6:])}
     docs, items = documents(spark, texts).coalesce(1), benchmark(spark, [None, item, item])
-    found = by_id(mark_contaminated(docs, items, block_bytes=block_bytes))
+    found = by_id(mark_contaminated(docs, items))
     outcomes = {doc: (row.contaminated, row.n_overlaps, row.overlap_words, row.item_id) for doc, row in found.items()}
     assert outcomes == {1: (True, 1, 10, 1), 2: (False, 0, 0, None), 3: (False, 0, 0, None)}
 
 
-def test_a_large_benchmark_stays_on_the_executors_and_a_much_quoted_item_is_spread(spark, monkeypatch):
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    question = "小明有五个苹果，他吃了两个。请问他还剩下几个苹果？"
+    texts = {
+        1: 'She asked: "who wrote the novel MOBY DICK", and left.',
+        2: f"今天的作业是{question.replace('，', '、').replace('五', '六')}答案在下一页",
+        3: "Who wrote the novel Emma? 小明有五个朋友。",
+        4: "答え：東京タワー。",
+    }
+    items = benchmark(spark, ["Who wrote the novel Moby Dick?", question, "東京タワー"])
+    found = find_overlaps(documents(spark, texts), items)
+    assert rows_of(found, "doc_id", "item_id", "start_word", "end_word") == [(1, 0, 2, 8), (2, 1, 6, 28), (4, 2, 2, 7)]
+
+
+def test_a_template_that_all_items_and_documents_share_gives_one_row_per_document(spark):
+    def templated(name):
+        own_words = (F.xxhash64(F.lit(name), "id", F.lit(place)) % 10**9 for place in range(8))
+        text = F.concat_ws(" ", F.lit(" ".join([*ITEM, "and", "so", "on"])), *own_words)
+        return spark.range(10_000).select(F.col("id").alias(name), text.alias("text"))
+
+    with recorded_stages(spark) as stages:
+        found = find_overlaps(templated("doc_id"), templated("item_id"))
+        assert rows_of(found.groupBy(*found.columns[1:]).count()) == [(0, 0, 18, 0, 10_000, 10_000)]
+    assert sum(stage.bytes_shuffled for stage in stages) < 10_000 * 10_000
+
+
+def test_a_much_quoted_item_is_spread(spark, monkeypatch):
     draw, per_group_pair, desk_sizes = random.Random(2), exchange.per_group_pair, []
     items = [text_of(draw, 20) for _ in range(1000)]
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(items[7]).alias("text"))
@@ -76,15 +96,14 @@ def test_a_large_benchmark_stays_on_the_executors_and_a_much_quoted_item_is_spre
         return per_group_pair(left, left_by, right, right_by, *rest)
 
     monkeypatch.setattr(exchange, "per_group_pair", measured)
-    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the benchmark was collected"))
-    overlaps = find_overlaps(docs, benchmark(spark, items), block_bytes=20_000)
+    overlaps = find_overlaps(docs, benchmark(spark, items), block_windows=5000)
     assert overlaps.groupBy("item_id", "start_word", "end_word").count().collect() == [(7, 0, 20, 5000)]
     assert sum(desk_sizes) == 5000 and max(desk_sizes) < 200
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "", None: "nothing that an item has"}], ids=["empty", "no hits"])
-def test_a_large_benchmark_finds_nothing_where_nothing_is(spark, texts):
-    assert find_overlaps(documents(spark, texts), benchmark(spark, [" ".join(ITEM)]), block_bytes=10).isEmpty()
+def test_nothing_is_found_where_nothing_is(spark, texts):
+    assert find_overlaps(documents(spark, texts), benchmark(spark, [" ".join(ITEM)])).isEmpty()
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
