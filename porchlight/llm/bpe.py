@@ -10,8 +10,8 @@ token boundary in the whole would also be made within that pair. Hence once the
 ends with the same tokens as before, every adjacent pair is known to be sound and nothing outside can change.
 Until then the window doubles. No merge crosses the start of a piece, so an edge there is stable too.
 
-Decoding is the join of a simpler monoid, concatenation. Leaves are decoded into one buffer, side by side,
-so every node above them is a range of that buffer and nothing is copied on the way up.
+Decoding reduces a simpler monoid over the same kind of tree. A list of ids is halved down to leaves, each leaf is
+looked up by itself, and neighbours are concatenated level by level.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from porchlight.llm.bpe_vocabulary import INSIDE_TOKEN, Vocabulary
 from porchlight.llm.tables import text_bytes
 
 LEAF_BYTES = 1024
+LEAF_TOKENS = 256
 
 _FIRST_REACH = 8
 _BYTES_AT_ONCE = 4 * 2**20
@@ -48,12 +50,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
     return annotate(docs, text_bytes(), tokens, "token_ids array<int>, n_tokens long")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary, leaf_tokens: int = LEAF_TOKENS) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for; null if the list is null or has an unknown id."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    return annotate(
-        encoded, F.col("token_ids"), lambda ids: {"decoded": decode_batch(shared.value, ids)}, "decoded binary"
-    )
+
+    def texts(token_ids: pa.ListArray) -> Columns:
+        return {"decoded": decode_batch(shared.value, token_ids, leaf_tokens)}
+
+    return annotate(encoded, F.col("token_ids"), texts, "decoded binary")
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
@@ -82,13 +86,31 @@ def encode_batch(vocabulary: Vocabulary, texts: pa.Array, leaf_bytes: int = LEAF
     return pa.ListArray.from_arrays(np.searchsorted(token_starts, offsets), tree.token_at[token_starts])
 
 
-def decode_batch(vocabulary: Vocabulary, token_ids: pa.ListArray) -> pa.Array:
+def decode_batch(vocabulary: Vocabulary, token_ids: pa.ListArray, leaf_tokens: int = LEAF_TOKENS) -> pa.Array:
     ids = token_ids.flatten().fill_null(-1).to_numpy()
-    leaves = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
-    data, leaf_offsets = arrays.flat_bytes(leaves)
-    roots = arrays.offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-    undecodable = np.asarray(token_ids.is_null()) | (arrays.list_counts(np.asarray(leaves.is_null()), roots) > 0)
-    return arrays.null_where(undecodable, arrays.binary_array(data, leaf_offsets[roots]))
+    offsets = arrays.offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
+    leaves = np.maximum(-(-np.diff(offsets) // leaf_tokens), 1)
+    text, place = np.repeat(np.arange(len(leaves)), leaves), arrays.ranges(np.zeros_like(leaves), leaves)
+    nodes = _decoded_leaves(vocabulary, ids, np.append(offsets[text] + place * leaf_tokens, len(ids)))
+    while len(nodes) > len(token_ids):
+        nodes, place = _joined_neighbours(nodes, place)
+    return arrays.null_where(token_ids.is_null(), nodes)
+
+
+def _decoded_leaves(vocabulary: Vocabulary, ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A leaf with an unknown id is null, and so is every node above it."""
+    tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
+    data, token_offsets = arrays.flat_bytes(tokens)
+    undecodable = arrays.list_counts(np.asarray(tokens.is_null()), edges) > 0
+    return arrays.null_where(undecodable, arrays.binary_array(data, token_offsets[edges]))
+
+
+def _joined_neighbours(nodes: pa.Array, place: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The next level of all trees, from each node's place in its text. A last odd node is joined with nothing."""
+    left = np.flatnonzero(place % 2 == 0)
+    right = np.where(np.append(place, 0)[left + 1] % 2 == 1, left + 1, len(nodes))
+    nodes = pa.concat_arrays([nodes, pa.array([b""])])
+    return pc.binary_join_element_wise(nodes.take(left), nodes.take(right), b""), place[left] // 2
 
 
 @dataclass(frozen=True)

@@ -50,6 +50,16 @@ def test_every_token_of_a_vocabulary_is_encoded_alike(name):
     assert_encodes_like_tiktoken(tokens, bpe.LEAF_BYTES, name)
 
 
+@pytest.mark.parametrize(("leaf_tokens", "levels"), [(1, 7), (3, 6), (50, 1), (100, 0)])
+def test_decoding_joins_level_by_level_whatever_the_leaf_size(monkeypatch, leaf_tokens, levels):
+    draw, join, joins = random.Random(2), bpe._joined_neighbours, []
+    lists = [draw.choices(range(50_256), k=size) for size in (0, 1, 2, 7, 64, 100)]
+    monkeypatch.setattr(bpe, "_joined_neighbours", lambda *level: joins.append(level) or join(*level))
+    decoded = bpe.decode_batch(vocabulary(), pa.array([*lists, None, [*lists[4], -1]]), leaf_tokens)
+    assert decoded.to_pylist() == [*map(brute_force.tokenizer().decode_bytes, lists), None, None]
+    assert len(joins) == levels
+
+
 def test_lists_with_unknown_ids_decode_to_null(spark):
     lists = [[31373, 995], [], None, [31373, 50256], [-1], [None]]
     decoded = bpe.decode(frame(spark, zip(lists), "token_ids array<int>").coalesce(1), vocabulary()).collect()
