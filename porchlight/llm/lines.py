@@ -10,6 +10,9 @@ A line's key is the line without white space at its ends and with A to Z in lowe
 Lines are tested against the small filters, and only those that pass are looked up in the exact counts. A
 key enters its filter when its count reaches the limit, and leaves it when deletions bring the count below.
 Texts are never changed by the index, so deleting documents brings back the lines they had made common.
+
+The tables are layered, so a change writes only the references, counts and filters that it touches. The shards
+follow the number of common keys by linear hashing: each new one takes over half the keys of one old one.
 """
 
 from __future__ import annotations
@@ -24,21 +27,31 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import holds, named
+from porchlight.errors import MissingInputError
+from porchlight.functions.columns import named
 from porchlight.llm import exchange
-from porchlight.llm.batches import Columns, map_batches
+from porchlight.llm.batches import Columns, as_struct, map_batches
 from porchlight.llm.cuckoo import CuckooFilter
 from porchlight.llm.tables import row_key, store, text_bytes
-from porchlight.operators.frames import constant_table
-from porchlight.sources.tables import read_table
+from porchlight.operators.frames import union_by_name
+from porchlight.sizing import materialize_measured
+from porchlight.sources.files import Location
+from porchlight.sources.layered import LayeredTable, Versions
+from porchlight.sources.scratch import scratch_folder
+
+SHARD_KEYS = 2**16
 
 _KEY = ["high", "low"]
-_REFERENCE = [*_KEY, "doc"]
-_TABLES = ("references", "counts", "filters")
+_REFERENCE = "doc long, high long, low long"
 _FILTER = "shard int, buckets binary"
+_TABLES = {
+    "references": (("doc", *_KEY), _REFERENCE),
+    "counts": (tuple(_KEY), "high long, low long, n_documents long, keeper long"),
+    "filters": (("shard",), _FILTER),
+}
 
-# A shard is made for the keys of this many chunks, and one task tests about as many keys against it.
-_CHUNKS_PER_SHARD = 4
+# One task tests the keys of about this many chunks against a filter.
+_CHUNKS_PER_DESK = 4
 
 
 @dataclass(frozen=True)
@@ -63,57 +76,63 @@ def drop_common_lines(
     docs: DataFrame, rule: LineRule = LineRule(), chunk_bytes: int = exchange.CHUNK_BYTES
 ) -> DataFrame:
     """Index a corpus and apply the index to it; see `LineIndex.apply`."""
-    return LineIndex.build(docs, rule, chunk_bytes).apply(docs, chunk_bytes)
+    return LineIndex.build(docs, rule).apply(docs, chunk_bytes)
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """One version of the index. A change returns a new version and leaves this one usable.
+    """One version of an index in a folder. A change adds the next version, and leaves this one readable.
 
     Rows that share an id are one document. Inserting what is there, or deleting what is not, changes nothing.
     """
 
+    folder: Location
     rule: LineRule
-    shards: int
-    references: DataFrame
-    counts: DataFrame
-    filters: DataFrame
+    shard_keys: int
+    references: LayeredTable
+    counts: LayeredTable
+    filters: LayeredTable
+    common_keys: int = 0
 
     @classmethod
-    def build(cls, docs: DataFrame, rule: LineRule = LineRule(), chunk_bytes: int = exchange.CHUNK_BYTES) -> LineIndex:
-        """Index a corpus, in a number of shards that suits its size."""
-        shards = math.ceil(exchange.chunk_count(docs, chunk_bytes) / _CHUNKS_PER_SHARD)
-        references = store(_references(docs, rule).distinct())
-        counts = _counted(references)
-        empty = cls(rule, shards, references.limit(0), counts.limit(0), constant_table(docs.sparkSession, [], _FILTER))
-        return empty._next_version(references, counts)
+    def build(
+        cls, docs: DataFrame, rule: LineRule = LineRule(), folder: str | None = None, shard_keys: int = SHARD_KEYS
+    ) -> LineIndex:
+        """Index a corpus, with a shard per `shard_keys` common keys. Without a folder it ends with the application."""
+        home = Location(docs.sparkSession, folder) if folder else scratch_folder(docs.sparkSession, "lines")
+        tables = {name: LayeredTable(home / name, keys, as_struct(schema)) for name, (keys, schema) in _TABLES.items()}
+        return cls(home, rule, shard_keys, **tables).insert(docs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
-        shards, *rule = read_table(spark, f"{folder}/settings").first()
-        return cls(LineRule(*rule), shards, *(read_table(spark, f"{folder}/{name}") for name in _TABLES))
+        """The version that was finished last."""
+        home = Location(spark, folder)
+        if not (note := Versions(home / "versions").latest()):
+            raise MissingInputError(f"no line index at {folder}")
+        tables = {name: LayeredTable.described_by(home / name, note[name]) for name in _TABLES}
+        return cls(home, LineRule(*note["rule"]), note["shard_keys"], **tables, common_keys=note["common_keys"])
 
-    def save(self, folder: str) -> None:
-        """Keep this version for later runs, in a new folder. It cannot be loaded until it is complete."""
-        for name in _TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings, schema = (self.shards, *astuple(self.rule)), "shards int, min_chars int, min_documents int"
-        constant_table(self.counts.sparkSession, [settings], schema).write.parquet(f"{folder}/settings")
+    @property
+    def shards(self) -> int:
+        return max(math.ceil(self.common_keys / self.shard_keys), 1)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents. Only they are read; earlier texts are not needed."""
-        added = store(_references(docs, self.rule).distinct().join(self.references, _REFERENCE, "left_anti"))
-        merged = self.counts.unionByName(_counted(added)).groupBy(*_KEY)
-        counts = merged.agg(*named(n_documents=F.sum("n_documents"), keeper=F.max("keeper")))
-        return self._next_version(self.references.unionByName(added), counts)
+        known = self.references.lookup(docs.select(row_key().alias("doc")))
+        added = store(_references(docs, self.rule).distinct().join(known, known.columns, "left_anti"))
+        total, keeper = F.col("documents_before") + F.col("n_documents"), F.greatest("keeper_before", "keeper")
+        counts = self._tally(added).withColumns({"n_documents": total, "keeper": keeper})
+        return self._next_version(self.references.changed(added), counts)
 
     def delete(self, ids: DataFrame) -> LineIndex:
-        """Remove the documents with these `doc_id`s. Only the keys that they held are counted again."""
-        gone = ids.select(F.col("doc_id").cast("long").alias("doc"))
-        touched = store(self.references.join(gone, "doc", "left_semi").select(*_KEY).distinct())
-        references = store(self.references.join(gone, "doc", "left_anti"))
-        recounted = _counted(references.join(touched, _KEY, "left_semi"))
-        return self._next_version(references, self.counts.join(touched, _KEY, "left_anti").unionByName(recounted))
+        """Remove the documents with these `doc_id`s. Only a key that loses its keeper is searched for another."""
+        gone = store(self.references.lookup(ids.select(F.col("doc_id").cast("long").alias("doc"))))
+        references, tally = self.references.changed(removed=gone), store(self._tally(gone))
+        orphaned = tally.where("keeper = keeper_before AND n_documents < documents_before")
+        heirs = references.lookup(orphaned.select(*_KEY)).groupBy(*_KEY).agg(F.max("doc").alias("heir"))
+        total, keeper = F.col("documents_before") - F.col("n_documents"), F.coalesce("heir", "keeper_before")
+        counts = tally.join(heirs, _KEY, "left").withColumns({"n_documents": total, "keeper": keeper})
+        return self._next_version(references, counts)
 
     def apply(self, docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> DataFrame:
         """Drop from `text` all lines with a common key, except in the document that is the key's keeper.
@@ -123,27 +142,57 @@ class LineIndex:
         """
         chunks = exchange.Chunks.of(docs, chunk_bytes)
         rule, shards = self.rule, self.shards
-        # A corpus larger than the one that the shards were made for is spread over copies of each filter.
-        copies = math.ceil(chunks.count / (shards * _CHUNKS_PER_SHARD))
+        # The keys that are asked of a shard are spread over copies of its filter.
+        copies = math.ceil(chunks.count / (shards * _CHUNKS_PER_DESK))
         asked = chunks.send(lambda chunk, rows: _keys_of_chunk(chunk, rows, rule), "to int, high long, low long")
         asked = asked.withColumn("desk", _shard(shards) * copies + F.col("to") % copies)
         desks = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
-        filters = self.filters.withColumn("desk", F.explode(desks))
+        filters = self.filters.read().withColumn("desk", F.explode(desks))
         passed = exchange.per_group_pair(filters, "desk", asked, "desk", _passing_keys, "to int, high long, low long")
-        common = passed.join(self._common(self.counts), _KEY).select("to", *_KEY, "keeper")
+        common = passed.join(self._common(), _KEY).select("to", *_KEY, "keeper")
         return chunks.annotate(common, lambda rows, mail: _drop_lines(rows, mail, rule), "n_lines long, n_dropped long")
 
-    def _next_version(self, references: DataFrame, counts: DataFrame) -> LineIndex:
-        counts = store(counts)
-        before = self._common(self.counts).select(*_KEY, F.lit(True).alias("was_common"))
-        after = self._common(counts).select(*_KEY, F.lit(True).alias("is_common"))
-        flags = named(was_common=holds(F.col("was_common")), is_common=holds(F.col("is_common")))
-        keys = before.join(after, _KEY, "full").select(_shard(self.shards).alias("shard"), "low", *flags)
-        filters = exchange.per_group_pair(self.filters, "shard", keys, "shard", _updated_filter, _FILTER)
-        return replace(self, references=references, counts=counts, filters=store(filters))
-
-    def _common(self, counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("n_documents") >= self.rule.min_documents)
+    def _tally(self, references: DataFrame) -> DataFrame:
+        """The counts of some references, beside the `documents_before` and `keeper_before` of their keys."""
+        before = self.counts.lookup(references).toDF(*_KEY, "documents_before", "keeper_before")
+        return _counted(references).join(before, _KEY, "left").fillna(0, "documents_before")
+
+    def _next_version(self, references: LayeredTable, counts: DataFrame) -> LineIndex:
+        was_common, is_common = (F.col(name) >= self.rule.min_documents for name in ("documents_before", "n_documents"))
+        counts, found = materialize_measured(counts, gained=F.count_if(is_common) - F.count_if(was_common))
+        changed = self.counts.changed(counts.where("n_documents > 0"), removed=counts.where("n_documents = 0"))
+        after = replace(self, references=references, counts=changed, common_keys=self.common_keys + found["gained"])
+        crossing = counts.where(was_common != is_common).select(*_KEY, is_common.alias("enters"))
+        after = replace(after, filters=self._edited_filters(after, crossing))
+        versions, tables = Versions(self.folder / "versions"), {name: getattr(after, name) for name in _TABLES}
+        versions.publish(
+            max(versions.numbers(), default=-1) + 1,
+            rule=astuple(self.rule),
+            shard_keys=self.shard_keys,
+            common_keys=after.common_keys,
+            **{name: table.description() for name, table in tables.items()},
+        )
+        return after
+
+    def _edited_filters(self, after: LineIndex, crossing: DataFrame) -> LayeredTable:
+        """Keys enter or leave a filter when they cross the limit, and when their shard splits or merges."""
+        old_shard, new_shard = _shard(self.shards), _shard(after.shards)
+        edits = [crossing.where(old_shard == new_shard)]
+        if self.shards != after.shards:
+            for index, enters in ((self, False), (after, True)):
+                edits.append(index._common().where(old_shard != new_shard).withColumn("enters", F.lit(enters)))
+        shard = F.when(F.col("enters"), new_shard).otherwise(old_shard).alias("shard")
+        edits = union_by_name(edits).select(shard, "low", "enters").where(F.col("shard") < after.shards)
+        edited = exchange.per_group_pair(self.filters.lookup(edits), "shard", edits, "shard", _edited_filter, _FILTER)
+        edited, found = materialize_measured(edited, overflowed=F.count_if(F.col("buckets").isNull()))
+        if found["overflowed"]:
+            keys = after._common().withColumn("shard", new_shard).join(edited.where("buckets IS NULL"), "shard", "semi")
+            edited = edited.dropna().union(exchange.per_group(keys, "shard", _built_filter, _FILTER))
+        merged_away = self.folder.spark.range(after.shards, self.shards).select(F.col("id").cast("int").alias("shard"))
+        return self.filters.changed(edited, removed=merged_away)
+
+    def _common(self) -> DataFrame:
+        return self.counts.read().where(F.col("n_documents") >= self.rule.min_documents)
 
 
 def _references(docs: DataFrame, rule: LineRule) -> DataFrame:
@@ -152,7 +201,7 @@ def _references(docs: DataFrame, rule: LineRule) -> DataFrame:
         holders = np.repeat(batch["key"].to_numpy(), list(map(len, keys)))
         return {**_key_columns(key for held in keys for key in held), "doc": holders}
 
-    return map_batches(docs.select(row_key(), text_bytes()), references, "high long, low long, doc long")
+    return map_batches(docs.select(row_key(), text_bytes()), references, _REFERENCE)
 
 
 def _counted(references: DataFrame) -> DataFrame:
@@ -160,18 +209,24 @@ def _counted(references: DataFrame) -> DataFrame:
 
 
 def _shard(shards: int) -> Column:
-    return F.pmod("high", F.lit(shards)).cast("int")
-
-
-def _updated_filter(shard: int, stored: pa.Table, keys: pa.Table) -> Columns:
-    """Apply the changes to a shard's filter. One that is new or overflows is built from the exact keys."""
-    hashes = keys["low"].to_numpy().view(np.uint64)
-    was_common, is_common = keys["was_common"].to_numpy(), keys["is_common"].to_numpy()
-    cuckoo = _stored_filter(stored)
-    cuckoo.delete(hashes[was_common & ~is_common])
-    if is_common.sum() > cuckoo.buckets.size or not cuckoo.insert(hashes[is_common & ~was_common]):
-        cuckoo = CuckooFilter.holding(hashes[is_common])
-    return {"shard": [shard], "buckets": [cuckoo.to_bytes()]}
+    """The low bits of a key, less the highest of them if that shard has not been split off yet."""
+    span = 1 << (shards - 1).bit_length()
+    address = F.pmod("high", F.lit(span))
+    return F.when(address < shards, address).otherwise(address - span // 2).cast("int")
+
+
+def _edited_filter(shard: int, stored: pa.Table, edits: pa.Table) -> Columns:
+    """A filter that overflows comes back as null, and must be built again from the exact keys."""
+    if len(stored) == 0:
+        return _built_filter(shard, edits)
+    hashes, enters, cuckoo = edits["low"].to_numpy().view(np.uint64), edits["enters"].to_numpy(), _stored_filter(stored)
+    cuckoo.delete(hashes[~enters])
+    has_room = enters.sum() <= cuckoo.buckets.size and cuckoo.insert(hashes[enters])
+    return {"shard": [shard], "buckets": [cuckoo.to_bytes() if has_room else None]}
+
+
+def _built_filter(shard: int, keys: pa.Table) -> Columns:
+    return {"shard": [shard], "buckets": [CuckooFilter.holding(keys["low"].to_numpy().view(np.uint64)).to_bytes()]}
 
 
 def _stored_filter(stored: pa.Table) -> CuckooFilter:

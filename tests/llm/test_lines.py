@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from porchlight.llm.cuckoo import CuckooFilter
 from porchlight.llm.lines import LineIndex, drop_common_lines
@@ -29,6 +30,10 @@ def assert_deduplicated(cleaned, texts):
     assert {doc: (row.text, row.n_lines - row.n_dropped) for doc, row in by_id(cleaned).items()} == expected
 
 
+def tags_in(index):
+    return sum(np.count_nonzero(CuckooFilter.from_bytes(row.buckets).buckets) for row in index.filters.read().collect())
+
+
 def test_common_lines_stay_only_in_their_last_document(spark):
     texts = corpus(1)
     assert_deduplicated(drop_common_lines(documents(spark, texts), chunk_bytes=2000), texts)
@@ -41,15 +46,32 @@ def test_insertions_and_deletions_give_the_index_of_what_is_left(spark, tmp_path
     def part(chosen):
         return documents(spark, {doc: texts[doc] for doc in chosen})
 
-    LineIndex.build(part(ids[:20])).save(str(tmp_path / "index"))
-    grown = LineIndex.load(spark, str(tmp_path / "index")).insert(part(ids[10:]))
+    LineIndex.build(part(ids[:20]), folder=str(tmp_path), shard_keys=10)
+    grown = LineIndex.load(spark, str(tmp_path)).insert(part(ids[10:]))
     assert_deduplicated(grown.apply(part(ids), chunk_bytes=2000), texts)
+    assert grown.shards == LineIndex.build(part(ids), shard_keys=10).shards > 8
 
     shrunk = grown.delete(part(ids[::3]).union(documents(spark, {5: "never inserted"})))
     left = {doc: texts[doc] for doc in ids if doc not in ids[::3]}
-    assert_deduplicated(shrunk.apply(part(left)), left)
-    tags = sum(np.count_nonzero(CuckooFilter.from_bytes(row.buckets).buckets) for row in shrunk.filters.collect())
-    assert 0 < tags == shrunk.counts.where("n_documents >= 3").count() < grown.counts.where("n_documents >= 3").count()
+    assert_deduplicated(LineIndex.load(spark, str(tmp_path)).apply(part(left)), left)
+    assert tags_in(shrunk) == shrunk.counts.read().where("n_documents >= 3").count() == shrunk.common_keys
+    assert 1 < shrunk.filters.read().count() <= shrunk.shards < grown.shards
+
+
+def test_a_change_writes_only_what_it_touches_and_a_full_filter_is_rebuilt(spark, tmp_path):
+    def holding(first, end, copies):
+        line = F.concat(F.lit("a line that is long enough: "), F.expr(f"id DIV {copies}"))
+        return spark.range(first, end, 1, 2).select(F.col("id").alias("doc_id"), line.alias("text"))
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    index = LineIndex.build(holding(0, 96, copies=3), folder=str(tmp_path), shard_keys=1000)
+    index = index.insert(holding(96, 90_000, copies=3))
+    assert tags_in(index) == 30_000
+    before = stored_bytes()
+    assert tags_in(index.delete(holding(0, 30, copies=3))) == 29_990
+    assert stored_bytes() - before < before / 20
 
 
 def test_a_filter_finds_all_its_keys_and_forgets_deleted_ones():
