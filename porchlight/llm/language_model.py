@@ -1,11 +1,12 @@
 """Training a hashed maximum-entropy language model on a corpus, and scoring texts with it.
 
-Tokens are the words, with A to Z in lower case, and then one end marker. A word's class is a hash of its
-ending. The most frequent words of a class have a slot each; the others share the last slot in proportion
-to their counts, with one count added to every word and one for the unknown words of the class.
+Tokens are the words, with A to Z in lower case, and then one end marker. Histories are hashed from the words
+themselves. As an outcome, every word has a cell: its class is a hash of its ending, its subclass one of its
+beginning, and its slot one of all of it. Words that hash to one cell share it in proportion to their counts,
+with one count added to every word and one for the unknown words of the cell.
 
-The vocabulary is exact up to 64-bit hashes, grows with the corpus, and stays a table. Only the square of
-cells and the weights, whose sizes are parameters, are broadcast. See `maxent` for the model itself.
+The vocabulary is exact up to 64-bit hashes, grows with the corpus, and stays a table. Only the cube of cells
+and the weights, which `vocabulary_size` and `hash_bits` bound, are broadcast. See `maxent` for the model itself.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import rank_by
+from porchlight.errors import ConfigurationError
 from porchlight.llm import arrays, exchange, vectors
 from porchlight.llm.batches import Columns, map_batches, map_partitions
-from porchlight.llm.maxent import SIDE, MaxEnt
+from porchlight.llm.maxent import MaxEnt, Tokens
 from porchlight.llm.saving import load_parameters, save_parameters
 from porchlight.llm.tables import row_key, store, text_bytes
 from porchlight.llm.words import Words, leading_bytes
@@ -30,57 +31,62 @@ from porchlight.sources.tables import read_table
 
 HASH_BITS = 21
 UPDATES = 4
+VOCABULARY_SIZE = 2**18
 
-_ENDING_BYTES = 3
+# A word's shape is one byte of hash for this many of its last bytes, and one for as many of its first.
+_SHAPE_BYTES = 2
 _CHUNKS_PER_SHARD = 4
-_VOCABULARY = "shard int, word long, word_class int, count long"
+_VOCABULARY = "shard int, word long, shape int, count long"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` has `shard`, `word`, `word_class` and `count`; `tokens` and `types` are its totals."""
+    """`vocabulary` has `shard`, `word`, `shape` and `count`; `tokens` and `types` are its totals."""
 
     vocabulary: DataFrame
     shards: int
     tokens: int
     types: int
-    shortlist: _Shortlist
     maxent: MaxEnt
 
     @classmethod
-    def train(cls, docs: DataFrame, hash_bits: int = HASH_BITS, updates: int = UPDATES) -> LanguageModel:
+    def train(
+        cls, docs: DataFrame, hash_bits: int = HASH_BITS, updates: int = UPDATES, vocabulary_size: int = VOCABULARY_SIZE
+    ) -> LanguageModel:
         """Learn from every token of every row, repeated rows as often as they come.
 
         The rows are dealt by id to `updates` steps. In each, the tasks add up the derivatives of their
         rows and the weights move once, so the result does not depend on how the table is partitioned.
+        There are about as many cells as distinct words, up to `vocabulary_size`.
         """
+        if not 1 <= vocabulary_size <= 256**3:
+            raise ConfigurationError("the vocabulary size must be from 1 to 2**24")
         shards = math.ceil(exchange.chunk_count(docs) / _CHUNKS_PER_SHARD)
         texts = docs.select(row_key(), text_bytes())
-        parcel = exchange.parcel_schema("words", "classes", "counts")
+        parcel = exchange.parcel_schema("words", "shapes", "counts")
         tallies = map_batches(texts, lambda batch: _tally(batch["text"], shards), parcel)
         vocabulary = store(exchange.per_group(tallies, "to", _total, _VOCABULARY))
-        tokens, types, shortlist, mass = _lay_out_cells(vocabulary)
+        tokens, types, mass = _lay_out_cells(vocabulary, vocabulary_size)
         maxent = MaxEnt.untrained(mass, hash_bits)
         # Every task returns derivatives for all weights, so it should see about as many tokens as there are weights.
         tasks = math.ceil((tokens + 1) / updates / maxent.weights.size)
         for update in range(updates):
             step_rows = texts.where(F.pmod(F.xxhash64("key"), F.lit(updates)) == update).coalesce(tasks)
-            maxent = maxent.updated(_derivatives(step_rows, tasks, shortlist, maxent))
-        return cls(vocabulary, shards, tokens, types, shortlist, maxent)
+            maxent = maxent.updated(_derivatives(step_rows, tasks, maxent))
+        return cls(vocabulary, shards, tokens, types, maxent)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
         saved = load_parameters(spark, folder, "language_model")
-        shortlist, maxent = _Shortlist(saved["words"], saved["cells"]), MaxEnt(saved["mass"], saved["weights"])
-        vocabulary = read_table(spark, f"{folder}/vocabulary")
-        return cls(vocabulary, saved["shards"], saved["tokens"], saved["types"], shortlist, maxent)
+        vocabulary, maxent = read_table(spark, f"{folder}/vocabulary"), MaxEnt(saved["mass"], saved["weights"])
+        return cls(vocabulary, saved["shards"], saved["tokens"], saved["types"], maxent)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """The vocabulary is written as a table, by the executors."""
         self.vocabulary.write.parquet(f"{folder}/vocabulary")
         totals = {"shards": self.shards, "tokens": self.tokens, "types": self.types}
-        save_parameters(spark, folder, "language_model", **totals, **asdict(self.shortlist), **asdict(self.maxent))
+        save_parameters(spark, folder, "language_model", **totals, **asdict(self.maxent))
 
     def score(self, docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> DataFrame:
         """Add the log10 probability of each text: `score` by the model, `base_score` by add-one unigrams.
@@ -98,74 +104,65 @@ class LanguageModel:
         vocabulary = self.vocabulary.select(F.explode(desks).alias("desk"), "word", "count")
         parcel = exchange.parcel_schema("words", "counts")
         counts = exchange.per_group_pair(vocabulary, "desk", asked, "desk", _look_up, parcel)
-        model = docs.sparkSession.sparkContext.broadcast((self.shortlist, self.maxent))
-        return chunks.annotate(counts, lambda rows, mail: _score(rows, mail, tokens, types, *model.value), _SCORES)
+        model = docs.sparkSession.sparkContext.broadcast(self.maxent)
+        return chunks.annotate(counts, lambda rows, mail: _score(rows, mail, tokens, types, model.value), _SCORES)
 
 
 @dataclass(frozen=True)
-class _Tokens:
-    """A batch's tokens as `numbers` into its distinct `words` and their `classes`, cut by `offsets`."""
+class TextBatch:
+    """The tokens of some texts as `numbers` into their distinct `words` and the `shapes` of those, cut by `offsets`."""
 
     words: np.ndarray
-    classes: np.ndarray
+    shapes: np.ndarray
     numbers: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> _Tokens:
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> TextBatch:
         words = Words.of(texts, lower=True)
         numbers, examples = arrays.factorize(words.hashes)
-        ends = words.ends[examples]
-        starts = np.maximum(words.starts[examples], ends - _ENDING_BYTES)
-        classes = (arrays.mix(leading_bytes(words.data, starts, ends - starts)) % SIDE).astype(np.int64)
-        # The end marker is the empty word, whose hash and class are zero.
+        starts, ends = words.starts[examples], words.ends[examples]
+        sizes = np.minimum(ends - starts, _SHAPE_BYTES)
+        ending, beginning = (arrays.mix(leading_bytes(words.data, at, sizes)) % 256 for at in (ends - sizes, starts))
+        # The end marker is the empty word, whose hash and shape are zero.
         return cls(
             np.append(words.hashes[examples], np.uint64(0)),
-            np.append(classes, 0),
+            np.append(ending << 8 | beginning, np.uint64(0)).astype(np.uint16),
             np.insert(numbers, words.offsets[1:], len(examples)),
             arrays.offsets_of(words.counts + 1),
         )
 
+    def tokens(self, side: int) -> Tokens:
+        return Tokens(self.words[self.numbers], _cells(self.words, self.shapes, side)[self.numbers], self.offsets)
 
-@dataclass(frozen=True)
-class _Shortlist:
-    """The sorted hashes of the words that have a cell to themselves, and those cells."""
 
-    words: np.ndarray
-    cells: np.ndarray
+def _cells(words: np.ndarray, shapes: np.ndarray, side: int) -> np.ndarray:
+    ending, beginning = np.divmod(shapes.astype(np.int32), 256)
+    return (ending % side * side + beginning % side) * side + ((words.view(np.uint64) >> 32) % side).astype(np.int32)
+
 
-    def cells_of(self, tokens: _Tokens) -> np.ndarray:
-        cells = tokens.classes * SIDE + SIDE - 1
-        listed, places = arrays.find(tokens.words, self.words)
-        cells[listed] = self.cells[places]
-        return cells[tokens.numbers]
+def _lay_out_cells(vocabulary: DataFrame, vocabulary_size: int) -> tuple[int, int, np.ndarray]:
+    tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    side = max(side for side in range(1, 257) if side**3 <= min(types + 1, vocabulary_size))
 
+    def in_cells(words: pa.RecordBatch) -> Columns:
+        return {"cell": _cells(words["word"].to_numpy(), words["shape"].to_numpy(), side), "count": words["count"]}
 
-def _lay_out_cells(vocabulary: DataFrame) -> tuple[int, int, _Shortlist, np.ndarray]:
-    mass, tokens, types = np.zeros((SIDE, SIDE)), 0, 0
-    mass[:, -1] = 1
-    for word_class, count, words in vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():
-        mass[word_class, -1] += count + words
-        tokens, types = tokens + count, types + words
-    ranked = vocabulary.withColumn("rank", rank_by(F.desc("count"), "word", within=["word_class"]))
-    frequent = ranked.where(F.col("rank") < SIDE).select("word", "word_class", "rank", "count").toArrow()
-    words, classes, ranks, counts = (column.to_numpy() for column in frequent.columns)
-    mass[classes, ranks - 1] = counts + 1
-    mass[:, -1] -= mass[:, :-1].sum(axis=1)
-    order = np.argsort(words.view(np.uint64))
-    return tokens, types, _Shortlist(words.view(np.uint64)[order], (classes * SIDE + ranks - 1)[order]), mass
+    totals = map_batches(vocabulary, in_cells, "cell int, count long").groupBy("cell").agg(F.sum(F.col("count") + 1))
+    cells, counts = (column.to_numpy() for column in totals.toArrow().columns)
+    return tokens, types, np.bincount(cells, counts, side**3).reshape(side, side, side) + 1.0
 
 
-def _derivatives(texts: DataFrame, tasks: int, shortlist: _Shortlist, maxent: MaxEnt) -> np.ndarray:
-    current, size = texts.sparkSession.sparkContext.broadcast(maxent), maxent.weights.size
+def _derivatives(texts: DataFrame, tasks: int, maxent: MaxEnt) -> np.ndarray:
+    current, size, side = texts.sparkSession.sparkContext.broadcast(maxent), maxent.weights.size, len(maxent.mass)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = np.zeros((2, size), np.float32)
+        total = np.zeros((size, 2), np.float32)
         for batch in batches:
-            tokens = _Tokens.of(batch["text"])
+            tokens = TextBatch.of(batch["text"]).tokens(side)
             seeds = arrays.mix(batch["key"].to_numpy().view(np.uint64)).view(np.int64)
             noise = arrays.ranges(seeds, np.diff(tokens.offsets)).view(np.uint64)
-            current.value.add_derivatives(shortlist.cells_of(tokens), tokens.offsets, noise, total)
+            current.value.add_derivatives(tokens, noise, total)
         yield vectors.as_blocks(total)
 
     derivatives = vectors.add_up(map_partitions(texts, of_partition, vectors.BLOCKS), tasks, 2 * size)
@@ -180,9 +177,9 @@ def _to_shards(sender: int, shards: int, words: np.ndarray, **values: np.ndarray
 
 
 def _tally(texts: pa.Array, shards: int) -> Columns:
-    tokens = _Tokens.of(texts)
+    tokens = TextBatch.of(texts)
     counts = np.bincount(tokens.numbers, minlength=len(tokens.words)).astype(np.uint32)
-    return _to_shards(0, shards, tokens.words, classes=tokens.classes.astype(np.uint8), counts=counts)
+    return _to_shards(0, shards, tokens.words, shapes=tokens.shapes, counts=counts)
 
 
 def _total(shard: int, mail: pa.Table) -> Columns:
@@ -191,13 +188,13 @@ def _total(shard: int, mail: pa.Table) -> Columns:
     return {
         "shard": np.full(len(examples), shard),
         "word": words[examples],
-        "word_class": exchange.unpack(mail, "classes", np.uint8)[examples],
+        "shape": exchange.unpack(mail, "shapes", np.uint16)[examples],
         "count": np.bincount(numbers, exchange.unpack(mail, "counts", np.uint32)),
     }
 
 
 def _ask(chunk: int, texts: pa.ChunkedArray, shards: int) -> Columns:
-    return _to_shards(chunk, shards, _Tokens.of(texts).words)
+    return _to_shards(chunk, shards, TextBatch.of(texts).words)
 
 
 def _look_up(desk: int, vocabulary: pa.Table, mail: pa.Table) -> Columns:
@@ -208,12 +205,12 @@ def _look_up(desk: int, vocabulary: pa.Table, mail: pa.Table) -> Columns:
     return exchange.parcels(to, desk, words=words[known], counts=counts[known])
 
 
-def _score(rows: pa.Table, mail: pa.Table, total: int, types: int, shortlist: _Shortlist, maxent: MaxEnt) -> Columns:
-    tokens = _Tokens.of(rows["text"])
+def _score(rows: pa.Table, mail: pa.Table, total: int, types: int, maxent: MaxEnt) -> Columns:
+    tokens = TextBatch.of(rows["text"])
     answers = exchange.unpack(mail, "words", np.uint64), exchange.unpack(mail, "counts", np.int64)
-    counts, cells = arrays.look_up(tokens.words, *answers), shortlist.cells_of(tokens)
+    counts, placed = arrays.look_up(tokens.words, *answers), tokens.tokens(len(maxent.mass))
     log_counts = arrays.list_sums(np.log10(counts + 1)[tokens.numbers], tokens.offsets)
-    per_count = maxent.probabilities(cells, tokens.offsets) / maxent.mass.ravel()[cells]
+    per_count = maxent.probabilities(placed) / maxent.mass.ravel()[placed.cells]
     return {
         "n_tokens": np.diff(tokens.offsets),
         "n_known": arrays.list_counts((counts > 0)[tokens.numbers], tokens.offsets),

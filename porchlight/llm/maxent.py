@@ -1,13 +1,13 @@
 """A maximum-entropy model of the next token, with hashed features and a class-factored softmax.
 
-Outcomes are the cells of a square: a row is a word class and a column a slot within the class.
+Outcomes are the cells of a cube, whose axes are a word's class, its subclass and its slot.
 
-    P(cell | history) = P(class | history) · P(slot | class, history)
+    P(cell | history) = P(class | history) · P(subclass | class, history) · P(slot | class, subclass, history)
 
-Each factor is its prior times the exponential of the weights of the active features, normalised over one
-side of the square. A feature of the history hashes to one row of weights, with one weight per outcome.
-See Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov et al., "Strategies for
-Training Large Scale Neural Network Language Models" (2011).
+Each factor is its prior times the exponential of the weights of the active features, normalised along one
+axis. A feature of the history hashes to one row of weights, with one weight per outcome. See Goodman, "Classes
+for Fast Maximum Entropy Training" (2001), and Mikolov et al., "Strategies for Training Large Scale Neural
+Network Language Models" (2011).
 
 Training ranks each true outcome against one drawn from the prior. That needs no normaliser and converges
 to the same weights as maximum likelihood (Ma and Collins, 2018). Scoring normalises exactly.
@@ -18,23 +18,44 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from porchlight.llm import arrays
 
-SIDE = 64
 
-# How many tokens back each feature looks: bigram, trigram, and two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+class Feature(NamedTuple):
+    """The tokens at some distances back: the words themselves, or only their classes."""
 
-_BEFORE_TEXT = SIDE * SIDE
+    distances: tuple[int, ...]
+    of_classes: bool = False
+
+
+BIGRAM, TRIGRAM, SKIP = Feature((1,)), Feature((1, 2)), Feature((2,))
+
+# The features of each factor. Those of classes still tell something where the words are rare.
+FEATURES = (
+    (BIGRAM, TRIGRAM, SKIP, Feature((1,), True), Feature((2,), True), Feature((3,), True)),
+    (BIGRAM, SKIP, Feature((1,), True), Feature((2,), True)),
+    (BIGRAM,),
+)
+
+_BEFORE_TEXT = 2**64 - 1
 _TOKENS_AT_ONCE = 1024
-_STEP = 1.5 / len(FEATURES)
+_STEP = 0.35
 _RIDGE = 2.0
 _MAX_WEIGHT = 8.0
 
 
+class Tokens(NamedTuple):
+    """The hash and the cell of every token of some texts, cut by `offsets`."""
+
+    words: np.ndarray
+    cells: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """`mass` is the prior count of each cell. With all `weights` zero the model is that prior."""
@@ -44,74 +65,93 @@ class MaxEnt:
 
     @classmethod
     def untrained(cls, mass: np.ndarray, hash_bits: int) -> MaxEnt:
-        return cls(mass, np.zeros((2**hash_bits // SIDE, SIDE), np.float32))
+        return cls(mass, np.zeros((max(2**hash_bits // len(mass), 2), len(mass)), np.float32))
 
-    def probabilities(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def probabilities(self, tokens: Tokens) -> np.ndarray:
         """The probability of each token's cell after the tokens before it in its text."""
-        result = np.ones(len(cells))
-        for rows, priors, given, outcome in self._factors(cells, offsets):
-            for start in range(0, len(cells), _TOKENS_AT_ONCE):
+        result = np.ones(len(tokens.cells))
+        for priors, (rows, given, outcome) in zip(self._priors, self.factors(tokens)):
+            for start in range(0, len(result), _TOKENS_AT_ONCE):
                 part = slice(start, start + _TOKENS_AT_ONCE)
                 odds = priors.take(given[part], axis=0)
                 for active in rows:
                     odds *= self._exp_weights.take(active[part], axis=0)
-                result[part] *= odds[np.arange(len(odds)), outcome[part]] / odds.sum(axis=1)
+                result[part] *= odds[np.arange(len(odds)), outcome[part]] / np.einsum("ij->i", odds)
         return result
 
-    def add_derivatives(self, cells: np.ndarray, offsets: np.ndarray, noise: np.ndarray, out: np.ndarray) -> None:
-        """Add the gradient and the curvature on these tokens to the two rows of `out`. `noise` is a hash each."""
-        gradient, curvature = out
-        weights = self.weights.ravel()
-        for rows, priors, given, outcome in self._factors(cells, offsets):
+    def add_derivatives(self, tokens: Tokens, noise: np.ndarray, out: np.ndarray) -> None:
+        """Add the gradient and the curvature on these tokens to the two columns of `out`. `noise` is a hash each."""
+        # As the parts of one complex number, the two take one visit to memory.
+        weights, both = self.weights.ravel(), out.view(np.complex64).ravel()
+        for bounds, (rows, given, outcome) in zip(self._cumulative_priors, self.factors(tokens)):
             noise = arrays.mix(noise)
-            rival = _draw(priors, given, noise)
+            rival = _draw(bounds, given, noise)
             differs = np.flatnonzero(rival != outcome)
-            firsts, outcome, rival = [active[differs] * SIDE for active in rows], outcome[differs], rival[differs]
+            firsts = [active[differs] * len(self.mass) for active in rows]
+            outcome, rival = outcome[differs], rival[differs]
             margin = sum(weights[first + outcome] - weights[first + rival] for first in firsts)
-            error = 1 / (1 + np.exp(margin))
-            spread = error * (1 - error)
-            for first in firsts:
-                for places, slope in ((first + outcome, error), (first + rival, -error)):
-                    np.add.at(gradient, places, slope)
-                    np.add.at(curvature, places, spread)
+            error = (1 - np.tanh(margin / 2)) / 2
+            spread = error * (1 - error) * np.complex64(1j)
+            for places, derivatives in ((outcome, spread + error), (rival, spread - error)):
+                for first in firsts:
+                    np.add.at(both, first + places, derivatives)
 
     def updated(self, derivatives: np.ndarray) -> MaxEnt:
         """One damped Newton step, weight by weight, with a ridge that holds rare features near zero."""
-        gradient, curvature = derivatives.reshape(2, *self.weights.shape)
+        gradient, curvature = np.moveaxis(derivatives.reshape(*self.weights.shape, 2), -1, 0)
         step = _STEP * np.clip((gradient - _RIDGE * self.weights) / (curvature + _RIDGE), -2, 2)
         return replace(self, weights=np.clip(self.weights + step, -_MAX_WEIGHT, _MAX_WEIGHT))
 
-    def _factors(self, cells: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For the class and then the slot: the active weight rows, the priors, which prior holds, the outcome."""
-        word_class, slot = np.divmod(cells, SIDE)
-        contexts = [_context(cells, offsets, number, distances) for number, distances in enumerate(FEATURES)]
-        class_mass = self.mass.sum(axis=1, keepdims=True)
-        class_prior = (class_mass.T / class_mass.sum()).astype(np.float32)
-        yield [self._row(context) for context in contexts], class_prior, np.zeros_like(cells), word_class
-        with_class = arrays.mix(word_class.astype(np.uint64) + 1)
-        slot_priors = (self.mass / class_mass).astype(np.float32)
-        yield [self._row(context ^ with_class) for context in contexts], slot_priors, word_class, slot
+    def factors(self, tokens: Tokens) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each axis in turn: every token's active rows of weights, its place on the axes before, its outcome."""
+        side, half = len(self.mass), len(self.weights) // 2
+        classes = (tokens.cells // side**2).astype(np.uint64)
+        contexts = {
+            feature: _context(classes if feature.of_classes else tokens.words, tokens.offsets, feature.distances)
+            for feature in set().union(*FEATURES)
+        }
+        for axis, features in enumerate(FEATURES):
+            given, outcome = np.divmod(tokens.cells // side ** (2 - axis), side)
+            salt = (given + axis * side**2).astype(np.uint64)
+            # Features of classes have half of the rows, where the many rare features of words cannot blur them.
+            rows = [_scaled(contexts[feature] + salt, half) + half * feature.of_classes for feature in features]
+            yield rows, given, outcome
+
+    @cached_property
+    def _priors(self) -> list[np.ndarray]:
+        side = len(self.mass)
+        totals = (self.mass.reshape(side**axis, side, -1).sum(axis=2) for axis in range(3))
+        return [(total / total.sum(axis=1, keepdims=True)).astype(np.float32) for total in totals]
 
-    def _row(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self.weights) - 1)
+    @cached_property
+    def _cumulative_priors(self) -> list[np.ndarray]:
+        return [sums / sums[:, -1:] for sums in (priors.cumsum(axis=1) for priors in self._priors)]
 
     @cached_property
     def _exp_weights(self) -> np.ndarray:
         return np.exp(self.weights)
 
 
-def _context(cells: np.ndarray, offsets: np.ndarray, number: int, distances: tuple[int, ...]) -> np.ndarray:
-    """At every token, a hash of the feature's number and the cells at these distances before it."""
-    context = np.full(len(cells), number + 1)
+def _context(values: np.ndarray, offsets: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:
+    """At every token, a hash of some distances and of the values that lie so far before it."""
+    context = np.zeros(len(values), np.uint64)
     for distance in distances:
-        earlier = np.roll(cells, distance)
+        earlier = np.roll(values, distance)
         earlier[arrays.ranges(offsets[:-1], np.minimum(np.diff(offsets), distance))] = _BEFORE_TEXT
-        context = context * (_BEFORE_TEXT + 1) + earlier
-    return arrays.mix(context.view(np.uint64))
+        context = ((context + distance) * arrays.GOLDEN + earlier) * arrays.GOLDEN
+    return arrays.mix(context)
+
+
+def _scaled(hashes: np.ndarray, count: int) -> np.ndarray:
+    """A number below `count` for each hash."""
+    return ((hashes * arrays.GOLDEN >> 32) * count >> 32).astype(np.int32)
 
 
-def _draw(priors: np.ndarray, given: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """One outcome from the given row of the priors for each hash."""
-    bounds = priors.cumsum(axis=1, dtype=np.float64)
-    bounds = bounds / bounds[:, -1:] + np.arange(len(priors))[:, None]
-    return np.searchsorted(bounds.ravel(), given + (noise >> 32) / 2**32, "right") - given * SIDE
+def _draw(bounds: np.ndarray, given: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """For each hash, one outcome from the given row of cumulative probabilities, by a binary search."""
+    side, level = bounds.shape[1], (noise >> 40).astype(np.float32) / 2**24
+    first = given * side
+    place, last = first.copy(), first + side - 1
+    for bit in reversed(range((side - 1).bit_length())):
+        place += (bounds.take(np.minimum(place + (2**bit - 1), last)) <= level) * np.int32(2**bit)
+    return place - first

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from porchlight.llm import arrays, vectors
-from porchlight.llm.language_model import LanguageModel
-from porchlight.llm.maxent import SIDE, MaxEnt
+from porchlight.llm.language_model import LanguageModel, TextBatch
+from porchlight.llm.maxent import BIGRAM, FEATURES, MaxEnt, Tokens
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, frame, numbered, prose
 
@@ -51,18 +54,53 @@ def test_the_model_has_learned_a_dependency_across_a_word(spark, model):
 
 
 def test_training_does_not_depend_on_the_partitioning(training):
-    first, second = (LanguageModel.train(training.repartition(n), hash_bits=12, updates=2).maxent for n in (1, 5))
+    sizes = {"hash_bits": 12, "updates": 2, "vocabulary_size": 130}
+    first, second = (LanguageModel.train(training.repartition(n), **sizes).maxent for n in (1, 5))
+    assert first.mass.shape == (5, 5, 5)
     assert np.allclose(first.weights, second.weights, atol=1e-3)
 
 
 def test_the_probabilities_after_a_history_add_up_to_one():
     draw = np.random.default_rng(2)
-    maxent = MaxEnt(draw.integers(0, 9, (SIDE, SIDE)), draw.normal(size=(256, SIDE)).astype(np.float32))
-    continuations = np.array([[5, 900, 77, cell] for cell in range(SIDE * SIDE)])
-    probabilities = maxent.probabilities(continuations.ravel(), arrays.offsets_of(np.full(SIDE * SIDE, 4)))
+    maxent = MaxEnt(draw.integers(1, 9, (10, 10, 10)), draw.normal(size=(256, 10)).astype(np.float32))
+    cells = np.array([[5, 900, 77, cell] for cell in range(1000)]).ravel()
+    probabilities = maxent.probabilities(Tokens(cells.astype(np.uint64), cells, arrays.offsets_of(np.full(1000, 4))))
     assert probabilities[3::4].sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_scores_equal_a_softmax_worked_out_token_by_token(spark, corpus, model):
+    def tokens_of(text):
+        return TextBatch.of(pa.array([text], pa.string())).tokens(side)
+
+    side, weights = len(model.maxent.mass), model.maxent.weights.astype(float)
+    training = map(brute_force.lower_ascii, list(corpus.values())[40:])
+    counts = Counter(word for text in training for word in [*brute_force.words(text), ""])
+    known, mass = sorted(counts, reverse=True), np.ones(side**3)
+    np.add.at(mass, tokens_of(" ".join(known)).cells, [counts[word] + 1 for word in known])
+
+    def naive(text):
+        tokens, score = tokens_of(text), 0
+        factors = list(model.maxent.factors(tokens))
+        for at, word in enumerate([*brute_force.words(brute_force.lower_ascii(text)), ""]):
+            remaining = mass.reshape(side, side, side)
+            for (rows, _, _), outcome in zip(factors, np.unravel_index(tokens.cells[at], remaining.shape)):
+                odds = [remaining[k].sum() * math.exp(sum(weights[row[at], k] for row in rows)) for k in range(side)]
+                score, remaining = score + math.log10(odds[outcome] / sum(odds)), remaining[outcome]
+            score += math.log10((counts[word] + 1) / remaining)
+        return score
+
+    texts = dict(list(corpus.items())[35:45]) | {1: None, 2: "Unseen if3 words"}
+    found = {doc: row.score for doc, row in by_id(model.score(documents(spark, texts))).items()}
+    assert found == pytest.approx({doc: naive(text) for doc, text in texts.items()}, rel=1e-5)
+
+
+def test_two_rare_words_of_one_shape_are_different_histories():
+    maxent = MaxEnt.untrained(np.ones((4, 4, 4)), hash_bits=20)
+    rows, _, _ = next(maxent.factors(TextBatch.of(pa.array(["unbending next", "unyielding next"])).tokens(4)))
+    differs = {feature: bool(active[1] != active[4]) for feature, active in zip(FEATURES[0], rows)}
+    assert differs[BIGRAM] and not any(differs[feature] for feature in differs if feature.of_classes)
+
+
 def test_many_vectors_are_added_up_through_a_tree(spark):
     blocks = [(0, np.full(3, number, np.float32).tobytes()) for number in range(600)]
     assert vectors.add_up(frame(spark, blocks, vectors.BLOCKS), 600, 3).tolist() == [sum(range(600))] * 3
