@@ -1,6 +1,6 @@
 """Finding and redacting personal data, with Spark SQL expressions alone.
 
 High-recall patterns propose spans that may overlap (`candidates`). Gradient-boosted trees judge each by its
-format and context (`boosting`), and a threshold per kind, calibrated on held-out examples, selects the
-redactions (`detector`). `examples` makes labelled texts for those who have none of their own.
+format and by the words that announce it (`boosting`, `cues`), and a threshold per kind, calibrated on held-out
+examples, selects the redactions (`detector`). `examples` makes labelled texts for those who have none of their own.
 """

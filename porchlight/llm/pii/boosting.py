@@ -34,7 +34,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], trees: int = 30, depth: int = 4, step: float = 0.5
+        cls, examples: DataFrame, features: Sequence[str], trees: int = 40, depth: int = 4, step: float = 0.5
     ) -> BoostedTrees:
         """Learn the boolean column `label` from a bounded number of examples."""
         rows = examples.groupBy(*features).agg(F.count_if("label"), F.count("*")).collect()

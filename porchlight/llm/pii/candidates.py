@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.columns import holds, named
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban")
+KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
 _CONTEXT_CHARS = 32
 _START, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
+_KEY_CHARACTER = "[0-9A-Za-z_+/-]"
 
-# Words that announce each kind of value, and words that announce numbers which identify no person.
-CUES = {
-    "email": ("email", "e-mail", "mail", "write to", "contact", "courriel", "correo"),
-    "ip": ("ip", "address", "host", "client", "login from"),
-    "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
-    "national_id": ("ssn", "social security", "tax id", "national id"),
-    "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
-}
-IMPERSONAL_CUES = ("order", "invoice", "isbn", "sku", "serial", "tracking", "part", "build", "timestamp", "total")
+# Counts beyond this tell the trees nothing more.
+_MANY = 64
 
 
 def digits_of(value: Column) -> Column:
@@ -90,16 +83,16 @@ GENERATORS = (
     Generator(
         "spelled_email",
         "email",
-        r"[\[( ](?:dot|DOT)[\]) ]",
-        r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[\[(]at[\])] ?| at )[a-z0-9-]{1,63}+"
-        r"(?:(?: ?[\[(]dot[\])] ?| dot )[a-z0-9-]{1,63}+){1,4}",
+        r"[\[({<]| dot | DOT ",
+        r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[\[({<] ?(?:at|@) ?[\])}>] ?| at |@)[a-z0-9-]{1,63}+"
+        r"(?:(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |\.)[a-z0-9-]{1,63}+){1,4}",
     ),
-    Generator("colon_groups", "ip", "[0-9]", rf"{_START}[0-9A-Fa-f]{{1,4}}+(?:::?[0-9A-Fa-f]{{1,4}}+){{2,7}}{_END}"),
+    Generator("colon_groups", "ip", "[=:]", rf"{_START}[0-9A-Fa-f]{{1,4}}+(?:::?[0-9A-Fa-f]{{1,4}}+){{2,7}}{_END}"),
     Generator(
         "card_layout",
         "card",
         "[0-9]",
-        rf"(?<![0-9A-Za-z-])[0-9]{{4}}(?:[0-9]{{9,15}}|([ -])[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}){_END}",
+        rf"(?<![0-9A-Za-z-])[0-9]{{4}}(?:[0-9]{{9,15}}|([ .-])[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}){_END}",
     ),
     Generator(
         "phone_layout",
@@ -108,6 +101,13 @@ GENERATORS = (
         rf"{_START}(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\) ?|[0-9]{{2,4}}[ .-]?)"
         rf"[0-9]{{3,4}}[ .-]?[0-9]{{4}}{_END}",
     ),
+    Generator("digit_groups", "phone", "[0-9]", rf"{_START}[+(]?[0-9](?:[ ()./-]{{0,3}}+[0-9]){{7,14}}+{_END}"),
+    Generator(
+        "numbered_document",
+        "national_id",
+        "[0-9]",
+        rf"{_START}(?:[A-Z]{{1,2}} ?)?[0-9](?:[ .-]?[0-9]){{5,14}}+(?:[ -]?[A-Z])?{_END}",
+    ),
     Generator("nine_digits", "national_id", "[0-9]", rf"{_START}[0-9]{{3}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_END}"),
     Generator(
         "iban_layout",
@@ -115,6 +115,14 @@ GENERATORS = (
         "[0-9]",
         rf"{_START}[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[0-9]{{1,3}})?{_END}",
     ),
+    Generator(
+        "key_like",
+        "secret",
+        "",
+        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}*?(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]))"
+        rf"{_KEY_CHARACTER}++(?:\.{_KEY_CHARACTER}{{16,}}+)*+={{0,2}}",
+    ),
+    Generator("assigned_value", "secret", "[=:]", r"""(?<=[=:] ?["']?)(?!//)[^\s"',;=:]{8,}+"""),
 )
 
 
@@ -148,13 +156,29 @@ def features() -> dict[str, Column]:
     value, before, after = F.col("value"), F.lower("before"), F.lower("after")
     checksum = F.when(F.col("kind") == "card", luhn_sum(value) % 10 == 0)
     checksum = checksum.when(F.col("kind") == "iban", iban_remainder(value) == 1).otherwise(False)
-    own_cue = F.coalesce(*(F.when(F.col("kind") == kind, before.rlike(_cue(words))) for kind, words in CUES.items()))
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(value, F.lit(pattern))
+
+    def tenths(pattern: str) -> Column:
+        return F.ceil(10 * count(pattern) / F.length(value))
+
     described = {
         **{f"is_{kind}": F.col("kind") == kind for kind in KINDS},
-        "digit_count": F.length(digits_of(value)),
-        "group_count": F.regexp_count(value, F.lit("[0-9A-Za-z]+")),
+        "char_count": F.least(F.length(value), F.lit(_MANY)),
+        "digit_count": F.least(count("[0-9]"), F.lit(_MANY)),
+        "group_count": F.least(count("[0-9A-Za-z]++"), F.lit(_MANY)),
+        "digit_tenths": tenths("[0-9]"),
+        "capital_tenths": tenths("[A-Z]"),
+        "vowel_tenths": tenths("[aeiouAEIOU]"),
+        "class_change_tenths": tenths("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"),
+        "entropy_half_bits": 2 * _entropy(value),
+        "is_hexadecimal": value.rlike(r"^(?:[0-9a-f-]++|[0-9A-F-]++)\z"),
+        "has_date": value.rlike(r"(?<![0-9])(?:(?:19|20)\d\d[./-]\d\d[./-]\d\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)\b"),
+        "is_decimal": value.rlike(r"^[0-9]++\.[0-9]++\z"),
+        "has_trunk_prefix": value.rlike(r"^\(?0[0-9]"),
         "has_dialling_signs": value.rlike(r"[+(]"),
-        "has_brackets": value.rlike(r"[\[(]"),
+        "has_brackets": value.rlike(r"[\[({<]"),
         "has_spaces": value.contains(" "),
         "has_hyphens": value.contains("-"),
         "has_letters": value.rlike("[A-Za-z]"),
@@ -162,8 +186,7 @@ def features() -> dict[str, Column]:
         "has_issuer_prefix": value.rlike("^[2-6]"),
         "has_common_domain": value.rlike(r"(?i)\b(?:com|org|net|edu|gov|de|fr|es|uk)$"),
         "passes_checksum": checksum,
-        "after_own_cue": own_cue,
-        "after_impersonal_cue": before.rlike(_cue(IMPERSONAL_CUES)),
+        "is_assigned": before.rlike("""[=:] ?["']?$"""),
         "is_an_amount": before.rlike("[$€£] ?$") | after.rlike(r"^ ?(?:[$€£%]|(?:usd|eur|km|kg|ms|bytes)\b)"),
         "inside_a_number": before.rlike("[0-9][.,/-]$") | after.rlike("^[.,/-][0-9]"),
     }
@@ -180,6 +203,11 @@ def _scan(generator: Generator, text: Column) -> Column:
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(generator.pattern), 0)), with_gaps)[0]
 
 
-def _cue(words: tuple[str, ...]) -> str:
-    """One of the words, with no other number between it and the end."""
-    return rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})[^0-9]*$"
+def _entropy(value: Column) -> Column:
+    """The Shannon entropy of a value's characters, in bits apiece."""
+
+    def add_term(total: Column, character: Column) -> Column:
+        share = 1 - F.length(F.replace(value, character)) / F.length(value)
+        return total - share * F.log2(share)
+
+    return F.nvl(F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_term), F.lit(0.0))

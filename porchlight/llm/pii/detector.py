@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from porchlight.functions.columns import holds, named, text_array
 from porchlight.llm.pii import candidates
 from porchlight.llm.pii.boosting import BoostedTrees
+from porchlight.llm.pii.cues import IMPERSONAL, Cues, cue_features, learn_cues, words_before
 from porchlight.llm.saving import load_parameters, save_parameters
 from porchlight.llm.tables import bounded_sample, store, uniform, with_results
 from porchlight.operators.frames import with_columns_once
@@ -27,6 +29,7 @@ _SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean, s
 class PiiDetector:
     """A proposal is selected if the trees score it at or above the threshold of its kind."""
 
+    cues: Cues
     trees: BoostedTrees
     thresholds: dict[str, float]
 
@@ -34,28 +37,25 @@ class PiiDetector:
     def fit(cls, examples: DataFrame, max_examples: int = MAX_EXAMPLES, miss_cost: float = MISS_COST) -> PiiDetector:
         """Learn from rows of `doc_id`, `text` and `spans`, a list of the true `kind`, `start` and `end`.
 
-        The trees see at most `max_examples` proposals, from three quarters of the texts. All proposals
+        Cues and trees come from at most `max_examples` proposals, of three quarters of the texts. All
         from the other quarter set the thresholds, where a miss costs as much as `miss_cost` false alarms.
         A kind without a true example there is left to the fixed rules.
         """
-        truth = examples.select(_key(), F.inline("spans")).select("key", "kind", "start", "end").distinct()
-        proposals = _described(examples).where(F.col("by_rule").isNull())
-        labelled = proposals.join(truth.withColumn("label", F.lit(True)), truth.columns, "left")
-        names = list(candidates.features())
-        draw, calibrates = uniform(*truth.columns), F.pmod(F.xxhash64("key"), F.lit(4)) == 0
-        marks = named(label=holds(F.col("label")), draw=draw, calibrates=calibrates)
-        labelled = store(labelled.select("kind", *names, *marks))
+        draw, calibrates = uniform("key", "kind", "start", "end"), F.pmod(F.xxhash64("key"), F.lit(4)) == 0
+        labelled = store(_labelled(examples).withColumns({"draw": draw, "calibrates": calibrates}))
         training = bounded_sample(labelled.where(~F.col("calibrates")), F.col("draw"), max_examples)
-        trees = BoostedTrees.fit(training, names)
-        return cls(trees, _calibrate(labelled.where("calibrates"), trees, miss_cost))
+        cues = learn_cues(training)
+        by_cues = cue_features(cues)
+        trees = BoostedTrees.fit(training.withColumns(by_cues), [*candidates.features(), *by_cues])
+        return cls(cues, trees, _calibrate(with_columns_once(labelled.where("calibrates"), by_cues), trees, miss_cost))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PiiDetector:
         saved = load_parameters(spark, folder, "pii")
-        return cls(BoostedTrees.from_json(saved.pop("trees")), thresholds=saved)
+        return cls(json.loads(saved.pop("cues")), BoostedTrees.from_json(saved.pop("trees")), thresholds=saved)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        save_parameters(spark, folder, "pii", trees=self.trees.to_json(), **self.thresholds)
+        save_parameters(spark, folder, "pii", cues=json.dumps(self.cues), trees=self.trees.to_json(), **self.thresholds)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add `pii`: a list of `kind`, `start`, `end`, `by_rule` and `score`, by start and then by kind.
@@ -65,7 +65,7 @@ class PiiDetector:
         is searched by itself, and a null text has no spans. See the package for other columns.
         """
         thresholds = F.create_map(*(F.lit(item) for pair in self.thresholds.items() for item in pair))
-        scored = with_columns_once(_described(docs), {"score": self._score()})
+        scored = with_columns_once(with_columns_once(_described(docs), cue_features(self.cues)), {"score": self._score()})
         selected = scored.where(F.coalesce("by_rule", F.col("score") >= thresholds[F.col("kind")]))
         selected = selected.withColumn("by_rule", holds(F.col("by_rule")))
         widest_first = Window.partitionBy("key").orderBy("start", *map(F.desc, ("end", "by_rule", "score", "kind")))
@@ -111,7 +111,21 @@ def _key() -> Column:
 def _described(docs: DataFrame) -> DataFrame:
     proposals = candidates.propose(docs.select(_key(), F.col("text").cast("string")))
     for_the_trees = F.col("by_rule").isNull()
-    return with_columns_once(proposals, {n: F.when(for_the_trees, value) for n, value in candidates.features().items()})
+    described = {**candidates.features(), "words": words_before()}
+    return with_columns_once(proposals, {name: F.when(for_the_trees, value) for name, value in described.items()})
+
+
+def _labelled(examples: DataFrame) -> DataFrame:
+    """The proposals for the trees, with the kind of true span that each touches as `outcome`, and a `label`.
+
+    One that has the right kind but covers only part of the span is neither right nor wrong, and is left out.
+    """
+    truth = examples.groupBy(_key()).agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    touched = F.get(F.filter("spans", lambda true: (true["start"] < F.col("end")) & (true["end"] > F.col("start"))), 0)
+    covers = (F.col("start") <= touched["start"]) & (F.col("end") >= touched["end"])
+    marks = {"outcome": F.coalesce(touched["kind"], F.lit(IMPERSONAL)), "label": holds(touched["kind"] == F.col("kind"))}
+    proposals = _described(examples).where(F.col("by_rule").isNull()).join(truth.hint("merge"), "key")
+    return proposals.withColumns(marks).where(~F.col("label") | covers).drop("spans", "value", "before", "after")
 
 
 def _calibrate(labelled: DataFrame, trees: BoostedTrees, miss_cost: float) -> dict[str, float]:

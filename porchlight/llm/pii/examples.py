@@ -3,42 +3,80 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.functions.columns import named, text_array
-from porchlight.llm.pii.candidates import CUES, IMPERSONAL_CUES, iban_remainder, luhn_sum
+from porchlight.functions.columns import named, rank_by, text_array
+from porchlight.llm.pii.candidates import GENERATORS, iban_remainder, luhn_sum
+from porchlight.llm.tables import bounded_sample, store, uniform
 from porchlight.operators.frames import constant_table, with_columns_once
 
-# In a layout, # is a digit, ^ a hexadecimal digit and ~ a letter; ! and == are the check digits of cards and IBANs.
+CONTEXT_DOCUMENTS = 4000
+
+_CONTEXT_CHARS = 60
+_PARTS = 8
+
+# What each sign of a layout stands for. Besides, ! and ¡¡ are the check digits of cards and of IBANs.
+_SIGNS = {
+    "#": digits,
+    "^": "0123456789abcdef",
+    "~": ascii_lowercase,
+    "§": ascii_uppercase,
+    "%": ascii_uppercase + digits,
+    "*": ascii_letters + digits,
+    "?": ascii_letters + digits + "+/",
+    "&": [consonant + vowel for consonant in "bcdfglmnprst" for vowel in "aeiou"],
+}
+
+# Words that lead up to each kind of value, and to numbers and codes that identify no person.
+_LEAD_WORDS = {
+    "email": ("email", "e-mail", "mail", "write to", "contact", "courriel", "correo"),
+    "ip": ("ip", "address", "host", "client", "login from"),
+    "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
+    "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "national_id": ("ssn", "social security", "tax id", "national id", "passport", "identity", "insurance"),
+    "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
+    "secret": ("token", "secret", "api_key", "password", "passwd", "bearer", "auth", "credential"),
+}
+_IMPERSONAL_WORDS = ("order", "invoice", "isbn", "sku", "serial", "tracking", "part", "build", "timestamp", "total")
+_DIGEST_WORDS = ("commit", "checksum", "hash", "digest", "etag", "uuid", "revision", "request")
+
 _ALWAYS_PERSONAL = {
-    "email": ("~~~~~ [at] ~~~~ [dot] com", "~~~.~~~~(at)~~~~~(dot)~~", "~~~~## at ~~~~~ dot org"),
+    "email": (
+        *("&&& [at] && [dot] com", "~~~.~~~~(at)~~~~~(dot)~~", "&&## at &&& dot org", "&&&{at}&&.~~~"),
+        *("~~~~~~ at ~~~~~~~ dot com", "§§§§ (AT) §§§§§§ (DOT) ORG"),
+    ),
     "ip": ("2001:db8:^^^^:^^^^:^^^:^^^^:^^:^^^^", "2001:db8::^^^^:^^^", "fe80::^^^^:^^:^^^^:^^^^"),
     "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "37############!", "2##############!"),
-    "phone": ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####"),
-    "national_id": ("###-##-####",),
-    "iban": ("DE== #### #### #### #### ##", "ES==####################", "FR== #### #### #### #### #### ###"),
+    "phone": (
+        *("+1 (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####"),
+        *("0# ## ## ## ##", "(0###) ######", "0###/#######"),
+    ),
+    "national_id": ("###-##-####", "§§ ## ## ## §"),
+    "iban": ("DE¡¡ #### #### #### #### ##", "ES¡¡####################", "FR¡¡ #### #### #### #### #### ###"),
+    "secret": ("*" * 22, "~~~_" + "*" * 36, "~~-" + "*" * 48, "§§§§" + "%" * 16, "?" * 43 + "="),
 }
 _PERSONAL_AFTER_A_CUE = {
     "card": ("4###############", "5### #### #### ####"),
-    "phone": ("##########", "### ### ####", "0## #### ####", "0### #######"),
-    "national_id": ("#########", "### ## ####"),
+    "phone": ("##########", "### ### ####", "0## #### ####", "0### #######", "### ## ## ##", "####-####"),
+    "national_id": ("#########", "### ## ####", "########§", "## ### ### ###", "§#######", "######-#######"),
+    "secret": ("^" * 32, "^" * 64, "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^"),
 }
+_PASSWORDS = ("§&&&##", "*" * 12, "&&&$#&")
 _NEVER_PERSONAL = (
-    "##:##:##",
-    "#:##:##:##",
-    "1############",
-    "9###############",
-    "####-####-####",
-    "0.##########",
-    "#.###############",
-    "##-###-###-####-#",
-    "20##-###-##-####",
-    "RR################",
-    "look at the dot ~~~~~",
+    *("##:##:##", "#:##:##:##", "1############", "9###############", "####-####-####", "0.##########"),
+    *("#.###############", "##-###-###-####-#", "20##-###-##-####", "RR################", "look at the dot ~~~~~"),
+    *("20##-0#-1#", "1#.0#.19##", "20##/0#/2# 1#", "19## - 20##", "#.# #.# #.# #.# #.#", "# ## # ## ### #"),
+    *("&&§&&&§&&&#", "&§&&§&&&§&&~", "&&&/&&/&&_&&v#", "&&-&&&-&-&&~#-&&", "§§§§_§§§§§_V#_§§§§§"),
+    *("&&: &&&&&", "&& = &&&_&&", "&&=#########", "see: §&&&&~.", "look at &&&.com (&&)"),
+)
+_LOOK_ALIKES = (
+    *("###-###-####", "###-##-####", "################", "##########", "#########", "#### #### #### ####"),
+    *("§§########", "###-#-##-######-#", "0#######"),
 )
-_LOOK_ALIKES = ("###-###-####", "###-##-####", "################", "##########", "#########", "#### #### #### ####")
+_DIGESTS = ("^" * 32, "^" * 40, "^" * 64, "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^", "?" * 43 + "=")
 _AMOUNTS = ("#########", "##########", "#############")
 _NEUTRAL_LEADS = ("", "and then ", "it was ", "see ", "(", "page 12 ")
 _NEUTRAL_TAILS = ("", " and so on", ".", ", which", ")", " 7 times")
@@ -59,21 +97,52 @@ def template_examples(spark: SparkSession, per_template: int = 120) -> DataFrame
     return rows.select("doc_id", *named(text=text, spans=F.filter(F.array(span), lambda true: true.kind.isNotNull())))
 
 
+def planted_in(docs: DataFrame, examples: DataFrame, context_documents: int = CONTEXT_DOCUMENTS) -> DataFrame:
+    """The examples, each set between two words of a corpus, so that they have the surroundings of real values.
+
+    The contexts come from a sample of at most `context_documents` documents. The corpus has no labels, so a
+    context is not used if any generator proposes something in it. Without contexts the examples stay as they are.
+    """
+    sample = bounded_sample(docs.select("doc_id", "text"), uniform("doc_id"), context_documents)
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 2 * _CONTEXT_CHARS, F.lit(1)))
+    excerpt = F.substring("text", start.cast("int"), 2 * _CONTEXT_CHARS)
+    halves = rf"(?s)^(.{{0,{_CONTEXT_CHARS}}}\s)(.*)"
+    ahead, behind = (F.regexp_extract(excerpt, halves, half) for half in (1, 2))
+    plain = sample.where(~excerpt.rlike("[0-9=:]")).select(*named(ahead=ahead, behind=F.concat(F.lit(" "), behind)))
+    for generator in GENERATORS:
+        plain = plain.where(~F.concat("ahead", "behind").rlike(generator.pattern))
+    contexts = store(plain.withColumn("context", rank_by("ahead", "behind")))
+    chosen = examples.withColumn("context", 1 + F.pmod(F.xxhash64("doc_id"), F.lit(max(contexts.count(), 1))))
+    shift = F.coalesce(F.length("ahead"), F.lit(0))
+
+    def shifted(span: Column) -> Column:
+        return span.withField("start", span["start"] + shift).withField("end", span["end"] + shift)
+
+    planted = named(text=F.concat_ws("", "ahead", "text", "behind"), spans=F.transform("spans", shifted))
+    return store(chosen.join(F.broadcast(contexts), "context", "left").select("doc_id", *planted).repartition(_PARTS))
+
+
 def _templates() -> list[tuple[str | None, str, Sequence[str]]]:
     """Each layout with its kind, if it is personal, and the texts that may lead up to it."""
     templates = [(None, layout, _NEUTRAL_LEADS) for layout in _NEVER_PERSONAL]
-    templates += [(None, layout, _announced_by(IMPERSONAL_CUES)) for layout in _LOOK_ALIKES]
-    templates += [(None, layout, ("$", "€ ", "card fees of $", "phone sales of €")) for layout in _AMOUNTS]
-    for kind, cues in CUES.items():
+    templates += [(None, layout, _announced_by(_IMPERSONAL_WORDS)) for layout in _LOOK_ALIKES]
+    templates += [(None, layout, _announced_by(_DIGEST_WORDS)) for layout in _DIGESTS]
+    templates += [(None, layout, ("$", "€ ", "card fees of just $", "phone sales of over €")) for layout in _AMOUNTS]
+    templates += [("secret", layout, _assigned_to(_LEAD_WORDS["secret"])) for layout in _PASSWORDS]
+    for kind, words in _LEAD_WORDS.items():
         for layout in _ALWAYS_PERSONAL[kind]:
-            templates += [(kind, layout, _announced_by(cues)), (kind, layout, _NEUTRAL_LEADS)]
+            templates += [(kind, layout, _announced_by(words)), (kind, layout, _NEUTRAL_LEADS)]
         for layout in _PERSONAL_AFTER_A_CUE.get(kind, ()):
-            templates += [(kind, layout, _announced_by(cues)), (None, layout, _NEUTRAL_LEADS)]
+            templates += [(kind, layout, _announced_by(words)), (None, layout, _NEUTRAL_LEADS)]
     return templates
 
 
-def _announced_by(cues: Sequence[str]) -> list[str]:
-    return [lead for cue in cues for lead in (f"{cue} ", f"{cue.capitalize()}: ", f"the {cue} number is ")]
+def _announced_by(words: Sequence[str]) -> list[str]:
+    return [lead for word in words for lead in (f"{word} ", f"the {word} number is ")] + _assigned_to(words)
+
+
+def _assigned_to(words: Sequence[str]) -> list[str]:
+    return [lead for word in words for lead in (f"{word.capitalize()}: ", f"{word.upper()}='")]
 
 
 def _one_of(choices: Column, salt: Column) -> Column:
@@ -81,12 +150,11 @@ def _one_of(choices: Column, salt: Column) -> Column:
 
 
 def _random_character(sign: Column, place: Column) -> Column:
-    alphabets = {"#": "0123456789", "^": "0123456789abcdef", "~": "abcdefghijklmnopqrstuvwxyz"}
-    drawn = (F.when(sign == mark, _one_of(text_array(alphabet), place)) for mark, alphabet in alphabets.items())
+    drawn = (F.when(sign == mark, _one_of(text_array(choices), place)) for mark, choices in _SIGNS.items())
     return F.coalesce(*drawn, sign)
 
 
 def _with_check_digits(value: Column) -> Column:
-    zeroed = F.translate(value, "!=", "00")
+    zeroed = F.translate(value, "!¡", "00")
     card = F.replace(value, F.lit("!"), F.pmod(-luhn_sum(zeroed), F.lit(10)).cast("string"))
-    return F.replace(card, F.lit("=="), F.lpad((98 - iban_remainder(zeroed)).cast("string"), 2, "0"))
+    return F.replace(card, F.lit("¡¡"), F.lpad((98 - iban_remainder(zeroed)).cast("string"), 2, "0"))

@@ -1,18 +1,20 @@
-"""All addresses and numbers in these tests are made up, or are published test values."""
+"""All addresses, numbers and keys in these tests are made up, or are published test values."""
 
 from __future__ import annotations
 
 import random
 import re
+import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from porchlight.llm.pii.boosting import BoostedTrees
 from porchlight.llm.pii.detector import PiiDetector, redact
-from porchlight.llm.pii.examples import template_examples
+from porchlight.llm.pii.examples import planted_in, template_examples
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents, numbered
+from tests.llm.corpora import by_id, documents, numbered, text_of
 from tests.support import recorded_plans
 
 REDACTIONS = {
@@ -35,9 +37,40 @@ HARMLESS = (
 )
 
 
+# No layout here occurs in training. # is a digit, ^ a hexadecimal digit, ~ a letter, and * a letter or digit.
+UNSEEN = {
+    "email": ("«~~~~~ <at> ~~~~ <dot> net»", "ask «~~~~_~~ AT ~~~~~ DOT EDU»", "«~~~~~[@]~~~~[.]io»"),
+    "ip": ("«2a02:^^^^:^^:^^^^::^»", "peer «fd^^:^^^^:^^^^:^:^^^^:^^^^:^^^^:^^^^»", "[«2600:^^^^::^^:^»]"),
+    "card": ("my card «6###.####.####.####»", 'cardNumber="«3##############»"', "Visa no. «4###-####-####-####»"),
+    "phone": ("«(0#) #### ####»", "Tel. «0#.##.##.##.##»", "call us on «0###-### ###»", "mobile no. «##### #####»"),
+    "national_id": ("Tax ID no. «###.###.###-##»", "passport «XK#######»", "social insurance no. «###-###-###»"),
+    "iban": ("IBAN «NL##TEST##########»", "bank details: «GB## TEST #### #### #### ##»", "Konto «AT## #### #### #### ####»"),
+    "secret": (
+        f'token = "«{"^" * 40}»"',
+        f"«made_up_{'*' * 24}»",
+        f"Authorization: Bearer «{'*' * 20}.{'*' * 30}.{'*' * 25}»",
+        f'{{"clientSecret": "«{"*" * 8}-{"*" * 19}»"}}',
+        "db_password=«~~~~**##%~»",
+    ),
+    None: (
+        f"merged in commit {'^' * 20}",
+        "on 0#/1#/20##",
+        "Invoice no. ####/######",
+        "ISBN 978-#-####-####-#",
+        "parseHttp#ResponseHeaders",
+        "docs/release-notes/v#/index",
+        "about ##.####### degrees",
+        "Summary: everything",
+        "at 1#:2#:3#",
+    ),
+}
+
+
 @pytest.fixture(scope="module")
 def detector(spark):
-    return PiiDetector.fit(template_examples(spark))
+    draw = random.Random(0)
+    corpus = documents(spark, numbered(draw, (text_of(draw, 60, "south") for _ in range(500))))
+    return PiiDetector.fit(planted_in(corpus, template_examples(spark)))
 
 
 def test_the_fixed_rules_match_as_their_plain_patterns_do(spark, detector):
@@ -66,6 +99,28 @@ def test_examples_from_other_draws_are_judged_rightly(spark, detector):
     assert len(wrong) < 0.02 * len(found)
 
 
+def test_recall_and_precision_on_layouts_unseen_in_training(spark, detector):
+    draw, texts, truth = random.Random(3), {}, {}
+    signs = {"#": string.digits, "^": "0123456789abcdef", "~": string.ascii_lowercase, "*": string.printable[:62]}
+    for doc, (kind, layout) in enumerate([(kind, layout) for kind in UNSEEN for layout in UNSEEN[kind]] * 40):
+        filled = "".join(draw.choice(signs.get(sign, sign)) for sign in layout)
+        marked = f"{text_of(draw, 12)} {filled} {text_of(draw, 12)}"
+        texts[doc], truth[doc] = re.sub("[«»]", "", marked), (kind, marked.find("«"), marked.find("»") - 1)
+
+    planted, covered, reported, right = Counter(), Counter(), Counter(), Counter()
+    for doc, row in by_id(detector.find(documents(spark, texts))).items():
+        kind, start, end = truth[doc]
+        planted[kind] += 1
+        covered[kind] += any(span.kind == kind and span.start <= start and span.end >= end for span in row.pii)
+        for span in (span for span in row.pii if not span.by_rule):
+            reported[span.kind] += 1
+            right[span.kind] += span.kind == kind and span.start < end and span.end > start
+    kinds = filter(None, UNSEEN)
+    quality = {kind: (covered[kind] / planted[kind], right[kind] / max(reported[kind], 1)) for kind in kinds}
+    print("recall and precision:", quality)
+    assert all(min(shares) >= 0.9 for shares in quality.values()), quality
+
+
 def test_long_runs_and_many_matches_take_no_quadratic_time(spark, detector):
     texts = {1: "7" * 500_000 + " " + "a" * 500_000 + "@", 2: "a@b" + ".c" * 100_000, 3: "é a@b.example " * 20_000}
     found = by_id(redact(detector.find(documents(spark, texts))))
