@@ -19,7 +19,7 @@ from porchlight.llm.hard_negatives import mine_hard_negatives
 from porchlight.llm.language_id import LanguageIdentifier
 from porchlight.llm.language_model import LanguageModel
 from porchlight.llm.pii.detector import PiiDetector
-from porchlight.llm.pii.examples import template_examples
+from porchlight.llm.pii.examples import planted_in, template_examples
 from porchlight.llm.tables import store
 from porchlight.llm.tokenizing import ByteLevelTokenizer, PieceTokenizer
 from porchlight.llm.words import SPACE
@@ -49,7 +49,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents that are linked by a similarity of 0.85 or more in 4-word shingles."""
-    classes = jaccard.near_duplicate_classes(_texts(spark, data_dir), shingle_words=4, similarity=0.85)
+    classes = jaccard.near_duplicate_classes(_texts(spark, data_dir), 4, 0.85, count_links=False)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same classes with each document's exact number of links, which costs more where groups are large."""
+    classes = jaccard.near_duplicate_classes(_texts(spark, data_dir), 4, 0.85)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -91,7 +97,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: counts of what the fixed rules find, and all spans to redact."""
-    found = PiiDetector.fit(template_examples(spark)).find(on_all_cores(_texts(spark, data_dir), "doc_id"))
+    docs = _texts(spark, data_dir)
+    found = PiiDetector.fit(planted_in(docs, template_examples(spark))).find(on_all_cores(docs, "doc_id"))
     by_rule = F.filter("pii", lambda span: span["by_rule"])
 
     def count(kind: str) -> Column:

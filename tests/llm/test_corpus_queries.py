@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from statistics import mean
@@ -22,6 +23,7 @@ QUERIES = (
     queries.substring_dedup,
     queries.warc_round_trip,
     queries.jaccard_components,
+    queries.jaccard_link_counts,
     queries.quality_verdicts,
     queries.line_dedup,
     queries.language_model_scores,
@@ -72,9 +74,10 @@ def fold(doc, folds):
         (queries.substring_dedup, statements.SUBSTRING_DEDUP_SQL),
         (queries.warc_round_trip, statements.WARC_ROUND_TRIP_SQL),
         (queries.jaccard_components, statements.JACCARD_COMPONENTS_SQL),
+        (queries.jaccard_link_counts, statements.JACCARD_LINK_COUNTS_SQL),
         (queries.line_dedup, statements.LINE_DEDUP_SQL),
     ],
-    ids=["substrings", "warc", "jaccard", "lines"],
+    ids=["substrings", "warc", "jaccard", "link counts", "lines"],
 )
 def test_query_returns_what_its_statement_says(result, sample_dir, query, sql):
     with duckdb.connect() as connection:
@@ -100,7 +103,7 @@ def test_warc_round_trip(result, column):
 
 
 def test_jaccard_components(result, texts):
-    found = result(queries.jaccard_components, "n_shingles", "component_id", "n_links")
+    found = result(queries.jaccard_link_counts, "n_shingles", "component_id", "n_links")
     assert found == brute_force.jaccard_classes(texts, 4, "0.85")
 
 
@@ -147,16 +150,18 @@ def test_personal_data_spans(result, texts):
         listed = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in brute_force.PII_PATTERNS]
         assert found[doc][1:6] == (*counts, sha256(",".join(listed)))
-        assert set(listed) <= set(found[doc].spans.split(","))
+        secrets = (f"secret:{key.start(1)}:{key.end(1)}" for key in re.finditer(r'(?i)token = "(\w+)"', text))
+        assert {*listed, *secrets} <= set(found[doc].spans.split(","))
 
 
 def test_benchmark_contamination(result, texts, column):
-    items = column("benchmark", "text")
-    for doc, row in result(queries.benchmark_contamination).items():
-        if row.contaminated:
-            assert brute_force.words(items[row.item_id])[6].lower() in texts[doc].lower()
-        else:
-            assert not any(item in texts[doc] for item in items.values())
+    stretches = {doc: [] for doc in texts}
+    for doc, item, start, end, *_ in brute_force.overlaps(texts, column("benchmark", "text")):
+        stretches[doc].append((start - end, item))
+    assert {doc: row[1:] for doc, row in result(queries.benchmark_contamination).items()} == {
+        doc: (True, len(own), -min(own)[0], min(own)[1]) if own else (False, 0, 0, None)
+        for doc, own in stretches.items()
+    }
 
 
 def test_hard_negatives(spark, sample_dir, column):
