@@ -9,7 +9,9 @@ than bytes in the two vocabularies. That bound holds for any corpus, and lets th
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from porchlight.llm.tokenizing import Tokenizer
 
 _LANE_TOKENS = 128
 _ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>, links array<long>"
+_OUTLINE = "n_a long, n_b long, groups_sha256 string, links array<long>"
 
 
 def align(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
@@ -40,6 +43,22 @@ def align(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     return annotate(docs, text_bytes(), lambda texts: align_batch(*shared.value, texts), _ALIGNMENT)
 
 
+def outline(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
+    """`align` for reports, in which the ids and cuts are reduced to figures before they leave the task.
+
+    Adds `links`, the token counts `n_a` and `n_b`, and `groups_sha256`: the digest of the groups' ids written as
+    `a1,a2|b1;a3|b2,b3`, or the empty string for a text without tokens.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((a, b))
+
+    def outlined(texts: pa.Array) -> Columns:
+        aligned = align_batch(*shared.value, texts)
+        counts = {f"n_{side}": aligned[f"{side}_ids"].value_lengths() for side in "ab"}
+        return {**counts, "groups_sha256": _group_digests(aligned), "links": aligned["links"]}
+
+    return annotate(docs, text_bytes(), outlined, _OUTLINE)
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """Per linked `a_id` and `b_id`, the `count` of their links. Repeated rows count as often as they come."""
 
@@ -95,6 +114,26 @@ def align_batch(a: Tokenizer, b: Tokenizer, texts: pa.Array) -> Columns:
     }
 
 
+def _group_digests(aligned: Columns) -> list[str]:
+    def group_sizes(cuts: pa.ListArray) -> np.ndarray:
+        steps = np.diff(cuts.values)
+        return steps[steps > 0]
+
+    a_ids, b_ids = aligned["a_ids"], aligned["b_ids"]
+    sizes = np.column_stack([group_sizes(aligned["a_cuts"]), group_sizes(aligned["b_cuts"])]).ravel()
+    is_a, lasts = np.repeat(np.tile([True, False], len(sizes) // 2), sizes), sizes.cumsum(dtype=np.int32) - 1
+    # Every id is looked up together with the one of three signs that follows it.
+    codes = np.empty(len(is_a), np.int32)
+    codes[is_a], codes[~is_a] = 3 * a_ids.values.to_numpy(), 3 * b_ids.values.to_numpy()
+    codes[lasts[::2]] += 1
+    codes[lasts[1::2]] += 2
+    ids, signs = np.divmod(np.arange(codes.max(initial=0) + 1), 3)
+    written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(list(",|;")).take(signs), "")
+    data, offsets = arrays.flat_bytes(written.take(codes))
+    texts = pairwise(offsets[a_ids.offsets.to_numpy() + b_ids.offsets.to_numpy()])
+    return [hashlib.sha256(data[start : end - 1]).hexdigest() if end > start else "" for start, end in texts]
+
+
 def _linked(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 

@@ -21,7 +21,7 @@ from porchlight.llm.language_model import LanguageModel
 from porchlight.llm.pii.detector import PiiDetector
 from porchlight.llm.pii.examples import planted_in, template_examples
 from porchlight.llm.tables import store
-from porchlight.llm.tokenizing import ByteLevelTokenizer, PieceTokenizer
+from porchlight.llm.tokenizing import MEMORY_SEGMENTS, ByteLevelTokenizer, PieceTokenizer
 from porchlight.llm.words import SPACE
 from porchlight.sizing import on_all_cores
 from porchlight.sources.scratch import scratch_folder
@@ -124,21 +124,13 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level tokens line up with its sentence pieces, and how usual its links are."""
-    byte_level = ByteLevelTokenizer.load(tokenizer_file("byte_bpe_50k.json"))
-    pieces = PieceTokenizer.load(tokenizer_file("piece_bpe_32k.model"))
-    aligned = alignment.align(on_all_cores(_texts(spark, data_dir), "doc_id"), byte_level, pieces)
-
-    def listed(side: str, group: Column) -> Column:
-        first, end = F.col(f"{side}_cuts")[group], F.col(f"{side}_cuts")[group + 1]
-        return F.array_join(F.slice(f"{side}_ids", first + 1, end - first).cast("array<string>"), ",")
-
-    groups = F.transform("links", lambda _, group: F.concat(listed("a", group), F.lit("|"), listed("b", group)))
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "links", "n_links": "links"}
-    counts = (F.size(array).cast("long").alias(name) for name, array in sizes.items())
-    brief = store(aligned.select("doc_id", *counts, "links", _sha256(F.array_join(groups, ";")).alias("digest")))
-    supported = alignment.with_link_support(brief, alignment.link_counts(brief))
-    digest = F.when(F.col("n_groups") > 0, F.col("digest")).otherwise("").alias("groups_sha256")
-    return supported.select("doc_id", *sizes, "n_best", "count_sum", digest)
+    memory = MEMORY_SEGMENTS // 2
+    byte_level = ByteLevelTokenizer.load(tokenizer_file("byte_bpe_50k.json"), memory_segments=memory)
+    pieces = PieceTokenizer.load(tokenizer_file("piece_bpe_32k.model"), memory_segments=memory)
+    aligned = store(alignment.outline(on_all_cores(_texts(spark, data_dir), "doc_id"), byte_level, pieces).drop("text"))
+    supported = alignment.with_link_support(aligned, alignment.link_counts(aligned))
+    groups = (F.size("links").cast("long").alias(name) for name in ("n_groups", "n_links"))
+    return supported.select("doc_id", "n_a", "n_b", *groups, "n_best", "count_sum", "groups_sha256")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ import tokenizers
 from porchlight.errors import ConfigurationError
 from porchlight.llm import arrays
 
-# The memory of a worker holds this many segments of up to this many bytes, in about 100 MB.
-_REMEMBERED_SEGMENTS = 690_000
+# A worker remembers the ids of this many short segments in about 100 MB.
+MEMORY_SEGMENTS = 690_000
+
 _REMEMBERED_BYTES = 48
 _SEGMENTS_AT_ONCE = 32
 
@@ -41,9 +42,10 @@ class Tokenizer(ABC):
     """The `content` of a tokenizer's file. Each worker builds the library's object from it."""
 
     content: bytes
+    memory_segments: int = MEMORY_SEGMENTS
 
     @classmethod
-    def load(cls, path: str, **options: bool) -> Self:
+    def load(cls, path: str, **options: int) -> Self:
         loaded = cls(Path(path).read_bytes(), **options)
         if loaded.encode(pa.array([_PROBE])).to_pylist() != list(loaded.encode_whole([_PROBE])):
             raise ConfigurationError(f"the tokens of {path} depend on more than the word that they are in")
@@ -85,7 +87,7 @@ class Tokenizer(ABC):
 
     def _packed_ids(self, segments: list[bytes]) -> list[bytes]:
         memory = self._memory
-        if len(memory) >= _REMEMBERED_SEGMENTS:
+        if len(memory) >= self.memory_segments:
             # Frequent segments are met early, so the later ones make room.
             for _ in range(len(memory) // 4):
                 memory.popitem()
@@ -95,7 +97,7 @@ class Tokenizer(ABC):
             places = unknown[start : start + _SEGMENTS_AT_ONCE]
             for place, ids in zip(places, self.encode_whole([segments[at].decode(errors="replace") for at in places])):
                 packed[place] = array("i", ids).tobytes()
-                if len(segments[place]) <= _REMEMBERED_BYTES and len(memory) < _REMEMBERED_SEGMENTS:
+                if len(segments[place]) <= _REMEMBERED_BYTES and len(memory) < self.memory_segments:
                     memory[segments[place]] = packed[place]
         return packed
 
