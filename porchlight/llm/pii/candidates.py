@@ -19,6 +19,7 @@ KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 _CONTEXT_CHARS = 32
 _START, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
 _KEY_CHARACTER = "[0-9A-Za-z_+/-]"
+_CLASS_CHANGE = "[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"
 
 # Counts beyond this tell the trees nothing more.
 _MANY = 64
@@ -119,7 +120,7 @@ GENERATORS = (
         "key_like",
         "secret",
         "",
-        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}*?(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]))"
+        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}*?(?:{_CLASS_CHANGE}))"
         rf"{_KEY_CHARACTER}++(?:\.{_KEY_CHARACTER}{{16,}}+)*+={{0,2}}",
     ),
     Generator("assigned_value", "secret", "[=:]", r"""(?<=[=:] ?["']?)(?!//)[^\s"',;=:]{8,}+"""),
@@ -171,7 +172,7 @@ def features() -> dict[str, Column]:
         "digit_tenths": tenths("[0-9]"),
         "capital_tenths": tenths("[A-Z]"),
         "vowel_tenths": tenths("[aeiouAEIOU]"),
-        "class_change_tenths": tenths("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"),
+        "class_change_tenths": tenths(_CLASS_CHANGE),
         "entropy_half_bits": 2 * _entropy(value),
         "is_hexadecimal": value.rlike(r"^(?:[0-9a-f-]++|[0-9A-F-]++)\z"),
         "has_date": value.rlike(r"(?<![0-9])(?:(?:19|20)\d\d[./-]\d\d[./-]\d\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)\b"),

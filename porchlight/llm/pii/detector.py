@@ -65,7 +65,8 @@ class PiiDetector:
         is searched by itself, and a null text has no spans. See the package for other columns.
         """
         thresholds = F.create_map(*(F.lit(item) for pair in self.thresholds.items() for item in pair))
-        scored = with_columns_once(with_columns_once(_described(docs), cue_features(self.cues)), {"score": self._score()})
+        described = with_columns_once(_described(docs), cue_features(self.cues))
+        scored = with_columns_once(described, {"score": self._score()})
         selected = scored.where(F.coalesce("by_rule", F.col("score") >= thresholds[F.col("kind")]))
         selected = selected.withColumn("by_rule", holds(F.col("by_rule")))
         widest_first = Window.partitionBy("key").orderBy("start", *map(F.desc, ("end", "by_rule", "score", "kind")))
@@ -123,7 +124,8 @@ def _labelled(examples: DataFrame) -> DataFrame:
     truth = examples.groupBy(_key()).agg(F.flatten(F.collect_set("spans")).alias("spans"))
     touched = F.get(F.filter("spans", lambda true: (true["start"] < F.col("end")) & (true["end"] > F.col("start"))), 0)
     covers = (F.col("start") <= touched["start"]) & (F.col("end") >= touched["end"])
-    marks = {"outcome": F.coalesce(touched["kind"], F.lit(IMPERSONAL)), "label": holds(touched["kind"] == F.col("kind"))}
+    outcome = F.coalesce(touched["kind"], F.lit(IMPERSONAL))
+    marks = {"outcome": outcome, "label": outcome == F.col("kind")}
     proposals = _described(examples).where(F.col("by_rule").isNull()).join(truth.hint("merge"), "key")
     return proposals.withColumns(marks).where(~F.col("label") | covers).drop("spans", "value", "before", "after")
 

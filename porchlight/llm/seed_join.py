@@ -52,8 +52,8 @@ def excerpts_by_block(
     chunks = exchange.chunk_count(suspects)
     shards, parcel = chunks + blocks, exchange.parcel_schema("keys")
     suspects = suspects.withColumn("chunk", F.pmod(F.xxhash64("key", "row", "first_word"), F.lit(chunks)).cast("int"))
-    offered = exchange.per_group(windows, "block", lambda at, own: _announce(at, seed_hashes(own, rule), shards), parcel)
-    asked = exchange.per_group(suspects, "chunk", lambda at, own: _announce(at, seeder.hashes(own), shards), parcel)
+    offered = exchange.per_group(windows, "block", lambda n, own: _announce(n, seed_hashes(own, rule), shards), parcel)
+    asked = exchange.per_group(suspects, "chunk", lambda n, own: _announce(n, seeder.hashes(own), shards), parcel)
     hits = exchange.per_group_pair(offered, "to", asked, "to", _hits, exchange.parcel_schema("keys", "blocks"))
     routed = exchange.per_group_pair(
         suspects, "chunk", hits, "to", lambda _, own, mail: seeder.route(own, mail, shards), f"{_EXCERPT}, blocks long"

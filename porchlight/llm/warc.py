@@ -1,8 +1,9 @@
 """WARC archives as a table of chunks: one row per record identifier and chunk number.
 
-Payloads pass between Spark and the files in chunks of bounded size, in both directions, so neither the
-writer nor the reader ever holds a whole record. Each chunk that is read carries the length and SHA-256 of
-its payload so far; a record's last chunk thus describes all of it, and nothing has to be put together.
+Payloads pass between Spark and the files in chunks of bounded size, in both directions, so no Python worker
+ever holds a whole record. A page that is written is one value of its table, which Spark holds whole while it
+cuts the chunks; reading holds none. Each chunk that is read carries the length and SHA-256 of its payload so
+far. A record's last chunk thus describes all of it, and nothing has to be put together.
 
 The executors open the files through Arrow, so the folder must be on a file system that it supports: a
 mounted one, HDFS, S3, GCS or Azure.

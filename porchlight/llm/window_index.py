@@ -36,11 +36,12 @@ def distinct_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     The home is a hash that neighbouring windows share, so that they can be dealt to one block.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes()).distinct()
+    items = items.withColumn("home", F.xxhash64("text"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (found for batch in batches for found in _windows_of(batch, rule))
 
-    found = map_partitions(items.withColumn("home", F.xxhash64("text")), windows, "words binary, item_id long, home long")
+    found = map_partitions(items, windows, "words binary, item_id long, home long")
     return found.groupBy("words").agg(*named(n_items=F.count("*"), item_id=F.min("item_id"), home=F.min("home")))
 
 

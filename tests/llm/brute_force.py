@@ -214,7 +214,8 @@ def _token_groups(text: str) -> list[tuple[list[int], list[int]]]:
     if any(b"".join(spelling) != f" {text}".encode() for spelling in spellings):
         return []
     in_a, in_b = ({end: at for at, end in enumerate(accumulate(map(len, own), initial=0))} for own in spellings)
-    return [(a[in_a[low] : in_a[high]], b[in_b[low] : in_b[high]]) for low, high in pairwise(sorted(in_a.keys() & in_b))]
+    common = sorted(in_a.keys() & in_b)
+    return [(a[in_a[low] : in_a[high]], b[in_b[low] : in_b[high]]) for low, high in pairwise(common)]
 
 
 def packed_ids(text: str | None) -> list[int]:

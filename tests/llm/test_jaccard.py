@@ -60,18 +60,16 @@ def test_pages_from_one_template_are_not_multiplied_with_each_other(spark):
     assert sum(stage.bytes_shuffled for stage in stages) < 20_000 * len(template)
 
 
-def test_doubling_two_groups_of_near_copies_in_one_panel_doubles_the_shuffle(spark):
-    def shuffled(size):
-        # The groups differ in a ninth of their words: too few to keep them out of one panel, too many for a link.
-        draw, ours = random.Random(7), [f"w{place}" for place in range(450)]
-        bases = ours, ours[:400] + [f"v{place}" for place in range(50)]
-        texts = {doc: " ".join(substituted(draw, bases[doc % 2], 2)).replace("other", f"{doc}.") for doc in range(size)}
-        with recorded_stages(spark) as stages:
-            classes = near_duplicate_classes(documents(spark, texts), 4, 0.85, block_rows=16, count_links=False)
-            assert rows_of(classes.groupBy("component_id").count()) == [(0, size // 2), (1, size // 2)]
-        return sum(stage.bytes_shuffled for stage in stages)
-
-    assert shuffled(3000) < 2.3 * shuffled(1500)
+def test_two_groups_of_near_copies_in_one_panel_are_shuffled_only_a_few_times(spark):
+    # The groups differ in a ninth of their words: too few to keep them out of one panel, too many for a link.
+    draw, ours = random.Random(7), [f"w{place}" for place in range(450)]
+    bases = ours, ours[:400] + [f"v{place}" for place in range(50)]
+    texts = {doc: " ".join(substituted(draw, bases[doc % 2], 2)).replace("other", f"{doc}.") for doc in range(6000)}
+    with recorded_stages(spark) as stages:
+        classes = near_duplicate_classes(documents(spark, texts), 4, 0.85, block_rows=16, count_links=False)
+        assert rows_of(classes.groupBy("component_id").count()) == [(0, 3000), (1, 3000)]
+    # Multiplying one group in full would send each of its rows to 48 tiles.
+    assert sum(stage.bytes_shuffled for stage in stages) < 4 * 8 * len(ours) * len(texts)
 
 
 def test_a_lone_bridge_between_two_large_groups_is_found(spark):

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
-from porchlight.llm import bpe, decontamination, jaccard, lines, quality, substrings, warc
+from porchlight.llm import alignment, bpe, decontamination, jaccard, lines, quality, substrings, warc
 from porchlight.llm.language_id import LanguageIdentifier
 from porchlight.llm.language_model import LanguageModel
 from porchlight.llm.pii.detector import PiiDetector
 from porchlight.llm.pii.examples import template_examples
-from porchlight.llm.queries import default_vocabulary, table
+from porchlight.llm.queries import default_vocabulary, table, tokenizer_file
+from porchlight.llm.tokenizing import ByteLevelTokenizer, PieceTokenizer
 from porchlight.sources.scratch import scratch_folder
 from tests.llm.corpora import ODD_TEXTS, frame, text_of
 
@@ -33,7 +34,7 @@ ROWS = [
 ]
 # Names that the operators use for their own working columns and results.
 CLASHING = ("key", "chunk", "to", "carried", "rest", "result", "count", "rank", "label", "quality", "a.b", "Shingles")
-RESULT_NAMES = ("n_words", "n_dropped", "score", "component_id", "contaminated", "n_tokens", "pii", "kept")
+RESULT_NAMES = ("n_words", "n_dropped", "score", "component_id", "contaminated", "n_tokens", "pii", "kept", "links")
 
 
 def archived(spark, docs, _):
@@ -42,6 +43,12 @@ def archived(spark, docs, _):
     return warc.summarize_records(warc.read_chunks(spark, folder)).withColumnRenamed("page_id", "doc_id")
 
 
+def aligned(spark, docs, _):
+    byte_level = ByteLevelTokenizer.load(tokenizer_file("byte_bpe_50k.json"))
+    rows = alignment.align(docs, byte_level, PieceTokenizer.load(tokenizer_file("piece_bpe_32k.model")))
+    return alignment.with_link_support(rows, alignment.link_counts(rows))
+
+
 ANNOTATORS = {
     "substrings": lambda spark, docs, _: substrings.remove_repeated_passages(docs),
     "jaccard": lambda spark, docs, _: jaccard.near_duplicate_classes(docs),
@@ -51,6 +58,7 @@ ANNOTATORS = {
     "bpe": lambda spark, docs, _: bpe.encode(docs, default_vocabulary()),
     "language_id": lambda spark, docs, _: LanguageIdentifier.train(docs, passes=1).identify(docs),
     "pii": lambda spark, docs, _: PiiDetector.fit(template_examples(spark, 4).limit(docs.count())).find(docs),
+    "alignment": aligned,
     "leaks": lambda spark, docs, folder: decontamination.mark_contaminated(docs, table(spark, folder, "benchmark")),
 }
 REPORTERS = {
@@ -122,6 +130,8 @@ def test_other_columns_pass_through_and_results_replace_their_namesakes(outcome,
         ("language_id", 12, "lang_pred", {"south": 1}),
         ("leaks", 13, "contaminated", {True: 1}),
         ("leaks", 0, "contaminated", {False: 1}),
+        ("alignment", 0, "count_sum", {0: 1}),
+        ("alignment", 3, "count_sum", {1: 1}),
         ("warc", 10, "record_type", {"response": 2}),
         ("warc", None, "refers_to", {11: 1, None: 1}),
         ("tokenization", 0, "round_trip", {True: 1}),

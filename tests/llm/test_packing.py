@@ -40,7 +40,8 @@ def test_the_fullest_subset_equals_the_best_of_all_subsets(supply, room):
 
 def test_windows_are_filled_where_taking_the_longest_that_fits_would_leave_a_gap():
     plan = PackingPlan.of({5: 1, 4: 2, 3: 1, 2: 2}, capacity=10, max_slack=10)
-    assert sorted(zip(plan.position, plan.length, plan.pieces)) == [(0, 5, 1), (5, 3, 1), (8, 2, 1), (10, 4, 2), (18, 2, 1)]
+    runs = sorted(zip(plan.position, plan.length, plan.pieces))
+    assert runs == [(0, 5, 1), (5, 3, 1), (8, 2, 1), (10, 4, 2), (18, 2, 1)]
 
 
 def test_the_plan_for_a_trillion_pieces_is_small_and_nearly_without_padding():

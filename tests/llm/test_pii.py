@@ -44,7 +44,7 @@ UNSEEN = {
     "card": ("my card «6###.####.####.####»", 'cardNumber="«3##############»"', "Visa no. «4###-####-####-####»"),
     "phone": ("«(0#) #### ####»", "Tel. «0#.##.##.##.##»", "call us on «0###-### ###»", "mobile no. «##### #####»"),
     "national_id": ("Tax ID no. «###.###.###-##»", "passport «XK#######»", "social insurance no. «###-###-###»"),
-    "iban": ("IBAN «NL##TEST##########»", "bank details: «GB## TEST #### #### #### ##»", "Konto «AT## #### #### #### ####»"),
+    "iban": ("IBAN «NL##TEST##########»", "bank: «GB## TEST #### #### #### ##»", "Konto «AT## #### #### #### ####»"),
     "secret": (
         f'token = "«{"^" * 40}»"',
         f"«made_up_{'*' * 24}»",

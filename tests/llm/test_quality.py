@@ -64,3 +64,16 @@ def test_a_saved_model_is_not_replaced_and_an_absent_one_is_an_error(spark, tmp_
     with pytest.raises(FileExistsError):
         QualityModel(None, 0.5).save(spark, str(tmp_path))
     assert QualityModel.load(spark, str(tmp_path)) == QualityModel(None, np.inf)
+
+
+def test_scores_equal_those_from_walking_every_tree_point_by_point():
+    points = np.random.default_rng(5).beta(2, 8, (300, 3))
+    forest = IsolationForest.grow(points, trees=20)
+
+    def path_length(point, node):
+        while forest.left_child[node] != node:
+            node = forest.left_child[node] + int(point[forest.feature[node]] > forest.split[node])
+        return forest.path_length[node]
+
+    lengths = [sum(path_length(point, root) for root in range(20)) / 20 for point in points]
+    assert np.allclose(forest.anomaly_scores(points), [2 ** (-length / forest.usual_length) for length in lengths])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import random
 import tracemalloc
 from datetime import UTC, datetime
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 from porchlight.errors import ConfigurationError, SchemaError
-from porchlight.llm import warc, warc_format
+from porchlight.llm import queries, warc, warc_format
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import frame
 from tests.support import rows_of
@@ -106,3 +107,17 @@ def test_a_huge_record_is_written_and_read_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert size == pieces * len(piece) > 16 * peak
+
+
+def test_the_report_names_the_same_revisits_as_a_comparison_of_all_payloads(spark, tmp_path):
+    draw = random.Random(1)
+    payloads = [None, *(sign * size for sign in "aé" for size in (49, 50, 99, 100, 300))]
+    pages = {page: draw.choice([draw.choice(payloads), f"{page}" * 60]) for page in draw.sample(range(-999, 999), 200)}
+    frame(spark, [(page, None, html) for page, html in pages.items()], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def expected(page):
+        first = min(other for other in pages if pages[other] == pages[page])
+        return ("revisit", first) if first < page and len((pages[page] or "").encode()) >= 100 else ("response", None)
+
+    found = rows_of(queries.warc_round_trip(spark, str(tmp_path)), "page_id", "record_type", "refers_to")
+    assert found == [(page, *expected(page)) for page in sorted(pages)]
