@@ -40,7 +40,7 @@ def column_dependencies(df: DataFrame, groups: Mapping[str, Sequence[str]] = OVE
     directed = [(2 * number, *pair) for number, pair in enumerate(pairs)]
     directed += [(number + 1, second, first, label) for number, first, second, label in directed]
     wanted = "pair int, source_column string, target_column string, overlap_group string"
-    both_ways = "inline(array((2 * pair AS pair, a AS source, b AS target), (2 * pair + 1 AS pair, b AS source, a AS target)))"
+    both_ways = "stack(2, 2 * pair, a, b, 2 * pair + 1, b, a) AS (pair, source, target)"
     per_source = (
         _value_pairs(df, pairs)
         .selectExpr(both_ways, "count")
@@ -90,7 +90,9 @@ def correlations(df: DataFrame, names: Iterable[str]) -> DataFrame:
     report = constant_table(df.sparkSession, listed, "a int, b int, column_a string, column_b string, pair_count long")
     if not varying:
         return report.drop("a", "b").withColumns(dict.fromkeys(("pearson", "spearman"), F.lit(None).cast("double")))
-    sides = (f"({a} AS a, {b} AS b, {_scale(extent(a, b))} AS of_a, {_scale(extent(b, a))} AS of_b)" for a, b in varying)
+    sides = (
+        f"({a} AS a, {b} AS b, {_scale(extent(a, b))} AS of_a, {_scale(extent(b, a))} AS of_b)" for a, b in varying
+    )
     x, y = (f"(numbers[{side}] / of_{side}.unit - of_{side}.low) / of_{side}.span" for side in "ab")
     found = (
         _with_ranks(numbers, counts, {place: row.distinct for place, row in extents.items()}, len(names))

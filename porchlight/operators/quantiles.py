@@ -184,10 +184,12 @@ def _extent(rows: Column, low: str, high: str) -> list[Column]:
 
 
 def _rows_before(keys: Sequence[str], bucket: str) -> str:
-    return f"sum(rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY {bucket} ROWS UNBOUNDED PRECEDING) - rows rows_before"
+    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY {bucket} ROWS UNBOUNDED PRECEDING"
+    return f"sum(rows) OVER ({so_far}) - rows AS rows_before"
 
 
 def _interpolated(number: int) -> Column:
     """Aggregate with the arithmetic of Spark's `percentile`, so as to give the same double."""
-    low, high, at = (f"{own} FILTER (WHERE quantile = {number})" for own in ("min(found)", "max(found)", "max(position)"))
+    own = f"FILTER (WHERE quantile = {number})"
+    low, high, at = f"min(found) {own}", f"max(found) {own}", f"max(position) {own}"
     return F.expr(f"if({low} = {high}, {low}, (ceil({at}) - {at}) * {low} + ({at} - floor({at})) * {high})")

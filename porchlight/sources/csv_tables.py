@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from porchlight.errors import MalformedRecordError, RowCountError, SchemaError
 from porchlight.functions.columns import named, text_array
 from porchlight.functions.csv_text import ends_inside_quotes, null_if_missing, number_repeats, split_fields
-from porchlight.sizing import as_measured_lookup, materialize_measured
+from porchlight.sizing import as_measured_lookup
 from porchlight.sources.files import Location
 from porchlight.sources.records import assemble_records, is_one_file, read_lines
+from porchlight.sources.scratch import materialize
 
 SURPLUS_FIELDS = "more fields than the header"
 UNCLOSED_QUOTE = "a quote that is never closed"
@@ -56,9 +57,8 @@ class CsvTable:
             lines = lines.where(~F.col("file_path").rlike(_HIDDEN_FOLDER))
         records = assemble_records(lines).where(F.col("record_text") != "")
         files, names, folder_names, expected = _headers(records, source)
-        parsed, counts = materialize_measured(
-            _parsed(records, files, names, folder_names), records=F.count("*"), refused=F.count("fault")
-        )
+        parsed = materialize(_parsed(records, files, names, folder_names))
+        counts = parsed.agg(*named(records=F.count("*"), refused=F.count("fault"))).first()
         if counts["records"] != expected:
             raise RowCountError(f"{source.path} has {expected:,} records, but {counts['records']:,} were parsed")
         about_refusal = ("file_path", "record_no", "fault", "record_text")

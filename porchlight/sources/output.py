@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.session import run_together
 from porchlight.sources.files import Location
+from porchlight.sources.scratch import materialize
 from porchlight.sources.tables import CSV, PARQUET, read_table, read_written, write_table
 
 # A result, or a function that builds it. Functions let results that take jobs to plan overlap too.
@@ -57,8 +58,12 @@ class Output:
         return run_together(self.spark, reads)
 
     def write_table(self, name: str, table: Deliverable) -> DataFrame:
-        """Store a table and return it as stored."""
-        return self._write(self.folder / name, table, self.table_format, self.stored_names)
+        """Store a table and return it as stored. For CSV that is a Parquet copy, so that reports parse nothing."""
+        if self.table_format != CSV:
+            return self._write(self.folder / name, table, self.table_format, self.stored_names)
+        copy = materialize(_delivered(table))
+        self._write(self.folder / name, copy, CSV, self.stored_names)
+        return copy
 
     def write_report(self, name: str, report: Deliverable) -> DataFrame:
         """Store a report and return it as stored."""
@@ -73,7 +78,11 @@ class Output:
         return run_together(self.spark, actions)
 
     def _write(self, target: Location, result: Deliverable, table_format: str, names: Mapping[str, str]) -> DataFrame:
-        df = result if isinstance(result, DataFrame) else result()
+        df = _delivered(result)
         renamed = df.withColumnsRenamed(dict(names)) if names else df
         write_table(renamed, target.path, table_format)
         return read_written(self.spark, target.path, table_format, renamed.schema).toDF(*df.columns)
+
+
+def _delivered(result: Deliverable) -> DataFrame:
+    return result if isinstance(result, DataFrame) else result()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import math
+import re
 import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -155,6 +156,16 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scans(plans, location):
+    """How often the plans, as they finally ran, scan a location that matches a pattern."""
+    total = 0
+    for plan in plans:
+        ran = re.findall(r"Scan \w+ +\((\d+)\)", plan.partition("== Initial Plan ==")[0].partition("\n\n")[0])
+        described = dict(re.findall(r"\((\d+)\) Scan \w+ *\n(?:.+\n)*?Location: (.+)", plan))
+        total += sum(bool(re.search(location, described[node])) for node in ran)
+    return total
+
+
 class Stage(NamedTuple):
     tasks: int
     rows_read: int

@@ -104,5 +104,6 @@ def test_every_stage_refuses_surplus_fields(damaged, out, capsys, command):
 
 @pytest.mark.parametrize("damaged", ["file"], indirect=True)
 def test_a_stage_can_set_them_aside(spark, damaged, out):
-    assert main(f"values --sold {damaged} --listings {damaged} --camel-case --set-aside --output {out.folder.path}".split()) == 0
+    command = f"values --sold {damaged} --listings {damaged} --camel-case --set-aside --output {out.folder.path}"
+    assert main(command.split()) == 0
     assert [read_table(spark, f"{out.folder.path}/{name}").count() for name in ("sold", "set_aside/sold")] == [2, 2]

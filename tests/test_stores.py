@@ -29,7 +29,8 @@ def test_changes_and_compactions_give_what_a_dictionary_holds(spark, out):
     for size in (3000, *[20] * 6):
         keys = draw.sample(range(max(size, 40)), size)
         written, removed = {key: draw.getrandbits(60) for key in keys[5:]}, keys[:5]
-        table = table.changed(constant_table(spark, written.items(), schema), constant_table(spark, zip(removed), "key long"))
+        removals = constant_table(spark, zip(removed), "key long")
+        table = table.changed(constant_table(spark, written.items(), schema), removals)
         held = {key: value for key, value in (held | written).items() if key not in removed}
         history.append((table, sorted(held.items())))
 
@@ -41,7 +42,7 @@ def test_changes_and_compactions_give_what_a_dictionary_holds(spark, out):
 
 def test_the_bytes_written_follow_the_change_and_not_the_table(spark, out):
     def rows(step, salt):
-        return spark.range(0, 10**9, step, 2).select(F.col("id").alias("listing_key"), F.xxhash64("id", F.lit(salt)).alias("value"))
+        return spark.range(0, 10**9, step, 2).selectExpr("id AS listing_key", f"xxhash64(id, {salt}) AS value")
 
     table = KeyedTable(out.folder)
     table.write(rows(5000, 0))
@@ -68,9 +69,9 @@ def test_a_delivery_redoes_only_the_sales_that_it_can_affect(tables, out, monkey
     outdated = tables.districts(area(1, -120), area(2, -119), area(4, -117), area(6, -117, district_type="High"))
     store.create(sold, tables.rates(("2025-01-02", "6"), ("2025-02-06", "7"), ("2025-03-06", "5")), outdated)
 
-    enriched = backfill._enriched
+    enriched, renumbered = backfill._enriched, -1 - F.col("sale_no")
     with monkeypatch.context() as broken, pytest.raises(RowCountError):
-        broken.setattr(backfill, "_enriched", lambda *given: enriched(*given).withColumn("sale_no", -1 - F.col("sale_no")))
+        broken.setattr(backfill, "_enriched", lambda *given: enriched(*given).withColumn("sale_no", renumbered))
         store.deliver(weekly, districts)
 
     found = store.deliver(weekly, districts)

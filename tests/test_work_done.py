@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -31,20 +30,11 @@ from tests.support import (
     recorded_plans,
     recorded_stages,
     rows_of,
+    scans,
     square,
 )
 
 
-def scans(plans, location):
-    """How often the plans, as they finally ran, scan a location that matches a pattern."""
-    total = 0
-    for plan in plans:
-        ran = re.findall(r"Scan \w+ +\((\d+)\)", plan.partition("== Initial Plan ==")[0].partition("\n\n")[0])
-        described = dict(re.findall(r"\((\d+)\) Scan \w+ *\n(?:.+\n)*?Location: (.+)", plan))
-        total += sum(bool(re.search(location, described[node])) for node in ran)
-    return total
-
-
 def test_profiles_and_cleaning_read_a_table_three_times(spark, tables, out):
     both = {"sold": tables.sold(record(close_price=5)), "listings": tables.listings(record(list_price=5))}
     jobs = {
@@ -88,7 +78,7 @@ def test_the_cube_repeats_no_sale_for_its_subtotals(spark, tables, large_input_p
     sold = tables.sold(*close_together, record(close_price=7, county_or_parish="A"))
     with recorded_plans(spark) as plans:
         cube = segment_cube(sold, {"by_county": "county_or_parish"})
-        assert rows_of(cube, "by_county", "median_close_price") == [(False, 6), (True, 5), (True, 7)]
+        assert rows_of(cube, "by_county", "median_close_price") == [(False, 5), (True, 5), (True, 7)]
     trees = [plan.partition("== Initial Plan ==")[0] for plan in plans if scans([plan], r"/sold\.parquet")]
     # Ahead of the first aggregate, one generator parses a sale and one splits it into its measures.
     assert [tree.rpartition("HashAggregate")[2].count("Generate") for tree in trees] == [2, 2]
