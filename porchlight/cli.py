@@ -16,6 +16,7 @@ from porchlight.errors import ConfigurationError, PorchlightError
 from porchlight.operators.cleaning import residential
 from porchlight.operators.frames import stack
 from porchlight.operators.inference import with_inferred_types
+from porchlight.plans.backfill import EnrichedSales
 from porchlight.plans.checked_load import load_csv
 from porchlight.plans.clean import check_consistency, clean_values
 from porchlight.plans.enrich import enrich_with_rates
@@ -35,7 +36,7 @@ from porchlight.sources.files import Location
 from porchlight.sources.layers import read_layers
 from porchlight.sources.output import Output
 from porchlight.sources.rate_file import read_rate_series
-from porchlight.sources.tables import CSV, PARQUET
+from porchlight.sources.tables import CSV, PARQUET, read_table
 
 _ROWS_SHOWN = 30
 
@@ -123,6 +124,16 @@ def _prepare(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return reconciliation(spark, StagedRun(inputs, Location(spark, arguments.output)).attempt())
 
 
+def _backfill(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Bring stored enriched sales up to date with newer rates and districts. With --sold, start the store."""
+    store = EnrichedSales(Location(spark, arguments.store))
+    lookups = read_rate_series(spark, arguments.rates), read_layers(spark, arguments.districts)
+    if not arguments.sold:
+        return stack({name: rows.groupBy().count() for name, rows in store.deliver(*lookups).items()}, "outcome")
+    store.create(read_table(spark, arguments.sold), *lookups)
+    return _row_counts({SOLD: store.read()})
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
     result = all_queries()[arguments.name](spark, arguments.data)
@@ -178,6 +189,7 @@ def _options() -> dict[str, dict[str, object]]:
         "--listings": {"help": "the listings table, as Parquet or CSV"},
         "--rates": {"help": "the weekly mortgage rates"},
         "--districts": {"help": "the school districts"},
+        "--store": {"help": "folder of the stored enriched sales"},
         "--output": {"help": "folder for tables and reports"},
         "--format": {"choices": (PARQUET, CSV), "default": PARQUET, "help": "format of the tables written"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
@@ -212,5 +224,6 @@ def _parser() -> argparse.ArgumentParser:
     add("features", _features, "--sold --districts --output", stage)
     add("score", _score, "kind --model --sold --output", f"--rates --as-of --start {stage}")
     add("prepare", _prepare, "--sold --listings --rates --districts --output")
+    add("backfill", _backfill, "--store --rates --districts", "--sold")
     add("query", _query, "name --data", "--output --format")
     return parser

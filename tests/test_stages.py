@@ -13,6 +13,7 @@ from porchlight.errors import MissingInputError, RowCountError, SchemaError
 from porchlight.operators import cleaning
 from porchlight.operators.extracts import Extracts
 from porchlight.plans import clean, enrich, ingest, profile
+from porchlight.plans.backfill import EnrichedSales
 from porchlight.queries import models, preparation
 from porchlight.queries.inputs import DataFolder
 from porchlight.schema import LISTINGS, SOLD
@@ -258,6 +259,15 @@ def test_the_command_line_turns_published_files_into_the_report(spark, folder, o
     assert {"sample", "busiest_counties", "property_types", "district_coverage"} <= report_names(out / "features")
 
 
+def test_the_command_line_backfills_a_newer_rate_file(folder, tables, out):
+    sold = f"{tables.data_dir(sold=[record(close_date='3/5/2031')])}/sold.parquet"
+    write_files(Path(folder), {"newer.csv": "week,rate\n2031-03-06,4.5\n"})
+    command = f"backfill --store {out.folder.path} --districts {folder}/districts.geojson --rates"
+    assert main(f"{command} {folder}/rates.csv --sold {sold}".split()) == 0
+    assert main(f"{command} {folder}/newer.csv".split()) == 0
+    assert rows_of(EnrichedSales(out.folder).restatements(since=0), "previous_rate", "rate_30yr_fixed") == [(None, 4.5)]
+
+
 def test_a_stage_refuses_to_replace_its_own_input(tables, out, capsys):
     out.write_table(SOLD, tables.sold(record()))
     assert main(["profile", SOLD, "--input", f"{out.folder.path}/sold/", "--output", out.folder.path]) == 1
