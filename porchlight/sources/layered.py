@@ -56,7 +56,7 @@ class LayeredTable:
         rows = self._scan(self.layers[:1])
         if len(self.layers) > 1:
             newer = self._scan(self.layers[1:])
-            rows = rows.join(newer, list(self.keys), "left_anti").unionByName(self._newest(newer))
+            rows = rows.join(newer, list(self.keys), "left_anti").unionByName(self._newest(newer, since=1))
         return self._present(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -97,7 +97,10 @@ class LayeredTable:
         paths = (literally((self.folder / layer.name).path) for layer in layers)
         return self.folder.spark.read.schema(stored).parquet(*paths)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame, since: int = 0) -> DataFrame:
+        """Each key's newest row among some from the layers after the `since` oldest."""
+        if len(self.layers) == since + 1:
+            return rows
         return rows.withColumn("_age", rank_by(F.desc(_NUMBER), within=self.keys)).where("_age = 1").drop("_age")
 
     def _present(self, rows: DataFrame) -> DataFrame:
