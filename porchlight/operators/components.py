@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.columns import named
 from porchlight.operators.keyed import with_key_aggregate
-from porchlight.sizing import materialize_measured
 from porchlight.sources.scratch import materialize
 
 
@@ -34,14 +33,15 @@ def group_by_shared_tags(tagged: DataFrame, member: str, tag: str) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """Reduce links from a `node` to a `lower` one until each points at the least node of its component."""
     links = links.where(F.col("node") != F.col("lower")).distinct()
-    # A pass that changes nothing leaves the count and the sum of the links' hashes as they were.
-    checksum = F.sum(F.xxhash64("node", "lower").cast("decimal(38)"))
-    previous = None
-    while True:
-        links, signature = materialize_measured(links, links=F.count("*"), checksum=checksum)
-        if signature == previous or signature["links"] == 0:
-            return links
-        links, previous = _small_star(_large_star(links)), signature
+    while not _are_stars(links := materialize(links)):
+        links = _small_star(_large_star(links))
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points at a lower one has no other link. That takes one shuffle, and a pass many."""
+    ends = links.selectExpr("stack(2, node, true, lower, false) AS (end, points)").groupBy("end")
+    return ends.agg(*named(links=F.count("*"), points=F.bool_or("points"))).where("points AND links > 1").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
