@@ -68,7 +68,7 @@ class _Seeder:
     masks: tuple[str, ...]
 
     def sift(self, rows: pa.RecordBatch, sieve: np.ndarray) -> Columns:
-        words = Words.normalized(rows["text"])
+        words = Words.segmented(rows["text"])
         is_hit = np.zeros(len(words), bool)
         for mask in self.masks:
             passed = _passing(arrays.window_hashes(words.hashes, places_of(mask)), sieve)
@@ -76,10 +76,10 @@ class _Seeder:
         return self._excerpts(rows, words, np.flatnonzero(is_hit), np.zeros(len(rows), np.int64))[0]
 
     def hashes(self, rows: pa.Table) -> np.ndarray:
-        return np.concatenate([hashes for _, hashes in self._seeds(Words.normalized(rows["text"]))])
+        return np.concatenate([hashes for _, hashes in self._seeds(Words.segmented(rows["text"]))])
 
     def route(self, rows: pa.Table, mail: pa.Table, shards: int) -> Columns:
-        words = Words.normalized(rows["text"])
+        words = Words.segmented(rows["text"])
         answers = exchange.short_keys_in(mail), exchange.unpack(mail, "blocks", np.int64)
         blocks = np.zeros(len(words), np.int64)
         for starts, hashes in self._seeds(words):

@@ -61,7 +61,7 @@ class WindowMatcher:
         That is the widest; then the one with fewest substitutions, in fewest items, and with the least item id.
         """
         windows = windows.sort_by([("n_items", "ascending"), ("item_id", "ascending")])
-        words = Words.normalized(excerpts["text"])
+        words = Words.segmented(excerpts["text"])
         matches = np.hstack([np.zeros((4, 0), np.int64), *self._matches(windows, words)])
         start, width, substitutions, window = matches[:, np.argsort(matches[0])]
         text, reached = words.text_of[start], np.maximum.accumulate(start + width)
@@ -106,7 +106,7 @@ class WindowMatcher:
 
 
 def _windows_of(items: pa.RecordBatch, rule: OverlapRule) -> Iterator[Columns]:
-    words = Words.normalized(items["text"])
+    words = Words.segmented(items["text"])
     is_start = words.fits(rule.window)
     is_start[words.offsets[:-1][words.counts > 0]] = True
     starts = np.flatnonzero(is_start & (words.counts >= rule.min_item_words)[words.text_of])

@@ -52,6 +52,18 @@ class Words:
 
     @classmethod
     def normalized(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
+        """Words in lower case, in any script, with punctuation taken for white space."""
+        lowered = [(text or b"").decode(errors="replace").lower().encode() for text in texts.to_pylist()]
+        data, offsets = flat_bytes(pa.array(lowered, pa.large_binary()))
+        inside = is_letter(data) | is_digit(data)
+        # The signs of Latin-1 (U+0080 to U+00BF) and general punctuation (U+2000 to U+207F).
+        latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+        general = general[data[general + 1] <= 0x81]
+        inside[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
+        return cls(data, offsets, *true_runs(inside, offsets))
+
+    @classmethod
+    def segmented(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
         """Runs of letters, marks and digits, in lower case. In scripts without spaces, each character is a word."""
         lowered = [(text or b"").decode(errors="replace").lower().encode() for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(lowered, pa.large_binary()))
