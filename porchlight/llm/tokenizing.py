@@ -34,7 +34,8 @@ _SEGMENTS_AT_ONCE = 32
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _AHEAD_IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
-_PROBE = " It's 10 p.m.,  and\n\nZoë, too  \n said: 日本語 ok...\t "
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = " It's 10 p.m.,  McÉwan and\n\nZoë, too  \n said: 日本語 ok...\t "
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,16 @@ class Tokenizer(ABC):
         unknown = [place for place, ids in enumerate(packed) if ids is None]
         for start in range(0, len(unknown), _SEGMENTS_AT_ONCE):
             places = unknown[start : start + _SEGMENTS_AT_ONCE]
-            for place, ids in zip(places, self.encode_whole([segments[at].decode(errors="replace") for at in places])):
+            texts = [segments[place].decode(errors="replace") for place in places]
+            for place, ids in zip(places, self._encode_segments(texts)):
                 packed[place] = array("i", ids).tobytes()
                 if len(segments[place]) <= _REMEMBERED_BYTES and len(memory) < self.memory_segments:
                     memory[segments[place]] = packed[place]
         return packed
 
+    def _encode_segments(self, segments: list[str]) -> Iterable[list[int]]:
+        return self.encode_whole(segments)
+
     @cached_property
     def _memory(self) -> dict[bytes, bytes]:
         return {}
@@ -124,6 +129,26 @@ class ByteLevelTokenizer(Tokenizer):
         decoded = [(entry or "").translate(stand_ins).encode("latin-1", errors="replace") for entry in entries]
         return pa.array(decoded, pa.large_binary())
 
+    def _encode_segments(self, segments: list[str]) -> Iterable[list[int]]:
+        """Most of the library's time goes into normalising and splitting, which a plain word can do without."""
+        merge, spelling = self._library.model.tokenize, self._plain_spelling
+        for segment in segments:
+            if _PLAIN_WORD.fullmatch(segment):
+                yield [token.id for token in merge(segment.translate(spelling))]
+            else:
+                yield from self.encode_whole([segment])
+
+    @cached_property
+    def _plain_spelling(self) -> dict[int, str]:
+        """What the model gets to see of each character that a plain word may have."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+
+        def as_seen(text: str) -> str:
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            return "".join(piece for piece, _ in pieces)
+
+        return {point: as_seen(chr(point)) for point in range(256)} | {ord(" "): as_seen(" a")[:-1]}
+
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
         # Spark already runs a task on every core.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -38,6 +39,14 @@ def test_encoding_by_segments_equals_encoding_whole(texts):
         assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == list(tokenizer.encode_whole(texts))
 
 
+def test_every_letter_of_the_old_scripts_is_encoded_alike_in_a_word():
+    texts = [f"{letter}ab a{letter}b ab{letter}. {letter * 3}" for letter in map(chr, range(0x500))]
+    for tokenizer in loaded():
+        forgetful = replace(tokenizer, memory_segments=100)
+        for part in (texts[:700], texts[500:]):
+            assert forgetful.encode(pa.array(part)).to_pylist() == list(tokenizer.encode_whole(part))
+
+
 def test_a_tokenizer_that_does_not_start_afresh_at_the_cuts_is_refused(tmp_path):
     changed = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     changed.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True)
