@@ -10,7 +10,8 @@ than bytes in the two vocabularies. That bound holds for any corpus, and lets th
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +26,8 @@ from porchlight.llm.diagonals import common_ends
 from porchlight.llm.tables import text_bytes
 from porchlight.llm.tokenizing import Tokenizer
 
+# Aligning takes about 60 bytes of memory for a byte of text.
+_BYTES_AT_ONCE = 2**20
 _LANE_TOKENS = 128
 _ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>, links array<long>"
 _OUTLINE = "n_a long, n_b long, groups_sha256 string, links array<long>"
@@ -40,7 +43,7 @@ def align(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     either side do not spell exactly. See the package for other columns.
     """
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
-    return annotate(docs, text_bytes(), lambda texts: align_batch(*shared.value, texts), _ALIGNMENT)
+    return annotate(docs, text_bytes(), lambda texts: _in_portions(align_batch, *shared.value, texts), _ALIGNMENT)
 
 
 def outline(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
@@ -50,13 +53,7 @@ def outline(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     `a1,a2|b1;a3|b2,b3`, or the empty string for a text without tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
-
-    def outlined(texts: pa.Array) -> Columns:
-        aligned = align_batch(*shared.value, texts)
-        counts = {f"n_{side}": aligned[f"{side}_ids"].value_lengths() for side in "ab"}
-        return {**counts, "groups_sha256": _group_digests(aligned), "links": aligned["links"]}
-
-    return annotate(docs, text_bytes(), outlined, _OUTLINE)
+    return annotate(docs, text_bytes(), lambda texts: _in_portions(_outline_batch, *shared.value, texts), _OUTLINE)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -114,7 +111,26 @@ def align_batch(a: Tokenizer, b: Tokenizer, texts: pa.Array) -> Columns:
     }
 
 
-def _group_digests(aligned: Columns) -> list[str]:
+def _in_portions(work: Callable[..., Columns], a: Tokenizer, b: Tokenizer, texts: pa.Array) -> Columns:
+    portions = list(arrays.portions(np.diff(arrays.flat_bytes(texts)[1]), _BYTES_AT_ONCE)) or [slice(0)]
+    joined = pa.concat_tables(pa.table(work(a, b, texts[portion])) for portion in portions)
+    return dict(zip(joined.column_names, joined.columns))
+
+
+def _outline_batch(a: Tokenizer, b: Tokenizer, texts: pa.Array) -> Columns:
+    aligned = align_batch(a, b, texts)
+    counts = {f"n_{side}": aligned[f"{side}_ids"].value_lengths() for side in "ab"}
+    digests = _group_digests(aligned, _ids_with_signs(max(len(a.tokens), len(b.tokens))))
+    return {**counts, "groups_sha256": digests, "links": aligned["links"]}
+
+
+@cache
+def _ids_with_signs(count: int) -> pa.Array:
+    """Every id written three times: followed by a comma, a bar and a semicolon."""
+    return pa.array((f"{token}{sign}" for token in range(count) for sign in ",|;"), pa.large_string())
+
+
+def _group_digests(aligned: Columns, written: pa.Array) -> list[str]:
     def group_sizes(cuts: pa.ListArray) -> np.ndarray:
         steps = np.diff(cuts.values)
         return steps[steps > 0]
@@ -122,13 +138,10 @@ def _group_digests(aligned: Columns) -> list[str]:
     a_ids, b_ids = aligned["a_ids"], aligned["b_ids"]
     sizes = np.column_stack([group_sizes(aligned["a_cuts"]), group_sizes(aligned["b_cuts"])]).ravel()
     is_a, lasts = np.repeat(np.tile([True, False], len(sizes) // 2), sizes), sizes.cumsum(dtype=np.int32) - 1
-    # Every id is looked up together with the one of three signs that follows it.
     codes = np.empty(len(is_a), np.int32)
     codes[is_a], codes[~is_a] = 3 * a_ids.values.to_numpy(), 3 * b_ids.values.to_numpy()
     codes[lasts[::2]] += 1
     codes[lasts[1::2]] += 2
-    ids, signs = np.divmod(np.arange(codes.max(initial=0) + 1), 3)
-    written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(list(",|;")).take(signs), "")
     data, offsets = arrays.flat_bytes(written.take(codes))
     texts = pairwise(offsets[a_ids.offsets.to_numpy() + b_ids.offsets.to_numpy()])
     return [hashlib.sha256(data[start : end - 1]).hexdigest() if end > start else "" for start, end in texts]
