@@ -19,6 +19,7 @@ a panel, so that work grows with the square of the near copies that do not fold,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
@@ -44,7 +45,11 @@ Counts = TypeVar("Counts", np.ndarray, Column)
 _ROW = "key long, n_shingles long, fingerprint binary, shingles binary"
 _ROUTED_ROW = "key long, n_shingles long, copies long, shingles binary, panels array<long>"
 _FOREST = "node long, lower long, links long"
-_BOUNDS = "panel long, pivot long, key long, ring int, closeness long, demand long"
+_BOUNDS = "panel long, pivot long, key long, n_shingles long, own_pivot long, ring int, closeness long, demand long"
+
+# A component of a sample is large if it has a few rows, and one in so many of all.
+_FEW_ROWS = 3
+_ONE_IN = 256
 
 
 def near_duplicate_classes(
@@ -84,8 +89,8 @@ def _classes(docs: DataFrame, product: _Product, chunk_bytes: int, block_rows: i
     distinct_rows = store(linkable.groupBy("fingerprint", "n_shingles").agg(*folded))
     routed = store(_with_panels(distinct_rows.drop("fingerprint"), product, chunk_bytes))
     multiply = partial(exchange.per_group, by="tile", work=product.multiply, schema=_FOREST)
-    compare = partial(exchange.per_group, by="tile", work=product.compare_with_pivots, schema=_BOUNDS)
-    tiling = Tiling(routed, multiply, compare, block_rows)
+    survey = partial(exchange.per_group, by="tile", work=product.survey, schema=_BOUNDS)
+    tiling = Tiling(routed, multiply, survey, block_rows)
     linked = tiling.all_links() if count_links else tiling.spanning_links()
     shared = F.length("shingles").cast("long") / 8
     among_themselves = product.is_link(shared, 2 * F.col("n_shingles") - shared)
@@ -200,26 +205,50 @@ class _Product:
             least = united(least, left[first], right[second])
         return {"node": ids[links > 0], "lower": ids[least[links > 0]], "links": links[links > 0]}
 
-    def compare_with_pivots(self, tile: dict[str, int], rows: pa.Table) -> Columns:
+    def survey(self, tile: dict[str, int], rows: pa.Table) -> Columns:
         """Rows x and y link if (1 + t)·|x ∩ y| ≥ t·(|x| + |y|), and for any pivot p, |x ∩ y| ≤ |x ∩ p| + |y - p|.
 
         The terms of x are its closeness and those of y its demand, both times the denominator of t.
         """
+        rows = rows.sort_by("key")
         ids, sizes, block = (rows[name].to_numpy() for name in ("key", "n_shingles", "block"))
-        pivots, others = np.flatnonzero(block == tile["low"]), np.flatnonzero(block == tile["high"])
+        sample, others = np.flatnonzero(block == tile["low"]), np.flatnonzero(block == tile["high"])
         matrix, per_size = Incidence.unpacked(rows["shingles"]), self.threshold.numerator
+        own_pivot = self._pivots(matrix, sizes, sample, others)
+        pivots = np.flatnonzero(own_pivot == np.arange(len(ids)))
         overlap, per_overlap = next(matrix.overlaps([pivots], others)), per_size + self.threshold.denominator
         demand = per_size * sizes[others] - per_overlap * (matrix.sizes[others] - overlap)
         distance = np.maximum(per_size * sizes[pivots, None] - demand, 0) // per_overlap
+        row = np.tile(others, len(pivots))
         return {
-            "panel": np.full(overlap.size, tile["panel"]),
+            "panel": np.full(len(row), tile["panel"]),
             "pivot": np.repeat(ids[pivots], len(others)),
-            "key": np.tile(ids[others], len(pivots)),
+            "key": ids[row],
+            "n_shingles": sizes[row],
+            "own_pivot": pa.array(ids.take(own_pivot[row], mode="clip"), mask=own_pivot[row] == len(ids)),
             "ring": np.frexp(distance)[1].ravel(),
             "closeness": (per_overlap * overlap - per_size * sizes[others]).ravel(),
             "demand": demand.ravel(),
         }
 
+    def _pivots(self, matrix: Incidence, sizes: np.ndarray, sample: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each row, the least pivot whose component in the sample it links with, or else the number of rows."""
+
+        def links(rows: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            strips = np.array_split(rows, len(rows) * len(right) // CELLS_AT_ONCE + 1)
+            for left, overlap in zip(strips, matrix.overlaps(strips, right)):
+                yield left, self.is_link(overlap, sizes[left, None] + sizes[right] - overlap)
+
+        none, least = len(sizes), np.arange(len(sizes))
+        for left, linked in links(sample, sample):
+            first, second = np.nonzero(linked & (least[left, None] != least[sample]))
+            least = united(least, left[first], sample[second])
+        pivot = np.where(np.bincount(least)[least] >= max(len(sample) // _ONE_IN, _FEW_ROWS), least, none)
+        grouped = np.flatnonzero(pivot < none)
+        for left, linked in links(np.setdiff1d(others, sample), grouped):
+            pivot[left] = np.where(linked, pivot[grouped], none).min(axis=1, initial=none)
+        return pivot
+
     def _shingle_sets(self, rows: pa.Table) -> tuple[np.ndarray, Incidence]:
         rows = rows.select(["key", "text"]).sort_by("key")
         words = Words.of(rows["text"], lower=True)

@@ -3,16 +3,16 @@
 A panel's rows are dealt to blocks, and each pair of blocks is a tile. Counting links takes every tile.
 Finding components does not, because two rows that are already connected need no comparison:
 
-1. In a crowded panel, each block is multiplied with itself and the next. That connects a group of near copies.
-2. A panel whose rows are now all connected is finished. In the others, every large component gets a *pivot*,
-   one of its rows, and all rows of the panel are compared with the pivots.
-3. A row overlaps a member of a component by no more than it overlaps the pivot, plus what the member has
-   beyond the pivot. Only if that bound allows a link does the row *visit* the component's tiles. Members sit
-   in *rings* by their distance from the pivot, so a few outliers do not loosen the bound for all.
-4. The rows of small components are multiplied with each other in full.
+1. A crowded panel is *surveyed*: every block is multiplied with the first, which is a random sample. Each large
+   component of that sample has a *pivot*, its least row. The rows that link with it form that pivot's group.
+2. A row overlaps a member of a group by no more than it overlaps the pivot, plus what the member has beyond
+   the pivot. Only if that bound allows a link does the row *visit* the group's tiles. Members sit in *rings*
+   by their distance from the pivot, so a few outliers do not loosen the bound for all.
+3. The rows of a panel that are in none of its groups are multiplied with each other in full, unless a group
+   of another panel already holds them all.
 
-So no link between two components is missed, and a group of near copies costs a few tiles per row, however
-many other groups share its panels.
+So no link between two components is missed, and a large group of near copies costs a few tiles per row, even
+if other groups share its panels.
 
 Rows that are multiplied together have a *seat* at one `desk`: a panel, or one ring around a pivot in it. Where
 a desk has a ring, its `visiting` rows meet only its other rows. Elsewhere all rows meet.
@@ -36,7 +36,6 @@ BLOCK_ROWS = 512
 _BLOCK_ENTRIES = 2**17
 _FEW_BLOCKS = 6
 _BLOCK_GROWTH = 8
-_LARGE_COMPONENTS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -44,74 +43,47 @@ class Tiling:
     """`rows` have `key`, `n_shingles` and their `panels`. Both functions take them with a `tile` and a `block`.
 
     `multiply` returns a forest of the links in each tile: rows of a `node`, a `lower` one and a number of `links`.
-    `compare` holds each `key` of a tile's high block against each `pivot` of its low one, and returns their `panel`
-    and the row's `ring`, `closeness` and `demand`. Whatever the pivot, a row can link with another only if its
-    closeness reaches the other's demand.
+    `survey` holds each `key` of a tile's high block against each `pivot` of its low one. It returns their `panel`,
+    and the row's `n_shingles`, `own_pivot` if it has one, `ring`, `closeness` and `demand`. Whatever the pivot, a row
+    can link with another only if its closeness reaches the other's demand.
     """
 
     rows: DataFrame
     multiply: Callable[[DataFrame], DataFrame]
-    compare: Callable[[DataFrame], DataFrame]
+    survey: Callable[[DataFrame], DataFrame]
     block_rows: int
 
     def all_links(self) -> DataFrame:
         """Per `key` of a linked row: the `root` of its component, and its number of `links`."""
-        return self._all_links(self._block_counts(self._seats))
+        return self._all_links(self._block_counts(_seats(self.rows)))
 
     def spanning_links(self) -> DataFrame:
         """Like `all_links`, except that `links` is merely positive."""
-        counts = self._block_counts(self._seats)
+        counts = self._block_counts(_seats(self.rows))
         crowded = counts.where(F.col("blocks") > 2)
         if crowded.isEmpty():
             return self._all_links(counts)
-        chain = store(self.multiply(_tiles(self._seats.join(crowded, "desk", "left_semi"), counts, reach=1)))
-        roots = _roots(chain)
-        rest = store(self.multiply(self._tiles_with_rows(self._seats_between(roots))))
-        return _per_row(chain.union(rest), _roots(roots.unionByName(rest.drop("links"))))
-
-    @property
-    def _seats(self) -> DataFrame:
-        in_panels = self.rows.withColumn("panel", F.explode("panels"))
-        return in_panels.withColumns({"desk": _desk(), "visiting": F.lit(False)})
+        bounds = store(self.survey(_tiles(_seats(self.rows).join(crowded, "desk", "left_semi"), counts, survey=True)))
+        members = bounds.where("pivot = own_pivot")
+        seats = store(self._open_seats(members).union(_seats_in_rings(bounds, members)))
+        tiles = _tiles(seats, self._block_counts(seats)).select("key", "tile", "block")
+        stars = members.selectExpr("greatest(key, pivot) AS node", "least(key, pivot) AS lower", "1L AS links")
+        forest = store(self.multiply(self.rows.join(tiles.hint("merge"), "key"))).union(stars)
+        return _per_row(forest.union(members.selectExpr("key", "key", "1L")), _roots(forest))
 
     def _all_links(self, counts: DataFrame) -> DataFrame:
-        forest = store(self.multiply(_tiles(self._seats, counts)))
+        forest = store(self.multiply(_tiles(_seats(self.rows), counts)))
         return _per_row(forest, _roots(forest))
 
-    def _seats_between(self, roots: DataFrame) -> DataFrame:
-        """Seats at which every two rows meet that could link and have different roots."""
-        members = self._with_pivots(roots)
-        # A tile returns a row for each of its rows and pivots, so a pivot takes up the room of a long document.
-        pivots = members.where("key = own_pivot").withColumn("n_shingles", F.col("n_shingles") + _BLOCK_ENTRIES // 16)
-        one_ring = _desk(ring=F.lit(0))
-        tiles = self._tiles_with_rows(_seated(pivots, one_ring).union(_seated(members, one_ring, visiting=True)))
-        bounds = store(self.compare(tiles).join(members.hint("merge"), ["panel", "key"]))
-        hosts = bounds.where("pivot = own_pivot")
-        rings = as_lookup(hosts.groupBy("panel", "pivot", "ring").agg(F.min("demand").alias("demand")))
-        # Of two large components, only one need visit the other.
-        outsiders = bounds.where("own_pivot IS NULL OR own_pivot < pivot").drop("ring", "demand")
-        visitors = outsiders.join(rings, ["panel", "pivot"]).where("closeness >= demand")
-        ring = _desk(F.col("pivot"), F.col("ring"))
-        in_small_components = _seated(members.where("own_pivot IS NULL"), _desk())
-        return in_small_components.union(_seated(hosts, ring)).union(_seated(visitors, ring, visiting=True))
-
-    def _with_pivots(self, roots: DataFrame) -> DataFrame:
-        """The rows of the panels that have several components, with their `own_pivot` if theirs is large."""
-        rooted = self._seats.join(roots.hint("merge"), F.col("key") == F.col("node"), "left")
-        rooted = store(rooted.select("panel", "key", "n_shingles", F.coalesce("lower", "key").alias("root")))
-        pivot = F.min_by("key", F.xxhash64("key"))
-        components = rooted.groupBy("panel", "root").agg(*named(rows=F.count("*"), own_pivot=pivot))
-        large = components.where(F.col("rows") >= max(self.block_rows // _LARGE_COMPONENTS_PER_BLOCK, 2))
-        panels = components.groupBy("panel").agg(*named(components=F.count("*"), rows=F.sum("rows")))
-        unfinished = rooted.join(as_lookup(panels.where("components = 1 AND rows > 1")), "panel", "left_anti")
-        return store(unfinished.join(as_lookup(large), ["panel", "root"], "left").drop("root", "rows"))
-
-    def _tiles_with_rows(self, seats: DataFrame) -> DataFrame:
-        tiles = _tiles(seats, self._block_counts(seats)).select("key", "tile", "block")
-        return self.rows.join(tiles.hint("merge"), "key")
+    def _open_seats(self, members: DataFrame) -> DataFrame:
+        """The seats of rows in the panels where they have no group, with the least `group` that they have elsewhere."""
+        grouped = members.groupBy("key").agg(*named(pivot=F.min("pivot"), grouped_in=F.collect_list("panel")))
+        rows = self.rows.join(grouped.hint("merge"), "key", "left")
+        rows = rows.withColumn("panel", F.explode(F.nvl(F.array_except("panels", "grouped_in"), F.col("panels"))))
+        return _seated(rows, _desk(), group=F.coalesce("pivot", "key"))
 
     def _block_counts(self, seats: DataFrame) -> DataFrame:
-        """The `blocks` and `visiting_blocks` of every desk that has seats of its own and is not just one block."""
+        """The `blocks` and `visiting_blocks` of every desk that is not just one block; none if all are one group."""
 
         def blocks_for(chosen: Column) -> Column:
             rows, entries = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
@@ -120,31 +92,47 @@ class Tiling:
             needed = F.greatest(F.least(small_blocks, F.lit(_FEW_BLOCKS)), small_blocks / _BLOCK_GROWTH)
             return F.ceil(F.least(needed, rows))
 
-        counts = named(blocks=blocks_for(~F.col("visiting")), visiting_blocks=blocks_for(F.col("visiting")))
-        return as_lookup(seats.groupBy("desk").agg(*counts).where("blocks > 0 AND blocks + visiting_blocks > 1"))
+        is_settled = (F.min("group") == F.max("group")) & (F.count("*") > 1)
+        blocks = F.when(is_settled, 0).otherwise(blocks_for(~F.col("visiting")))
+        counts = seats.groupBy("desk").agg(*named(blocks=blocks, visiting_blocks=blocks_for(F.col("visiting"))))
+        return as_lookup(counts.where("blocks != 1 OR visiting_blocks > 0"))
+
+
+def _seats(rows: DataFrame) -> DataFrame:
+    in_panels = rows.withColumn("panel", F.explode("panels"))
+    return in_panels.withColumns({"desk": _desk(), "group": F.col("key"), "visiting": F.lit(False)})
+
+
+def _seats_in_rings(bounds: DataFrame, members: DataFrame) -> DataFrame:
+    rings = as_lookup(members.groupBy("panel", "pivot", "ring").agg(F.min("demand").alias("demand")))
+    # Of two groups, only one need visit the other.
+    outsiders = bounds.where("own_pivot IS NULL OR own_pivot < pivot").drop("ring", "demand")
+    visitors = outsiders.join(rings, ["panel", "pivot"]).where("closeness >= demand")
+    desk, group = _desk(F.col("pivot"), F.col("ring")), F.col("key")
+    return _seated(members, desk, group).union(_seated(visitors, desk, group, visiting=True))
 
 
 def _desk(pivot: Column | None = None, ring: Column | None = None) -> Column:
     return F.struct("panel", *named(pivot=F.lit(pivot).cast("long"), ring=F.lit(ring).cast("int")))
 
 
-def _seated(rows: DataFrame, desk: Column, visiting: bool = False) -> DataFrame:
-    return rows.select("key", "n_shingles", *named(desk=desk, visiting=F.lit(visiting)))
+def _seated(rows: DataFrame, desk: Column, group: Column, visiting: bool = False) -> DataFrame:
+    return rows.select("key", "n_shingles", *named(desk=desk, group=group, visiting=F.lit(visiting)))
 
 
-def _tiles(seats: DataFrame, counts: DataFrame, reach: int | None = None) -> DataFrame:
-    """Each seat with its `block`, once per `tile`; given a `reach`, only where the blocks are no further apart."""
+def _tiles(seats: DataFrame, counts: DataFrame, survey: bool = False) -> DataFrame:
+    """Each seat with its `block`, once per `tile`. A survey has only the tiles with the first block."""
     own, visiting = F.coalesce("blocks", F.lit(1)), F.coalesce("visiting_blocks", F.lit(0))
     draw, has_ring = F.xxhash64("key", "desk"), F.col("desk.ring").isNotNull()
     block = F.when(F.col("visiting"), own + F.pmod(draw, visiting)).otherwise(F.pmod(draw, own))
     is_visited = has_ring & ~F.col("visiting")
     first, last = F.when(is_visited, own).otherwise(0), F.when(is_visited, own + visiting).otherwise(own) - 1
-    if reach is not None:
-        first, last = F.greatest(first, F.col("block") - reach), F.least(last, F.col("block") + reach)
+    if survey:
+        last = F.when(F.col("block") == 0, last).otherwise(0)
     tile = F.struct("desk.*", *named(low=F.least("block", "partner"), high=F.greatest("block", "partner")))
     return (
         seats.join(counts, "desk", "left")
-        .where(~has_ring | (visiting > 0))
+        .where((own > 0) & (~has_ring | (visiting > 0)))
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(first, last)))
         .withColumn("tile", tile)

@@ -10,8 +10,8 @@ from tests.support import rows_of
 GROUP = 1200
 
 
-def spanning_roots(spark, size, is_link, may_visit):
-    """The root of every linked row, and the number of rows in all multiplied tiles together."""
+def spanning_roots(spark, size, is_link, own_pivot):
+    """The root of every linked row, and the number of rows in all tiles together."""
     rows, tiled = spark.range(size).selectExpr("id as key", "1 as n_shingles", "array(0L) as panels"), []
 
     def multiply(tiles):
@@ -19,19 +19,21 @@ def spanning_roots(spark, size, is_link, may_visit):
         pairs = tiles.selectExpr("tile", "key as node").join(tiles.selectExpr("tile", "key as lower"), "tile")
         return pairs.where(f"lower < node and ({is_link})").select("node", "lower", F.lit(1).alias("links"))
 
-    def compare(tiles):
-        pivots = tiles.where("block = tile.low").selectExpr("tile", "key as pivot")
-        pairs = tiles.where("block = tile.high").join(pivots, "tile")
-        return pairs.selectExpr("tile.panel", "pivot", "key", "0 ring", f"int({may_visit}) closeness", "1 demand")
+    def survey(tiles):
+        tiled.append(tiles.count())
+        return tiles.where("block = tile.high").selectExpr("*", "explode(array(0L, 1L)) pivot").selectExpr(
+            *("tile.panel", "pivot", "key", "n_shingles", f"{own_pivot} own_pivot"),
+            *("0 ring", f"int(isnull({own_pivot})) closeness", "1 demand"),
+        )
 
-    return dict(rows_of(Tiling(rows, multiply, compare, block_rows=3).spanning_links(), "key", "root")), sum(tiled)
+    return dict(rows_of(Tiling(rows, multiply, survey, block_rows=3).spanning_links(), "key", "root")), sum(tiled)
 
 
 def test_large_groups_take_a_few_tiles_per_row_and_lose_no_stray_link(spark):
     strays = {GROUP: 17, GROUP + 1: 804, GROUP + 2: GROUP + 1, GROUP + 4: GROUP + 3}
     links = [f"node < {GROUP} and node % 2 = lower % 2", *(f"node = {a} and lower = {b}" for a, b in strays.items())]
-    roots, tiled = spanning_roots(spark, GROUP + 6, " or ".join(links), may_visit=f"greatest(key, pivot) >= {GROUP}")
-    expected = {key: key % 2 for key in range(2, GROUP)} | {GROUP: 1, GROUP + 1: 0, GROUP + 2: 0, GROUP + 4: GROUP + 3}
+    roots, tiled = spanning_roots(spark, GROUP + 6, " or ".join(links), own_pivot=f"if(key < {GROUP}, key % 2, null)")
+    expected = {key: key % 2 for key in range(GROUP)} | {GROUP: 1, GROUP + 1: 0, GROUP + 2: 0, GROUP + 4: GROUP + 3}
     assert roots == expected
     # The whole product would put each row in 50 tiles.
     assert tiled < 6 * GROUP
