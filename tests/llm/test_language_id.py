@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from porchlight.llm import arrays
 from porchlight.llm.crf import forward_backward
 from porchlight.llm.language_id import LanguageIdentifier
+from porchlight.llm.words import Words
 from tests.llm.corpora import SYLLABLES, by_id, documents, frame, text_of
 
 
@@ -61,6 +64,37 @@ def test_forward_backward_equals_a_sum_over_all_paths():
     assert np.allclose(found_steps, steps)
 
 
+def label_scores(crf, word: bytes) -> np.ndarray:
+    """Per label, the sum of the weights of a word's features, which are spelled out one by one."""
+    whole = int(Words.normalized(pa.array([word])).hashes[0])
+    lexicon = dict(zip(crf.lexicon.words.tolist(), crf.lexicon.label_sets.view(np.uint64).tolist()))
+    affixes = [int.from_bytes(piece, "little") for size in (1, 2, 3, 4) for piece in (word[:size], word[-size:])]
+    features = list(enumerate([whole, lexicon.get(whole, 0), *affixes]))
+    features += [(len(features), int.from_bytes(word[at : at + 3], "little")) for at in range(len(word) - 2)]
+    kinds, values = np.array(features, np.uint64).T
+    return crf.weights[:, arrays.mix(values * arrays.GOLDEN + kinds) % crf.weights.shape[1]].sum(axis=1, dtype=float)
+
+
+def test_predictions_and_segments_equal_a_sum_over_all_labellings(spark, identifier):
+    draw, crf, names = random.Random(5), identifier.crf, identifier.languages
+    mixes = (draw.choices(names, k=draw.randint(1, 6)) for _ in range(80))
+    texts = {doc: " ".join(text_of(draw, 1, lang) for lang in mix) for doc, mix in enumerate(mixes)}
+    found = by_id(identifier.identify(documents(spark, texts)))
+    assert any(len(row.segments) > 1 for row in found.values())
+
+    for doc, text in texts.items():
+        scores = np.array([label_scores(crf, word) for word in text.encode().split()])
+        paths = np.array(list(product(range(len(names)), repeat=len(scores))))
+        emitted, stepped = scores[np.arange(len(scores)), paths], crf.transitions[paths[:, :-1], paths[:, 1:]]
+        weights = np.exp(emitted.sum(axis=1) + stepped.sum(axis=1))
+        marginals = np.array([weights @ (paths == label) for label in range(len(names))]) / weights.sum()
+        shares, labels = marginals.mean(axis=1), marginals.argmax(axis=0)
+        runs = [list(run) for _, run in groupby(range(len(labels)), labels.__getitem__)]
+        assert found[doc].score == pytest.approx(shares.max(), abs=1e-4)
+        assert shares[names.index(found[doc].lang_pred)] == pytest.approx(shares.max(), abs=1e-4)
+        assert found[doc].segments == [(names[labels[run[0]]], run[0], run[-1] + 1) for run in runs]
+
+
 def test_a_saved_identifier_gives_the_same_predictions(spark, identifier, tmp_path):
     docs = documents(spark, {doc: text_of(random.Random(4), 5, lang) for doc, lang in enumerate(SYLLABLES)})
     for name, model in {"trained": identifier, "untaught": LanguageIdentifier((), None)}.items():

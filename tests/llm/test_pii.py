@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
@@ -10,9 +11,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.llm.pii.boosting import BoostedTrees
+from porchlight.llm.pii import candidates
+from porchlight.llm.pii.boosting import BoostedTrees, Split
+from porchlight.llm.pii.cues import cue_features, words_before
 from porchlight.llm.pii.detector import PiiDetector, redact
 from porchlight.llm.pii.examples import planted_in, template_examples
+from porchlight.operators.frames import with_columns_once
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, text_of
 from tests.support import recorded_plans
@@ -93,6 +97,45 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
     assert plans and not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
+def walked_score(trees: BoostedTrees, proposal) -> float:
+    margin = 0.0
+    for node in trees.trees:
+        while isinstance(node, Split):
+            node = node.low if proposal[node.feature] <= node.limit else node.high
+        margin += round(node, 6)
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_added_spans_equal_walking_the_trees_and_comparing_all_proposals(spark, detector):
+    draw = random.Random(2)
+    texts = numbered(draw, (" ; ".join(draw.choices([*REDACTIONS, *HARMLESS], k=4)) for _ in range(60)))
+    docs = documents(spark, texts)
+    proposals = candidates.propose(docs.select(F.col("doc_id").alias("key"), "text"))
+    described = with_columns_once(proposals, {**candidates.features(), "words": words_before()})
+    selected, refused = {doc: set() for doc in texts}, 0
+    for row in with_columns_once(described, cue_features(detector.cues)).collect():
+        if row.by_rule:
+            selected[row.key].add((row.start, row.end, True, 1.0, row.kind))
+        elif row.by_rule is None and (score := walked_score(detector.trees, row)) >= detector.thresholds[row.kind]:
+            selected[row.key].add((row.start, row.end, False, score, row.kind))
+        else:
+            refused += row.by_rule is None
+
+    def hides(other, span) -> bool:
+        return other > span if other[:2] == span[:2] else other[0] <= span[0] and other[1] >= span[1]
+
+    expected = {
+        (doc, span[4], *span[:2]): span[3]
+        for doc, spans in selected.items()
+        for span in spans
+        if not span[2] and not any(hides(other, span) for other in spans)
+    }
+    found = by_id(detector.find(docs))
+    added = {(doc, *span[:3]): span.score for doc, row in found.items() for span in row.pii if not span.by_rule}
+    assert expected and refused
+    assert added == pytest.approx(expected)
+
+
 def test_examples_from_other_draws_are_judged_rightly(spark, detector):
     found = detector.find(template_examples(spark, per_template=11)).collect()
     wrong = [row for row in found if bool(row.spans) != bool(row.pii) and not any(span.by_rule for span in row.pii)]
