@@ -78,6 +78,19 @@ def test_a_large_file_in_a_folder_is_read_by_many_tasks_and_parsed_once(spark, t
     assert not any(tmp_path.name in plan for plan in plans)
 
 
+def test_reading_shuffles_only_the_records_that_span_lines(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [(str(row), draw.randbytes(200).hex() if row % 50 else 'a\n"b",\n\nc') for row in range(3000)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    # Batches this short end inside many of the quoted fields.
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with temporary_settings(spark, short_batches), recorded_stages(spark) as stages:
+        table = read_table(spark, str(tmp_path / "notes.csv"))
+    assert rows_of(table) == sorted(rows)
+    assert sum(stage.bytes_shuffled for stage in stages) < (tmp_path / "notes.csv").stat().st_size / 20
+
+
 def test_partition_folders_give_their_values_back(spark, tmp_path):
     table = spark.sql("VALUES ('1', 'a/b=c+d 100%'), ('2', NULL) AS (id, place)")
     write_table(table, str(tmp_path / "by=place"), CSV, partition_by=["place"])
