@@ -141,7 +141,7 @@ def combined_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _combined_file(data: DataFolder, dataset: str) -> str:
     folder, name = scratch_folder(data.spark, "combined"), f"{dataset}.csv"
-    write_record_files(as_csv_records(in_camel_case(data.table(dataset)), name), folder.path)
+    write_record_files(as_csv_records(in_camel_case(data.table(dataset)), name), folder.path, in_order=True)
     return (folder / name).path
 
 

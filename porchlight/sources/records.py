@@ -27,7 +27,7 @@ from porchlight.errors import MissingInputError, SchemaError
 from porchlight.functions.columns import column, named
 from porchlight.functions.csv_text import ends_inside_quotes, join_fields
 from porchlight.session import run_together
-from porchlight.sizing import as_lookup, shuffle_partitions
+from porchlight.sizing import as_lookup, is_small
 from porchlight.sources.files import Location, first_existing, literally
 from porchlight.sources.scratch import TEXT_COMPRESSION, materialize, scratch_folder
 
@@ -40,6 +40,9 @@ _SKIPPED_BY_SPARK = "{_*,.*,*._COPYING_}"
 
 RECORDS_PER_PART = 1_000_000
 
+# Parts go to tasks by their hash. With several tasks for each full part, few of them meet in one.
+_TASKS_PER_PART = 4
+
 # How many levels deeper than at its start a watched folder may grow while a stream reads it.
 SPARE_LEVELS = 4
 
@@ -101,38 +104,50 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 
 def as_csv_records(table: DataFrame, file_path: str, record: Column | None = None) -> DataFrame:
-    """A table as the records of one headered CSV file. `record` is a row's text, by default in standard quoting."""
+    """A table as the records of one headered CSV file, in order.
+
+    `record` is a row's text, by default in standard quoting.
+    """
     header = table.sparkSession.range(0, 1, 1, 1).select("id", join_fields(map(F.lit, table.columns)))
     text = join_fields(map(column, table.columns)) if record is None else record
     rows = table.select(F.monotonically_increasing_id() + 1, text)
     return header.union(rows).toDF("record_no", "record_text").select(F.lit(file_path).alias("file_path"), "*")
 
 
-def write_record_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
+def write_record_files(
+    records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART, in_order: bool = False
+) -> None:
     """Restore a record table to files below `folder`, where none of them may exist yet.
 
     Spark writes the contents; each file is then renamed into place, so that a job watching the folder
     sees it whole or not at all. The folder must share a file system with the checkpoint folder.
+
+    Records are `in_order` if their numbers rise from each partition to the next, as those of `as_csv_records`
+    do. A large table of them is not shuffled: each task writes its own pieces.
     """
     spark = records.sparkSession
     staging = scratch_folder(spark, "files")
     part = F.format_string("%s/part-%012d", "file_path", F.floor(F.col("record_no") / records_per_part))
+    parts, cores = records.withColumn("part", part), spark.sparkContext.defaultParallelism
+    if is_small(records):
+        parts = parts.repartition(cores, "part")
+    elif not in_order:
+        parts = parts.repartition(max(cores, _TASKS_PER_PART * records.count() // records_per_part), "part")
     (
-        records.withColumn("part", part)
-        .repartition(spark.sparkContext.defaultParallelism, "part")
-        .sortWithinPartitions("part", "record_no")
+        parts.sortWithinPartitions("part", "record_no")
         .select("part", "record_text")
         .write.partitionBy("part")
         .options(maxRecordsPerFile=0, lineSep="\n", compression="none")
         .mode("append")
         .text(staging.path)
     )
-    files: dict[str, dict[str, Location]] = defaultdict(dict)
+    files: dict[str, dict[tuple[str, int], Location]] = defaultdict(dict)
     for written in staging.glob("part=*/part-*"):
         file_path, _, part_name = unquote(written.path.split("/")[-2].removeprefix("part=")).rpartition("/")
         if ".." in file_path.split("/"):
             raise SchemaError(f"file path leads out of the folder: {file_path}")
-        files[file_path][part_name] = written
+        task = int(written.name.split("-")[1])
+        files[file_path][part_name, task] = written
     target, assembly = Location(spark, folder), staging / "assembly"
     moves = {path: partial(_publish, parts, assembly / path, target / path) for path, parts in files.items()}
     run_together(spark, moves)
@@ -150,13 +165,13 @@ def _without_scheme(path: str) -> str:
     return re.sub(r"^\w+:(//[^/]*)?", "", path)
 
 
-def _publish(parts: Mapping[str, Location], assembly: Location, target: Location) -> None:
-    """Move a lone part into place as a plain file, and several as one folder."""
+def _publish(parts: Mapping[tuple[str, int], Location], assembly: Location, target: Location) -> None:
+    """Move a lone part into place as a plain file, and several as one folder, in the order of their keys."""
     if len(parts) == 1:
         next(iter(parts.values())).move_to(target)
         return
-    for name, part in parts.items():
-        part.move_to(assembly / name)
+    for number, key in enumerate(sorted(parts)):
+        parts[key].move_to(assembly / f"part-{number:012d}")
     assembly.move_to(target)
 
 

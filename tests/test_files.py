@@ -19,9 +19,9 @@ from porchlight.session import temporary_settings
 from porchlight.sources.extracts import ExtractLayout, read_extracts
 from porchlight.sources.layers import read_layers, write_layers
 from porchlight.sources.rate_file import read_rate_series
-from porchlight.sources.records import assemble_records, read_lines, write_record_files
+from porchlight.sources.records import as_csv_records, assemble_records, read_lines, write_record_files
 from porchlight.sources.tables import CSV, read_table, write_table
-from tests.support import district, record, rows_of, square
+from tests.support import district, record, recorded_stages, rows_of, square
 
 
 def test_records_are_found_wherever_a_file_is_split(spark, tmp_path):
@@ -58,6 +58,29 @@ def test_record_tables_round_trip_through_files(spark, tables, tmp_path):
     assert rows_of(assemble_records(read_lines(spark, str(folder)))) == rows_of(records)
 
 
+def test_a_large_table_is_landed_in_order_without_a_shuffle(spark, tmp_path, large_input_plans):
+    table = spark.range(0, 120, 1, 12).where("id >= 10")
+    with recorded_stages(spark) as stages:
+        write_record_files(as_csv_records(table, "ids.csv"), str(tmp_path), records_per_part=7, in_order=True)
+    pieces = sorted((tmp_path / "ids.csv").glob("part-*"))
+    assert "".join(piece.read_text() for piece in pieces).split() == ["id", *map(str, range(10, 120))]
+    assert not any(stage.bytes_shuffled for stage in stages)
+
+
+def test_a_header_stays_ahead_of_the_rows_that_share_its_part(spark, tmp_path, large_input_plans):
+    write_record_files(as_csv_records(spark.range(0, 4, 1, 2), "ids.csv"), str(tmp_path), in_order=True)
+    assert rows_of(read_table(spark, str(tmp_path / "ids.csv")), "id") == list(zip("0123"))
+
+
+def test_more_records_are_restored_by_more_tasks(spark, tmp_path, large_input_plans):
+    parts = spark.sparkContext.defaultParallelism + 1
+    records = as_csv_records(spark.range(1, 10 * parts, 1, 1), "ids.csv")
+    with recorded_stages(spark) as stages:
+        write_record_files(records, str(tmp_path), records_per_part=10)
+    assert len(list((tmp_path / "ids.csv").glob("part-*"))) == parts
+    assert max(stage.tasks for stage in stages) >= parts
+
+
 def test_restoring_files_neither_replaces_nor_escapes(tables, tmp_path):
     (tmp_path / "kept.csv").write_text("original")
     with pytest.raises(FileExistsError):
