@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from porchlight.errors import ConfigurationError
 from porchlight.functions.columns import column, quoted
+from porchlight.session import under_settings
 from porchlight.sources.csv_tables import CsvTable
 from porchlight.sources.files import Location, first_existing, literally
 
@@ -32,6 +34,9 @@ _CSV_DIALECT = {
 # A gzip file cannot be read in splits, so each one is kept short.
 _GZIPPED_CSV = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 250_000}
 
+# An open CSV file costs next to no memory, so a task keeps one per folder. Only beyond so many does it sort its rows.
+_OPEN_CSV_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+
 # What Spark leaves in a table's folder: data files, markers and partition folders.
 _TABLE_ENTRY = re.compile(r"part-|[_.]|[^=]+=")
 
@@ -86,15 +91,18 @@ def write_table(
     """Write a table in place of an earlier one, optionally with a folder per value of some columns.
 
     Only an earlier table is replaced. If anything else lies at the path, the write is refused.
-    With `gzip_csv`, the files of a CSV table are `.csv.gz`.
+    With `gzip_csv`, the files of a CSV table are `.csv.gz`. CSV rows are not shuffled: each task writes one
+    file to every folder that it has rows for.
     """
     foreign = [entry.name for entry in Location(df.sparkSession, path).children() if not _TABLE_ENTRY.match(entry.name)]
     if foreign:
         raise ConfigurationError(f"{path} holds {foreign[0]}, which is no part of a table; not replacing it")
     csv_options = _CSV_DIALECT | (_GZIPPED_CSV if gzip_csv else {})
     options = csv_options if table_format == CSV else {}
-    writer = _clustered(df, partition_by).write.format(table_format).options(**options)
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).mode("overwrite").save(path)
+    to_csv_folders = table_format == CSV and partition_by
+    with under_settings(df, _OPEN_CSV_FILES) if to_csv_folders else nullcontext(_clustered(df, partition_by)) as rows:
+        writer = rows.write.format(table_format).options(**options)
+        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).mode("overwrite").save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

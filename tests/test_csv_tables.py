@@ -97,6 +97,24 @@ def test_partition_folders_give_their_values_back(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path / "by=place"))) == rows_of(table)
 
 
+def test_an_export_by_month_neither_shuffles_nor_sorts_its_rows(spark, tmp_path):
+    table = spark.range(0, 90, 1, 2).selectExpr("id", "make_date(2025, 1 + int(id % 3), 1) AS month")
+    settings = spark.conf.getAll
+    with recorded_plans(spark) as plans:
+        write_table(table, str(tmp_path), CSV, partition_by=["month"])
+    assert plans and not any(step in plan for plan in plans for step in ("Exchange", "Sort"))
+    assert spark.conf.getAll == settings
+    assert len(list(tmp_path.glob("month=*"))) == 3
+    assert rows_of(read_table(spark, str(tmp_path), CSV, table.schema)) == rows_of(table)
+
+
+def test_an_export_may_have_more_folders_than_a_task_keeps_open(spark, tmp_path):
+    table = spark.range(0, 280, 1, 1).selectExpr("id", "id % 140 AS place")
+    write_table(table, str(tmp_path), CSV, partition_by=["place"])
+    written = [(part.parent.name, line) for part in tmp_path.glob("*/*.csv") for line in part.read_text().split()[1:]]
+    assert sorted(written) == sorted((f"place={row % 140}", str(row)) for row in range(280))
+
+
 @pytest.mark.parametrize("damaged", ["file"], indirect=True)
 @pytest.mark.parametrize(
     "command",
